@@ -1,0 +1,93 @@
+"""Users who fall silent: the monitor, its state, and analyses of its alerts over stored history."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.functions.lines import format_line
+from tillstream.operators import alert_risk, inactivity
+from tillstream.operators.records import arrival_span
+from tillstream.plans.replaying import job_for, replayed, restarted
+from tillstream.rules import INACTIVITY_TIMEOUT_MS
+from tillstream.sinks.batches import BATCH_ID
+from tillstream.sinks.tables import save_table
+from tillstream.sources.replay import Replay
+from tillstream.sources.tables import read_messages, read_records
+from tillstream.storage import work_folder
+from tillstream.streaming.inactivity import ALERT, InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
+
+
+def _events(job: InactivityJob) -> DataFrame:
+    return job.events.read().select(F.col("record_id").alias("msg_id"), "kind", "user_id", "at_ms", "line")
+
+
+def inactivity_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the topic into one activity line per transaction and one alert per silence of over 30 seconds."""
+    return _events(replayed(InactivityJob, read_messages(spark, data_dir), output, drain=True))
+
+
+def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the monitor on the wall clock: feed it the topic, stop all input, and wait for the last alert.
+
+    The call therefore takes the 30 seconds of the timeout longer than reading the messages does.
+    """
+    with Replay(read_messages(spark, data_dir)) as replay, job_for(WallClockInactivityJob, replay, output) as job:
+        replay.play(job)
+        job.await_silence()
+    return _events(job)
+
+
+def inactivity_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The alerts for the records over a stop and a restart of the monitor, each with the run that raised it."""
+    job, run_no = restarted(InactivityJob, read_records(spark, data_dir), output, drain=True)
+    last_activity = (F.col("at_ms") - job.timeout_ms).alias("last_activity_ms")
+    raised = job.events.read().where(F.col("kind") == ALERT)
+    return raised.select("user_id", last_activity, F.col("at_ms").alias("alert_ms"), run_no)
+
+
+def timer_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The deadlines still pending in the monitor's checkpoint when it is stopped after the last record."""
+    return replayed(SessionsJob, read_records(spark, data_dir), output).pending_deadlines()
+
+
+def user_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the records into sessions: the stretch of activity that each alert ends."""
+    return replayed(SessionsJob, read_records(spark, data_dir), output, drain=True).sessions.read().drop(BATCH_ID)
+
+
+def user_status_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the records into one current row per user: totals, latest transaction and inactivity status."""
+    return replayed(UserStatusJob, read_records(spark, data_dir), output).status()
+
+
+def inactivity_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In one batch, all alerts that the records would have raised, and when each user came back."""
+    return inactivity.alerts(read_records(spark, data_dir)).withColumn("line", format_line(ALERT))
+
+
+def inactivity_timeout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six timeouts compared by the alerts they would raise and how many of those a quick return makes needless."""
+    return inactivity.timeout_sweep(read_records(spark, data_dir))
+
+
+def active_users_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 10 seconds, the users with a pending deadline and the alerts just raised."""
+    return inactivity.active_timeline(read_records(spark, data_dir))
+
+
+def false_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that late transactions disprove: the user did act, but the news came after the alert."""
+    return inactivity.disproved_alerts(read_records(spark, data_dir))
+
+
+def learned_alert_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the alert risk model on the first half of the history, save it as ``model``, and score the second.
+
+    Records within a timeout of the end of their half are left out, since their outcome is not known yet there.
+    """
+    records = read_records(spark, data_dir)
+    span, arrival = arrival_span(records), F.col("arrival_ms")
+    first_half = alert_risk.examples(records.where(arrival <= span.middle_ms))
+    trained = alert_risk.train(first_half.where(arrival <= span.middle_ms - INACTIVITY_TIMEOUT_MS))
+    model = save_table(trained, work_folder(spark, output), "model")
+    held_out = alert_risk.examples(records).where(arrival.between(span.middle_ms + 1, span.last_ms - INACTIVITY_TIMEOUT_MS))
+    return alert_risk.score(held_out, model).select("record_id", "user_id", "alerted", "risk")

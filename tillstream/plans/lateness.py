@@ -1,0 +1,61 @@
+"""How late transactions arrive, what the watermark makes of that, and which settings would do better."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.operators import codec, estimates, tuning, watermark_reports
+from tillstream.operators.records import arrival_span
+from tillstream.operators.watermarks import TOO_LATE, has_lateness, window_end, with_lateness, with_watermark
+from tillstream.rules import DEFAULT_WINDOWS
+from tillstream.sinks.tables import save_table
+from tillstream.sources.tables import read_messages, read_records
+from tillstream.storage import work_folder
+
+
+def record_lateness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every record's window, the watermark it met and its class. The too-late ones go to the table ``too_late``."""
+    records = read_records(spark, data_dir)
+    too_late = with_lateness(records).where(has_lateness(TOO_LATE)).select(*records.columns)
+    save_table(too_late, work_folder(spark, output), "too_late")
+    stamped = with_watermark(records)
+    return stamped.select("record_id", "watermark", "window_start", window_end(DEFAULT_WINDOWS), "lateness")
+
+
+def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watermark against the arrival clock every 10 seconds, to see where event time stalls or jumps."""
+    return watermark_reports.progress(read_records(spark, data_dir))
+
+
+def partition_watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 10 seconds, the topic partition that would hold a per-partition watermark back, and by how much."""
+    return watermark_reports.partition_stalls(codec.accepted(codec.decode(read_messages(spark, data_dir))))
+
+
+def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end each window was closed, and by which record."""
+    return watermark_reports.close_latency(read_records(spark, data_dir))
+
+
+def fast_clock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records stamped in the future that made others too late, and what that cost."""
+    return watermark_reports.fast_clock_victims(read_records(spark, data_dir))
+
+
+def lateness_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and money that each of 21 pairs of watermark delay and allowed lateness would lose."""
+    return tuning.lateness_sweep(read_records(spark, data_dir))
+
+
+def learned_watermark_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the delay that kept 95% of the first half of the history on time, tested on the second."""
+    records = read_records(spark, data_dir)
+    return tuning.learn_delays(records, arrival_span(records).middle_ms)
+
+
+def delay_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tiers in which transactions arrive, found by clustering their delays."""
+    return tuning.cluster_delays(read_records(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how late transactions arrive, from the median to the far tail."""
+    return estimates.delay_quantiles(read_records(spark, data_dir))

@@ -1,0 +1,52 @@
+"""Upkeep of the text sinks: reading old output back, checking and repairing it, and laying out its files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.operators import codec, logs, rolling
+from tillstream.schemas import schema_of
+from tillstream.sinks.compaction import compact
+from tillstream.sinks.tables import save_table
+from tillstream.sinks.upsert import UpsertTable
+from tillstream.sources.tables import read_messages, read_sink_lines
+from tillstream.storage import work_folder
+
+
+def sink_lines_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read the committed lines of earlier runs into the typed table ``lines``; garbled ones also go to ``quarantine``."""
+    folder = work_folder(spark, output)
+    lines = logs.committed(read_sink_lines(spark, data_dir)).select(*logs.LINE_KEY, "sink", "line").distinct()
+    unreadable = F.col("kind") == logs.UNREADABLE
+    stored = save_table(logs.parse(lines).withColumn("line", F.when(unreadable, F.col("line"))), folder, "lines")
+    save_table(stored.where(unreadable).select(*lines.columns), folder, "quarantine")
+    return stored.select(*logs.LINE_KEY, "kind", *logs.LINE_VALUES)
+
+
+def late_log_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the window counts that earlier runs logged into the table ``windows`` and merge their late logs in."""
+    lines, key = read_sink_lines(spark, data_dir), logs.LOGGED_WINDOW_KEY
+    schema = schema_of(*key, "logged_count", "late_count", "repaired_count")
+    table = UpsertTable(work_folder(spark, output) / "windows", schema, key)
+
+    logged = logs.logged_counts(lines).withColumns({"late_count": F.lit(0), "repaired_count": F.col("logged_count")})
+    table.upsert(logged, table.next_batch_id())
+
+    late, loaded = logs.late_counts(lines), table.read().select(F.struct(*key).alias("key"), "logged_count")
+    repaired = late.join(loaded, F.struct(*key) == F.col("key"), "left").fillna(0, "logged_count")
+    table.upsert(repaired.withColumn("repaired_count", F.expr("logged_count + late_count")), table.next_batch_id())
+    return table.read()
+
+
+def totals_log_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reset, replay and gap in the counts that the running totals job logged."""
+    return logs.continuity_breaks(read_sink_lines(spark, data_dir))
+
+
+def sink_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the tiny files of earlier runs as a few large ones per sink and hour, under ``compacted``."""
+    return compact(read_sink_lines(spark, data_dir), work_folder(spark, output) / "compacted")
+
+
+def rolling_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, with their sizes, that rolling at 10 seconds and 64 MiB makes of the ingest log."""
+    return rolling.file_manifest(codec.accepted(codec.decode(read_messages(spark, data_dir))))

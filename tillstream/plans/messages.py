@@ -1,0 +1,136 @@
+"""Decoding, encoding and ingesting the topic, and reports on its messages."""
+
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.functions.clock import hour_folder
+from tillstream.functions.lines import format_line
+from tillstream.functions.money import exact_sum, round_cents
+from tillstream.operators import codec, estimates, intake, resends
+from tillstream.operators.records import arrival_span
+from tillstream.plans.replaying import job_for, replayed
+from tillstream.schemas import RECORDS, TRANSACTION
+from tillstream.sinks.batches import BatchTable
+from tillstream.sinks.tables import save_table
+from tillstream.sources.replay import Replay
+from tillstream.sources.tables import read_messages, read_records
+from tillstream.sources.topics import FolderTopic
+from tillstream.storage import work_folder
+from tillstream.streaming.ingest import IngestJob
+from tillstream.streaming.resends import ResendFilterJob
+
+
+def decode_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Decode the valid messages into the typed table ``transactions``."""
+    records = codec.accepted(codec.decode(read_messages(spark, data_dir)))
+    transactions = records.select(F.col("record_id").alias("msg_id"), *TRANSACTION.names)
+    return save_table(transactions, work_folder(spark, output), "transactions")
+
+
+def reject_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put the messages that cannot be decoded, with their raw text and the reason, into the table ``quarantine``."""
+    rejects = codec.rejected(codec.decode(read_messages(spark, data_dir)))
+    return save_table(rejects, work_folder(spark, output), "quarantine").drop("arrival_ms")
+
+
+def record_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record in its full display form, for logs and debugging exports."""
+    return read_records(spark, data_dir).select("record_id", format_line("display").alias("line"))
+
+
+def publish_records_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the records as JSON messages keyed by user to the folder topic ``topic``, and return the topic."""
+    topic = FolderTopic(work_folder(spark, output) / "topic")
+    topic.publish(read_records(spark, data_dir))
+    return topic.read().select(F.col("msg_id").alias("record_id"), "msg_key", "payload")
+
+
+def ingest_log_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the topic into a log with one readable line per transaction, in hourly folders."""
+    job = replayed(IngestJob, read_messages(spark, data_dir), output)
+    return job.transactions.read().select("hour_folder", "line")
+
+
+def ingest_strict_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each partition's transactions up to its first invalid message, and report where it is blocked."""
+    records, report = intake.ingest_until_invalid(read_messages(spark, data_dir))
+    save_table(records, work_folder(spark, output), "accepted")
+    return report
+
+
+def ingest_or_fail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Strict ingestion for a scheduler: ends with ``InvalidMessageError`` if any partition is blocked."""
+    report = ingest_strict_job(spark, data_dir, output)
+    intake.raise_if_blocked(report)
+    return report
+
+
+class _UnreachableTable(BatchTable):
+    """Stands in for a table during a recovery drill."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        raise OSError(f"recovery drill: batch {batch_id} cannot reach {self.folder.path}")
+
+
+def ingest_crash_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A recovery drill: crash the ingest job between two writes of a batch, restart it, and count its outputs.
+
+    Halfway through, a batch reaches the text log but neither the table nor the quarantine. The report has, per
+    hour, what each output holds in the end: log and table agree, and nothing is there twice.
+    """
+    messages, output = read_messages(spark, data_dir), work_folder(spark, output).path
+    with Replay(messages, pause_ms=arrival_span(messages).middle_ms) as replay:
+        with job_for(IngestJob, replay, output) as doomed:
+            replay.play_to_pause(doomed)
+            doomed.transactions.table = _UnreachableTable(doomed.transactions.table.folder, RECORDS)
+            with suppress(StreamingQueryException):
+                replay.play(doomed)
+        with job_for(IngestJob, replay, output) as job:
+            replay.play(job)
+
+    # A value may hold line breaks, so a transaction is counted by the line that ends it.
+    logged = job.transactions.log.read().where(F.col("line").rlike(r" amount=\S+ eventTime=-?[0-9]+\z"))
+    hour = hour_folder("arrival_ms").alias("hour_folder")
+    outputs = (
+        job.transactions.table.read()
+        .select(hour, F.lit("stored").alias("output"), "amount")
+        .unionByName(logged.select("hour_folder", F.lit("logged").alias("output")), allowMissingColumns=True)
+        .unionByName(job.quarantine.read().select(hour, F.lit("quarantined").alias("output")), allowMissingColumns=True)
+    )
+    return outputs.groupBy("hour_folder").agg(
+        *(F.count_if(F.col("output") == name).alias(name) for name in ("logged", "stored", "quarantined")),
+        round_cents(exact_sum("amount")).alias("total"),
+    )
+
+
+def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and partition, the messages that are invalid, defaulted, short of fields or wrongly keyed."""
+    return intake.quality_report(read_messages(spark, data_dir))
+
+
+def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields that decoding ignores, to catch schema drift and misspelled names."""
+    return intake.field_census(read_messages(spark, data_dir))
+
+
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's messages spread over its partitions, and the heaviest key of each."""
+    return intake.partition_skew(read_messages(spark, data_dir))
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the message keys with about a hundredth of the traffic or more."""
+    return estimates.hot_keys(read_messages(spark, data_dir))
+
+
+def resend_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the records into a clean table that holds each transaction id once."""
+    return replayed(ResendFilterJob, read_records(spark, data_dir), output).clean.read().select(*RECORDS.names)
+
+
+def txn_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction ids delivered more than once, whether their copies agree, and what they add to the totals."""
+    return resends.id_conflicts(read_records(spark, data_dir))

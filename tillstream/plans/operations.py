@@ -1,0 +1,57 @@
+"""Runs of several jobs together."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.operators.records import arrival_span
+from tillstream.sources.replay import Replay
+from tillstream.sources.tables import read_messages, read_records
+from tillstream.sources.topics import DEFAULT_TOPIC, BrokerTopic, FolderTopic
+from tillstream.storage import work_folder
+from tillstream.streaming.inactivity import InactivityJob
+from tillstream.streaming.ingest import IngestJob
+from tillstream.streaming.job import REPLAY
+from tillstream.streaming.manager import CORE_JOBS, JobManager
+from tillstream.streaming.totals import RunningTotalsJob
+
+BROKERS_SETTING = "spark.tillstream.brokers"
+TOPIC_SETTING = "spark.tillstream.topic"
+
+
+def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the five core jobs side by side over the topic and report what each sink has committed.
+
+    Halfway through, the running totals job is stopped by name and started again while the others keep running.
+    """
+    messages, folder = read_messages(spark, data_dir), work_folder(spark, output)
+    span = arrival_span(messages)
+    with (
+        Replay(messages, pause_ms=span.middle_ms) as replay,
+        JobManager(replay.topic, folder / "output", folder / "checkpoints", REPLAY) as jobs,
+    ):
+        started = [jobs.start(job_type.name) for job_type in CORE_JOBS]
+        replay.play_to_pause(*started)
+        jobs.stop(RunningTotalsJob.name)
+        print(f"-- running: {', '.join(job.name for job in jobs.running())}")
+        jobs.start(RunningTotalsJob.name)
+        replay.play(*started)
+        jobs.job(InactivityJob.name).drain(span.last_ms)
+    return jobs.sink_report()
+
+
+def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the records to a topic, have two jobs consume it from the earliest message, and report their sinks.
+
+    The topic is on the Kafka brokers named by the session setting ``spark.tillstream.brokers``, where each job
+    reads under its own consumer group. Without that setting a folder stands in for it. Either way each job keeps
+    its read position in its own checkpoint.
+    """
+    folder, brokers = work_folder(spark, output), spark.conf.get(BROKERS_SETTING, None)
+    if brokers:
+        topic = BrokerTopic(spark, brokers, spark.conf.get(TOPIC_SETTING, DEFAULT_TOPIC))
+    else:
+        topic = FolderTopic(folder / "topic")
+    topic.publish(read_records(spark, data_dir))
+    with JobManager(topic, folder / "output", folder / "checkpoints", REPLAY) as jobs:
+        for job in [jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name)]:
+            job.catch_up()
+    return jobs.sink_report()
