@@ -33,7 +33,7 @@ def late_log_repair(spark: SparkSession, data_dir: str, output: str | None = Non
 
     late, loaded = logs.late_counts(lines), table.read().select(F.struct(*key).alias("key"), "logged_count")
     repaired = late.join(loaded, F.struct(*key) == F.col("key"), "left").fillna(0, "logged_count")
-    table.upsert(repaired.withColumn("repaired_count", F.expr("logged_count + late_count")), table.next_batch_id())
+    table.upsert(repaired.withColumn("repaired_count", F.try_add("logged_count", "late_count")), table.next_batch_id())
     return table.read()
 
 

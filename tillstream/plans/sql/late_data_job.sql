@@ -1,0 +1 @@
+SELECT sink, line FROM late_data_lines

@@ -67,6 +67,6 @@ class TextLog:
 
     def read(self) -> DataFrame:
         """The committed text, split at line feeds: ``hour_folder``, ``batch_id`` and ``line``."""
-        reader = self.folder.spark.read.schema(f"value string, hour_folder string, {BATCH_ID} bigint")
+        reader = self.folder.spark.read.schema(f"value string, hour_folder string, {BATCH_ID} string")
         text = reader.text(self.folder.create().path, lineSep="\n")
-        return text.select("hour_folder", BATCH_ID, F.col("value").alias("line"))
+        return text.select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
