@@ -28,10 +28,10 @@ JSON_FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
 PARSE_ERROR_PREFIX = "Failed to parse Transaction from: "
 ENCODE_ERROR = "Failed to serialize to JSON"
 
-_SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SPACE = r"[ \t\r\n]*"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING_BODY = r'(?:[^"\\]+|\\.)*+'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 
 # What the encoder writes for an ordinary transaction. It needs no JSON parser, which is three times as costly.
 _COMPACT_PAYLOAD = (
@@ -44,7 +44,7 @@ _COMPACT_PAYLOAD = (
 # the last ended and steps over whole strings, so nothing inside a string is touched and validity is unchanged.
 _SCALAR_MARK = "="
 _SCALAR_MEMBER = (
-    rf'(?s)\G((?:[^":]++|"{_STRING_BODY}"|:(?!{_SPACE}["0-9tf-]))*+:{_SPACE})'
+    rf'(?s)\G((?:[^":]+|"{_STRING_BODY}"|:(?!{_SPACE}["0-9tf-]))*+:{_SPACE})'
     rf'(?:"({_STRING_BODY})"|({_NUMBER}|true|false))'
 )
 _MARKED_MEMBER = f'$1"{_SCALAR_MARK}$2$3"'
@@ -60,14 +60,15 @@ _STRICT_JSON = {
 }
 
 
-def _compact_fields(pieces: Column) -> Column:
-    """The field texts of a compact payload that has been split at its quotes."""
+def _compact_fields(payload: Column) -> Column:
+    """The field texts of a compact payload: the strings by counting quotes, the numbers by colons from the end."""
+    cut = F.substring_index
     return named_struct(
-        txnId=pieces[3],
-        userId=pieces[7],
-        category=pieces[11],
-        amount=F.btrim(pieces[14], F.lit(":,")),
-        eventTime=F.btrim(pieces[16], F.lit(":}")),
+        txnId=cut(cut(payload, '"', 4), '"', -1),
+        userId=cut(cut(payload, '"', 8), '"', -1),
+        category=cut(cut(payload, '"', 12), '"', -1),
+        amount=cut(cut(payload, ":", -2), ",", 1),
+        eventTime=cut(cut(payload, ":", -1), "}", 1),
         defect=F.lit(None).cast("string"),
     )
 
@@ -96,15 +97,12 @@ def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
     ``amount_defaulted`` and ``time_defaulted`` tell a missing number from a written zero. With ``require_user``,
     a valid message without a user is rejected as ``no_user``.
     """
-    payload, pieces, fields = F.col("payload"), F.col("_pieces"), F.col("_fields")
+    payload, compact, members, fields = F.col("payload"), F.col("_compact"), F.col("_members"), F.col("_fields")
     amount, event_time = F.col("_amount"), F.col("_event_time")
     read = (
-        messages.withColumn("_pieces", F.when(payload.rlike(_COMPACT_PAYLOAD), F.split(payload, '"')))
-        .withColumn("_members", F.when(pieces.isNull(), _marked_members(payload)))
-        .withColumn(
-            "_fields",
-            F.when(pieces.isNotNull(), _compact_fields(pieces)).otherwise(_parsed_fields(payload, F.col("_members"))),
-        )
+        messages.withColumn("_compact", payload.rlike(_COMPACT_PAYLOAD))
+        .withColumn("_members", F.when(~compact, _marked_members(payload)))
+        .withColumn("_fields", F.when(compact, _compact_fields(payload)).otherwise(_parsed_fields(payload, members)))
         .withColumn("_amount", finite_double(F.coalesce(fields["amount"], F.lit("0"))))
         .withColumn("_event_time", truncated_long(F.coalesce(fields["eventTime"], F.lit("0"))))
     )
