@@ -31,7 +31,9 @@ ENCODE_ERROR = "Failed to serialize to JSON"
 _SPACE = r"[ \t\r\n]*"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRING_BODY = r'(?:[^"\\]+|\\.)*+'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+# The JVM tests a list of characters faster than a range.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_PLAIN_STRING = rf'"[^"\\{_CONTROL_CHARACTERS}]*+"'
 
 # What the encoder writes for an ordinary transaction. It needs no JSON parser, which is three times as costly.
 _COMPACT_PAYLOAD = (

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import TICK_MS, floor_to
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.operators.records import of_known_users
+from tillstream.operators.windows import count_and_total
 from tillstream.rules import INACTIVITY_TIMEOUT_MS
 
 SWEEP_TIMEOUTS_MS = (10_000, 30_000, 60_000, 120_000, 300_000, 900_000)
 
 
-def _bursts(records: DataFrame, span_ms: int) -> DataFrame:
+def _bursts(records: DataFrame, span_ms: int, *aggregates: Column) -> DataFrame:
     """Per user and span of the clock: the first and last arrival in it, and the user's next arrival after it.
 
     No gap inside a span reaches its length, so only the gaps between these rows can raise alerts. However busy
@@ -26,7 +27,7 @@ def _bursts(records: DataFrame, span_ms: int) -> DataFrame:
     return (
         of_known_users(records)
         .groupBy("user_id", floor_to("arrival_ms", span_ms).alias("span_start"))
-        .agg(F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"))
+        .agg(F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"), *aggregates)
         .withColumn("next_ms", F.lead("first_ms").over(Window.partitionBy("user_id").orderBy("first_ms")))
     )
 
@@ -46,6 +47,24 @@ def alerts(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> DataF
     )
 
 
+def sessions(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> DataFrame:
+    """The stretch of activity that each alert ends: when it began, its count and its total."""
+    earlier = Window.partitionBy("user_id").orderBy("first_ms").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _bursts(records, timeout_ms, *count_and_total())
+        .withColumn("session_no", F.count_if(_falls_silent(timeout_ms)).over(earlier))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_activity_ms"),
+            (F.max("last_ms") + timeout_ms).alias("alert_ms"),
+            F.sum("txn_count").alias("txn_count"),
+            round_cents(exact_sum("total")).alias("total"),
+        )
+        .drop("session_no")
+    )
+
+
 def timeout_sweep(records: DataFrame, timeouts_ms: Sequence[int] = SWEEP_TIMEOUTS_MS) -> DataFrame:
     """Per timeout: its alerts, those after which the user returned, and those ended within one more timeout."""
     each_timeout = F.explode(F.lit(list(timeouts_ms)).cast("array<bigint>")).alias("timeout_ms")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_to
+from tillstream.functions.clock import floor_to, hour_folder
 from tillstream.functions.columns import named_struct, one_row_each
 from tillstream.functions.lines import FIELD_TYPES, SINK_KINDS, line_fields, line_pattern
+from tillstream.functions.money import exact_sum, round_cents
 from tillstream.functions.numbers import finite_double
 from tillstream.operators.scan import previous, scan
 from tillstream.rules import DEFAULT_WINDOWS, WindowRule
@@ -72,6 +73,20 @@ def late_counts(lines: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFra
     return late.groupBy(*LOGGED_WINDOW_KEY).agg(F.count("*").alias("late_count"))
 
 
+def reconcile(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hour, the number and total of the stored records beside those that can be read back from their log."""
+    stored = records.select(hour_folder("arrival_ms").alias("hour_folder"), F.lit("stored").alias("source"), "amount")
+    source = F.when(F.col("kind") == UNREADABLE, UNREADABLE).otherwise("logged").alias("source")
+    logged = parse(committed(lines), ["ingest"]).select("hour_folder", source, "amount")
+    is_from = {name: F.col("source") == name for name in ("stored", "logged", UNREADABLE)}
+    counts = (F.count_if(condition).alias(name) for name, condition in is_from.items())
+    totals = (
+        round_cents(exact_sum(F.when(is_from[name], F.col("amount")))).alias(f"{name}_total")
+        for name in ("stored", "logged")
+    )
+    return stored.unionByName(logged).groupBy("hour_folder").agg(*counts, *totals)
+
+
 def continuity_breaks(lines: DataFrame) -> DataFrame:
     """The lines of the ``totals`` sink whose count does not follow on from the user's line before in that run."""
     count, before = F.col("running_count"), F.col("previous_count")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ArrivalSpan:
-    """The least and greatest arrival time of a table; both 0 if it is empty."""
+    """The least and greatest arrival time of a table, both 0 if it is empty, and its number of rows."""
 
     first_ms: int
     last_ms: int
+    rows: int
 
     @property
     def middle_ms(self) -> int:
@@ -19,8 +20,8 @@ class ArrivalSpan:
 
 
 def arrival_span(table: DataFrame) -> ArrivalSpan:
-    first_ms, last_ms = table.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
-    return ArrivalSpan(first_ms or 0, last_ms or 0)
+    first_ms, last_ms, rows = table.agg(F.min("arrival_ms"), F.max("arrival_ms"), F.count("*")).first()
+    return ArrivalSpan(first_ms or 0, last_ms or 0, rows)
 
 
 def of_known_users(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillstream.functions.columns import named_struct, one_row_each
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.scan import running_count, scan
-from tillstream.operators.watermarks import window_end, with_peak, with_window
+from tillstream.operators.watermarks import window_end, with_peak, with_window, with_windows_passed
 from tillstream.rules import DEFAULT_WINDOWS, WindowRule
 from tillstream.storage import materialize
 
@@ -42,23 +42,25 @@ def lateness_sweep(
 ) -> DataFrame:
     """For each pair of a watermark delay and an allowed lateness, the records in each class and the money lost.
 
-    The history is passed over once, not once per pair: needs are rounded up to the next limit that any pair
-    tests, which leaves a histogram of a few bars.
+    The history is not replayed once per pair. Each record is told which of the waiting times that the pairs add up
+    to it missed, which leaves a histogram of a few bars.
     """
     settings = list(product(delays_ms, allowed_ms))
-    limits = sorted({*delays_ms, *(delay + allowed for delay, allowed in settings)})
-    need = F.col("need_ms")
-    rounded_up = F.coalesce(*(F.when(need <= limit, limit) for limit in limits), F.lit(limits[-1] + 1))
+    waits_ms = sorted({*delays_ms, *(delay + allowed for delay, allowed in settings)}, reverse=True)
+    watermarks = {f"missed_{wait}": F.col("event_time") - wait for wait in waits_ms}
+    longest_missed = F.coalesce(*(F.when(F.col(name), wait) for name, wait in zip(watermarks, waits_ms)), F.lit(-1))
+    missed = F.col("missed_ms")
     bars = (
-        _with_need(records, rule)
-        .groupBy(rounded_up.alias("need_ms"))
-        .agg(F.count("*").alias("records"), exact_sum(F.when(need > 0, F.col("amount"))).alias("total"))
+        with_windows_passed(records, watermarks, rule)
+        .withColumn("missed_ms", longest_missed)
+        .groupBy(missed)
+        .agg(F.count("*").alias("records"), exact_sum(F.when(missed >= 0, F.col("amount"))).alias("total"))
     )
-    empty_bar = records.sparkSession.range(1).select(F.lit(0).alias("need_ms"))
+    empty_bar = records.sparkSession.range(1).select(F.lit(-1).alias("missed_ms"))
     each_setting = one_row_each(
         *(named_struct(delay_ms=F.lit(d).cast("bigint"), allowed_ms=F.lit(a).cast("bigint")) for d, a in settings)
     )
-    on_time, too_late = need <= F.col("delay_ms"), need > F.col("delay_ms") + F.col("allowed_ms")
+    on_time, too_late = missed < F.col("delay_ms"), missed >= F.col("delay_ms") + F.col("allowed_ms")
     return (
         bars.unionByName(empty_bar, allowMissingColumns=True)
         .select("*", each_setting)

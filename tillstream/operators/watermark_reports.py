@@ -8,7 +8,7 @@ from tillstream.functions.columns import named_struct
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.scan import running_count, running_max, scan
-from tillstream.operators.watermarks import window_deadlines, window_end, with_window
+from tillstream.operators.watermarks import window_deadlines, window_end, with_lateness, with_window, with_windows_passed
 from tillstream.rules import DEFAULT_WINDOWS, WindowRule
 from tillstream.storage import materialize
 
@@ -29,6 +29,12 @@ def progress(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, tick_ms: in
     )
 
 
+def lateness_classes(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """Per category and class of lateness, the number and total of the records."""
+    totals = F.count("*").alias("txn_count"), round_cents(exact_sum("amount")).alias("total")
+    return with_lateness(records, rule).groupBy("category", "lateness").agg(*totals)
+
+
 def partition_stalls(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, tick_ms: int = TICK_MS) -> DataFrame:
     """Per tick, the watermark of a job with one reader per topic partition, and the partition that holds it back.
 
@@ -66,7 +72,7 @@ def partition_stalls(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, tic
 
 def close_latency(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
     """Per window: the record that closed it, how long after its end, and how many of its records came later."""
-    deadlines = broadcast_if_small(window_deadlines(records, rule).select("window_start", "closed_at"))
+    deadlines = broadcast_if_small(window_deadlines(records, {"closed": F.col("event_time") - rule.delay_ms}, rule))
     closed_at = F.col("closed_at")
     counted = (
         with_window(records, rule)
@@ -90,6 +96,17 @@ def fast_clock_victims(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -
     A record's *leader* is the earlier record that set its watermark. The record is a *victim* if it is too late,
     but would not be had no event time counted for more than its own arrival time.
     """
+    grace_ms = rule.delay_ms + rule.allowed_ms
+    watermarks = {
+        "expired": F.col("event_time") - grace_ms,
+        "expired_anyway": F.least("event_time", "arrival_ms") - grace_ms,
+    }
+    # Only a record from the future can lead a victim, so the others need not be sorted.
+    involved = (
+        with_windows_passed(records, watermarks, rule)
+        .select(*ARRIVAL_ORDER, "user_id", "amount", "event_time", F.expr("expired AND NOT expired_anyway AS is_victim"))
+        .where("is_victim OR event_time > arrival_ms")
+    )
     # The position is inverted so that, among equal event times, the greatest claim is the first to arrive.
     claim = named_struct(
         event_time="event_time",
@@ -97,14 +114,10 @@ def fast_clock_victims(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -
         record_id=F.bitwise_not("record_id"),
         user_id="user_id",
     )
-    measures = {
-        "leader": running_max(claim, inclusive=False),
-        "honest_peak": running_max(F.least("event_time", "arrival_ms"), inclusive=False),
-    }
-    leader, fatal_time = F.col("leader"), window_end(rule) + rule.delay_ms + rule.allowed_ms
+    leader = F.col("leader")
     return (
-        with_window(scan(records, [], ARRIVAL_ORDER, measures), rule)
-        .where((leader["event_time"] >= fatal_time) & (F.col("honest_peak") < fatal_time))
+        scan(materialize(involved), [], ARRIVAL_ORDER, {"leader": running_max(claim, inclusive=False)})
+        .where("is_victim")
         .groupBy(
             F.bitwise_not(leader["record_id"]).alias("record_id"),
             leader["user_id"].alias("user_id"),

@@ -11,20 +11,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position, floor_to
-from tillstream.functions.columns import named_struct, one_row_each
+from tillstream.functions.clock import ARRIVAL_ORDER, BEFORE_ALL, arrival_position, floor_to
 from tillstream.operators.scan import running_max, running_min, scan
 from tillstream.rules import DEFAULT_WINDOWS, WindowRule
 from tillstream.storage import materialize
 
 ON_TIME, ALLOWED, TOO_LATE = "on_time", "allowed", "too_late"
 
-# A window's deadlines are five integers, so this many make a broadcast of some 60 MB.
-MAX_BROADCAST_WINDOWS = 500_000
+# A deadline is two integers, so this many make a broadcast of some 60 MB.
+MAX_BROADCAST_DEADLINES = 1_000_000
 
 # Stores a frame that is about to be read several times.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Watermarks by name. Each is given by the time to which one record raises it, such as its event time less a delay.
+Watermarks = dict[str, Column]
+
 
 def has_lateness(*classes: str) -> Column:
     return F.col("lateness").isin(*classes)
@@ -38,6 +40,11 @@ def with_window(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataF
     return records.withColumn("window_start", floor_to("event_time", rule.size_ms))
 
 
+def watermark_at(peak: int | None, rule: WindowRule) -> Column:
+    """The watermark once ``peak`` is the greatest event time seen; null before the first record."""
+    return F.lit(None if peak is None else peak - rule.delay_ms).cast("bigint")
+
+
 def final_watermark(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> Column:
     """Where the watermark stands after the last record, as a scalar subquery."""
     return records.agg(F.max("event_time")).scalar() - rule.delay_ms
@@ -54,63 +61,105 @@ def with_peak(records: DataFrame) -> DataFrame:
     return scan(records, [], ARRIVAL_ORDER, {"peak": running_max("event_time", inclusive=False)})
 
 
-def with_watermark(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, start: int | None = None) -> DataFrame:
-    """Add ``window_start``, ``watermark`` and ``lateness``. ``start`` is the watermark left by earlier input."""
-    watermark = F.greatest(F.col("peak") - rule.delay_ms, F.lit(start).cast("bigint"))
-    stamped = with_window(with_peak(records), rule).withColumn("watermark", watermark).drop("peak")
-    return stamped.withColumn("lateness", lateness_at(F.col("watermark"), rule))
+def with_watermark(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """Add ``window_start``, ``watermark`` and ``lateness``."""
+    stamped = with_window(with_peak(records), rule).withColumn("watermark", F.col("peak") - rule.delay_ms)
+    return stamped.drop("peak").withColumn("lateness", lateness_at(F.col("watermark"), rule))
 
 
-def _watermark_steps(records: DataFrame, rule: WindowRule) -> DataFrame:
-    """Per window: whether it has records, and the first arrivals that close and expire it but no later window."""
-    watermark = F.col("event_time") - rule.delay_ms
-    first_arrivals = records.groupBy(
-        floor_to("event_time", rule.size_ms).alias("own"),
-        (floor_to(watermark, rule.size_ms) - rule.size_ms).alias("newest_closed"),
-        (floor_to(watermark - rule.allowed_ms, rule.size_ms) - rule.size_ms).alias("newest_expired"),
-    ).agg(F.min(arrival_position()).alias("first"))
-    nothing = F.lit(None).cast(first_arrivals.schema["first"].dataType)
-    roles = one_row_each(
-        named_struct(window_start="own", occupied=F.lit(True), closes=nothing, expires=nothing),
-        named_struct(window_start="newest_closed", occupied=F.lit(False), closes="first", expires=nothing),
-        named_struct(window_start="newest_expired", occupied=F.lit(False), closes=nothing, expires="first"),
-    )
+def _first_arrivals(records: DataFrame, watermarks: Watermarks, rule: WindowRule) -> DataFrame:
+    """Per window: if it has records, and the first arrival that takes each watermark past it but no later window."""
+    windows = {
+        "own": floor_to("event_time", rule.size_ms),
+        **{name: floor_to(time, rule.size_ms) - rule.size_ms for name, time in watermarks.items()},
+    }
+    role = F.col("role")
     return (
-        first_arrivals.select(roles)
+        records.groupBy(*(start.alias(name) for name, start in windows.items()))
+        .agg(F.min(arrival_position()).alias("first"))
+        .select("first", F.posexplode(F.array(*windows)).alias("role", "window_start"))
         .groupBy("window_start")
-        .agg(F.max("occupied").alias("occupied"), F.min("closes").alias("closes"), F.min("expires").alias("expires"))
+        .agg(
+            F.bool_or(role == 0).alias("occupied"),
+            *(F.min(F.when(role == number, F.col("first"))).alias(name) for number, name in enumerate(watermarks, 1)),
+        )
     )
 
 
-def _deadlines(steps: DataFrame, rows: int | None = None) -> DataFrame:
-    """Whatever closes a window closes all older ones, so the deadlines are a running minimum from the newest."""
-    measures = {"closed_at": running_min("closes"), "expired_at": running_min("expires")}
-    scanned = scan(steps.withColumn("age", -F.col("window_start")), [], ["age"], measures, rows)
+def _deadlines(first_arrivals: DataFrame, watermarks: Watermarks, rows: int | None = None) -> DataFrame:
+    """Whatever passes a window passes all older ones, so the deadlines are a running minimum from the newest."""
+    measures = {f"{name}_at": running_min(name) for name in watermarks}
+    scanned = scan(first_arrivals.withColumn("age", -F.col("window_start")), [], ["age"], measures, rows)
     return scanned.where("occupied").select("window_start", *measures)
 
 
-def window_deadlines(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window with records, the arrival positions ``closed_at`` and ``expired_at``; null if not reached."""
-    return _deadlines(materialize(_watermark_steps(records, rule)))
+def window_deadlines(records: DataFrame, watermarks: Watermarks, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """Per window with records, the arrival position ``<name>_at`` that takes each watermark to its end, if any."""
+    return _deadlines(materialize(_first_arrivals(records, watermarks, rule)), watermarks)
+
+
+def slowest_partition_deadlines(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """The windows that close, with ``closed_at``, if each topic partition has a watermark and the least one counts.
+
+    A window then closes when the last partition passes it. A partition counts from the start if it has any record.
+    """
+    newest_passed = floor_to(F.col("event_time") - rule.delay_ms, rule.size_ms) - rule.size_ms
+    firsts = materialize(
+        with_window(records, rule)
+        .groupBy("partition_id", "window_start", newest_passed.alias("passed"))
+        .agg(F.min(arrival_position()).alias("first"))
+    )
+    # A partition's step to a new height is what every window above its old height has to wait for.
+    ordered = firsts.select("partition_id", "passed", "first", "first.*")
+    climbing = scan(ordered, ["partition_id"], ARRIVAL_ORDER, {"before": running_max("passed", inclusive=False)})
+    oldest_waiting = F.coalesce(F.col("before") + rule.size_ms, F.lit(BEFORE_ALL))
+    steps = climbing.where(F.col("passed") >= oldest_waiting).select(oldest_waiting.alias("window_start"), "first")
+    windows = materialize(
+        steps.unionByName(firsts.select("window_start"), allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(F.max("first").alias("awaited"))
+    )
+    passed_by_all = firsts.groupBy("partition_id").agg(F.max("passed").alias("passed")).agg(F.min("passed")).scalar()
+    scanned = scan(windows, [], ["window_start"], {"closed_at": running_max("awaited")})
+    return scanned.where(F.col("window_start") <= passed_by_all).select("window_start", "closed_at")
+
+
+def with_windows_passed(
+    records: DataFrame, watermarks: Watermarks, rule: WindowRule = DEFAULT_WINDOWS, keep: Keep = materialize
+) -> DataFrame:
+    """Add ``window_start`` and, per watermark, whether it had reached the window's end when the record arrived.
+
+    That is so exactly if the record comes after the one that took the watermark there. Those deadlines are a small
+    aggregate, which is broadcast back, so the records are not shuffled. Only a history with too many windows for a
+    broadcast is sorted instead.
+    """
+    first_arrivals = keep(_first_arrivals(records, watermarks, rule))
+    windows = first_arrivals.count()
+    placed = with_window(records, rule)
+    if windows * len(watermarks) <= MAX_BROADCAST_DEADLINES:
+        marked = placed.join(F.broadcast(_deadlines(first_arrivals, watermarks, windows)), "window_start", "left")
+        position = arrival_position()
+        passed = {name: position > F.col(f"{name}_at") for name in watermarks}
+    else:
+        so_far = {name: running_max(time, inclusive=False) for name, time in watermarks.items()}
+        marked = scan(placed, [], ARRIVAL_ORDER, so_far)
+        passed = {name: F.col(name) >= window_end(rule) for name in watermarks}
+    return marked.select(*placed.columns, *(F.coalesce(test, F.lit(False)).alias(name) for name, test in passed.items()))
 
 
 def with_lateness(
-    records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, start: int | None = None, keep: Keep = materialize
+    records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS, earlier_peak: int | None = None, keep: Keep = materialize
 ) -> DataFrame:
-    """Add ``window_start`` and ``lateness``, as ``with_watermark`` does, but without shuffling the records.
+    """Add ``window_start`` and ``lateness``. This is cheaper than ``with_watermark``, which sorts the records.
 
-    A record is late exactly if it arrives after the record that closed its window. Those deadlines are a small
-    aggregate, which is broadcast back. Only a history with too many windows for that is sorted instead.
+    ``earlier_peak`` is the greatest event time of any input that came before these records.
     """
-    steps = keep(_watermark_steps(records, rule))
-    windows = steps.count()
-    if windows > MAX_BROADCAST_WINDOWS:
-        return with_watermark(records, rule, start).drop("watermark")
-    position, past_end = arrival_position(), F.lit(start).cast("bigint") - window_end(rule)
+    watermark = F.col("event_time") - rule.delay_ms
+    marked = with_windows_passed(records, {"closed": watermark, "expired": watermark - rule.allowed_ms}, rule, keep)
+    past_end = watermark_at(earlier_peak, rule) - window_end(rule)
     lateness = (
-        F.when((past_end >= rule.allowed_ms) | (position > F.col("expired_at")), TOO_LATE)
-        .when((past_end >= 0) | (position > F.col("closed_at")), ALLOWED)
+        F.when(F.col("expired") | (past_end >= rule.allowed_ms), TOO_LATE)
+        .when(F.col("closed") | (past_end >= 0), ALLOWED)
         .otherwise(ON_TIME)
     )
-    joined = with_window(records, rule).join(F.broadcast(_deadlines(steps, windows)), "window_start", "left")
-    return joined.select(*records.columns, "window_start", lateness.alias("lateness"))
+    return marked.select(*records.columns, "window_start", lateness.alias("lateness"))

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import ARRIVAL_ORDER, BEFORE_ALL, DAY_MS, HOUR_MS, MINUTE_MS, floor_to
+from tillstream.functions.clock import ARRIVAL_ORDER, BEFORE_ALL, DAY_MS, HOUR_MS, MINUTE_MS, arrival_position, floor_to
 from tillstream.functions.money import exact_sum, round_cents
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.scan import running_count, scan
 from tillstream.operators.watermarks import (
     ALLOWED,
     ON_TIME,
     TOO_LATE,
-    Keep,
     final_watermark,
     has_lateness,
+    slowest_partition_deadlines,
     window_end,
     with_lateness,
     with_window,
@@ -27,6 +28,9 @@ from tillstream.rules import DEFAULT_WINDOWS, WindowRule
 from tillstream.storage import materialize
 
 WINDOW_KEY = ("window_start", "category")
+COUNT_COLUMNS = ("window_start", "window_end", "category", "txn_count")
+SUMMARY_COLUMNS = (*COUNT_COLUMNS, "total")
+
 ROLLUP_SIZES_MS = (DEFAULT_WINDOWS.size_ms, MINUTE_MS, HOUR_MS, DAY_MS)
 
 # A category's windows are scored in runs of this many, each run by one task.
@@ -49,32 +53,42 @@ def closed_summaries(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) ->
     return as_summaries(totals.where(window_end(rule) <= final_watermark(records, rule)), rule)
 
 
-def number_firings(openings: DataFrame, corrections: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """The counts that windows emit: one when they close, then one more for each allowed late record.
+def partitioned_summaries(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """The summaries of a stream with one reader per topic partition, whose watermark is that of the slowest."""
+    closed = with_window(records, rule).join(broadcast_if_small(slowest_partition_deadlines(records, rule)), "window_start")
+    on_time = closed.where(arrival_position() < F.col("closed_at"))
+    return as_summaries(on_time.groupBy(*WINDOW_KEY).agg(*count_and_total()), rule)
 
-    ``openings`` has per window ``txn_count``, its count before the ``corrections``, and ``fires``, whether that
-    count is emitted. The result has ``firing``, ``txn_count`` and the ``record_id`` of the correction, if any.
-    """
-    before_all = {name: F.lit(BEFORE_ALL) for name in ARRIVAL_ORDER}
-    first = openings.select(*WINDOW_KEY, F.col("txn_count").alias("added"), "fires").withColumns(before_all)
-    later = corrections.select(*WINDOW_KEY, F.lit(1).alias("added"), F.lit(True).alias("fires"), *ARRIVAL_ORDER)
-    measures = {"firing": running_count(F.col("fires").cast("int")), "txn_count": running_count("added")}
-    counted = scan(keep(first.unionByName(later)), WINDOW_KEY, ARRIVAL_ORDER, measures)
-    cause = F.when(F.col("arrival_ms") != BEFORE_ALL, F.col("record_id"))
-    return counted.where("fires").select(*WINDOW_KEY, *measures, cause.alias("record_id"))
+
+def final_counts(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
+    """The last count that each closed window emits, and how many allowed late records corrected it."""
+    return (
+        with_lateness(records, rule)
+        .where(has_lateness(ON_TIME, ALLOWED))
+        .groupBy("window_start", window_end(rule), "category")
+        .agg(F.count("*").alias("txn_count"), F.count_if(has_lateness(ALLOWED)).alias("corrections"))
+        .where(window_end(rule) <= final_watermark(records, rule))
+    )
 
 
 def firings(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
-    """Every count that a stream with allowed lateness emits over these records, numbered per window."""
-    classified = with_lateness(records, rule)
-    openings = (
-        classified.where(has_lateness(ON_TIME))
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("txn_count"))
-        .withColumn("fires", window_end(rule) <= final_watermark(records, rule))
+    """Every count that a stream with allowed lateness emits: one when a window closes, then one per allowed record.
+
+    ``firing`` numbers a window's counts, and ``record_id`` is that of the allowed record, if one caused it.
+    """
+    # The on-time records of a window all get the same place, before the others, and so collapse into one row.
+    places = (F.when(has_lateness(ALLOWED), F.col(name)).otherwise(BEFORE_ALL).alias(name) for name in ARRIVAL_ORDER)
+    causes = (
+        with_lateness(records, rule)
+        .where(has_lateness(ON_TIME, ALLOWED))
+        .groupBy(*WINDOW_KEY, *places)
+        .agg(F.count("*").alias("added"))
+        .where(window_end(rule) <= final_watermark(records, rule))
     )
-    numbered = number_firings(openings, classified.where(has_lateness(ALLOWED)))
-    return numbered.select("window_start", window_end(rule), "category", "firing", "txn_count", "record_id")
+    measures = {"firing": running_count(), "txn_count": running_count("added")}
+    cause = F.when(F.col("arrival_ms") != BEFORE_ALL, F.col("record_id")).alias("record_id")
+    numbered = scan(materialize(causes), WINDOW_KEY, ARRIVAL_ORDER, measures)
+    return numbered.select("window_start", window_end(rule), "category", *measures, cause)
 
 
 def loss_audit(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:

@@ -1,17 +1,17 @@
 """Users who fall silent: the monitor, its state, and analyses of its alerts over stored history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.lines import format_line
 from tillstream.operators import alert_risk, inactivity
 from tillstream.operators.records import arrival_span
-from tillstream.plans.replaying import job_for, replayed, restarted
+from tillstream.plans.replaying import replay_config, replayed, restarted, resumed
 from tillstream.rules import INACTIVITY_TIMEOUT_MS
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sinks.tables import save_table
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_messages, read_records
+from tillstream.sources.tables import read_records, stored_messages, stored_records
 from tillstream.storage import work_folder
 from tillstream.streaming.inactivity import ALERT, InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
 
@@ -22,7 +22,7 @@ def _events(job: InactivityJob) -> DataFrame:
 
 def inactivity_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into one activity line per transaction and one alert per silence of over 30 seconds."""
-    return _events(replayed(InactivityJob, read_messages(spark, data_dir), output, drain=True))
+    return _events(replayed(InactivityJob, stored_messages(spark, data_dir), output, drain=True))
 
 
 def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,33 +30,44 @@ def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str |
 
     The call therefore takes the 30 seconds of the timeout longer than reading the messages does.
     """
-    with Replay(read_messages(spark, data_dir)) as replay, job_for(WallClockInactivityJob, replay, output) as job:
+    with (
+        Replay(stored_messages(spark, data_dir)) as replay,
+        WallClockInactivityJob(replay_config(replay.topic, output)) as job,
+    ):
         replay.play(job)
         job.await_silence()
     return _events(job)
 
 
-def inactivity_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The alerts for the records over a stop and a restart of the monitor, each with the run that raised it."""
-    job, run_no = restarted(InactivityJob, read_records(spark, data_dir), output, drain=True)
+def _alerts_by_run(job: InactivityJob, run_no: Column) -> DataFrame:
     last_activity = (F.col("at_ms") - job.timeout_ms).alias("last_activity_ms")
     raised = job.events.read().where(F.col("kind") == ALERT)
     return raised.select("user_id", last_activity, F.col("at_ms").alias("alert_ms"), run_no)
 
 
+def inactivity_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The alerts for the records over a stop and a restart of the monitor, each with the run that raised it."""
+    return _alerts_by_run(*restarted(InactivityJob, stored_records(spark, data_dir), output, drain=True))
+
+
+def inactivity_savepoint_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The alerts for the records when a new monitor takes over the pending deadlines from a savepoint."""
+    return _alerts_by_run(*resumed(InactivityJob, stored_records(spark, data_dir), output, drain=True))
+
+
 def timer_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deadlines still pending in the monitor's checkpoint when it is stopped after the last record."""
-    return replayed(SessionsJob, read_records(spark, data_dir), output).pending_deadlines()
+    return replayed(InactivityJob, stored_records(spark, data_dir), output).pending_deadlines()
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the records into sessions: the stretch of activity that each alert ends."""
-    return replayed(SessionsJob, read_records(spark, data_dir), output, drain=True).sessions.read().drop(BATCH_ID)
+    return replayed(SessionsJob, stored_records(spark, data_dir), output, drain=True).sessions.read().drop(BATCH_ID)
 
 
 def user_status_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the records into one current row per user: totals, latest transaction and inactivity status."""
-    return replayed(UserStatusJob, read_records(spark, data_dir), output).status()
+    return replayed(UserStatusJob, stored_records(spark, data_dir), output).status()
 
 
 def inactivity_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +75,11 @@ def inactivity_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return inactivity.alerts(read_records(spark, data_dir)).withColumn("line", format_line(ALERT))
 
 
+def user_sessions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In one batch, every session in the records, to fill the sessions table for the time before its stream began."""
+    return inactivity.sessions(read_records(spark, data_dir))
+
+
 def inactivity_timeout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six timeouts compared by the alerts they would raise and how many of those a quick return makes needless."""
     return inactivity.timeout_sweep(read_records(spark, data_dir))

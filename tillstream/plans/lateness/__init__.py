@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.lines import format_line
 from tillstream.operators import codec, estimates, tuning, watermark_reports
 from tillstream.operators.records import arrival_span
 from tillstream.operators.watermarks import TOO_LATE, has_lateness, window_end, with_lateness, with_watermark
@@ -11,15 +12,28 @@ from tillstream.sources.tables import read_messages, read_records
 from tillstream.storage import work_folder
 
 
+def _too_late(records: DataFrame) -> DataFrame:
+    return with_lateness(records).where(has_lateness(TOO_LATE)).select(*records.columns)
+
+
 def record_lateness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record's window, the watermark it met and its class. The too-late ones go to the table ``too_late``."""
     records = read_records(spark, data_dir)
-    too_late = with_lateness(records).where(has_lateness(TOO_LATE)).select(*records.columns)
-    save_table(too_late, work_folder(spark, output), "too_late")
+    save_table(_too_late(records), work_folder(spark, output), "too_late")
     stamped = with_watermark(records)
     return stamped.select("record_id", "watermark", "window_start", window_end(DEFAULT_WINDOWS), "lateness")
 
 
+def late_records_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In one batch, the whole records that the late-data job sets aside as too late, with their log lines."""
+    return _too_late(read_records(spark, data_dir)).withColumn("line", format_line("late"))
+
+
+def lateness_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many records and how much money come on time, slightly late and too late."""
+    return watermark_reports.lateness_classes(read_records(spark, data_dir))
+
+
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark against the arrival clock every 10 seconds, to see where event time stalls or jumps."""
     return watermark_reports.progress(read_records(spark, data_dir))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import codec, logs, rolling
+from tillstream.plans.replaying import replayed
 from tillstream.schemas import schema_of
 from tillstream.sinks.compaction import compact
 from tillstream.sinks.tables import save_table
 from tillstream.sinks.upsert import UpsertTable
-from tillstream.sources.tables import read_messages, read_sink_lines
+from tillstream.sources.tables import read_messages, read_sink_lines, stored_messages
 from tillstream.storage import work_folder
+from tillstream.streaming.ingest import IngestJob
 
 
 def sink_lines_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,6 +44,12 @@ def totals_log_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.continuity_breaks(read_sink_lines(spark, data_dir))
 
 
+def ingest_log_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the topic, read the text log back from its files, and hold it against the typed table, hour by hour."""
+    sink = replayed(IngestJob, stored_messages(spark, data_dir), output).transactions
+    return logs.reconcile(sink.log.collect_lines(sink.name), sink.table.read())
+
+
 def sink_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the tiny files of earlier runs as a few large ones per sink and hour, under ``compacted``."""
     return compact(read_sink_lines(spark, data_dir), work_folder(spark, output) / "compacted")

@@ -10,13 +10,11 @@ from tillstream.functions.clock import hour_folder
 from tillstream.functions.lines import format_line
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.operators import codec, estimates, intake, resends
-from tillstream.operators.records import arrival_span
-from tillstream.plans.replaying import job_for, replayed
+from tillstream.plans.replaying import replay_config, replayed
 from tillstream.schemas import RECORDS, TRANSACTION
-from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.tables import save_table
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_messages, read_records
+from tillstream.sources.tables import read_messages, read_records, stored_messages, stored_records
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage import work_folder
 from tillstream.streaming.ingest import IngestJob
@@ -50,7 +48,7 @@ def publish_records_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def ingest_log_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into a log with one readable line per transaction, in hourly folders."""
-    job = replayed(IngestJob, read_messages(spark, data_dir), output)
+    job = replayed(IngestJob, stored_messages(spark, data_dir), output)
     return job.transactions.read().select("hour_folder", "line")
 
 
@@ -68,27 +66,27 @@ def ingest_or_fail(spark: SparkSession, data_dir: str, output: str | None = None
     return report
 
 
-class _UnreachableTable(BatchTable):
-    """Stands in for a table during a recovery drill."""
+class _UnreachableOutput:
+    """Stands in for a log or table during a recovery drill."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        raise OSError(f"recovery drill: batch {batch_id} cannot reach {self.folder.path}")
+    def write(self, rows: DataFrame, batch_id: int, *options) -> None:
+        raise OSError(f"recovery drill: batch {batch_id} cannot reach this output")
 
 
 def ingest_crash_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: crash the ingest job between two writes of a batch, restart it, and count its outputs.
 
-    Halfway through, a batch reaches the text log but neither the table nor the quarantine. The report has, per
+    Halfway through, a batch reaches the table but neither the text log nor the quarantine. The report has, per
     hour, what each output holds in the end: log and table agree, and nothing is there twice.
     """
-    messages, output = read_messages(spark, data_dir), work_folder(spark, output).path
-    with Replay(messages, pause_ms=arrival_span(messages).middle_ms) as replay:
-        with job_for(IngestJob, replay, output) as doomed:
+    with Replay(stored_messages(spark, data_dir), pause=True) as replay:
+        config = replay_config(replay.topic, output)
+        with IngestJob(config) as doomed:
             replay.play_to_pause(doomed)
-            doomed.transactions.table = _UnreachableTable(doomed.transactions.table.folder, RECORDS)
+            doomed.transactions.log = doomed.quarantine = _UnreachableOutput()
             with suppress(StreamingQueryException):
                 replay.play(doomed)
-        with job_for(IngestJob, replay, output) as job:
+        with IngestJob(config) as job:
             replay.play(job)
 
     # A value may hold line breaks, so a transaction is counted by the line that ends it.
@@ -128,7 +126,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the records into a clean table that holds each transaction id once."""
-    return replayed(ResendFilterJob, read_records(spark, data_dir), output).clean.read().select(*RECORDS.names)
+    return replayed(ResendFilterJob, stored_records(spark, data_dir), output).clean.read().select(*RECORDS.names)
 
 
 def txn_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

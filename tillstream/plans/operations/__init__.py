@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.records import arrival_span
+from tillstream.plans.replaying import replay_config
+from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_messages, read_records
-from tillstream.sources.topics import DEFAULT_TOPIC, BrokerTopic, FolderTopic
+from tillstream.sources.tables import read_records, stored_messages
+from tillstream.sources.topics import FolderTopic
 from tillstream.storage import work_folder
 from tillstream.streaming.inactivity import InactivityJob
 from tillstream.streaming.ingest import IngestJob
-from tillstream.streaming.job import REPLAY
 from tillstream.streaming.manager import CORE_JOBS, JobManager
 from tillstream.streaming.totals import RunningTotalsJob
 
@@ -22,11 +22,9 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Halfway through, the running totals job is stopped by name and started again while the others keep running.
     """
-    messages, folder = read_messages(spark, data_dir), work_folder(spark, output)
-    span = arrival_span(messages)
     with (
-        Replay(messages, pause_ms=span.middle_ms) as replay,
-        JobManager(replay.topic, folder / "output", folder / "checkpoints", REPLAY) as jobs,
+        Replay(stored_messages(spark, data_dir), pause=True) as replay,
+        JobManager(replay_config(replay.topic, output)) as jobs,
     ):
         started = [jobs.start(job_type.name) for job_type in CORE_JOBS]
         replay.play_to_pause(*started)
@@ -34,7 +32,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
         print(f"-- running: {', '.join(job.name for job in jobs.running())}")
         jobs.start(RunningTotalsJob.name)
         replay.play(*started)
-        jobs.job(InactivityJob.name).drain(span.last_ms)
+        jobs.job(InactivityJob.name).drain(replay.span.last_ms)
     return jobs.sink_report()
 
 
@@ -47,11 +45,11 @@ def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None
     """
     folder, brokers = work_folder(spark, output), spark.conf.get(BROKERS_SETTING, None)
     if brokers:
-        topic = BrokerTopic(spark, brokers, spark.conf.get(TOPIC_SETTING, DEFAULT_TOPIC))
+        topic = KafkaTopic(spark, brokers, spark.conf.get(TOPIC_SETTING, DEFAULT_TOPIC))
     else:
         topic = FolderTopic(folder / "topic")
     topic.publish(read_records(spark, data_dir))
-    with JobManager(topic, folder / "output", folder / "checkpoints", REPLAY) as jobs:
+    with JobManager(replay_config(topic, folder.path)) as jobs:
         for job in [jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name)]:
             job.catch_up()
     return jobs.sink_report()

@@ -1,53 +1,69 @@
 """Running streaming jobs over a stored table."""
 
+from dataclasses import replace
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.operators.records import arrival_span
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sources.replay import Replay
+from tillstream.sources.topics import TableTopic, Topic
 from tillstream.storage import work_folder
-from tillstream.streaming.job import REPLAY, StreamJob
+from tillstream.streaming.job import JobConfig, StreamJob
+from tillstream.streaming.savepoints import Savepoint
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def job_for(job_type: type[Job], replay: Replay, output: str | None) -> Job:
-    """A job on the replay's topic, with its results and its checkpoint side by side under ``output``."""
-    folder = work_folder(replay.topic.spark, output)
-    return job_type(replay.topic, folder, folder / "checkpoint", REPLAY)
+def replay_config(topic: Topic, output: str | None) -> JobConfig:
+    """Results and checkpoint side by side under ``output``, and no waiting between batches."""
+    folder = work_folder(topic.spark, output)
+    return JobConfig(topic, folder / "output", folder / "checkpoint", trigger_ms=0)
 
 
-def replayed(
-    job_type: type[Job], table: DataFrame, output: str | None, period_ms: int | None = None, drain: bool = False
-) -> Job:
-    """The job, stopped, after it has read the whole table. With ``drain`` its clock runs on past the last row."""
-    with Replay(table, period_ms=period_ms) as replay, job_for(job_type, replay, output) as job:
+def _finish(job: Job, replay: Replay, drain: bool) -> Job:
+    with job:
         replay.play(job)
         if drain:
-            job.drain(arrival_span(table).last_ms)
+            job.drain(replay.span.last_ms)
     return job
 
 
-def run_number(last_batch_of_first_run: int | None) -> Column:
+def replayed(
+    job_type: type[Job], table: TableTopic, output: str | None, period_ms: int | None = None, drain: bool = False
+) -> Job:
+    """The job, stopped, after it has read the whole table. With ``drain`` its clock runs on past the last row."""
+    with Replay(table, period_ms) as replay:
+        return _finish(job_type(replay_config(replay.topic, output)), replay, drain)
+
+
+def _run_number(first_run: StreamJob) -> Column:
     """Which of two successive runs wrote a row of their shared output."""
-    return F.when(F.col(BATCH_ID) <= last_batch_of_first_run, 1).otherwise(2).cast("bigint").alias("run_no")
+    in_first = F.col(BATCH_ID) <= first_run.checkpoint.last_batch_id()
+    return F.when(in_first, 1).otherwise(2).cast("bigint").alias("run_no")
 
 
-def restarted(job_type: type[Job], table: DataFrame, output: str | None, drain: bool = False) -> tuple[Job, Column]:
+def restarted(job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False) -> tuple[Job, Column]:
     """Like ``replayed``, but halfway through the arrival times a new job takes over from the checkpoint.
 
     Also returns the column ``run_no`` for the rows of the job's output.
     """
-    span, output = arrival_span(table), work_folder(table.sparkSession, output).path
-    with Replay(table, pause_ms=span.middle_ms) as replay:
-        with job_for(job_type, replay, output) as first:
+    with Replay(table, pause=True) as replay:
+        config = replay_config(replay.topic, output)
+        with job_type(config) as first:
+            replay.play_to_pause(first)
+        run_no = _run_number(first)
+        return _finish(job_type(config), replay, drain), run_no
+
+
+def resumed(job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False) -> tuple[Job, Column]:
+    """Like ``restarted``, but the new job has a checkpoint of its own and begins at the savepoint ``midway``."""
+    folder = work_folder(table.spark, output)
+    with Replay(table, pause=True) as replay:
+        config = replay_config(replay.topic, folder.path)
+        with job_type(config) as first:
             replay.play_to_pause(first)
-        run_no = run_number(first.last_batch_id())
-        with job_for(job_type, replay, output) as second:
-            replay.play(second)
-            if drain:
-                second.drain(span.last_ms)
-    return second, run_no
+            saved = first.snapshot().save(folder / "savepoints", "midway")
+        second = job_type(replace(config, checkpoint=folder / "checkpoint-resumed")).restore(Savepoint.read(saved))
+        return _finish(second, replay, drain), _run_number(first)

@@ -1,11 +1,14 @@
 """The results of the plans, stated in plain DuckDB SQL with no regard for scale.
 
-The tests hold each plan against the file of its name. A file may use the tables in ``shared`` by name, and the
-abbreviations below as ``{name: argument}``.
+A plan's SQL is the file of its name beside its code, and the tests hold the plan against it. Such a file may use
+the tables that are defined in this folder by name, and the abbreviations below as ``{name: argument}``.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_PLAN_FILES = {file.stem: file for file in _HERE.parent.glob("*/*.sql") if file.parent != _HERE}
 
 _DIGITS = "trim(replace(split_part(abs(ARG)::VARCHAR, 'e', 1), '.', ''), '0')"
 _MANTISSA = f"(left({_DIGITS}, 1) || '.' || coalesce(nullif(substr({_DIGITS}, 2), ''), '0'))"
@@ -30,7 +33,11 @@ _SHARED_TABLES = (
     "stamped_records",
     "periodic_records",
     "late_data_lines",
+    "late_data_runs",
+    "final_counts",
     "user_arrivals",
+    "alert_runs",
+    "user_sessions",
     "newest_totals",
     "unread_messages",
     "parsed_lines",
@@ -39,15 +46,15 @@ _SHARED_TABLES = (
 
 def names() -> list[str]:
     """The plans that have SQL."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(_PLAN_FILES)
 
 
 def statement(name: str) -> str:
     """One self-contained SELECT over views named after the stored tables."""
-    body, tables = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8"), []
+    body, tables = _PLAN_FILES[name].read_text(encoding="utf-8"), []
     for table in reversed(_SHARED_TABLES):
         if any(re.search(rf"\b{table}\b", text) for text in (body, *tables)):
-            definition = (files(__name__) / "shared" / f"{table}.sql").read_text(encoding="utf-8")
+            definition = (_HERE / f"{table}.sql").read_text(encoding="utf-8")
             tables.insert(0, f"{table} AS MATERIALIZED (\n{definition})")
     text = f"WITH {', '.join(tables)}\nSELECT * FROM (\n{body})" if tables else body
     for abbreviation, meaning in _ABBREVIATIONS.items():

@@ -1,3 +1,4 @@
+-- The alerts, each with the run that raises it when a second run takes over halfway.
 WITH first_run AS (
     SELECT max(arrival_ms) AS clock
     FROM txn_records

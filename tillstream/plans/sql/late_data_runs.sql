@@ -1,3 +1,4 @@
+-- The lines of the late-data job, each with the run that writes it when a second run takes over halfway.
 WITH cut AS (
     SELECT min(arrival_ms) + max(arrival_ms) AS doubled FROM txn_messages
 ), first_run AS (

@@ -1,3 +1,4 @@
+-- The stretch of activity that each alert ends.
 WITH ends AS (
     SELECT user_id, arrival_ms AS last_activity_ms FROM user_arrivals WHERE alerted
 )

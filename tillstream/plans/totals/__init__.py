@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import round_cents
 from tillstream.operators import estimates, savepoint_reports, totals
-from tillstream.operators.records import arrival_span
-from tillstream.plans.replaying import job_for, replayed, run_number
+from tillstream.plans.replaying import replay_config, replayed, resumed
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_messages, read_records, read_saved_offsets, read_saved_totals
+from tillstream.sources.tables import (
+    read_messages,
+    read_records,
+    read_saved_offsets,
+    read_saved_totals,
+    stored_messages,
+    stored_records,
+)
 from tillstream.storage import work_folder
-from tillstream.streaming.job import REPLAY
-from tillstream.streaming.savepoints import Savepoint, TotalsTable
-from tillstream.streaming.totals import RunningTotalsJob
+from tillstream.streaming.saved_totals import TotalsTable, newest_export
+from tillstream.streaming.savepoints import Savepoint
+from tillstream.streaming.totals import TOTALS, RunningTotalsJob
 
 _RUNNING = ("running_count", "running_total")
 
@@ -22,50 +28,47 @@ def _msg_id() -> Column:
 
 
 def _newest_savepoint(spark: SparkSession, data_dir: str) -> Savepoint:
-    return Savepoint.newest_export(read_saved_totals(spark, data_dir), read_saved_offsets(spark, data_dir))
+    return newest_export(read_saved_totals(spark, data_dir), read_saved_offsets(spark, data_dir))
+
+
+def _shown_totals(savepoint: Savepoint) -> DataFrame:
+    return savepoint.state[TOTALS].withColumn("total", round_cents("total"))
 
 
 def running_totals_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into one line per transaction with its user's count and total so far."""
-    job = replayed(RunningTotalsJob, read_messages(spark, data_dir), output)
+    job = replayed(RunningTotalsJob, stored_messages(spark, data_dir), output)
     return job.totals.read().select(_msg_id(), "user_id", *_RUNNING, "line")
 
 
 def running_totals_savepoint_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save and cancel the running totals job halfway, and let a new job continue from the savepoint ``midway``."""
-    messages, folder = read_messages(spark, data_dir), work_folder(spark, output)
-    with Replay(messages, pause_ms=arrival_span(messages).middle_ms) as replay:
-        with RunningTotalsJob(replay.topic, folder, folder / "checkpoint-1", REPLAY) as first:
-            replay.play_to_pause(first)
-            saved = first.take_savepoint(folder / "savepoints", "midway")
-        second = RunningTotalsJob(replay.topic, folder, folder / "checkpoint-2", REPLAY)
-        second.restore(Savepoint.load(saved))
-        with second:
-            replay.play(second)
-    return second.totals.read().select(_msg_id(), run_number(first.last_batch_id()), "user_id", *_RUNNING)
+    job, run_no = resumed(RunningTotalsJob, stored_messages(spark, data_dir), output)
+    return job.totals.read().select(_msg_id(), run_no, "user_id", *_RUNNING)
 
 
 def running_totals_restore_saved(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start the running totals job from the newest exported savepoint and stream the messages it had not read."""
-    with Replay(read_messages(spark, data_dir)) as replay:
-        job = job_for(RunningTotalsJob, replay, output)
-        job.restore(_newest_savepoint(spark, data_dir))
-        with job:
+    with Replay(stored_messages(spark, data_dir)) as replay:
+        job = RunningTotalsJob(replay_config(replay.topic, output))
+        with job.restore(_newest_savepoint(spark, data_dir)):
             replay.play(job)
     return job.totals.read().select(_msg_id(), "user_id", "restored", *_RUNNING)
 
 
 def totals_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The per-user state in the last of the checkpoints that the running totals job keeps over the records."""
-    job = replayed(RunningTotalsJob, read_records(spark, data_dir), output)
-    return job.state(max(job.checkpoints(), default=None)).withColumn("total", round_cents("total"))
+    job = replayed(RunningTotalsJob, stored_records(spark, data_dir), output)
+    kept = job.checkpoint.batch_ids()
+    print(f"-- {job.name} keeps the checkpoints of batches {kept}")
+    return _shown_totals(job.snapshot(max(kept, default=None)))
 
 
 def saved_totals_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a copy of the newest exported savepoint up to date with the unread messages, in one batch."""
     table = TotalsTable(work_folder(spark, output), _newest_savepoint(spark, data_dir))
     table.merge_unread(read_messages(spark, data_dir))
-    return table.current().totals.withColumn("total", round_cents("total"))
+    return _shown_totals(table.current())
 
 
 def savepoint_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_to
+from tillstream.functions.clock import ARRIVAL_ORDER, floor_to
 from tillstream.operators import codec, windows
 from tillstream.operators.intake import aggregate_valid
 from tillstream.operators.watermarks import with_window
-from tillstream.plans.replaying import replayed, restarted
+from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY
+from tillstream.plans.replaying import replayed, restarted, resumed
 from tillstream.rules import DEFAULT_WINDOWS
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sinks.tables import save_table
-from tillstream.sources.tables import read_messages, read_records
-from tillstream.storage import work_folder
-from tillstream.streaming.windows import (
-    SUMMARY_COLUMNS,
-    DedupSummaryJob,
-    LateDataJob,
-    PeriodicLateDataJob,
-    PeriodicSummaryJob,
-    WindowCountsJob,
-    WindowSummaryJob,
-    WindowUsersJob,
-)
+from tillstream.sources.tables import read_messages, read_records, stored_messages, stored_records
+from tillstream.storage import materialize, work_folder
+from tillstream.streaming.late_data import LateDataJob, PeriodicLateDataJob, WindowCountsJob
+from tillstream.streaming.windows import DedupSummaryJob, PeriodicSummaryJob, WindowSummaryJob, WindowUsersJob
 
 # The periodic streams get their input in one delivery per this much arrival time.
 DELIVERY_PERIOD_MS = 600_000
@@ -30,24 +23,24 @@ DELIVERY_PERIOD_MS = 600_000
 
 def category_window_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into one count and total per category and window, written when the window closes."""
-    job = replayed(WindowSummaryJob, read_messages(spark, data_dir), output)
+    job = replayed(WindowSummaryJob, stored_messages(spark, data_dir), output)
     return job.summaries.read().select(*SUMMARY_COLUMNS, "line")
 
 
 def category_window_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The window summaries of the records over a stop and a restart, each with the run that wrote it."""
-    job, run_no = restarted(WindowSummaryJob, read_records(spark, data_dir), output)
+    job, run_no = restarted(WindowSummaryJob, stored_records(spark, data_dir), output)
     return job.summaries.read().select(*SUMMARY_COLUMNS, run_no)
 
 
 def dedup_window_totals_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into window summaries that resends do not inflate."""
-    return replayed(DedupSummaryJob, read_messages(spark, data_dir), output).summaries.read().select(*SUMMARY_COLUMNS)
+    return replayed(DedupSummaryJob, stored_messages(spark, data_dir), output).summaries.read().select(*SUMMARY_COLUMNS)
 
 
 def window_totals_periodic_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Window summaries of the records when the watermark moves only between ten-minute deliveries."""
-    job = replayed(PeriodicSummaryJob, read_records(spark, data_dir), output, DELIVERY_PERIOD_MS)
+    job = replayed(PeriodicSummaryJob, stored_records(spark, data_dir), output, DELIVERY_PERIOD_MS)
     return job.summaries.read().select(*SUMMARY_COLUMNS)
 
 
@@ -58,37 +51,43 @@ def _lines_of_both_sinks(job: LateDataJob) -> DataFrame:
 
 def late_data_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into window counts that slightly late transactions correct, and a log of the later ones."""
-    return _lines_of_both_sinks(replayed(LateDataJob, read_messages(spark, data_dir), output)).select("sink", "line")
+    return _lines_of_both_sinks(replayed(LateDataJob, stored_messages(spark, data_dir), output)).select("sink", "line")
 
 
 def late_data_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines of the late-data job over a stop and a restart, each with the run that wrote it."""
-    job, run_no = restarted(LateDataJob, read_messages(spark, data_dir), output)
+    job, run_no = restarted(LateDataJob, stored_messages(spark, data_dir), output)
+    return _lines_of_both_sinks(job).select(run_no, "sink", "line")
+
+
+def late_data_savepoint_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The lines of the late-data job when a new job takes over its held windows and watermark from a savepoint."""
+    job, run_no = resumed(LateDataJob, stored_messages(spark, data_dir), output)
     return _lines_of_both_sinks(job).select(run_no, "sink", "line")
 
 
 def late_data_periodic_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """First counts, corrected counts and too-late records when the watermark moves only between deliveries."""
-    job = replayed(PeriodicLateDataJob, read_records(spark, data_dir), output, DELIVERY_PERIOD_MS)
+    job = replayed(PeriodicLateDataJob, stored_records(spark, data_dir), output, DELIVERY_PERIOD_MS)
     kind = F.when(F.col("is_correction"), "update").otherwise("first")
-    counts = job.counts.read().select(kind.alias("kind"), *windows.WINDOW_KEY, "txn_count")
-    late = with_window(job.late.read(), job.rule).select(F.lit("late").alias("kind"), *windows.WINDOW_KEY, "record_id")
+    counts = job.counts.read().select(kind.alias("kind"), *WINDOW_KEY, "txn_count")
+    late = with_window(job.late.read(), job.rule).select(F.lit("late").alias("kind"), *WINDOW_KEY, "record_id")
     return counts.unionByName(late, allowMissingColumns=True)
 
 
 def window_counts_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the records into a table of the latest count per category and window."""
-    return replayed(WindowCountsJob, read_records(spark, data_dir), output).counts.read()
+    return replayed(WindowCountsJob, stored_records(spark, data_dir), output).counts.read()
 
 
 def approx_window_users_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the records into a count and an estimate of the distinct users per category and window."""
-    return replayed(WindowUsersJob, read_records(spark, data_dir), output).estimates.read()
+    return replayed(WindowUsersJob, stored_records(spark, data_dir), output).estimates.read()
 
 
 def window_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The windows that the late-data job still holds in its checkpoint after reading all records."""
-    return replayed(LateDataJob, read_records(spark, data_dir), output).held_counts()
+    return replayed(LateDataJob, stored_records(spark, data_dir), output).held_counts()
 
 
 def window_totals_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,18 @@ def window_totals_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.closed_summaries(read_records(spark, data_dir))
 
 
+def window_totals_partitioned_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window summaries of the topic if each partition keeps its own watermark and the slowest closes a window."""
+    records = codec.accepted(codec.decode(read_messages(spark, data_dir)))
+    needed = records.select("partition_id", *ARRIVAL_ORDER, "category", "amount", "event_time")
+    return windows.partitioned_summaries(materialize(needed))
+
+
+def window_counts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In one batch, the count that each closed window ends up with once allowed late records have corrected it."""
+    return windows.final_counts(read_records(spark, data_dir))
+
+
 def window_firings_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """In one batch, every count that the late-data job emits: each window's first one and its corrections."""
     return windows.firings(read_records(spark, data_dir))

@@ -1,13 +1,19 @@
-"""Spark sessions and settings."""
+"""Spark sessions, their settings, and actions that run side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column expression costs more than a small micro-batch itself.
 _SESSION_SETTINGS = {
+    # Recording the Python call site of every column expression costs more than a small micro-batch itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark frees the files of a checkpointed frame once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch needs the same generated classes, and more of them than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -33,3 +39,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, wait for all of them, and raise the first failure.
+
+    They inherit the caller's job group, so stopping a streaming query cancels them too.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

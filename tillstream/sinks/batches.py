@@ -31,6 +31,9 @@ class BatchFolders:
         """The newest batch, or the newest below ``before``; None if there is none."""
         return max((n for n in self.batch_ids() if before is None or n < before), default=None)
 
+    def next_batch_id(self) -> int:
+        return max(self.batch_ids(), default=-1) + 1
+
     def commit(self, batch_id: int, fill: Callable[[Folder], None]) -> None:
         """Have ``fill`` write the batch, unless it is there already."""
         target = self.folder_of(batch_id)

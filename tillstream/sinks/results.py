@@ -1,42 +1,39 @@
-"""The usual output of a job: a text log for people, a typed table for queries and an echo on the console."""
+"""The usual output of a job: a typed table for queries, a text log for people and an echo on the console."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from tillstream.functions.clock import hour_folder
 from tillstream.sinks.batches import BatchTable
-from tillstream.sinks.text import LineSizes, TextLog
+from tillstream.sinks.text import TextLog
 
 
+@dataclass
 class ResultSink:
-    """Writes each batch of results to a log and a table, computing it once.
+    """Writes each batch of results to the table, and from there to the log and the console.
 
-    ``line`` renders a row, and the UTC hour of its ``clock`` column picks the folder. The console shows the first
-    ``echo_lines`` lines of a batch, as Spark's console sink does.
+    The results are thus computed once, and the log agrees with the table even if the job dies between the two.
+    ``line`` renders a row. The lines of a file follow ``order``, whose first column is the time that picks their
+    hourly folder. Like Spark's console sink, the echo shows only the first ``echo_lines`` lines of a batch.
     """
 
-    def __init__(self, name: str, log: TextLog, table: BatchTable, line: Column, clock: str, echo_lines: int = 0):
-        self.name = name
-        self.log = log
-        self.table = table
-        self.echo_lines = echo_lines
-        self._text_columns = {"hour_folder": hour_folder(clock), "line": line}
+    name: str
+    table: BatchTable
+    log: TextLog
+    line: Column
+    order: Sequence[str]
+    echo_lines: int = 0
 
     def write(self, results: DataFrame, batch_id: int) -> None:
-        rows = results.select(*self.table.schema.names).withColumns(self._text_columns).persist()
-        try:
-            sizes = LineSizes.of(rows)
-            if sizes.count:
-                self.log.write(rows, batch_id, sizes)
-                self.table.write(rows, batch_id)
-                self._echo(rows, batch_id, sizes.count)
-        finally:
-            rows.unpersist()
-
-    def _echo(self, rows: DataFrame, batch_id: int, count: int) -> None:
-        if self.echo_lines:
-            shown = [row.line for row in rows.select("line").take(self.echo_lines)]
-            print("\n".join([f"-- {self.name}, batch {batch_id}: {len(shown)} of {count} lines", *shown]), flush=True)
-
-    def read(self) -> DataFrame:
+        self.table.write(results, batch_id)
+        lines = self.read([batch_id])
+        count = self.log.write(lines, batch_id, self.order)
+        if count and self.echo_lines:
+            shown = [row.line for row in lines.select("line").take(min(self.echo_lines, count))]
+            print(f"-- {self.name}, batch {batch_id}: {len(shown)} of {count} lines\n" + "\n".join(shown), flush=True)
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The committed results with their lines. Unlike the log, this keeps a value with a line break whole."""
-        return self.table.read().withColumns(self._text_columns)
+        return self.table.read(batch_ids).withColumns({"hour_folder": hour_folder(self.order[0]), "line": self.line})

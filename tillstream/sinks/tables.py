@@ -6,7 +6,11 @@ from tillstream.storage import Folder
 
 
 def save_table(rows: DataFrame, output: Folder, name: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``name``, in place of an earlier run's, and return the stored rows."""
-    path = (output / name).path
-    rows.write.mode("overwrite").parquet(path)
-    return output.spark.read.schema(rows.schema).parquet(path)
+    """Store ``rows`` as the Parquet table ``name`` and return the stored rows.
+
+    The table takes the place of an earlier run's only once it is complete, so a failed run changes nothing.
+    """
+    with output.draft() as draft:
+        rows.write.parquet(draft.path)
+        output.replace(name, draft)
+    return output.spark.read.schema(rows.schema).parquet((output / name).path)

@@ -1,11 +1,13 @@
 """UTF-8 text logs in hourly folders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.rules import MAX_FILE_BYTES
+from tillstream.schemas import SINK_LINES
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.storage import Folder
 
@@ -54,19 +56,43 @@ class TextLog:
         self.folder = folder
         self.max_file_bytes = max_file_bytes
 
-    def write(self, lines: DataFrame, batch_id: int, sizes: LineSizes | None = None) -> None:
-        """Commit a batch of rows with ``hour_folder`` and ``line``."""
-        per_file = (sizes or LineSizes.of(lines)).lines_per_file(self.max_file_bytes)
-        writer = lines.select("hour_folder", "line").write.partitionBy("hour_folder")
+    def write(self, lines: DataFrame, batch_id: int, order: Sequence[str] = ()) -> int:
+        """Commit a batch of rows with ``hour_folder`` and ``line``, and return their number."""
+        sizes = LineSizes.of(lines)
+        if not sizes.count:
+            return 0
+        ordered = lines.sortWithinPartitions("hour_folder", *order).select("hour_folder", "line")
+        writer = ordered.write.partitionBy("hour_folder")
         with self.folder.draft() as draft:
-            writer.option("maxRecordsPerFile", per_file).text(draft.path)
+            writer.option("maxRecordsPerFile", sizes.lines_per_file(self.max_file_bytes)).text(draft.path)
             for hour in draft.names():
                 target = self.folder / hour / f"{BATCH_ID}={batch_id}"
                 if not target.exists():
                     (draft / hour).move_to(target)
+        return sizes.count
+
+    def _files(self, **options) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"value string, hour_folder string, {BATCH_ID} string")
+        return reader.text(self.folder.create().path, **options)
 
     def read(self) -> DataFrame:
         """The committed text, split at line feeds: ``hour_folder``, ``batch_id`` and ``line``."""
-        reader = self.folder.spark.read.schema(f"value string, hour_folder string, {BATCH_ID} string")
-        text = reader.text(self.folder.create().path, lineSep="\n")
-        return text.select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
+        return self._files(lineSep="\n").select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
+
+    def collect_lines(self, sink: str, run_id: int = 0) -> DataFrame:
+        """The committed text as rows of the table ``sink_lines``, which the tools for old logs take.
+
+        To number its lines a file is read in one piece, which the log's size limit keeps small.
+        """
+        lines = F.split(F.left("value", F.length("value") - 1), "\n")
+        return (
+            self._files(wholetext=True)
+            .select(
+                "hour_folder",
+                F.concat_ws("/", "hour_folder", BATCH_ID, "_metadata.file_name").alias("file_name"),
+                F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
+                F.posexplode(lines).alias("place", "line"),
+            )
+            .withColumns({"run_id": F.lit(run_id), "sink": F.lit(sink), "line_no": F.col("place") + 1})
+            .to(SINK_LINES)
+        )

@@ -38,7 +38,7 @@ class UpsertTable:
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").select(*self.schema.names)
 
     def next_batch_id(self) -> int:
-        return max((*self._bases.batch_ids(), *self._changes.batch_ids()), default=-1) + 1
+        return max(self._bases.next_batch_id(), self._changes.next_batch_id())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, one per key. Batch ids must rise; repeating one changes nothing."""

@@ -2,21 +2,23 @@
 
 import math
 from collections import deque
-from typing import Protocol
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_to
+from tillstream.operators.records import arrival_span
 from tillstream.operators.slicing import cut_points, with_slice
-from tillstream.sources.topics import FolderTopic
+from tillstream.sources.topics import FolderTopic, TableTopic
 from tillstream.storage import Folder, work_folder
 
-# Bounds a micro-batch by what the cluster can cache, however large the table is.
-ROWS_PER_CORE = 1_000_000
+# The session setting for the size of a replayed micro-batch. The default is what the cluster can cache with ease.
+BATCH_ROWS_SETTING = "spark.tillstream.replay.batchRows"
+_DEFAULT_ROWS_PER_CORE = 1_000_000
 
-# Even a small table comes in two deliveries, so that a replay always carries state between batches.
-MIN_DELIVERIES = 2
+# Up to this many deliveries every task writes a file for each. Beyond it a shuffle keeps the files large.
+_MAX_UNSHUFFLED_DELIVERIES = 16
 
 
 class Consumer(Protocol):
@@ -24,31 +26,49 @@ class Consumer(Protocol):
         """Return once everything delivered so far is committed."""
 
 
+def _batch_rows(spark: SparkSession) -> int:
+    chosen = spark.conf.get(BATCH_ROWS_SETTING, None)
+    return int(chosen or _DEFAULT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 class Replay:
-    """A scratch topic to which a table of messages or records is delivered piece by piece.
+    """Delivers a table of messages or records to ``topic``, one micro-batch at a time.
 
-    The table is copied once, without a shuffle, into ``deliveries`` pieces of about equal size, or into one piece
-    per ``period_ms`` of arrival time. With ``pause_ms`` the replay can halt after the rows that arrived by then.
-    Used as a context manager, it removes the copy at the end.
+    The files of a table are in no order, so it is first copied into scratch space as deliveries of about equal
+    size, or as one delivery per ``period_ms`` of arrival time. With ``pause`` there is also a cut halfway through
+    the arrival times. A table that needs no cut is not copied. As a context manager the replay removes its copy.
     """
 
-    def __init__(
-        self, table: DataFrame, deliveries: int | None = None, period_ms: int | None = None, pause_ms: int | None = None
-    ):
-        self._scratch = work_folder(table.sparkSession)
-        self.topic = FolderTopic(self._scratch / "topic", table.schema)
+    def __init__(self, table: TableTopic, period_ms: int | None = None, pause: bool = False):
+        rows = table.read()
+        self.span = arrival_span(rows)
+        self._scratch = work_folder(table.spark)
+        waiting = self._scratch / "waiting"
 
         if period_ms:
-            pieces = table.withColumn("piece", floor_to("arrival_ms", period_ms))
+            count = self.span.last_ms // period_ms - self.span.first_ms // period_ms + 1
+            pieces = rows.withColumn("piece", floor_to("arrival_ms", period_ms))
         else:
-            pieces = _equal_pieces(table, deliveries, MIN_DELIVERIES if pause_ms is None else 1)
-        after_pause = F.lit(False) if pause_ms is None else F.col("arrival_ms") > pause_ms
-        waiting = self._scratch / "waiting"
-        pieces.withColumn("after_pause", after_pause).write.partitionBy("after_pause", "piece").parquet(waiting.path)
+            count = math.ceil(self.span.rows / _batch_rows(table.spark))
+            order = ("arrival_ms", "msg_id" if "msg_id" in rows.columns else "record_id")
+            pieces = with_slice(rows, "piece", order, cut_points(rows, order, count, self.span.rows))
+
+        if count > 1 or pause:
+            self.topic = FolderTopic(self._scratch / "topic", table.schema)
+            self._prepare(pieces, count, self.span.middle_ms if pause else self.span.last_ms, waiting)
+        else:
+            self.topic = table
         self._before_pause = _queue(waiting / "after_pause=false")
         self._after_pause = _queue(waiting / "after_pause=true")
 
-    def __enter__(self) -> "Replay":
+    @staticmethod
+    def _prepare(pieces: DataFrame, count: int, pause_ms: int, waiting: Folder) -> None:
+        if count > _MAX_UNSHUFFLED_DELIVERIES:
+            pieces = pieces.hint("rebalance", "piece")
+        marked = pieces.withColumn("after_pause", F.col("arrival_ms") > pause_ms)
+        marked.write.partitionBy("after_pause", "piece").parquet(waiting.path)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -61,24 +81,16 @@ class Replay:
                 consumer.catch_up()
 
     def play_to_pause(self, *consumers: Consumer) -> None:
-        """Deliver the rows up to the pause, waiting for the running ``consumers`` after each piece."""
+        """Deliver the rows up to the pause, waiting for the running ``consumers`` after each delivery."""
+        for consumer in consumers:
+            consumer.catch_up()
         self._deliver(self._before_pause, consumers)
 
     def play(self, *consumers: Consumer) -> None:
-        """Deliver all remaining rows, waiting for the running ``consumers`` after each piece."""
-        for consumer in consumers:
-            consumer.catch_up()
+        """Deliver all remaining rows, waiting for the running ``consumers`` after each delivery."""
         self.play_to_pause(*consumers)
         self._deliver(self._after_pause, consumers)
 
 
-def _equal_pieces(table: DataFrame, count: int | None, at_least: int) -> DataFrame:
-    rows = table.count()
-    capacity = ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    order = ("arrival_ms", "msg_id" if "msg_id" in table.columns else "record_id")
-    points = cut_points(table, order, count or max(at_least, math.ceil(rows / capacity)), rows)
-    return with_slice(table, "piece", order, points)
-
-
 def _queue(folder: Folder) -> deque[Folder]:
     return deque(folder / f"piece={number}" for number in folder.numbers("piece"))

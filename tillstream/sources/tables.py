@@ -1,30 +1,36 @@
-"""The stored tables, each kept as ``<name>.parquet`` in one data folder."""
+"""The stored tables, each kept as ``<name>.parquet`` in one data folder. A table is a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillstream import schemas
+from tillstream.sources.topics import TableTopic
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def stored_messages(spark: SparkSession, data_dir: str) -> TableTopic:
+    """The archive of the raw topic."""
+    return TableTopic(spark, f"{data_dir}/txn_messages.parquet", schemas.MESSAGES)
+
+
+def stored_records(spark: SparkSession, data_dir: str) -> TableTopic:
+    """The history of typed transactions."""
+    return TableTopic(spark, f"{data_dir}/txn_records.parquet", schemas.RECORDS)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "txn_messages", schemas.MESSAGES)
+    return stored_messages(spark, data_dir).read()
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "txn_records", schemas.RECORDS)
+    return stored_records(spark, data_dir).read()
 
 
 def read_saved_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "saved_totals", schemas.SAVED_TOTALS)
+    return spark.read.schema(schemas.SAVED_TOTALS).parquet(f"{data_dir}/saved_totals.parquet")
 
 
 def read_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "saved_offsets", schemas.SAVED_OFFSETS)
+    return spark.read.schema(schemas.SAVED_OFFSETS).parquet(f"{data_dir}/saved_offsets.parquet")
 
 
 def read_sink_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "sink_lines", schemas.SINK_LINES)
+    return spark.read.schema(schemas.SINK_LINES).parquet(f"{data_dir}/sink_lines.parquet")

@@ -1,8 +1,10 @@
-"""Topics that jobs read as streams: on a Kafka broker, or in a folder that stands in for one."""
+"""Topics that jobs read as streams, and those among them that consist of files."""
+
+from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +15,17 @@ from tillstream.operators.codec import encode
 from tillstream.schemas import MESSAGES
 from tillstream.storage import Folder
 
-DEFAULT_BROKERS = "localhost:9092"
-DEFAULT_TOPIC = "transactions"
 DEFAULT_PARTITIONS = 16
 
 DELIVERY = "delivery"
 
-# A broker message's id is its offset times this, plus its partition: unique, and rising within a partition.
-_PARTITION_SLOTS = 2**16
-_EARLIEST_OFFSET = -2
-
 
 @dataclass(frozen=True)
 class ReadPosition:
     """How far a topic has been read. The default is its very beginning.
 
-    Within a partition that has an entry in ``next_msg_ids``, the messages with a smaller id are read. In a folder
-    topic, so are all deliveries below ``next_delivery``.
+    Within a partition that has an entry in ``next_msg_ids``, the messages with a smaller id are read. In a topic
+    of files, so are all deliveries below ``next_delivery``.
     """
 
     next_msg_ids: dict[int, int] = field(default_factory=dict)
@@ -42,140 +38,113 @@ class ReadPosition:
         positions = F.from_json(F.lit(json.dumps(self.next_msg_ids)), "map<string,bigint>")
         return F.coalesce(F.col("msg_id") >= positions[F.col("partition_id").cast("string")], F.lit(True))
 
-    def past(self, messages: DataFrame) -> "ReadPosition":
+    def past(self, messages: DataFrame) -> ReadPosition:
         """The position after also reading ``messages``."""
         ends = messages.groupBy("partition_id").agg(F.max("msg_id") + 1).collect()
         return ReadPosition({**self.next_msg_ids, **dict(map(tuple, ends))}, self.next_delivery)
 
-    @classmethod
-    def from_note(cls, note: dict) -> "ReadPosition":
-        """The inverse of ``dataclasses.asdict`` after a trip through JSON, whose keys are all text."""
-        return cls({int(partition): n for partition, n in note["next_msg_ids"].items()}, note["next_delivery"])
-
 
 EARLIEST = ReadPosition()
 
 
-class Topic(Protocol):
-    """What a job needs of its input."""
+def routing_hash() -> Column:
+    """Equal for the records of one user. Records without a user have no order to keep and are spread out."""
+    return F.when(F.col("user_id").isNull(), F.xxhash64("record_id")).otherwise(F.xxhash64("user_id"))
+
+
+class Topic(ABC):
+    """The input of a job: raw messages or, given their ``schema``, typed records."""
 
-    spark: SparkSession
-    schema: StructType
+    # The columns of the stream that ``position_after`` reads.
+    position_columns: tuple[str, ...]
 
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+
+    @abstractmethod
     def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
         """The rows from ``start`` on. Once a query has a checkpoint, that says where it continues."""
 
+    @abstractmethod
     def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
         """Where a reader stands after a micro-batch."""
 
-    def publish(self, records: DataFrame) -> None:
-        """Encode records and append them, each user's to one partition and in arrival order."""
 
+class _FileTopic(Topic):
+    """A topic whose rows come in numbered *deliveries* of Parquet files. A micro-batch takes whole deliveries."""
+
+    position_columns = (DELIVERY,)
+
+    @abstractmethod
+    def _deliveries(self) -> DataFrame:
+        """The stream of all rows, each with the number of its delivery."""
+
+    def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
+        return self._deliveries().where((F.col(DELIVERY) >= start.next_delivery) & start.is_unread())
+
+    def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
+        last = rows.agg(F.max(DELIVERY)).first()[0]
+        return before if last is None else ReadPosition(before.next_msg_ids, last + 1)
+
+    def _file_stream(self, path: str, schema: StructType) -> DataFrame:
+        # A file may have been written long before it is delivered, so none is too old to be read.
+        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
+
+
+class TableTopic(_FileTopic):
+    """A stored table that no longer changes, streamed from where it lies as a single delivery."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, schema)
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _deliveries(self) -> DataFrame:
+        # A file stream takes a plain path for a folder. A pattern matches a single file as well.
+        parent, slash, name = self.path.rpartition("/")
+        return self._file_stream(f"{parent}{slash}{{{name}}}", self.schema).withColumn(DELIVERY, F.lit(0))
 
-class FolderTopic:
-    """A topic made of Parquet *deliveries*, the subfolders ``delivery=0``, ``delivery=1`` and so on.
 
-    A delivery appears in one rename and may consist of any number of files, so a micro-batch always takes whole
-    deliveries. Each must arrive after the one before. The rows are messages or, given that schema, typed records.
+class FolderTopic(_FileTopic):
+    """A folder that stands in for a broker topic, with the subfolders ``delivery=0``, ``delivery=1`` and so on.
+
+    A delivery may consist of any number of files and appears in one rename. Its rows must follow those of the
+    delivery before in arrival order.
     """
 
     def __init__(self, folder: Folder, schema: StructType = MESSAGES, partitions: int = DEFAULT_PARTITIONS):
-        self.spark = folder.spark
+        super().__init__(folder.spark, schema)
         self.folder = folder
-        self.schema = schema
         self.partitions = partitions
         self._stored_schema = StructType([*schema, StructField(DELIVERY, LongType())])
 
-    def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
-        # A delivery may have been prepared long before it appears, so no file is too old to be read.
-        reader = self.spark.readStream.schema(self._stored_schema).option("maxFileAge", "36500d")
-        rows = reader.parquet(self.folder.create().path)
-        return rows.where((F.col(DELIVERY) >= start.next_delivery) & start.is_unread())
-
     def read(self) -> DataFrame:
         """Everything delivered so far, as a table."""
         return self.spark.read.schema(self._stored_schema).parquet(self.folder.create().path)
 
-    def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
-        last = rows.agg(F.max(DELIVERY)).first()[0]
-        return before if last is None else ReadPosition(before.next_msg_ids, last + 1)
+    def _deliveries(self) -> DataFrame:
+        return self._file_stream(self.folder.create().path, self._stored_schema)
 
     def deliver(self, prepared: Folder) -> None:
         """Move a folder of Parquet files on the same file system into the topic, as its next delivery."""
         number = max(self.folder.numbers(DELIVERY), default=-1) + 1
         prepared.move_to(self.folder / f"{DELIVERY}={number}")
 
-    def publish(self, records: DataFrame) -> None:
-        """A message keeps its record's id. In file name order a key's messages are adjacent and in arrival order."""
-        order = ("partition_id", "user_id", *ARRIVAL_ORDER)
-        placed = records.withColumn("partition_id", F.pmod(_routing_hash(), F.lit(self.partitions)))
-        messages = encode(placed.orderBy(*order)).withColumnRenamed("record_id", "msg_id").select(*MESSAGES.names)
+    def append(self, rows: DataFrame) -> None:
+        """Write rows of the topic's schema as its next delivery."""
         with self.folder.draft() as draft:
-            messages.write.parquet(draft.path)
+            rows.to(self.schema).write.parquet(draft.path)
             self.deliver(draft)
 
-
-class BrokerTopic:
-    """A Kafka topic. Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class path.
-
-    A message's arrival time is its broker timestamp. ``partitions`` must be the topic's number of partitions for
-    a job to start from a saved position.
-    """
-
-    schema = MESSAGES
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        brokers: str = DEFAULT_BROKERS,
-        name: str = DEFAULT_TOPIC,
-        partitions: int = DEFAULT_PARTITIONS,
-    ):
-        self.spark = spark
-        self.brokers = brokers
-        self.name = name
-        self.partitions = partitions
-
-    def read_options(self, consumer: str, start: ReadPosition = EARLIEST) -> dict[str, str]:
-        """The connector's options for one job, which reads under a consumer group of its own."""
-        offsets = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
-        for partition, msg_id in start.next_msg_ids.items():
-            offsets[partition] = (msg_id - partition + _PARTITION_SLOTS - 1) // _PARTITION_SLOTS
-        return {
-            "kafka.bootstrap.servers": self.brokers,
-            "kafka.group.id": consumer,
-            "subscribe": self.name,
-            "startingOffsets": json.dumps({self.name: offsets}) if start.next_msg_ids else "earliest",
-        }
-
-    @staticmethod
-    def as_messages(received: DataFrame) -> DataFrame:
-        """The connector's rows as messages."""
-        return received.select(
-            (F.col("offset") * _PARTITION_SLOTS + F.col("partition")).alias("msg_id"),
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.unix_millis("timestamp").alias("arrival_ms"),
-            F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
-            F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-        )
-
-    @staticmethod
-    def as_outgoing(records: DataFrame) -> DataFrame:
-        """The rows to hand to the connector. A broker keeps a key's order only if one producer sends all of it."""
-        ordered = records.repartition(_routing_hash()).sortWithinPartitions(*ARRIVAL_ORDER)
-        return encode(ordered).select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-
-    def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
-        return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options(consumer, start)))
-
-    def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
-        return before.past(rows)
-
     def publish(self, records: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        self.as_outgoing(records).write.save(format="kafka", **options)
-
-
-def _routing_hash() -> Column:
-    """Equal for the records of one user. Records without a user have no order to keep and are spread out."""
-    return F.when(F.col("user_id").isNull(), F.xxhash64("record_id")).otherwise(F.xxhash64("user_id"))
+        """Encode records and append them, each user's to one partition. A message keeps its record's id.
+
+        In file name order a key's messages are adjacent and in arrival order. The sort is by ranges, so a busy
+        key spans many files and tasks.
+        """
+        placed = records.withColumn("partition_id", F.pmod(routing_hash(), F.lit(self.partitions)))
+        ordered = placed.orderBy("partition_id", "user_id", *ARRIVAL_ORDER)
+        self.append(encode(ordered).withColumnRenamed("record_id", "msg_id"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
@@ -39,6 +41,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() // 1000, UTC)
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)
         return self
@@ -63,6 +68,13 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def replace(self, name: str, prepared: Folder) -> None:
+        """Move ``prepared`` to the subfolder ``name``. What was there is kept in the hidden folder ``_replaced``."""
+        target = self / name
+        if target.exists():
+            target.move_to(self / "_replaced" / name / f"{time.time_ns()}")
+        prepared.move_to(target)
+
     def discard(self) -> None:
         """Remove a folder that the caller made during this run."""
         self._file_system.delete(self._location, True)

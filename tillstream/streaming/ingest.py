@@ -1,18 +1,20 @@
 """The ingest job."""
 
+from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.functions.lines import format_line
 from tillstream.schemas import RECORDS
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
 
 
 class IngestJob(StreamJob):
     """Logs one readable line per transaction, in the folder of its arrival hour, and stores it in a typed table."""
 
     name = "ingest_log_job"
+    state_schemas = {}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.transactions = self.add_sink("ingest", RECORDS, format_line("transaction"), "arrival_ms")
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.transactions = self.add_sink("ingest", RECORDS, format_line("transaction"), ARRIVAL_ORDER)
 
     def process(self, batch: MicroBatch) -> None:
         self.transactions.write(batch.records, batch.id)

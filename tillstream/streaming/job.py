@@ -5,10 +5,12 @@ in Spark's state store (see ``aggregate``). The work on a micro-batch is ordinar
 and every sink ignores a batch it already has, so output is exactly once across crashes and restarts.
 """
 
+import threading
 import zlib
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,55 +20,77 @@ from pyspark.sql.types import StructType
 from tillstream.functions.clock import arrival_position
 from tillstream.operators import codec
 from tillstream.operators.intake import InvalidMessageError
-from tillstream.rules import CHECKPOINT_INTERVAL_MS, MAX_FILE_BYTES
+from tillstream.rules import CHECKPOINT_INTERVAL_MS, DEFAULT_WINDOWS, INACTIVITY_TIMEOUT_MS, MAX_FILE_BYTES, WindowRule
 from tillstream.schemas import QUARANTINE, RECORDS
-from tillstream.session import overridden
+from tillstream.session import overridden, run_together
 from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.results import ResultSink
 from tillstream.sinks.text import TextLog
-from tillstream.sources.topics import EARLIEST, ReadPosition, Topic
+from tillstream.sinks.upsert import UpsertTable
+from tillstream.sources.topics import Topic
 from tillstream.storage import Folder
+from tillstream.streaming.checkpoints import Checkpoint
+from tillstream.streaming.savepoints import Progress, Savepoint
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# State goes to RocksDB, off the JVM heap, unless the session has chosen otherwise.
+# These apply unless the session has chosen otherwise.
 _DEFAULT_SETTINGS = {
+    # State goes to RocksDB, off the JVM heap, and a checkpoint uploads only what changed.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For the DataFrame code that works on a micro-batch.
+_BATCH_SETTINGS = {
+    # A stateful query switches this off, although only its own plan needs that.
+    "spark.sql.adaptive.enabled": "true",
+    # A small cached result then has few partitions and is written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# A job starts under settings of its own, which must not reach one that another thread is starting.
+_STARTING = threading.Lock()
+
+_IS_RECORD = "NOT is_emitted AND reason IS NULL"
+_IS_REJECT = "reason IS NOT NULL"
+
 
 @dataclass(frozen=True)
-class JobOptions:
-    """How a job runs. None of this changes its results.
+class JobConfig:
+    """Where a job reads, writes and keeps its checkpoint, and the rules that it applies.
 
     ``trigger_ms`` is the time between checkpoints; 0 takes input as soon as it comes. The console shows the first
     ``echo_lines`` lines of each batch. A ``strict`` job fails at a rejected message instead of quarantining it.
     """
 
+    topic: Topic
+    output: Folder
+    checkpoint: Folder
+    windows: WindowRule = DEFAULT_WINDOWS
+    timeout_ms: int = INACTIVITY_TIMEOUT_MS
     trigger_ms: int = CHECKPOINT_INTERVAL_MS
     echo_lines: int = 20
     max_file_bytes: int = MAX_FILE_BYTES
     strict: bool = False
 
 
-LIVE = JobOptions()
-REPLAY = JobOptions(trigger_ms=0)
-
-
 @dataclass
 class MicroBatch:
     """One batch of a job's input, cached while the job works on it."""
 
     id: int
-    # Every row read from the topic, and those among them that are usable records.
-    received: DataFrame
+    # The usable records, with the job's ``record_columns``.
     records: DataFrame
     record_count: int
-    max_event_time: int | None
     # What the job's streaming aggregation emitted in this batch, if it has one.
     emitted: DataFrame
     emitted_count: int
+    # The greatest event time of all records before this batch, and of all up to its end.
+    peak_before: int | None
+    peak_after: int | None
     cached: list[DataFrame] = field(default_factory=list)
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -76,33 +100,32 @@ class MicroBatch:
 
 
 class StreamJob(ABC):
-    """A job that reads ``topic``, writes under ``output`` and keeps its progress under ``checkpoint``.
+    """A job over a topic of raw messages, which it decodes, or of typed records.
 
-    The topic holds raw messages, which are decoded, or typed records. As a context manager the job runs for the
-    length of the block; entering it again continues from the checkpoint.
+    As a context manager the job runs for the length of the block; entering it again continues from the checkpoint.
     """
 
-    name: str
+    name: ClassVar[str]
+    # The columns of the records that ``process`` reads; none if it needs only what ``aggregate`` emits.
+    record_columns: ClassVar[Sequence[str]] = RECORDS.names
     # Whether a message without a user is quarantined.
-    requires_user = False
-    # Whether ``process`` needs the records themselves, or only what ``aggregate`` emits.
-    needs_records = True
-    output_mode = "append"
+    requires_user: ClassVar[bool] = False
+    output_mode: ClassVar[str] = "append"
     # SQL settings that the job's results depend on.
-    settings: dict[str, str] = {}
-
-    def __init__(self, topic: Topic, output: Folder, checkpoint: Folder, options: JobOptions = LIVE):
-        self.spark = topic.spark
-        self.topic = topic
-        self.output = output
-        self.checkpoint = checkpoint
-        self.options = options
+    settings: ClassVar[dict[str, str]] = {}
+    # The tables that make up a savepoint; None if the job has no savepoints and resumes from its checkpoint only.
+    state_schemas: ClassVar[dict[str, StructType] | None] = None
+
+    def __init__(self, config: JobConfig):
+        self.config = config
+        self.spark = config.topic.spark
+        self.checkpoint = Checkpoint(config.checkpoint)
         self.sinks: dict[str, ResultSink] = {}
-        self.quarantine = self.table("quarantine", QUARANTINE)
         self.query: StreamingQuery | None = None
-        self._decodes = "payload" in topic.schema.names
-        self._query_checkpoint = checkpoint / "query"
+        self._tables: list[BatchTable | UpsertTable] = []
+        self._decodes = "payload" in config.topic.schema.names
         self._emitted_columns: list[str] = []
+        self.quarantine = self.add_table("quarantine", QUARANTINE)
 
     def aggregate(self, rows: DataFrame) -> DataFrame | None:
         """A streaming aggregation over the input. Rows with a ``reason`` are rejects and carry no user."""
@@ -112,25 +135,28 @@ class StreamJob(ABC):
     def process(self, batch: MicroBatch) -> None:
         """Write the results of a batch. After a crash the same batch comes again."""
 
-    def start_position(self) -> ReadPosition:
-        return EARLIEST
+    def state_after(self, name: str, batch_id: int) -> DataFrame:
+        """One of the tables in ``state_schemas`` as a committed batch left it."""
+        return self.checkpoint.carried_after(name, self.state_schemas[name], batch_id)
 
-    def first_batch_id(self) -> int:
-        """The id under which the first batch of this checkpoint is written."""
-        return 0
+    def add_table(self, name: str, schema: StructType) -> BatchTable:
+        self._tables.append(table := BatchTable(self.config.output / "tables" / name, schema))
+        return table
 
-    def table(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.output / "tables" / name, schema)
+    def add_keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
+        self._tables.append(table := UpsertTable(self.config.output / "tables" / name, schema, keys))
+        return table
 
-    def add_sink(self, name: str, schema: StructType, line: Column, clock: str, echo: bool = True) -> ResultSink:
-        log = TextLog(self.output / "logs" / name, self.options.max_file_bytes)
-        echo_lines = self.options.echo_lines if echo else 0
-        self.sinks[name] = ResultSink(name, log, self.table(name, schema), line, clock, echo_lines)
+    def add_sink(self, name: str, schema: StructType, line: Column, order: Sequence[str], echo: bool = True) -> ResultSink:
+        log = TextLog(self.config.output / "logs" / name, self.config.max_file_bytes)
+        echo_lines = self.config.echo_lines if echo else 0
+        self.sinks[name] = ResultSink(name, self.add_table(name, schema), log, line, order, echo_lines)
         return self.sinks[name]
 
     def read(self) -> DataFrame:
         """The input stream with the columns of a record, plus ``reason`` and ``payload`` for rejects."""
-        rows = self.topic.stream(self.name, self.start_position())
+        origin = self.checkpoint.progress_after(self.checkpoint.first_batch_id - 1)
+        rows = self.config.topic.stream(self.name, origin.position)
         if not self._decodes:
             return rows.withColumn("reason", F.lit(None).cast("string"))
         decoded = codec.without_valid_payloads(codec.decode(rows, self.requires_user))
@@ -140,63 +166,78 @@ class StreamJob(ABC):
     def _plan(self) -> DataFrame:
         """The input rows and the aggregation's output in one stream, told apart by ``is_emitted``."""
         rows = self.read()
+        needed = {*self.record_columns, *self.config.topic.position_columns, *QUARANTINE.names, "event_time"}
+        received = rows.select(*(name for name in rows.columns if name in needed), F.lit(False).alias("is_emitted"))
         emitted = self.aggregate(rows)
-        received = rows.withColumn("is_emitted", F.lit(False))
         if emitted is None:
             return received
         self._emitted_columns = emitted.columns
-        absent = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name not in self._emitted_columns}
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in received.schema if f.name not in self._emitted_columns}
         emitted = emitted.withColumns({**absent, "is_emitted": F.lit(True)})
-        if self.needs_records or self._decodes:
+        if self.record_columns:
             return received.unionByName(emitted, allowMissingColumns=True)
-        return emitted
-
-    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        is_record, is_reject = F.expr("NOT is_emitted AND reason IS NULL"), F.expr("reason IS NOT NULL")
-        cached = [rows.persist()]
-        try:
-            record_count, reject_count, emitted_count, max_event_time = rows.agg(
-                F.count_if(is_record),
-                F.count_if(is_reject),
-                F.count_if("is_emitted"),
-                F.max(F.when(is_record, F.col("event_time"))),
-            ).first()
-            if reject_count and self.options.strict:
-                payload = F.min_by("payload", arrival_position())
-                raise InvalidMessageError(rows.where(is_reject).agg(codec.parse_error(payload)).first()[0])
-            batch = MicroBatch(
-                id=batch_id,
-                received=rows.where("NOT is_emitted"),
-                records=rows.where(is_record).select(*RECORDS.names),
-                record_count=record_count,
-                max_event_time=max_event_time,
-                emitted=rows.where("is_emitted").select(*self._emitted_columns),
-                emitted_count=emitted_count,
-                cached=cached,
-            )
-            self.process(batch)
+        return received.where(_IS_REJECT).unionByName(emitted, allowMissingColumns=True) if self._decodes else emitted
+
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        with overridden(rows.sparkSession, _BATCH_SETTINGS):
+            cached = [rows.persist()]
+            try:
+                self._commit(rows, self.checkpoint.first_batch_id + number, cached)
+            finally:
+                for frame in reversed(cached):
+                    frame.unpersist()
+
+    def _commit(self, rows: DataFrame, batch_id: int, cached: list[DataFrame]) -> None:
+        record_count, reject_count, emitted_count, peak = rows.selectExpr(
+            f"count_if({_IS_RECORD})",
+            f"count_if({_IS_REJECT})",
+            "count_if(is_emitted)",
+            f"max(event_time) FILTER (WHERE {_IS_RECORD})",
+        ).first()
+        if reject_count and self.config.strict:
+            payload = F.min_by("payload", arrival_position("msg_id"))
+            raise InvalidMessageError(rows.where(_IS_REJECT).agg(codec.parse_error(payload)).first()[0])
+
+        tracks_progress = self.state_schemas is not None
+        before = self.checkpoint.progress_after(batch_id - 1) if tracks_progress else Progress()
+        batch = MicroBatch(
+            id=batch_id,
+            records=rows.where(_IS_RECORD).select(*self.record_columns),
+            record_count=record_count,
+            emitted=rows.where("is_emitted").select(*self._emitted_columns),
+            emitted_count=emitted_count,
+            peak_before=before.max_event_time,
+            peak_after=max({peak, before.max_event_time} - {None}, default=None),
+            cached=cached,
+        )
+
+        def keep_books() -> None:
             if reject_count:
                 self.quarantine.write(codec.rejected(rows), batch_id)
-        finally:
-            for frame in reversed(cached):
-                frame.unpersist()
+            if tracks_progress:
+                position = self.config.topic.position_after(rows.where("NOT is_emitted"), before.position)
+                self.checkpoint.save_progress(Progress(position, batch.peak_after), batch_id)
+
+        run_together(self.spark, lambda: self.process(batch), keep_books)
+
+    def _next_free_batch_id(self) -> int:
+        return max(table.next_batch_id() for table in self._tables)
 
     def start(self) -> Self:
-        """Start reading: where the checkpoint left off, or else at the job's start position."""
-        first_batch_id = self.first_batch_id()
-        if not self._query_checkpoint.exists() and self.next_free_batch_id() > first_batch_id:
-            raise FileExistsError(f"{self.output.path} holds the output of a run with another checkpoint")
+        """Start reading: where the checkpoint left off, or else at its savepoint or the earliest message."""
+        if not self.checkpoint.query.exists() and self._next_free_batch_id() > self.checkpoint.first_batch_id:
+            raise FileExistsError(f"{self.config.output.path} holds the output of a run with another checkpoint")
         writer = (
             self._plan()
-            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.path.encode()):08x}")
+            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")
             .outputMode(self.output_mode)
-            .option("checkpointLocation", self._query_checkpoint.path)
-            .trigger(processingTime=f"{self.options.trigger_ms} milliseconds")
-            .foreachBatch(lambda rows, number: self._run_batch(rows, first_batch_id + number))
+            .option("checkpointLocation", self.checkpoint.query.path)
+            .trigger(processingTime=f"{self.config.trigger_ms} milliseconds")
+            .foreachBatch(self._run_batch)
         )
         defaults = {name: self.spark.conf.get(name, None) or value for name, value in _DEFAULT_SETTINGS.items()}
         # A query takes its own copy of the settings when it starts.
-        with overridden(self.spark, {**defaults, **self.settings}):
+        with _STARTING, overridden(self.spark, {**defaults, **self.settings}):
             self.query = writer.start()
         return self
 
@@ -218,25 +259,22 @@ class StreamJob(ABC):
     def __exit__(self, *error) -> None:
         self.stop()
 
-    def next_free_batch_id(self) -> int:
-        """One more than the greatest batch id in the output folder."""
-        tables = self.output / "tables"
-        folders = [tables / name for name in tables.names()]
-        folders += [table / "changes" for table in folders]
-        return max((n + 1 for folder in folders for n in folder.numbers("batch_id")), default=0)
-
-    def checkpoints(self) -> list[int]:
-        """The ids of the committed batches that the checkpoint still records, ascending."""
-        commits = (self._query_checkpoint / "commits").names()
-        return sorted(self.first_batch_id() + int(name) for name in commits if name.isdigit())
-
-    def last_batch_id(self) -> int | None:
-        return max(self.checkpoints(), default=None)
-
-    def stored_state(self, batch_id: int | None = None) -> DataFrame | None:
-        """The ``key`` and ``value`` rows of the state store after a batch, by default the last; None before any."""
-        batch_id = self.last_batch_id() if batch_id is None else batch_id
+    def snapshot(self, batch_id: int | None = None) -> Savepoint:
+        """The state and progress in one of the kept checkpoints, by default the last. The job may be running."""
+        if self.state_schemas is None:
+            raise ValueError(f"job {self.name!r} has no savepoints; it resumes from its checkpoint")
         if batch_id is None:
-            return None
-        reader = self.spark.read.format("statestore").option("batchId", batch_id - self.first_batch_id())
-        return reader.load(self._query_checkpoint.path)
+            batch_id = self.checkpoint.last_batch_id()
+        if batch_id < self.checkpoint.first_batch_id:
+            state = {name: self.checkpoint.origin_table(name, schema) for name, schema in self.state_schemas.items()}
+        else:
+            state = {name: self.state_after(name, batch_id) for name in self.state_schemas}
+        return Savepoint(state, self.checkpoint.progress_after(batch_id))
+
+    def restore(self, savepoint: Savepoint) -> Self:
+        """Make a job with a new checkpoint folder begin at a savepoint. Its batches follow any in the output."""
+        if self.state_schemas is None or savepoint.state.keys() != self.state_schemas.keys():
+            raise ValueError(f"job {self.name!r} cannot start from a savepoint of {sorted(savepoint.state)}")
+        state = {name: savepoint.state[name].select(*schema.names).to(schema) for name, schema in self.state_schemas.items()}
+        self.checkpoint.begin_at(Savepoint(state, savepoint.progress), self._next_free_batch_id())
+        return self

@@ -1,26 +1,22 @@
 """Starting, listing and stopping jobs by name."""
 
+import time
+import uuid
+from dataclasses import replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.topics import Topic
 from tillstream.storage import Folder
 from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
-from tillstream.streaming.job import LIVE, JobOptions, StreamJob
+from tillstream.streaming.job import JobConfig, StreamJob
+from tillstream.streaming.late_data import LateDataJob, PeriodicLateDataJob, WindowCountsJob
 from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.totals import RunningTotalsJob
-from tillstream.streaming.windows import (
-    DedupSummaryJob,
-    LateDataJob,
-    PeriodicLateDataJob,
-    PeriodicSummaryJob,
-    WindowCountsJob,
-    WindowSummaryJob,
-    WindowUsersJob,
-)
+from tillstream.streaming.windows import DedupSummaryJob, PeriodicSummaryJob, WindowSummaryJob, WindowUsersJob
 
 CORE_JOBS = (IngestJob, WindowSummaryJob, RunningTotalsJob, LateDataJob, InactivityJob)
 _OTHER_JOBS = (
@@ -36,21 +32,21 @@ _OTHER_JOBS = (
 )
 JOB_TYPES: dict[str, type[StreamJob]] = {job.name: job for job in (*CORE_JOBS, *_OTHER_JOBS)}
 
+_POLL_SECONDS = 1.0
+
 
 class JobManager:
-    """Runs jobs over one topic. Each gets a folder of its name under ``output`` and under ``checkpoints``.
+    """Runs jobs over one topic. Each gets a folder of its name under the configured output and checkpoint folders.
 
     As a context manager it stops all its jobs at the end.
     """
 
-    def __init__(self, topic: Topic, output: Folder, checkpoints: Folder, options: JobOptions = LIVE):
-        self.topic = topic
-        self.output = output
-        self.checkpoints = checkpoints
-        self.options = options
+    def __init__(self, config: JobConfig):
+        self.config = config
         self._jobs: dict[str, StreamJob] = {}
+        self._requests_at_start: dict[str, list[str]] = {}
 
-    def __enter__(self) -> "JobManager":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -62,7 +58,8 @@ class JobManager:
         if name not in JOB_TYPES:
             raise ValueError(f"unknown job {name!r}; choose from {', '.join(JOB_TYPES)}")
         if name not in self._jobs:
-            self._jobs[name] = JOB_TYPES[name](self.topic, self.output / name, self.checkpoints / name, self.options)
+            own = replace(self.config, output=self.config.output / name, checkpoint=self.config.checkpoint / name)
+            self._jobs[name] = JOB_TYPES[name](own)
         return self._jobs[name]
 
     def start(self, name: str) -> StreamJob:
@@ -70,20 +67,45 @@ class JobManager:
         job = self.job(name)
         if job.is_running:
             raise ValueError(f"job {name!r} is already running")
+        self._requests_at_start[name] = self._stop_requests(name).names()
         return job.start()
 
     def stop(self, name: str) -> None:
         self.job(name).stop()
 
     def running(self) -> list[StreamJob]:
+        """The jobs that this manager started and that are still running."""
         return [job for job in self._jobs.values() if job.is_running]
 
+    def known(self) -> list[StreamJob]:
+        """The jobs that have a checkpoint, whichever process runs them."""
+        return [self.job(name) for name in self.config.checkpoint.names() if name in JOB_TYPES]
+
+    def _stop_requests(self, name: str) -> Folder:
+        return self.config.checkpoint / "stop-requests" / self.job(name).name
+
+    def request_stop(self, name: str) -> None:
+        """Ask the process that runs a job to stop it. A later start of the job is not affected."""
+        (self._stop_requests(name) / uuid.uuid4().hex).create()
+
+    def supervise(self) -> None:
+        """Wait until every job has been stopped, here or on request. Raises the error of the first that fails."""
+        while True:
+            for name, earlier_requests in self._requests_at_start.items():
+                if error := self.job(name).query.exception():
+                    raise error
+                if self._stop_requests(name).names() != earlier_requests:
+                    self.stop(name)
+            if not any(job.query.isActive or job.query.exception() for job in map(self.job, self._requests_at_start)):
+                return
+            time.sleep(_POLL_SECONDS)
+
     def sink_report(self) -> DataFrame:
-        """Per text sink of the jobs used so far: the job that writes it and the results it has committed."""
+        """Per text sink of the known jobs: the job that writes it and the results it has committed."""
         counts = [
-            sink.table.read().agg(F.lit(sink.name).alias("sink"), F.lit(name).alias("job"), F.count("*").alias("line_count"))
-            for name, job in self._jobs.items()
+            sink.table.read().agg(F.lit(sink.name), F.lit(job.name), F.count("*"))
+            for job in self.known()
             for sink in job.sinks.values()
         ]
-        nothing = self.topic.spark.createDataFrame([], "sink string, job string, line_count bigint").limit(0)
-        return reduce(DataFrame.unionByName, counts, nothing)
+        nothing = self.config.topic.spark.createDataFrame([], "sink string, job string, line_count bigint").limit(0)
+        return reduce(DataFrame.union, counts, nothing)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import arrival_position
 from tillstream.operators.resends import has_txn_id
 from tillstream.schemas import RECORDS
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
 
 
 class ResendFilterJob(StreamJob):
@@ -20,9 +20,9 @@ class ResendFilterJob(StreamJob):
     name = "resend_dedup_stream"
     output_mode = "update"
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.clean = self.table("clean", RECORDS)
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.clean = self.add_table("clean", RECORDS)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         first = F.min(arrival_position())["record_id"].alias("record_id")

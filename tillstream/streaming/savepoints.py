@@ -1,99 +1,61 @@
-"""Savepoints of the running totals: per-user state together with the position it was read up to.
+"""Savepoints: the state of a job together with how far it had read.
 
-A savepoint is an ordinary Parquet table and a note, apart from any checkpoint. Executors write and read it, it is
-never changed afterwards, and a job can start from it with any number of state partitions.
+A savepoint is a few ordinary Parquet tables and a note, apart from any checkpoint. Executors write and read it, it
+is never changed afterwards, and a job can start from it with any number of state partitions.
 """
 
+from __future__ import annotations
+
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillstream.functions.money import exact, exact_sum
-from tillstream.operators import codec
-from tillstream.operators.intake import aggregate_valid
-from tillstream.operators.windows import count_and_total
-from tillstream.schemas import QUARANTINE
-from tillstream.sinks.batches import BatchFolders, BatchTable
-from tillstream.sources.topics import ReadPosition
+
+from tillstream.sources.topics import EARLIEST, ReadPosition
 from tillstream.storage import Folder
 
-TOTALS_FOLDER = "totals"
-_POSITION_NOTE = "position.json"
+STATE_FOLDER = "state"
+_PROGRESS_NOTE = "progress.json"
 
 
-def write_position(folder: Folder, position: ReadPosition) -> None:
-    folder.write_note(_POSITION_NOTE, asdict(position))
+@dataclass(frozen=True)
+class Progress:
+    """How far a job has read, and the greatest event time it has seen, from which its watermark follows."""
+
+    position: ReadPosition = EARLIEST
+    max_event_time: int | None = None
 
+    def write(self, folder: Folder) -> None:
+        folder.write_note(_PROGRESS_NOTE, {**asdict(self.position), "max_event_time": self.max_event_time})
 
-def read_position(folder: Folder) -> ReadPosition:
-    return ReadPosition.from_note(folder.read_note(_POSITION_NOTE))
+    @classmethod
+    def read(cls, folder: Folder) -> Progress:
+        note = folder.read_note(_PROGRESS_NOTE)
+        next_msg_ids = {int(partition): msg_id for partition, msg_id in note["next_msg_ids"].items()}
+        return cls(ReadPosition(next_msg_ids, note["next_delivery"]), note["max_event_time"])
 
 
 @dataclass(frozen=True)
 class Savepoint:
-    """``totals`` has one row per ``user_id``, with ``txn_count`` and the unrounded ``total``."""
+    """``state`` holds the job's tables by name."""
 
-    totals: DataFrame
-    position: ReadPosition
+    state: dict[str, DataFrame]
+    progress: Progress
 
     @classmethod
-    def load(cls, folder: Folder) -> "Savepoint":
-        return cls(folder.spark.read.parquet((folder / TOTALS_FOLDER).path), read_position(folder))
+    def read(cls, folder: Folder) -> Savepoint:
+        tables = folder / STATE_FOLDER
+        state = {name: folder.spark.read.parquet((tables / name).path) for name in tables.names()}
+        return cls(state, Progress.read(folder))
 
-    @classmethod
-    def newest_export(cls, saved_totals: DataFrame, saved_offsets: DataFrame) -> "Savepoint":
-        """The savepoint with the greatest id that has read positions, from tables of exported savepoints."""
-        newest = F.col("savepoint_id") == saved_offsets.agg(F.max("savepoint_id")).first()[0]
-        offsets = saved_offsets.where(newest).select("partition_id", "next_msg_id").collect()
-        totals = saved_totals.where(newest).select("user_id", "txn_count", "total")
-        return cls(totals, ReadPosition(dict(map(tuple, offsets))))
-
-    def fill(self, draft: Folder) -> None:
+    def write(self, draft: Folder) -> None:
         """Write the savepoint's files into a folder that the caller then commits."""
-        self.totals.withColumn("total", exact("total")).write.parquet((draft / TOTALS_FOLDER).path)
-        write_position(draft, self.position)
+        for name, table in self.state.items():
+            table.write.parquet((draft / STATE_FOLDER / name).path)
+        self.progress.write(draft)
 
     def save(self, savepoints: Folder, name: str) -> Folder:
         """Store the savepoint under a name that is not taken yet. It appears complete or not at all."""
         with savepoints.draft() as draft:
-            self.fill(draft)
+            self.write(draft)
             draft.move_to(savepoints / name)
         return savepoints / name
-
-
-class TotalsTable:
-    """Per-user totals that a batch job brings up to date. Each version is a savepoint that a stream can take over.
-
-    Totals and read positions are committed in one step, so no message is counted twice and a rerun changes nothing.
-    """
-
-    def __init__(self, folder: Folder, origin: Savepoint):
-        """Open the table; a new one starts as a copy of ``origin``."""
-        self._versions = BatchFolders(folder / "versions")
-        self.quarantine = BatchTable(folder / "quarantine", QUARANTINE)
-        self._versions.commit(0, Savepoint(origin.totals.withColumn("action", F.lit("kept")), origin.position).fill)
-
-    def current(self) -> Savepoint:
-        """Its ``action`` column tells what the last merge did to each user: inserted, updated or kept."""
-        return Savepoint.load(self._versions.folder_of(self._versions.latest()))
-
-    def merge_unread(self, messages: DataFrame) -> None:
-        """Add the messages beyond the stored position; those without a readable user are quarantined."""
-        before, version = self.current(), self._versions.latest() + 1
-        unread = messages.where(before.position.is_unread())
-        position = before.position.past(unread)
-        if position == before.position:
-            return
-        decoded = codec.decode(unread, require_user=True)
-        new, rejects = aggregate_valid(decoded, {"user_id": F.col("user_id")}, count_and_total())
-        self.quarantine.write(rejects, version)
-
-        action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
-        merged = (
-            before.totals.select(*new.columns, F.lit(False).alias("is_new"))
-            .unionByName(new.withColumn("is_new", F.lit(True)))
-            .groupBy("user_id")
-            .agg(F.sum("txn_count").alias("txn_count"), exact_sum("total").alias("total"), action.alias("action"))
-        )
-        self._versions.commit(version, Savepoint(merged, position).fill)

@@ -2,26 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
+from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.functions.lines import format_line
 from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.records import of_known_users
 from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
-from tillstream.sinks.batches import BatchFolders
-from tillstream.sources.topics import EARLIEST, ReadPosition
-from tillstream.storage import Folder
-from tillstream.streaming.job import MicroBatch, StreamJob
-from tillstream.streaming.savepoints import TOTALS_FOLDER, Savepoint, read_position, write_position
+from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
 
-_TOTALS_SCHEMA = schema_of("user_id", "txn_count", total=EXACT_TYPE)
-
-# The aggregation buffers of ``aggregate`` as the state store holds them; a decimal sum has two.
-_STATE_VALUE = schema_of("txn_count", total=EXACT_TYPE, is_empty=BooleanType(), restored=BooleanType())
-
-_RESTORE_NOTE = "restore.json"
-_KEPT_POSITIONS = 100
+# The job's state: every user's count and unrounded total.
+TOTALS = "totals"
 
 
 class RunningTotalsJob(StreamJob):
@@ -32,69 +23,34 @@ class RunningTotalsJob(StreamJob):
     """
 
     name = "running_totals_job"
+    record_columns = (*ARRIVAL_ORDER, "user_id", "amount")
     requires_user = True
     output_mode = "update"
+    state_schemas = {TOTALS: schema_of("user_id", "txn_count", total=EXACT_TYPE)}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
         columns = schema_of("record_id", "arrival_ms", "user_id", "restored", "running_count", "running_total")
         line = format_line("running", txn_count="running_count", total="running_total")
-        self.totals = self.add_sink("totals", columns, line, "arrival_ms")
-        self._origin = self.checkpoint / "origin"
-        self._positions = BatchFolders(self.checkpoint / "positions")
-
-    def start_position(self) -> ReadPosition:
-        return read_position(self._origin) if self._origin.exists() else EARLIEST
-
-    def first_batch_id(self) -> int:
-        return self._origin.read_note(_RESTORE_NOTE)["first_batch_id"] if self._origin.exists() else 0
+        self.totals = self.add_sink("totals", columns, line, ARRIVAL_ORDER)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         additions = of_known_users(rows).select(
             "user_id", F.lit(1).alias("txn_count"), exact("amount").alias("total"), F.lit(False).alias("restored")
         )
-        if self._origin.exists():
-            # As a second source of the stream, the saved totals enter the state exactly once, in the first batch.
-            saved = self.spark.readStream.schema(_TOTALS_SCHEMA).parquet((self._origin / TOTALS_FOLDER).path)
+        saved = self.checkpoint.origin_stream(TOTALS, self.state_schemas[TOTALS])
+        if saved is not None:
             additions = additions.unionByName(saved.withColumn("restored", F.lit(True)))
         return additions.groupBy("user_id").agg(
             F.sum("txn_count").alias("txn_count"), F.sum("total").alias("total"), F.max("restored").alias("restored")
         )
 
-    def _position_after(self, batch_id: int | None) -> ReadPosition:
-        if batch_id is None or batch_id < self.first_batch_id():
-            return self.start_position()
-        return read_position(self._positions.folder_of(batch_id))
-
     def process(self, batch: MicroBatch) -> None:
-        rows = batch.record_count + batch.emitted_count
-        self.totals.write(unwind_totals(batch.records, batch.emitted, rows), batch.id)
-        position = self.topic.position_after(batch.received, self._position_after(batch.id - 1))
-        self._positions.commit(batch.id, lambda draft: write_position(draft, position))
-        self._positions.expire(before=batch.id - _KEPT_POSITIONS)
-
-    def state(self, batch_id: int | None = None) -> DataFrame:
-        """Every user's count and unrounded total in a checkpoint, by default the last."""
-        stored = self.stored_state(batch_id)
-        if stored is None:
-            origin = [(self._origin / TOTALS_FOLDER).path] if self._origin.exists() else []
-            return self.spark.read.schema(_TOTALS_SCHEMA).parquet(*origin)
-        named = stored.select("key.user_id", F.col("value").cast(_STATE_VALUE).alias("value"))
-        return named.select("user_id", "value.txn_count", "value.total")
-
-    def take_savepoint(self, savepoints: Folder, name: str) -> Folder:
-        """Save the state and read position of the last checkpoint under a name. The job may be running."""
-        batch_id = self.last_batch_id()
-        return Savepoint(self.state(batch_id), self._position_after(batch_id)).save(savepoints, name)
-
-    def restore(self, savepoint: Savepoint) -> None:
-        """Make a job that has never run begin at a savepoint. Its batches follow any already in the output folder.
-
-        The savepoint is copied into the checkpoint, so later restarts do not need it.
-        """
-        if self.checkpoint.names():
-            raise FileExistsError(f"{self.checkpoint.path} is in use; a restore needs a new checkpoint folder")
-        with self.checkpoint.draft() as draft:
-            savepoint.fill(draft)
-            draft.write_note(_RESTORE_NOTE, {"first_batch_id": self.next_free_batch_id()})
-            draft.move_to(self._origin)
+        if batch.record_count:
+            rows = batch.record_count + batch.emitted_count
+            self.totals.write(unwind_totals(batch.records, batch.emitted, rows), batch.id)
+
+    def state_after(self, name: str, batch_id: int) -> DataFrame:
+        # A sum of decimals has a second buffer, which tells whether it is empty.
+        stored = self.checkpoint.aggregation_after(batch_id, "user_id", "txn_count", "total", "is_empty", "restored")
+        return stored.select("user_id", "txn_count", exact("total").alias("total"))

@@ -1,9 +1,9 @@
-"""Jobs over event-time windows per category.
+"""Jobs that summarize event-time windows per category.
 
 Spark's own watermark moves only between micro-batches, and it drops late rows before any code sees them. It can
-give neither results that are independent of batching nor a late output. So most of these jobs class each record
-with ``with_lateness`` and carry the few windows that are still held, with the watermark, from batch to batch in a
-table beside the checkpoint. ``PeriodicSummaryJob`` wants just what Spark does, and uses it.
+give neither results that are independent of batching nor a late output. So a ``WindowJob`` classes each record with
+``with_lateness`` and carries the few windows that are still held from batch to batch in a table in its checkpoint.
+The last two jobs here want just what a streaming aggregation does, and use one.
 """
 
 from abc import abstractmethod
@@ -11,109 +11,91 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
 
-from tillstream.functions.clock import watermark_timestamp
+from tillstream.functions.clock import ARRIVAL_ORDER, watermark_timestamp
 from tillstream.functions.lines import format_line
 from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.estimates import user_sketch
 from tillstream.operators.resends import first_deliveries, has_txn_id
-from tillstream.operators.watermarks import (
-    ALLOWED,
-    ON_TIME,
-    TOO_LATE,
-    has_lateness,
-    lateness_at,
-    window_end,
-    with_lateness,
-    with_window,
-)
-from tillstream.operators.windows import WINDOW_KEY, as_summaries, count_and_total, number_firings
-from tillstream.rules import DEFAULT_WINDOWS, WindowRule
+from tillstream.operators.watermarks import ON_TIME, has_lateness, watermark_at, window_end, with_lateness, with_window
+from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY, as_summaries, count_and_total
 from tillstream.schemas import RECORDS, schema_of
-from tillstream.sinks.batches import BatchTable
-from tillstream.sinks.upsert import UpsertTable
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.session import run_together
+from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
 
-COUNT_COLUMNS = ("window_start", "window_end", "category", "txn_count")
-SUMMARY_COLUMNS = (*COUNT_COLUMNS, "total")
+# The state of a window job: the sums of the windows that have not expired, and for one job the ids seen in them.
+HELD_WINDOWS = "windows"
+SEEN_IDS = "ids"
 
-# How many batches of carried state stay on disk. A restart needs the last two.
-_KEPT_BATCHES = 3
+_RESEND_IDENTITY = ["txn_id", "event_time"]
 
 
-def _state_before(table: BatchTable, batch_id: int) -> DataFrame:
-    return table.read([batch_id - 1] if batch_id else []).drop("batch_id")
-
-
-def _save_state(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
-    table.write(rows, batch_id)
-    table.expire(before=batch_id + 1 - _KEPT_BATCHES)
-
-
-class _WindowJob(StreamJob):
+class WindowJob(StreamJob):
     """Adds each batch to the held windows, lets the subclass publish, and frees the windows that have expired."""
 
-    # The sums that are held per window.
-    sums: dict[str, DataType]
-
-    def __init__(self, *args, rule: WindowRule = DEFAULT_WINDOWS, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.rule = rule
-        self._held = BatchTable(self.checkpoint / "windows", schema_of(*WINDOW_KEY, "watermark", **self.sums))
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.rule = config.windows
 
-    def classify(self, batch: MicroBatch, watermark: int | None) -> DataFrame:
-        """The batch's records with ``window_start`` and ``lateness``, given the watermark before it."""
-        return with_lateness(batch.records, self.rule, watermark, batch.keep)
+    def classify(self, batch: MicroBatch) -> DataFrame:
+        """The batch's records with ``window_start`` and ``lateness``."""
+        return with_lateness(batch.records, self.rule, batch.peak_before, batch.keep)
 
     @abstractmethod
-    def addends(self, batch: MicroBatch, classified: DataFrame, watermark: Column) -> DataFrame:
+    def addends(self, batch: MicroBatch, classified: DataFrame) -> DataFrame:
         """What the records add to their windows: the window's key and one column per sum."""
 
     @abstractmethod
-    def publish(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> None:
-        """Write results. ``windows`` has the sums so far, and ``closes`` is true for those this batch closes."""
+    def publish_windows(self, batch: MicroBatch, windows: DataFrame) -> None:
+        """Write the results of windows. They have their sums so far, and ``closes`` if this batch closes them."""
+
+    def publish_records(self, batch: MicroBatch, classified: DataFrame) -> None:
+        """Write whatever the job keeps of single records."""
+
+    def is_held(self, batch: MicroBatch) -> Column:
+        """Whether a row's window has not expired by the end of the batch."""
+        return window_end(self.rule) + self.rule.allowed_ms > watermark_at(batch.peak_after, self.rule)
+
+    def _carry(self, name: str, rows: DataFrame, batch: MicroBatch) -> None:
+        self.checkpoint.carry(name, self.state_schemas[name], rows.where(self.is_held(batch)), batch.id)
 
     def process(self, batch: MicroBatch) -> None:
-        held = _state_before(self._held, batch.id)
-        # The window of the greatest event time is always open, so there is a row to carry the watermark.
-        carried = held.select("watermark").first()
-        before = carried.watermark if carried else None
-        after = F.greatest(F.lit(before).cast("bigint"), F.lit(batch.max_event_time).cast("bigint") - self.rule.delay_ms)
-
-        classified = batch.keep(self.classify(batch, before))
-        addends = self.addends(batch, classified, after)
+        classified = self.classify(batch)
+        addends = self.addends(batch, classified)
         end = window_end(self.rule)
+        was_open = F.coalesce(end > watermark_at(batch.peak_before, self.rule), F.lit(True))
         windows = batch.keep(
-            addends.unionByName(held.drop("watermark"), allowMissingColumns=True)
+            addends.unionByName(self.state_after(HELD_WINDOWS, batch.id - 1), allowMissingColumns=True)
             .groupBy(*WINDOW_KEY)
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in addends.columns if name not in WINDOW_KEY))
-            .withColumn("closes", (end <= after) & (F.lit(True) if before is None else end > before))
+            .withColumn("closes", was_open & (end <= watermark_at(batch.peak_after, self.rule)))
+        )
+        run_together(
+            self.spark,
+            lambda: self._carry(HELD_WINDOWS, windows, batch),
+            lambda: self.publish_windows(batch, windows),
+            lambda: self.publish_records(batch, classified),
         )
-        _save_state(self._held, windows.where(end + self.rule.allowed_ms > after).withColumn("watermark", after), batch.id)
-        self.publish(batch, classified, windows)
-
-    def held_windows(self) -> DataFrame:
-        """The windows in the last checkpoint, with their sums and the ``watermark``."""
-        last = self.last_batch_id()
-        return _state_before(self._held, 0 if last is None else last + 1)
 
 
-class WindowSummaryJob(_WindowJob):
+class WindowSummaryJob(WindowJob):
     """Writes each window's count and total once, when the watermark closes it. Later records are dropped."""
 
     name = "category_window_job"
-    sums = {"txn_count": LongType(), "total": EXACT_TYPE}
+    record_columns = (*ARRIVAL_ORDER, "category", "amount", "event_time")
+    state_schemas = {HELD_WINDOWS: schema_of(*WINDOW_KEY, "txn_count", total=EXACT_TYPE)}
 
-    def __init__(self, *args, rule: WindowRule = DEFAULT_WINDOWS, **kwargs):
-        super().__init__(*args, rule=replace(rule, allowed_ms=0), **kwargs)
-        self.summaries = self.add_sink("windows", schema_of(*SUMMARY_COLUMNS), format_line("summary"), "window_end")
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.rule = replace(config.windows, allowed_ms=0)
+        columns, order = schema_of(*SUMMARY_COLUMNS), ("window_end", "category")
+        self.summaries = self.add_sink("windows", columns, format_line("summary"), order)
 
-    def addends(self, batch: MicroBatch, classified: DataFrame, watermark: Column) -> DataFrame:
+    def addends(self, batch: MicroBatch, classified: DataFrame) -> DataFrame:
         on_time = classified.where(has_lateness(ON_TIME))
         return on_time.select(*WINDOW_KEY, F.lit(1).alias("txn_count"), exact("amount").alias("total"))
 
-    def publish(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> None:
+    def publish_windows(self, batch: MicroBatch, windows: DataFrame) -> None:
         self.summaries.write(as_summaries(windows.where("closes"), self.rule), batch.id)
 
 
@@ -125,130 +107,51 @@ class DedupSummaryJob(WindowSummaryJob):
     """
 
     name = "dedup_window_totals_stream"
-    _IDENTITY = ["txn_id", "event_time"]
-
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.seen_ids = BatchTable(self.checkpoint / "ids", schema_of(*self._IDENTITY))
-
-    def addends(self, batch: MicroBatch, classified: DataFrame, watermark: Column) -> DataFrame:
-        on_time = classified.where(has_lateness(ON_TIME)).drop("user_id")
-        seen = _state_before(self.seen_ids, batch.id)
-        identified = on_time.where(has_txn_id())
-
-        known = with_window(identified.select(*self._IDENTITY).unionByName(seen), self.rule)
-        _save_state(self.seen_ids, known.where(window_end(self.rule) > watermark).distinct(), batch.id)
-
-        originals = first_deliveries(identified, self._IDENTITY).join(seen, self._IDENTITY, "left_anti")
-        return super().addends(batch, originals.unionByName(on_time.where(~has_txn_id())), watermark)
-
-
-class _CountingJob(_WindowJob):
-    """Counts the on-time and the allowed records of each window. ``newly_allowed`` are those of this batch."""
-
-    sums = {"on_time": LongType(), "allowed": LongType()}
-
-    def addends(self, batch: MicroBatch, classified: DataFrame, watermark: Column) -> DataFrame:
-        allowed = has_lateness(ALLOWED).cast("int")
-        return classified.where(~has_lateness(TOO_LATE)).select(
-            *WINDOW_KEY, (1 - allowed).alias("on_time"), allowed.alias("allowed"), allowed.alias("newly_allowed")
-        )
-
-    def held_counts(self) -> DataFrame:
-        """The windows in the last checkpoint: open, or ``closed`` and waiting for allowed late records."""
-        closed = (window_end(self.rule) <= F.col("watermark")).alias("closed")
-        return self.held_windows().select("window_start", window_end(self.rule), "category", _kept_count(), closed)
-
-
-def _kept_count() -> Column:
-    return (F.col("on_time") + F.col("allowed")).alias("txn_count")
-
-
-class LateDataJob(_CountingJob):
-    """Writes a window's count when it closes and again for each allowed late record; later ones go to ``late``."""
-
-    name = "late_data_job"
-
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        firing_columns = schema_of(*COUNT_COLUMNS, "is_correction")
-        self.counts = self.add_sink("ontime", firing_columns, format_line("firing"), "window_end", echo=False)
-        self.late = self.add_sink("late", RECORDS, format_line("late"), "arrival_ms")
-
-    def firings(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> DataFrame:
-        """The counts to emit: the window's key, ``txn_count`` and ``is_correction``."""
-        openings = windows.select(
-            *WINDOW_KEY,
-            (_kept_count() - F.col("newly_allowed")).alias("txn_count"),
-            F.expr("closes AND on_time > 0").alias("fires"),
-        )
-        numbered = number_firings(openings, classified.where(has_lateness(ALLOWED)), batch.keep)
-        return numbered.withColumn("is_correction", F.col("record_id").isNotNull())
-
-    def publish(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> None:
-        self.counts.write(self.firings(batch, classified, windows).select("*", window_end(self.rule)), batch.id)
-        self.late.write(classified.where(has_lateness(TOO_LATE)), batch.id)
-
-
-class PeriodicLateDataJob(LateDataJob):
-    """The late-data job under a watermark that moves only between batches: one correction per window and batch."""
-
-    name = "late_data_periodic_stream"
-
-    def classify(self, batch: MicroBatch, watermark: int | None) -> DataFrame:
-        lateness = lateness_at(F.lit(watermark).cast("bigint"), self.rule)
-        return with_window(batch.records, self.rule).withColumn("lateness", lateness)
-
-    def firings(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> DataFrame:
-        # A window that takes corrections was closed by an earlier batch, so it fires for one reason at a time.
-        firing = windows.where("(closes AND on_time > 0) OR newly_allowed > 0")
-        return firing.select(*WINDOW_KEY, _kept_count(), F.expr("newly_allowed > 0").alias("is_correction"))
-
-
-class WindowCountsJob(_CountingJob):
-    """Keeps a table of each closed window's latest count, which allowed late records correct."""
-
-    name = "window_counts_upsert_stream"
+    record_columns = tuple(column for column in RECORDS.names if column != "user_id")
+    state_schemas = {**WindowSummaryJob.state_schemas, SEEN_IDS: schema_of(*_RESEND_IDENTITY)}
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.counts = UpsertTable(self.output / "tables" / "counts", schema_of(*COUNT_COLUMNS, "corrections"), WINDOW_KEY)
+    def addends(self, batch: MicroBatch, classified: DataFrame) -> DataFrame:
+        on_time, seen = classified.where(has_lateness(ON_TIME)), self.state_after(SEEN_IDS, batch.id - 1)
+        firsts = first_deliveries(on_time.where(has_txn_id()), _RESEND_IDENTITY)
+        originals = firsts.join(seen, _RESEND_IDENTITY, "left_anti")
+        return super().addends(batch, originals.unionByName(on_time.where(~has_txn_id())))
 
-    def publish(self, batch: MicroBatch, classified: DataFrame, windows: DataFrame) -> None:
-        changed = windows.where("closes OR newly_allowed > 0")
-        rows = changed.select(*WINDOW_KEY, window_end(self.rule), _kept_count(), F.col("allowed").alias("corrections"))
-        self.counts.upsert(rows, batch.id)
+    def publish_records(self, batch: MicroBatch, classified: DataFrame) -> None:
+        # Every record of a window that is still open was on time.
+        arrived = batch.records.where(has_txn_id()).select(*_RESEND_IDENTITY)
+        known = arrived.unionByName(self.state_after(SEEN_IDS, batch.id - 1)).distinct()
+        self._carry(SEEN_IDS, with_window(known, self.rule), batch)
 
 
 class PeriodicSummaryJob(StreamJob):
     """The window summary under Spark's own watermark, which moves only between batches."""
 
     name = "window_totals_periodic_stream"
-    needs_records = False
+    record_columns = ()
     settings = {
         # Drop late rows by the same watermark that closes windows, not by that of the batch before.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
 
-    def __init__(self, *args, rule: WindowRule = DEFAULT_WINDOWS, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.rule = rule
-        self.summaries = self.table("windows", schema_of(*SUMMARY_COLUMNS))
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.summaries = self.add_table("windows", schema_of(*SUMMARY_COLUMNS))
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
+        rule = self.config.windows
         return (
-            with_window(rows.where("reason IS NULL"), self.rule)
-            .withColumn("time", watermark_timestamp("event_time", self.rule.size_ms))
-            .withWatermark("time", f"{self.rule.delay_ms} milliseconds")
-            .groupBy(F.window("time", f"{self.rule.size_ms} milliseconds"), *WINDOW_KEY)
+            with_window(rows.where("reason IS NULL"), rule)
+            .withColumn("time", watermark_timestamp("event_time", rule.size_ms))
+            .withWatermark("time", f"{rule.delay_ms} milliseconds")
+            .groupBy(F.window("time", f"{rule.size_ms} milliseconds"), *WINDOW_KEY)
             .agg(*count_and_total())
             .drop("window")
         )
 
     def process(self, batch: MicroBatch) -> None:
         if batch.emitted_count:
-            self.summaries.write(as_summaries(batch.emitted, self.rule), batch.id)
+            self.summaries.write(as_summaries(batch.emitted, self.config.windows), batch.id)
 
 
 class WindowUsersJob(StreamJob):
@@ -258,18 +161,16 @@ class WindowUsersJob(StreamJob):
     """
 
     name = "approx_window_users_stream"
-    needs_records = False
+    record_columns = ()
     output_mode = "update"
 
-    def __init__(self, *args, rule: WindowRule = DEFAULT_WINDOWS, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.rule = rule
-        columns = schema_of(*WINDOW_KEY, "txn_count", "user_estimate")
-        self.estimates = UpsertTable(self.output / "tables" / "users", columns, WINDOW_KEY)
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.estimates = self.add_keyed_table("users", schema_of(*WINDOW_KEY, "txn_count", "user_estimate"), WINDOW_KEY)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return (
-            with_window(rows.where("reason IS NULL"), self.rule)
+            with_window(rows.where("reason IS NULL"), self.config.windows)
             .groupBy(*WINDOW_KEY)
             .agg(F.count("*").alias("txn_count"), F.hll_sketch_estimate(user_sketch()).alias("user_estimate"))
         )
