@@ -85,13 +85,14 @@ class Checkpoint:
     def _carried_table(self, name: str, schema: StructType) -> BatchTable:
         return self._carried.setdefault(name, BatchTable(self.folder / "carried" / name, schema))
 
-    def aggregation_after(self, batch_id: int, key: str, *buffers: str) -> DataFrame:
-        """The state store after a batch: one grouping column and, under the given names, the aggregation buffers."""
+    def aggregation_after(self, batch_id: int) -> DataFrame:
+        """The state store after a batch: the grouping columns in ``key`` and the aggregation buffers in ``value``.
+
+        Spark names a buffer after its function, such as ``value.max``, and cannot tell two of one name apart. An
+        aggregation whose state is read must therefore use each function only once.
+        """
         reader = self.spark.read.format("statestore").option("batchId", batch_id - self.first_batch_id)
-        stored = reader.load(self.query.path).select(f"key.{key}", "value.*")
-        # Buffers have names like "sum" and "max", which repeat. They are the last fields of the value.
-        unnamed = [f"_{place}" for place in range(len(stored.columns) - len(buffers) - 1)]
-        return stored.toDF(key, *unnamed, *buffers).drop(*unnamed)
+        return reader.load(self.query.path)
 
     def origin_table(self, name: str, schema: StructType) -> DataFrame:
         """A table of the savepoint that the job began from; empty if it began from nothing."""

@@ -35,14 +35,17 @@ class RunningTotalsJob(StreamJob):
         self.totals = self.add_sink("totals", columns, line, ARRIVAL_ORDER)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        additions = of_known_users(rows).select(
-            "user_id", F.lit(1).alias("txn_count"), exact("amount").alias("total"), F.lit(False).alias("restored")
-        )
+        """Each saved user enters the stream once, as a row with the saved total and a ``saved_count``."""
+        no_saved_count = F.lit(None).cast("bigint").alias("saved_count")
+        additions = of_known_users(rows).select("user_id", exact("amount").alias("total"), no_saved_count)
         saved = self.checkpoint.origin_stream(TOTALS, self.state_schemas[TOTALS])
         if saved is not None:
-            additions = additions.unionByName(saved.withColumn("restored", F.lit(True)))
+            additions = additions.unionByName(saved.withColumnRenamed("txn_count", "saved_count"))
+        saved_count = F.max("saved_count")
         return additions.groupBy("user_id").agg(
-            F.sum("txn_count").alias("txn_count"), F.sum("total").alias("total"), F.max("restored").alias("restored")
+            (F.zeroifnull(saved_count) + F.count_if(F.col("saved_count").isNull())).alias("txn_count"),
+            F.sum("total").alias("total"),
+            saved_count.isNotNull().alias("restored"),
         )
 
     def process(self, batch: MicroBatch) -> None:
@@ -51,6 +54,6 @@ class RunningTotalsJob(StreamJob):
             self.totals.write(unwind_totals(batch.records, batch.emitted, rows), batch.id)
 
     def state_after(self, name: str, batch_id: int) -> DataFrame:
-        # A sum of decimals has a second buffer, which tells whether it is empty.
-        stored = self.checkpoint.aggregation_after(batch_id, "user_id", "txn_count", "total", "is_empty", "restored")
-        return stored.select("user_id", "txn_count", exact("total").alias("total"))
+        count = (F.zeroifnull("value.max") + F.col("value.count")).alias("txn_count")
+        stored = self.checkpoint.aggregation_after(batch_id)
+        return stored.select("key.user_id", count, exact("value.sum").alias("total"))
