@@ -9,7 +9,21 @@ import random
 
 from tests.support import Message, Record
 
-TEXTS = [None, "", "null", " ann", "Ann", "zoë", "zoë", "a\tb", "a\nb\r", 'say "hi"\\', "[guest]", "x category=y", "🛒"]
+TEXTS = [
+    None,
+    "",
+    "null",
+    " ann",
+    "Ann",
+    "zoë",
+    "zoë",
+    "a\tb",
+    "a\nb\r",
+    'say "hi"\\',
+    "[guest]",
+    "x category=y",
+    "\U0001f6d2",
+]
 AMOUNTS = [0.0, 0.0004, -0.0004, 1.0, 2.5, -12.34, 19.99, 7.0816, 9999999.99, 10000000.0, 12500000.25]
 
 _ARRIVAL_GAPS = [0] * 12 + [1, 1, 499, 500, 1000, 1000, 2500, 2500, 4999, 5000, 9999, 10000, 29999, 30000, 30001]
@@ -71,10 +85,11 @@ def _payload(rng: random.Random, record: Record) -> str | None:
 
 
 def awkward_messages(rng: random.Random, count: int) -> list[Message]:
-    return [
-        Message(r.record_id, rng.choice([0, 0, 0, 1, 2, 7]), r.arrival_ms, rng.choice([r.user_id, "ann"]), _payload(rng, r))
-        for r in awkward_records(rng, count)
-    ] + [Message(9 * count, 9, 0, None, "{}"), Message(9 * count + 1, 10, 0, None, None)]
+    messages = []
+    for record in awkward_records(rng, count):
+        partition, key = rng.choice([0, 0, 0, 1, 2, 7]), rng.choice([record.user_id, "ann"])
+        messages.append(Message(record.record_id, partition, record.arrival_ms, key, _payload(rng, record)))
+    return [*messages, Message(9 * count, 9, 0, None, "{}"), Message(9 * count + 1, 10, 0, None, None)]
 
 
 def _line(rng: random.Random, sink: str) -> str:

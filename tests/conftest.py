@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
 from tillstream.operators import scan
+from tillstream.schemas import MESSAGES
 from tillstream.session import build_session
+from tillstream.sources.topics import FolderTopic
 from tillstream.storage import Folder
+from tillstream.streaming.config import JobConfig
 
 
 @pytest.fixture(scope="session")
@@ -45,11 +48,29 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["stored_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def config(folder) -> JobConfig:
+    """For a job over an empty folder topic of raw messages."""
+    return JobConfig(FolderTopic(folder / "topic"), folder / "output", folder / "checkpoint", trigger_ms=0)
+
+
+@pytest.fixture
+def send(spark, config):
+    """Appends messages to that topic as one delivery."""
+    return lambda *messages: config.topic.append(frame(spark, messages, MESSAGES))
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Treat a few rows as a large group, so that small inputs are sliced as large ones are."""

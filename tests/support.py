@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -45,6 +46,12 @@ class Message(NamedTuple):
     payload: str | None
 
 
+def message(msg_id: int, arrival_ms: int, user: str | None = "ann", partition_id: int = 0, **fields) -> Message:
+    """A valid message that arrives the moment it happens, unless ``fields`` say otherwise."""
+    payload = {"txnId": f"t{msg_id}", "userId": user, "category": "books", "amount": 1.0, "eventTime": arrival_ms}
+    return Message(msg_id, partition_id, arrival_ms, user, json.dumps(payload | fields))
+
+
 def _arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
@@ -69,6 +76,23 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records_in(data_dir: str) -> list[Record]:
+    """The records of a data folder in arrival order."""
+    columns = ", ".join(Record._fields)
+    rows = database(data_dir).sql(f"SELECT {columns} FROM txn_records ORDER BY arrival_ms, record_id").fetchall()
+    return [Record(*row) for row in rows]
+
+
+def visible_files(folder: Path) -> list[Path]:
+    """The files below a folder that a reader gets to see, in name order."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return sorted(f for f in files if not any(part.startswith(("_", ".")) for part in f.relative_to(folder).parts))
+
+
+def text_lines(folder: Path) -> list[str]:
+    return [line for file in visible_files(folder) for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))

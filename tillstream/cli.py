@@ -17,7 +17,7 @@ from tillstream.sinks.tables import save_table
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic
 from tillstream.storage import Folder
-from tillstream.streaming.job import JobConfig
+from tillstream.streaming.config import JobConfig
 from tillstream.streaming.manager import JOB_TYPES, JobManager
 from tillstream.streaming.savepoints import Savepoint
 
@@ -43,9 +43,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = {
         "windows": WindowRule(args.window_ms, args.delay_ms, args.allowed_ms),
         "timeout_ms": args.timeout_ms,
-        "trigger_ms": 0 if args.once else args.trigger_ms,
+        "partition_lag_ms": args.partition_lag_ms,
+        "trigger_ms": None if args.once else args.trigger_ms,
         "echo_lines": args.show,
         "strict": args.strict,
+        "state_partitions": args.state_partitions,
     }
     with _manager(spark, args, **rules) as jobs:
         if args.from_savepoint:
@@ -135,12 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="stop when the input so far is done")
     run.add_argument("--strict", action="store_true", help="fail at an invalid message instead of quarantining it")
     run.add_argument("--from-savepoint", metavar="FOLDER", help="begin at a savepoint; needs new --checkpoints")
+    run.add_argument("--state-partitions", type=int, metavar="N", help="for a new checkpoint: partitions of its state")
     for option, default, meaning in (
         ("--trigger-ms", CHECKPOINT_INTERVAL_MS, "time between checkpoints"),
         ("--window-ms", DEFAULT_WINDOWS.size_ms, "size of a window"),
         ("--delay-ms", DEFAULT_WINDOWS.delay_ms, "how far the watermark trails"),
         ("--allowed-ms", DEFAULT_WINDOWS.allowed_ms, "allowed lateness"),
         ("--timeout-ms", INACTIVITY_TIMEOUT_MS, "silence that raises an alert"),
+        ("--partition-lag-ms", 0, "how long alerts wait for a topic partition that is read behind the others"),
     ):
         run.add_argument(option, type=int, default=default, metavar="MS", help=f"{meaning} (default %(default)s)")
 

@@ -17,7 +17,7 @@ from tillstream.rules import INACTIVITY_TIMEOUT_MS
 FEATURES = ("was_active", "pace_class", "gap_class")
 
 # How many transactions of its own a group needs to count as much as its parent.
-_PARENT_WEIGHT = 20
+_PARENT_WEIGHT = 100
 _RISK_WITHOUT_EVIDENCE = 0.5
 
 # Durations are classed by doublings of the timeout, this many to each side.
@@ -40,7 +40,9 @@ def examples(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> Dat
     }
     history = scan(of_known_users(records).select("user_id", *ARRIVAL_ORDER), ["user_id"], ARRIVAL_ORDER, measures)
     now = F.col("arrival_ms")
-    gap, pace = now - F.col("previous_ms"), F.try_divide(now - F.col("first_ms"), F.col("seen") - 1)
+    gap = now - F.col("previous_ms")
+    # The mean gap, counting a long silence before the first record, so that one early burst makes no user busy.
+    pace = (now - F.col("first_ms") + timeout_ms * 2**_DOUBLINGS) / F.col("seen")
     return history.select(
         "record_id",
         "arrival_ms",

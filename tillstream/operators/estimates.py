@@ -28,6 +28,11 @@ def user_sketch() -> Column:
     return F.hll_sketch_agg(F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")), _USER_SKETCH_BITS)
 
 
+def _merge_sketches(own: Column, earlier: Column) -> Column:
+    """The union of no sketches is an empty one of Spark's default size, which must be left out, not merged."""
+    return F.when(F.hll_sketch_estimate(earlier) > 0, F.hll_union(own, earlier)).otherwise(own)
+
+
 def state_growth(records: DataFrame) -> DataFrame:
     """Per minute: its transactions, its distinct users, and the distinct users seen up to its end."""
     minutes = (
@@ -35,7 +40,7 @@ def state_growth(records: DataFrame) -> DataFrame:
         .groupBy(floor_to("arrival_ms", MINUTE_MS).alias("minute_start"))
         .agg(F.count("*").alias("txn_count"), user_sketch().alias("users"))
     )
-    so_far = Running(F.col("users"), F.hll_union_agg, lambda own, earlier: F.coalesce(F.hll_union(own, earlier), own))
+    so_far = Running(F.col("users"), F.hll_union_agg, _merge_sketches)
     return scan(materialize(minutes), [], ["minute_start"], {"so_far": so_far}).select(
         "minute_start",
         "txn_count",

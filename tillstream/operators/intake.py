@@ -87,7 +87,11 @@ def field_census(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNull())
         .select("arrival_ms", F.explode(codec.unknown_fields(F.col("payload"))).alias("field_name"))
         .groupBy("field_name")
-        .agg(F.count("*").alias("messages"), F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("arrival_ms").alias("first_ms"),
+            F.max("arrival_ms").alias("last_ms"),
+        )
         .withColumn("wrong_case", known_but_for_case)
     )
 

@@ -117,7 +117,8 @@ def file_manifest(records: DataFrame, max_age_ms: int = MAX_FILE_AGE_MS, max_byt
     # Any line above the limit ends its file. Laying it out as just above the limit leaves no block empty.
     width = F.least("size", F.lit(max_bytes + 1))
     largest = sized.groupBy(*_WRITER).agg(F.sum(width).alias("bytes")).agg(F.max("bytes")).first()[0] or 0
-    laid_out = scan(sized, _WRITER, ARRIVAL_ORDER, {"end": running_count(width)}).withColumn("start", F.col("end") - width)
+    ends = scan(sized, _WRITER, ARRIVAL_ORDER, {"end": running_count(width)})
+    laid_out = ends.withColumn("start", F.col("end") - width)
     own_block = F.expr(f"start div {roller.block_bytes}")
     first_block = F.expr(f"greatest(start - {max_bytes + 1}, 0) div {roller.block_bytes}")
     lines = laid_out.withColumn("block", F.explode(F.sequence(first_block, own_block))).drop("record_id")

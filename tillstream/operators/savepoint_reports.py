@@ -13,7 +13,8 @@ from tillstream.storage import materialize
 def changes(saved_totals: DataFrame) -> DataFrame:
     """The users whose state differs between each savepoint and the one before it, and how."""
     ids = materialize(saved_totals.select("savepoint_id").distinct())
-    neighbours = scan(ids, [], ["savepoint_id"], {"before": previous("savepoint_id"), "after": following("savepoint_id")})
+    adjacent = {"before": previous("savepoint_id"), "after": following("savepoint_id")}
+    neighbours = scan(ids, [], ["savepoint_id"], adjacent)
 
     # A row is the newer side of one comparison and the older side of the next, so one shuffle serves them all.
     sides = one_row_each(

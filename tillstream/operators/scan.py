@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import ColumnOrName, as_column
 from tillstream.functions.money import exact
 from tillstream.operators.slicing import cut_points, with_slice
+from tillstream.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 2_000_000
@@ -95,7 +96,7 @@ def following(value: ColumnOrName) -> Neighbour:
 
 def _slice_large_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame | None:
     """The frame with a ``_slice`` column that rises along each group's order, or None if no group is large."""
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(frame.sparkSession)
     slices = max(min(tasks * _SLICES_PER_TASK, rows // MIN_SLICE_ROWS), math.ceil(rows / MAX_SLICE_ROWS))
     if slices < 2:
         return None

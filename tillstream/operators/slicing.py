@@ -28,6 +28,13 @@ def cut_points(frame: DataFrame, columns: Sequence[str], slices: int, rows: int)
     return sorted({sample[cut * len(sample) // slices] for cut in range(1, slices)})
 
 
+def _is_at_or_after(row: Sequence[Column], point: Sequence[Column]) -> Column:
+    """Compare column by column, which unlike a comparison of structs allocates nothing."""
+    if len(row) == 1:
+        return row[0] >= point[0]
+    return (row[0] > point[0]) | ((row[0] == point[0]) & _is_at_or_after(row[1:], point[1:]))
+
+
 def with_slice(
     frame: DataFrame, name: str, columns: Sequence[str], points: Sequence[tuple], only: Column | None = None
 ) -> DataFrame:
@@ -38,12 +45,15 @@ def with_slice(
     frame = frame.withColumn(name, F.lit(0))
     if not points:
         return frame
-    as_json = json.dumps([dict(zip(columns, point)) for point in points])
-    table = F.from_json(F.lit(as_json), ArrayType(frame.select(*columns).schema))
-    place, passed = F.struct(*columns), F.col(name)
+    # One constant array per column. As JSON text it reaches the JVM in one call, and is parsed while planning.
+    arrays = [
+        F.from_json(F.lit(json.dumps(values)), ArrayType(frame.schema[column].dataType))
+        for column, values in zip(columns, zip(*points))
+    ]
+    row, passed = [F.col(column) for column in columns], F.col(name)
     for power in reversed(range(math.ceil(math.log2(len(points) + 1)))):
         step = 2**power
-        reached = place >= F.get(table, passed + (step - 1))
+        reached = _is_at_or_after(row, [F.get(array, passed + (step - 1)) for array in arrays])
         advance = reached if only is None else only & reached
         frame = frame.withColumn(name, F.when(advance, passed + step).otherwise(passed))
     return frame

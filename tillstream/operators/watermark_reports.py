@@ -8,7 +8,13 @@ from tillstream.functions.columns import named_struct
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.scan import running_count, running_max, scan
-from tillstream.operators.watermarks import window_deadlines, window_end, with_lateness, with_window, with_windows_passed
+from tillstream.operators.watermarks import (
+    window_deadlines,
+    window_end,
+    with_lateness,
+    with_window,
+    with_windows_passed,
+)
 from tillstream.rules import DEFAULT_WINDOWS, WindowRule
 from tillstream.storage import materialize
 
@@ -104,7 +110,8 @@ def fast_clock_victims(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -
     # Only a record from the future can lead a victim, so the others need not be sorted.
     involved = (
         with_windows_passed(records, watermarks, rule)
-        .select(*ARRIVAL_ORDER, "user_id", "amount", "event_time", F.expr("expired AND NOT expired_anyway AS is_victim"))
+        .withColumn("is_victim", F.col("expired") & ~F.col("expired_anyway"))
+        .select(*ARRIVAL_ORDER, "user_id", "amount", "event_time", "is_victim")
         .where("is_victim OR event_time > arrival_ms")
     )
     # The position is inverted so that, among equal event times, the greatest claim is the first to arrive.

@@ -144,7 +144,8 @@ def with_windows_passed(
         so_far = {name: running_max(time, inclusive=False) for name, time in watermarks.items()}
         marked = scan(placed, [], ARRIVAL_ORDER, so_far)
         passed = {name: F.col(name) >= window_end(rule) for name in watermarks}
-    return marked.select(*placed.columns, *(F.coalesce(test, F.lit(False)).alias(name) for name, test in passed.items()))
+    flags = (F.coalesce(test, F.lit(False)).alias(name) for name, test in passed.items())
+    return marked.select(*placed.columns, *flags)
 
 
 def with_lateness(

@@ -55,8 +55,8 @@ def closed_summaries(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) ->
 
 def partitioned_summaries(records: DataFrame, rule: WindowRule = DEFAULT_WINDOWS) -> DataFrame:
     """The summaries of a stream with one reader per topic partition, whose watermark is that of the slowest."""
-    closed = with_window(records, rule).join(broadcast_if_small(slowest_partition_deadlines(records, rule)), "window_start")
-    on_time = closed.where(arrival_position() < F.col("closed_at"))
+    deadlines = broadcast_if_small(slowest_partition_deadlines(records, rule))
+    on_time = with_window(records, rule).join(deadlines, "window_start").where(arrival_position() < F.col("closed_at"))
     return as_summaries(on_time.groupBy(*WINDOW_KEY).agg(*count_and_total()), rule)
 
 

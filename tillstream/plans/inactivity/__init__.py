@@ -32,7 +32,7 @@ def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str |
     """
     with (
         Replay(stored_messages(spark, data_dir)) as replay,
-        WallClockInactivityJob(replay_config(replay.topic, output)) as job,
+        WallClockInactivityJob(replay_config(replay, output)) as job,
     ):
         replay.play(job)
         job.await_silence()
@@ -105,5 +105,6 @@ def learned_alert_risk(spark: SparkSession, data_dir: str, output: str | None =
     first_half = alert_risk.examples(records.where(arrival <= span.middle_ms))
     trained = alert_risk.train(first_half.where(arrival <= span.middle_ms - INACTIVITY_TIMEOUT_MS))
     model = save_table(trained, work_folder(spark, output), "model")
-    held_out = alert_risk.examples(records).where(arrival.between(span.middle_ms + 1, span.last_ms - INACTIVITY_TIMEOUT_MS))
+    is_held_out = arrival.between(span.middle_ms + 1, span.last_ms - INACTIVITY_TIMEOUT_MS)
+    held_out = alert_risk.examples(records).where(is_held_out)
     return alert_risk.score(held_out, model).select("record_id", "user_id", "alerted", "risk")

@@ -7,7 +7,8 @@ WITH needs AS (
                   >= 95 * count(*) FILTER (training) OVER (PARTITION BY category) AS enough
     FROM needs
 ), learned AS (
-    SELECT *, coalesce(min(need) FILTER (training AND enough) OVER (PARTITION BY category), 5000) AS delay_ms FROM covered
+    SELECT *, coalesce(min(need) FILTER (training AND enough) OVER (PARTITION BY category), 5000) AS delay_ms
+    FROM covered
 )
 SELECT category, count(*) FILTER (training) AS train_count, count(*) FILTER (NOT training) AS test_count, delay_ms,
        count(*) FILTER (NOT training AND need <= delay_ms) AS on_time_learned,

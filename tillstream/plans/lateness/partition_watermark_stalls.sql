@@ -1,5 +1,7 @@
 WITH deliveries AS (
-    SELECT partition_id, {ten_seconds: arrival_ms} AS delivered, max(event_time) AS peak FROM valid_messages GROUP BY ALL
+    SELECT partition_id, {ten_seconds: arrival_ms} AS delivered, max(event_time) AS peak
+    FROM valid_messages
+    GROUP BY ALL
 ), standing AS (
     SELECT tick_start, partition_id, max(peak) - 5000 AS own_watermark, max(delivered) < tick_start AS idle
     FROM (SELECT DISTINCT delivered AS tick_start FROM deliveries) JOIN deliveries ON delivered <= tick_start

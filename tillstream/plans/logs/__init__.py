@@ -15,7 +15,7 @@ from tillstream.streaming.ingest import IngestJob
 
 
 def sink_lines_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the committed lines of earlier runs into the typed table ``lines``; garbled ones also go to ``quarantine``."""
+    """Read the committed lines of earlier runs into the table ``lines``; garbled ones also go to ``quarantine``."""
     folder = work_folder(spark, output)
     lines = logs.committed(read_sink_lines(spark, data_dir)).select(*logs.LINE_KEY, "sink", "line").distinct()
     unreadable = F.col("kind") == logs.UNREADABLE

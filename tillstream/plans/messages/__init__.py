@@ -1,7 +1,5 @@
 """Decoding, encoding and ingesting the topic, and reports on its messages."""
 
-from contextlib import suppress
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_messages, read_records, stored_messages, stored_records
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage import work_folder
-from tillstream.streaming.ingest import IngestJob
+from tillstream.streaming.ingest import CrashDrillJob, IngestJob
 from tillstream.streaming.resends import ResendFilterJob
 
 
@@ -66,13 +64,6 @@ def ingest_or_fail(spark: SparkSession, data_dir: str, output: str | None = None
     return report
 
 
-class _UnreachableOutput:
-    """Stands in for a log or table during a recovery drill."""
-
-    def write(self, rows: DataFrame, batch_id: int, *options) -> None:
-        raise OSError(f"recovery drill: batch {batch_id} cannot reach this output")
-
-
 def ingest_crash_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: crash the ingest job between two writes of a batch, restart it, and count its outputs.
 
@@ -80,12 +71,15 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str, output: str | None
     hour, what each output holds in the end: log and table agree, and nothing is there twice.
     """
     with Replay(stored_messages(spark, data_dir), pause=True) as replay:
-        config = replay_config(replay.topic, output)
-        with IngestJob(config) as doomed:
+        config = replay_config(replay, output)
+        with CrashDrillJob(config) as doomed:
             replay.play_to_pause(doomed)
-            doomed.transactions.log = doomed.quarantine = _UnreachableOutput()
-            with suppress(StreamingQueryException):
+            doomed.armed = True
+            try:
                 replay.play(doomed)
+            except StreamingQueryException:
+                if not doomed.has_crashed:
+                    raise
         with IngestJob(config) as job:
             replay.play(job)
 

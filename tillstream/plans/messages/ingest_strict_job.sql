@@ -4,6 +4,7 @@ WITH marked AS (
 )
 SELECT partition_id, count(*) FILTER (failures = 0) AS accepted, count(*) FILTER (failures > 0) AS blocked,
        min(msg_id) FILTER (failures = 1 AND reason IS NOT NULL) AS failed_msg_id,
-       min('Failed to parse Transaction from: ' || {text: payload}) FILTER (failures = 1 AND reason IS NOT NULL) AS error
+       min('Failed to parse Transaction from: ' || {text: payload})
+           FILTER (failures = 1 AND reason IS NOT NULL) AS error
 FROM marked
 GROUP BY partition_id

@@ -8,6 +8,7 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_records, stored_messages
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage import work_folder
+from tillstream.streaming.config import JobConfig
 from tillstream.streaming.inactivity import InactivityJob
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.manager import CORE_JOBS, JobManager
@@ -24,7 +25,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     with (
         Replay(stored_messages(spark, data_dir), pause=True) as replay,
-        JobManager(replay_config(replay.topic, output)) as jobs,
+        JobManager(replay_config(replay, output)) as jobs,
     ):
         started = [jobs.start(job_type.name) for job_type in CORE_JOBS]
         replay.play_to_pause(*started)
@@ -49,7 +50,7 @@ def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None
     else:
         topic = FolderTopic(folder / "topic")
     topic.publish(read_records(spark, data_dir))
-    with JobManager(replay_config(topic, folder.path)) as jobs:
+    with JobManager(JobConfig(topic, folder / "output", folder / "checkpoint", trigger_ms=None)) as jobs:
         for job in [jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name)]:
             job.catch_up()
     return jobs.sink_report()

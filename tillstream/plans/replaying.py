@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sources.replay import Replay
-from tillstream.sources.topics import TableTopic, Topic
+from tillstream.sources.topics import TableTopic
 from tillstream.storage import work_folder
-from tillstream.streaming.job import JobConfig, StreamJob
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.job import StreamJob
 from tillstream.streaming.savepoints import Savepoint
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def replay_config(topic: Topic, output: str | None) -> JobConfig:
+def replay_config(replay: Replay, output: str | None) -> JobConfig:
     """Results and checkpoint side by side under ``output``, and no waiting between batches."""
-    folder = work_folder(topic.spark, output)
-    return JobConfig(topic, folder / "output", folder / "checkpoint", trigger_ms=0)
+    folder = work_folder(replay.topic.spark, output)
+    locations = replay.topic, folder / "output", folder / "checkpoint"
+    return JobConfig(*locations, trigger_ms=0, state_partitions=replay.state_partitions)
 
 
 def _finish(job: Job, replay: Replay, drain: bool) -> Job:
@@ -35,7 +37,7 @@ def replayed(
 ) -> Job:
     """The job, stopped, after it has read the whole table. With ``drain`` its clock runs on past the last row."""
     with Replay(table, period_ms) as replay:
-        return _finish(job_type(replay_config(replay.topic, output)), replay, drain)
+        return _finish(job_type(replay_config(replay, output)), replay, drain)
 
 
 def _run_number(first_run: StreamJob) -> Column:
@@ -50,7 +52,7 @@ def restarted(job_type: type[Job], table: TableTopic, output: str | None, drain:
     Also returns the column ``run_no`` for the rows of the job's output.
     """
     with Replay(table, pause=True) as replay:
-        config = replay_config(replay.topic, output)
+        config = replay_config(replay, output)
         with job_type(config) as first:
             replay.play_to_pause(first)
         run_no = _run_number(first)
@@ -61,7 +63,7 @@ def resumed(job_type: type[Job], table: TableTopic, output: str | None, drain: b
     """Like ``restarted``, but the new job has a checkpoint of its own and begins at the savepoint ``midway``."""
     folder = work_folder(table.spark, output)
     with Replay(table, pause=True) as replay:
-        config = replay_config(replay.topic, folder.path)
+        config = replay_config(replay, folder.path)
         with job_type(config) as first:
             replay.play_to_pause(first)
             saved = first.snapshot().save(folder / "savepoints", "midway")

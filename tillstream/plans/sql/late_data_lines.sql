@@ -12,7 +12,8 @@ WITH counts AS (
     QUALIFY lateness = 'allowed'
 )
 SELECT 'ontime' AS sink, window_end, arrival_ms,
-       'window[' || window_start || ' - ' || window_end || '] category=' || {text: category} || ' count=' || txn_count AS line
+       'window[' || window_start || ' - ' || window_end || '] category=' || {text: category}
+           || ' count=' || txn_count AS line
 FROM counts
 UNION ALL
 SELECT 'late', window_end, arrival_ms, 'LATE ' || line FROM stamped_messages WHERE lateness = 'too_late'

@@ -4,7 +4,7 @@ WITH cut AS (
 ), first_run AS (
     SELECT max(event_time) - 5000 AS reached FROM valid_messages WHERE 2 * arrival_ms <= (SELECT doubled FROM cut)
 )
-SELECT if(coalesce(2 * arrival_ms <= (SELECT doubled FROM cut), window_end <= (SELECT reached FROM first_run)), 1, 2)::BIGINT
-           AS run_no,
+SELECT if(coalesce(2 * arrival_ms <= (SELECT doubled FROM cut), window_end <= (SELECT reached FROM first_run)),
+          1, 2)::BIGINT AS run_no,
        sink, line
 FROM late_data_lines

@@ -41,7 +41,8 @@ WITH lines AS (
            try_cast(COLUMNS('^(event_time|window_start|window_end|txn_count)$') AS BIGINT)
     FROM texts
     WHERE whole <> ''
-      AND [n FOR n IN [event_time, window_start, window_end, txn_count] IF try_cast(n AS BIGINT) IS NULL AND n <> ''] = []
+      AND [n FOR n IN [event_time, window_start, window_end, txn_count]
+           IF try_cast(n AS BIGINT) IS NULL AND n <> ''] = []
       AND isfinite(try_cast(coalesce(amount, total, '0') AS DOUBLE))
 )
 SELECT * REPLACE (coalesce(kind, 'unreadable') AS kind) FROM lines LEFT JOIN typed USING (run_id, file_name, line_no)

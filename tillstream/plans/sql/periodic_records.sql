@@ -5,7 +5,8 @@ WITH delivered AS (
            max(event_time) OVER () - 5000 AS final_watermark
     FROM txn_records
 ), stamped AS (
-    SELECT *, max(event_time) OVER (ORDER BY period RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark
+    SELECT *, max(event_time) OVER (ORDER BY period RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - 5000 AS watermark
     FROM delivered
 )
 SELECT *, CASE WHEN watermark >= window_end + 5000 THEN 'too_late'

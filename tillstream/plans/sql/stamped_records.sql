@@ -4,7 +4,8 @@ SELECT *, peak - 5000 AS watermark,
             WHEN watermark >= window_end THEN 'allowed' ELSE 'on_time' END AS lateness
 FROM (
     SELECT *, {ten_seconds: event_time} AS window_start, window_start + 10000 AS window_end,
-           max(event_time) OVER (ORDER BY arrival_ms, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak,
+           max(event_time) OVER (ORDER BY arrival_ms, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS peak,
            max(event_time) OVER () - 5000 AS final_watermark
     FROM txn_records
 )

@@ -50,7 +50,7 @@ def running_totals_savepoint_resume(spark: SparkSession, data_dir: str, output:
 def running_totals_restore_saved(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start the running totals job from the newest exported savepoint and stream the messages it had not read."""
     with Replay(stored_messages(spark, data_dir)) as replay:
-        job = RunningTotalsJob(replay_config(replay.topic, output))
+        job = RunningTotalsJob(replay_config(replay, output))
         with job.restore(_newest_savepoint(spark, data_dir)):
             replay.play(job)
     return job.totals.read().select(_msg_id(), "user_id", "restored", *_RUNNING)

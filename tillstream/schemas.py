@@ -6,25 +6,62 @@
 
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-_NAMES_BY_TYPE = {
-    LongType(): """
-        msg_id record_id partition_id savepoint_id next_msg_id run_id line_no
-        arrival_ms event_time watermark window_start window_end taken_ms modified_ms
-        at_ms first_ms last_activity_ms alert_ms
-        txn_count running_count corrections alerts user_estimate logged_count late_count repaired_count
-    """,
-    StringType(): "txn_id user_id category last_category msg_key payload reason kind sink hour_folder file_name line",
-    DoubleType(): "amount total running_total",
-    BooleanType(): "restored active is_correction",
-}
 COLUMN_TYPES: dict[str, DataType] = {
-    name: data_type for data_type, names in _NAMES_BY_TYPE.items() for name in names.split()
+    # Messages
+    "msg_id": LongType(),
+    "partition_id": LongType(),
+    "arrival_ms": LongType(),
+    "msg_key": StringType(),
+    "payload": StringType(),
+    "reason": StringType(),
+    # Transactions
+    "record_id": LongType(),
+    "txn_id": StringType(),
+    "user_id": StringType(),
+    "category": StringType(),
+    "amount": DoubleType(),
+    "event_time": LongType(),
+    # Windows
+    "window_start": LongType(),
+    "window_end": LongType(),
+    "txn_count": LongType(),
+    "total": DoubleType(),
+    "corrections": LongType(),
+    "is_correction": BooleanType(),
+    "user_estimate": LongType(),
+    # Running totals and their savepoints
+    "running_count": LongType(),
+    "running_total": DoubleType(),
+    "restored": BooleanType(),
+    "savepoint_id": LongType(),
+    "next_msg_id": LongType(),
+    "taken_ms": LongType(),
+    # Activity and alerts
+    "kind": StringType(),
+    "at_ms": LongType(),
+    "first_ms": LongType(),
+    "last_activity_ms": LongType(),
+    "last_category": StringType(),
+    "alert_ms": LongType(),
+    "alerts": LongType(),
+    "active": BooleanType(),
+    # Text logs
+    "run_id": LongType(),
+    "sink": StringType(),
+    "hour_folder": StringType(),
+    "file_name": StringType(),
+    "modified_ms": LongType(),
+    "line_no": LongType(),
+    "line": StringType(),
+    "logged_count": LongType(),
+    "late_count": LongType(),
+    "repaired_count": LongType(),
 }
 
 
 def schema_of(*names: str, **other_columns: DataType) -> StructType:
     """A schema of well-known columns, followed by any others with their types."""
-    columns = {**{name: COLUMN_TYPES[name] for name in names}, **other_columns}
+    columns = {name: COLUMN_TYPES[name] for name in names} | other_columns
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 

@@ -11,42 +11,17 @@ from tillstream.sinks.text import LineSizes
 from tillstream.storage import Folder, materialize
 
 _FOLDER_KEY = ["sink", "hour_folder"]
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary, sink string, hour_folder string"
+_LINE_ORDER = [*_FOLDER_KEY, *LINE_KEY]
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Ranges are cut from a sample. Aiming below the limit keeps a slightly large one from spilling into a tiny file.
 _TARGET_FILL = 0.85
 
 
-def _written_files(output: Folder) -> DataFrame:
-    """Per folder, the number and size of its files, from the listing alone."""
-    files = output.spark.read.format("binaryFile").schema(_FILE_LISTING).load(output.path)
-    return files.groupBy(*_FOLDER_KEY).agg(F.count("*").alias("written_files"), F.sum("length").alias("written_bytes"))
-
-
-def compact(lines: DataFrame, output: Folder, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Write the committed lines to one folder per sink and hour, and report on each folder.
-
-    Read in name order, the new files hold each source file's lines together and in order. A rerun replaces the
-    folders it writes and leaves the others. The job fails if a folder's size differs from that of its lines.
-    """
-    order = [*_FOLDER_KEY, *LINE_KEY]
-    source = committed(lines).select(*order, "line")
-    sizes = LineSizes.of(source)
-    per_file = sizes.lines_per_file(max_file_bytes)
-    ranges = 1 if per_file >= sizes.count else math.ceil(sizes.count / per_file / _TARGET_FILL)
-    (
-        source.repartitionByRange(ranges, *order)
-        .distinct()
-        .sortWithinPartitions(*order)
-        .drop(*LINE_KEY)
-        .write.partitionBy(*_FOLDER_KEY)
-        .options(maxRecordsPerFile=per_file, partitionOverwriteMode="dynamic")
-        .mode("overwrite")
-        .text(output.create().path)
-    )
-
-    expected = (
-        source.select(*order, (F.octet_length("line") + 1).alias("size"))
+def _folder_contents(lines: DataFrame) -> DataFrame:
+    """Per folder, what it must hold."""
+    return (
+        lines.select(*_LINE_ORDER, (F.octet_length("line") + 1).alias("size"))
         .distinct()
         .groupBy(*_FOLDER_KEY)
         .agg(
@@ -55,9 +30,45 @@ def compact(lines: DataFrame, output: Folder, max_file_bytes: int = MAX_FILE_BYT
             F.sum("size").alias("byte_count"),
         )
     )
+
+
+def _write_folders(lines: DataFrame, target: Folder, largest_folder: int, max_file_bytes: int) -> None:
+    """One shuffle brings the lines of each new file together; the same shuffle serves to drop the copies."""
+    sizes = LineSizes.of(lines)
+    per_file = sizes.lines_per_file(max_file_bytes)
+    if largest_folder <= per_file:
+        placed = lines.repartition(*_FOLDER_KEY)
+    else:
+        placed = lines.repartitionByRange(math.ceil(sizes.count / per_file / _TARGET_FILL), *_LINE_ORDER)
+    ordered = placed.distinct().sortWithinPartitions(*_LINE_ORDER).drop(*LINE_KEY)
+    ordered.write.partitionBy(*_FOLDER_KEY).option("maxRecordsPerFile", per_file).text(target.path)
+
+
+def _written_files(target: Folder) -> DataFrame:
+    """Per folder, the number and size of its files, from the listing alone."""
+    reader = target.spark.read.format("binaryFile").schema(f"{_FILE_LISTING}, sink string, hour_folder string")
     # Spark reads an empty partition value back as null.
-    report = materialize(expected.join(_written_files(output).fillna("", _FOLDER_KEY), _FOLDER_KEY, "left"))
-    wrong = report.where(~F.col("byte_count").eqNullSafe(F.col("written_bytes"))).first()
-    if wrong:
-        raise OSError(f"a compacted folder does not match its input: {wrong}")
+    files = reader.load(target.path).fillna("", _FOLDER_KEY)
+    return files.groupBy(*_FOLDER_KEY).agg(F.count("*").alias("written_files"), F.sum("length").alias("written_bytes"))
+
+
+def compact(lines: DataFrame, output: Folder, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Write the committed lines to one folder per sink and hour, and report on each folder.
+
+    Read in name order, the new files hold each source file's lines together and in order. The new folders take the
+    place of an earlier run's only after every one has been found to have the size of its lines.
+    """
+    source = committed(lines).select(*_LINE_ORDER, "line")
+    expected = materialize(_folder_contents(source))
+    largest_folder = expected.agg(F.max("line_count")).first()[0]
+    if largest_folder is None:
+        return expected.withColumn("written_files", F.lit(0).cast("bigint"))
+    with output.draft() as draft:
+        _write_folders(source, draft, largest_folder, max_file_bytes)
+        report = materialize(expected.join(_written_files(draft), _FOLDER_KEY, "left"))
+        if wrong := report.where(~F.col("byte_count").eqNullSafe(F.col("written_bytes"))).first():
+            raise OSError(f"a compacted folder does not match its input: {wrong}")
+        for sink in draft.names():
+            for hour in (draft / sink).names():
+                output.replace(f"{sink}/{hour}", draft / sink / hour)
     return report.drop("written_bytes")

@@ -56,8 +56,8 @@ class TextLog:
         self.folder = folder
         self.max_file_bytes = max_file_bytes
 
-    def write(self, lines: DataFrame, batch_id: int, order: Sequence[str] = ()) -> int:
-        """Commit a batch of rows with ``hour_folder`` and ``line``, and return their number."""
+    def write(self, lines: DataFrame, batch_id: int, order: Sequence[str]) -> int:
+        """Commit a batch of rows with ``hour_folder`` and ``line``, each file in ``order``; returns their number."""
         sizes = LineSizes.of(lines)
         if not sizes.count:
             return 0
@@ -77,7 +77,8 @@ class TextLog:
 
     def read(self) -> DataFrame:
         """The committed text, split at line feeds: ``hour_folder``, ``batch_id`` and ``line``."""
-        return self._files(lineSep="\n").select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
+        lines = self._files(lineSep="\n")
+        return lines.select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
 
     def collect_lines(self, sink: str, run_id: int = 0) -> DataFrame:
         """The committed text as rows of the table ``sink_lines``, which the tools for old logs take.

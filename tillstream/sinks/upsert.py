@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from tillstream.sinks.batches import BATCH_ID, BatchTable
 from tillstream.storage import Folder
 
+# Keys are broadcast as 8-byte hashes, so this many take some 50 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class UpsertTable:
     """One current row per key.
@@ -28,14 +31,29 @@ class UpsertTable:
         ids = self._changes.batch_ids()
         return [n for n in ids if (base is None or n > base) and (before is None or n < before)]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch."""
+    def _versions(self, before: int | None) -> DataFrame:
         base = self._bases.latest(before)
-        rows = self._changes.read(self._changes_since(base, before))
-        if base is not None:
-            rows = rows.unionByName(self._bases.read([base]))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_ID))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").select(*self.schema.names)
+        changes = self._changes.read(self._changes_since(base, before))
+        return changes if base is None else changes.unionByName(self._bases.read([base]))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_ID)))
+        return versions.withColumn("age", age).where("age = 1").select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._versions(before=None))
+
+    def look_up(self, rows: DataFrame, row_limit: int, before: int) -> DataFrame:
+        """Join to ``rows``, which number at most ``row_limit``, what the table held for their keys before a batch.
+
+        If they are few enough, their keys filter the scan of the table, so that only the rows sought are shuffled.
+        """
+        versions, key_hash = self._versions(before), F.xxhash64(*self.keys)
+        if row_limit <= MAX_BROADCAST_KEYS:
+            sought = F.broadcast(rows.select(key_hash.alias("sought")))
+            versions = versions.join(sought, key_hash == F.col("sought"), "left_semi")
+        return rows.join(self._newest(versions), list(self.keys), "left")
 
     def next_batch_id(self) -> int:
         return max(self._bases.next_batch_id(), self._changes.next_batch_id())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.operators.codec import encode
 from tillstream.schemas import MESSAGES
+from tillstream.session import shuffle_partitions
 from tillstream.sources.topics import DEFAULT_PARTITIONS, EARLIEST, ReadPosition, Topic, routing_hash
 
 # Where the transactions are published unless a job is told otherwise.
@@ -28,6 +29,7 @@ class KafkaTopic(Topic):
     the connector as they are, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
+    connector = "kafka"
     position_columns = ("partition_id", "msg_id")
 
     def __init__(
@@ -52,6 +54,8 @@ class KafkaTopic(Topic):
             "kafka.group.id": consumer,
             "subscribe": self.name,
             "startingOffsets": json.dumps({self.name: offsets}) if start.next_msg_ids else "earliest",
+            # Without this a partition is read by one task, however much of the topic it holds.
+            "minPartitions": str(shuffle_partitions(self.spark)),
             **self.options,
         }
 
@@ -73,7 +77,8 @@ class KafkaTopic(Topic):
         return encode(ordered).select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
     def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
-        return self.as_messages(self.spark.readStream.load(format="kafka", **self.read_options(consumer, start)))
+        received = self.spark.readStream.load(format=self.connector, **self.read_options(consumer, start))
+        return self.as_messages(received)
 
     def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
         return before.past(rows)
@@ -83,4 +88,4 @@ class KafkaTopic(Topic):
 
         Delivery is at least once: a task that is retried sends its messages again.
         """
-        self.as_outgoing(records).write.save(format="kafka", topic=self.name, **self.options)
+        self.as_outgoing(records).write.save(format=self.connector, mode="append", topic=self.name, **self.options)

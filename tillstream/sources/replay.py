@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import floor_to
 from tillstream.operators.records import arrival_span
 from tillstream.operators.slicing import cut_points, with_slice
+from tillstream.session import shuffle_partitions
 from tillstream.sources.topics import FolderTopic, TableTopic
 from tillstream.storage import Folder, work_folder
 
-# The session setting for the size of a replayed micro-batch. The default is what the cluster can cache with ease.
+# The session setting for the size of a replayed micro-batch. The default follows the shuffle partitions, which
+# are chosen for the cluster's full size even while dynamic allocation has started few executors.
 BATCH_ROWS_SETTING = "spark.tillstream.replay.batchRows"
-_DEFAULT_ROWS_PER_CORE = 1_000_000
+_BATCH_ROWS_PER_PARTITION = 1_000_000
+
+# Every state partition writes files in every batch, so a table gets no more of them than one per this many rows.
+_ROWS_PER_STATE_PARTITION = 100_000
 
 # Up to this many deliveries every task writes a file for each. Beyond it a shuffle keeps the files large.
 _MAX_UNSHUFFLED_DELIVERIES = 16
@@ -28,7 +33,7 @@ class Consumer(Protocol):
 
 def _batch_rows(spark: SparkSession) -> int:
     chosen = spark.conf.get(BATCH_ROWS_SETTING, None)
-    return int(chosen or _DEFAULT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return int(chosen or _BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark))
 
 
 class Replay:
@@ -68,6 +73,13 @@ class Replay:
         marked = pieces.withColumn("after_pause", F.col("arrival_ms") > pause_ms)
         marked.write.partitionBy("after_pause", "piece").parquet(waiting.path)
 
+    @property
+    def state_partitions(self) -> int:
+        """Enough to use every core and to suit the table, up to the session's shuffle partitions."""
+        spark = self.topic.spark
+        wanted = max(spark.sparkContext.defaultParallelism, self.span.rows // _ROWS_PER_STATE_PARTITION)
+        return min(wanted, shuffle_partitions(spark))
+
     def __enter__(self) -> Self:
         return self
 

@@ -38,11 +38,17 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs`` or ``file``."""
+        return self._file_system.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
     def modified_at(self) -> datetime:
-        return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() // 1000, UTC)
+        modified_ms = self._file_system.getFileStatus(self._location).getModificationTime()
+        return datetime.fromtimestamp(modified_ms // 1000, UTC)
 
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)

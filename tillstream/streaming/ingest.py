@@ -1,9 +1,12 @@
-"""The ingest job."""
+"""The ingest job, and a variant of it for rehearsing a crash."""
+
+from pyspark.sql import DataFrame
 
 from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.functions.lines import format_line
 from tillstream.schemas import RECORDS
-from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.job import MicroBatch, StreamJob
 
 
 class IngestJob(StreamJob):
@@ -18,3 +21,23 @@ class IngestJob(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         self.transactions.write(batch.records, batch.id)
+
+
+class CrashDrillJob(IngestJob):
+    """Ingests as usual until it is ``armed``. The next batch then reaches the table only, and the job dies."""
+
+    def __init__(self, config: JobConfig):
+        super().__init__(config)
+        self.armed = False
+        self.has_crashed = False
+
+    def process(self, batch: MicroBatch) -> None:
+        if self.armed:
+            self.transactions.table.write(batch.records, batch.id)
+            self.has_crashed = True
+            raise OSError(f"recovery drill: batch {batch.id} is in the table but in neither log nor quarantine")
+        super().process(batch)
+
+    def set_aside(self, rejects: DataFrame, batch_id: int) -> None:
+        if not self.armed:
+            super().set_aside(rejects, batch_id)

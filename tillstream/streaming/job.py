@@ -20,27 +20,16 @@ from pyspark.sql.types import StructType
 from tillstream.functions.clock import arrival_position
 from tillstream.operators import codec
 from tillstream.operators.intake import InvalidMessageError
-from tillstream.rules import CHECKPOINT_INTERVAL_MS, DEFAULT_WINDOWS, INACTIVITY_TIMEOUT_MS, MAX_FILE_BYTES, WindowRule
 from tillstream.schemas import QUARANTINE, RECORDS
 from tillstream.session import overridden, run_together
 from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.results import ResultSink
 from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
-from tillstream.sources.topics import Topic
-from tillstream.storage import Folder
 from tillstream.streaming.checkpoints import Checkpoint
+from tillstream.streaming.config import JobConfig
 from tillstream.streaming.savepoints import Progress, Savepoint
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# These apply unless the session has chosen otherwise.
-_DEFAULT_SETTINGS = {
-    # State goes to RocksDB, off the JVM heap, and a checkpoint uploads only what changed.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # For the DataFrame code that works on a micro-batch.
 _BATCH_SETTINGS = {
     # A stateful query switches this off, although only its own plan needs that.
@@ -58,25 +47,6 @@ _IS_RECORD = "NOT is_emitted AND reason IS NULL"
 _IS_REJECT = "reason IS NOT NULL"
 
 
-@dataclass(frozen=True)
-class JobConfig:
-    """Where a job reads, writes and keeps its checkpoint, and the rules that it applies.
-
-    ``trigger_ms`` is the time between checkpoints; 0 takes input as soon as it comes. The console shows the first
-    ``echo_lines`` lines of each batch. A ``strict`` job fails at a rejected message instead of quarantining it.
-    """
-
-    topic: Topic
-    output: Folder
-    checkpoint: Folder
-    windows: WindowRule = DEFAULT_WINDOWS
-    timeout_ms: int = INACTIVITY_TIMEOUT_MS
-    trigger_ms: int = CHECKPOINT_INTERVAL_MS
-    echo_lines: int = 20
-    max_file_bytes: int = MAX_FILE_BYTES
-    strict: bool = False
-
-
 @dataclass
 class MicroBatch:
     """One batch of a job's input, cached while the job works on it."""
@@ -93,6 +63,10 @@ class MicroBatch:
     peak_after: int | None
     cached: list[DataFrame] = field(default_factory=list)
 
+    @property
+    def row_count(self) -> int:
+        return self.record_count + self.emitted_count
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Cache a frame until the end of the batch."""
         self.cached.append(frame.persist())
@@ -135,6 +109,10 @@ class StreamJob(ABC):
     def process(self, batch: MicroBatch) -> None:
         """Write the results of a batch. After a crash the same batch comes again."""
 
+    def set_aside(self, rejects: DataFrame, batch_id: int) -> None:
+        """Keep the messages of a batch that the job cannot use."""
+        self.quarantine.write(rejects, batch_id)
+
     def state_after(self, name: str, batch_id: int) -> DataFrame:
         """One of the tables in ``state_schemas`` as a committed batch left it."""
         return self.checkpoint.carried_after(name, self.state_schemas[name], batch_id)
@@ -147,7 +125,9 @@ class StreamJob(ABC):
         self._tables.append(table := UpsertTable(self.config.output / "tables" / name, schema, keys))
         return table
 
-    def add_sink(self, name: str, schema: StructType, line: Column, order: Sequence[str], echo: bool = True) -> ResultSink:
+    def add_sink(
+        self, name: str, schema: StructType, line: Column, order: Sequence[str], echo: bool = True
+    ) -> ResultSink:
         log = TextLog(self.config.output / "logs" / name, self.config.max_file_bytes)
         echo_lines = self.config.echo_lines if echo else 0
         self.sinks[name] = ResultSink(name, self.add_table(name, schema), log, line, order, echo_lines)
@@ -213,7 +193,7 @@ class StreamJob(ABC):
 
         def keep_books() -> None:
             if reject_count:
-                self.quarantine.write(codec.rejected(rows), batch_id)
+                self.set_aside(codec.rejected(rows), batch_id)
             if tracks_progress:
                 position = self.config.topic.position_after(rows.where("NOT is_emitted"), before.position)
                 self.checkpoint.save_progress(Progress(position, batch.peak_after), batch_id)
@@ -232,12 +212,11 @@ class StreamJob(ABC):
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.query.path)
-            .trigger(processingTime=f"{self.config.trigger_ms} milliseconds")
+            .trigger(**self.config.trigger())
             .foreachBatch(self._run_batch)
         )
-        defaults = {name: self.spark.conf.get(name, None) or value for name, value in _DEFAULT_SETTINGS.items()}
         # A query takes its own copy of the settings when it starts.
-        with _STARTING, overridden(self.spark, {**defaults, **self.settings}):
+        with _STARTING, overridden(self.spark, self.config.query_settings() | self.settings):
             self.query = writer.start()
         return self
 
@@ -265,6 +244,8 @@ class StreamJob(ABC):
             raise ValueError(f"job {self.name!r} has no savepoints; it resumes from its checkpoint")
         if batch_id is None:
             batch_id = self.checkpoint.last_batch_id()
+        elif batch_id not in self.checkpoint.batch_ids():
+            raise ValueError(f"job {self.name!r} keeps no checkpoint of batch {batch_id}")
         if batch_id < self.checkpoint.first_batch_id:
             state = {name: self.checkpoint.origin_table(name, schema) for name, schema in self.state_schemas.items()}
         else:
@@ -275,6 +256,8 @@ class StreamJob(ABC):
         """Make a job with a new checkpoint folder begin at a savepoint. Its batches follow any in the output."""
         if self.state_schemas is None or savepoint.state.keys() != self.state_schemas.keys():
             raise ValueError(f"job {self.name!r} cannot start from a savepoint of {sorted(savepoint.state)}")
-        state = {name: savepoint.state[name].select(*schema.names).to(schema) for name, schema in self.state_schemas.items()}
+        state = {
+            name: savepoint.state[name].select(*schema.names).to(schema) for name, schema in self.state_schemas.items()
+        }
         self.checkpoint.begin_at(Savepoint(state, savepoint.progress), self._next_free_batch_id())
         return self

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.storage import Folder
+from tillstream.streaming.config import JobConfig
 from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
-from tillstream.streaming.job import JobConfig, StreamJob
+from tillstream.streaming.job import StreamJob
 from tillstream.streaming.late_data import LateDataJob, PeriodicLateDataJob, WindowCountsJob
 from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.totals import RunningTotalsJob

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import arrival_position
 from tillstream.operators.resends import has_txn_id
 from tillstream.schemas import RECORDS
-from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.job import MicroBatch, StreamJob
 
 
 class ResendFilterJob(StreamJob):

@@ -9,7 +9,8 @@ from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.records import of_known_users
 from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
-from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.job import MicroBatch, StreamJob
 
 # The job's state: every user's count and unrounded total.
 TOTALS = "totals"
@@ -50,8 +51,7 @@ class RunningTotalsJob(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         if batch.record_count:
-            rows = batch.record_count + batch.emitted_count
-            self.totals.write(unwind_totals(batch.records, batch.emitted, rows), batch.id)
+            self.totals.write(unwind_totals(batch.records, batch.emitted, batch.row_count), batch.id)
 
     def state_after(self, name: str, batch_id: int) -> DataFrame:
         count = (F.zeroifnull("value.max") + F.col("value.count")).alias("txn_count")

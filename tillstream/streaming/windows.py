@@ -21,7 +21,8 @@ from tillstream.operators.watermarks import ON_TIME, has_lateness, watermark_at,
 from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY, as_summaries, count_and_total
 from tillstream.schemas import RECORDS, schema_of
 from tillstream.session import run_together
-from tillstream.streaming.job import JobConfig, MicroBatch, StreamJob
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.job import MicroBatch, StreamJob
 
 # The state of a window job: the sums of the windows that have not expired, and for one job the ids seen in them.
 HELD_WINDOWS = "windows"
