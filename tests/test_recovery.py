@@ -15,6 +15,7 @@ from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_messages, stored_records
+from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.inactivity import InactivityJob, UserStatusJob
 from tillstream.streaming.ingest import CrashDrillJob, IngestJob
 from tillstream.streaming.job import StreamJob
@@ -104,6 +105,17 @@ def test_a_savepoint_stays_unchanged_and_starts_jobs_of_any_size(config, send, f
     assert _contents(Path(saved.path)) == before
 
 
+def test_a_monitor_resumed_on_an_idle_topic_still_raises_its_pending_alerts(config, send, folder):
+    send(message(1, 5))
+    with InactivityJob(config) as first:
+        first.catch_up()
+    idle = replace(config, topic=FolderTopic(folder / "idle"), checkpoint=folder / "resumed")
+    with InactivityJob(idle).restore(first.snapshot()) as job:
+        job.catch_up()
+        job.drain(5)
+    assert rows_of(job.events.read(), "kind", "at_ms") == {("activity", 5): 1, ("alert", 30_005): 1}
+
+
 def test_every_kept_checkpoint_can_be_inspected_and_the_job_restarted(config, send):
     job = RunningTotalsJob(config)
     for msg_id in (1, 2):

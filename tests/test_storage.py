@@ -2,18 +2,18 @@
 
 import pytest
 
-from tillstream.session import overridden
 from tillstream.storage import CHECKPOINT_DIR_SETTING, materialize, work_folder
 
 
-def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
-    with overridden(spark, {CHECKPOINT_DIR_SETTING: str(tmp_path)}):
-        first, second = work_folder(spark), work_folder(spark)
+def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {CHECKPOINT_DIR_SETTING: str(tmp_path)}.get)
+    first, second = work_folder(spark), work_folder(spark)
     assert first.path != second.path
     assert first.path.startswith(f"{tmp_path}/") and not first.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):

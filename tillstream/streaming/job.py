@@ -43,7 +43,6 @@ _BATCH_SETTINGS = {
 # A job starts under settings of its own, which must not reach one that another thread is starting.
 _STARTING = threading.Lock()
 
-_IS_RECORD = "NOT is_emitted AND reason IS NULL"
 _IS_REJECT = "reason IS NOT NULL"
 
 
@@ -159,6 +158,9 @@ class StreamJob(ABC):
         return received.where(_IS_REJECT).unionByName(emitted, allowMissingColumns=True) if self._decodes else emitted
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
+        # In a batch without input, Spark may report a sort order on a column that is gone, and then fails to
+        # cache the batch. Adding this column here rather than in the stream clears that order.
+        rows = rows.withColumn("is_record", F.expr("NOT is_emitted AND reason IS NULL"))
         with overridden(rows.sparkSession, _BATCH_SETTINGS):
             cached = [rows.persist()]
             try:
@@ -169,10 +171,10 @@ class StreamJob(ABC):
 
     def _commit(self, rows: DataFrame, batch_id: int, cached: list[DataFrame]) -> None:
         record_count, reject_count, emitted_count, peak = rows.selectExpr(
-            f"count_if({_IS_RECORD})",
+            "count_if(is_record)",
             f"count_if({_IS_REJECT})",
             "count_if(is_emitted)",
-            f"max(event_time) FILTER (WHERE {_IS_RECORD})",
+            "max(event_time) FILTER (WHERE is_record)",
         ).first()
         if reject_count and self.config.strict:
             payload = F.min_by("payload", arrival_position("msg_id"))
@@ -182,7 +184,7 @@ class StreamJob(ABC):
         before = self.checkpoint.progress_after(batch_id - 1) if tracks_progress else Progress()
         batch = MicroBatch(
             id=batch_id,
-            records=rows.where(_IS_RECORD).select(*self.record_columns),
+            records=rows.where("is_record").select(*self.record_columns),
             record_count=record_count,
             emitted=rows.where("is_emitted").select(*self._emitted_columns),
             emitted_count=emitted_count,
