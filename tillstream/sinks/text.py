@@ -72,11 +72,12 @@ class TextLog:
         return sizes.count
 
     def _files(self, **options) -> DataFrame:
-        reader, path = self.folder.spark.read.options(**options), self.folder.create().path
+        reader, path = self.folder.spark.read, self.folder.create().path
         if self.folder.names():
-            return reader.schema(f"value string, hour_folder string, {BATCH_ID} string").text(path)
+            return reader.schema(f"value string, hour_folder string, {BATCH_ID} string").text(path, **options)
         # Without any folder to take them from, Spark would look for these two columns in the text.
-        return reader.text(path).withColumns(dict.fromkeys(["hour_folder", BATCH_ID], F.lit(None).cast("string")))
+        absent = dict.fromkeys(["hour_folder", BATCH_ID], F.lit(None).cast("string"))
+        return reader.text(path, **options).withColumns(absent)
 
     def read(self) -> DataFrame:
         """The committed text, split at line feeds: ``hour_folder``, ``batch_id`` and ``line``."""
