@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillstream.functions.money import exact
 from tillstream.operators.scan import following, previous, running_count, running_max, running_min, running_total, scan
-from tillstream.operators.slicing import cut_points, with_slice
+from tillstream.operators.slicing import MAX_SLICES, cut_points, with_slice
 from tillstream.session import overridden
 
 
@@ -56,6 +56,13 @@ def test_no_task_gets_a_hot_group_whole(spark, keys):
     assert max(task[-1] for task in tasks) == (rows // 3 if keys else rows)
 
 
+def test_a_scan_with_as_many_slices_as_a_large_cluster_needs(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.operators.scan.MAX_SLICE_ROWS", 2)
+    table = spark.range(2 * MAX_SLICES).withColumn("key", F.col("id") % 2)
+    scanned = scan(table, ["key"], ["id"], {"place": running_count()})
+    assert scanned.where("place = id div 2 + 1").count() == 2 * MAX_SLICES
+
+
 def test_slices_rise_along_the_order_and_are_of_similar_size(spark):
     table = spark.range(50_000).withColumn("time", F.expr("id div 20000"))
     order = ["time", "id"]

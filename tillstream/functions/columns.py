@@ -18,3 +18,12 @@ def named_struct(**fields: ColumnOrName) -> Column:
 def one_row_each(*structs: Column) -> Column:
     """Turn an input row into one output row per struct; the struct fields become columns."""
     return F.inline(F.array(*structs))
+
+
+def sealed(struct: Column) -> Column:
+    """The struct's fields as columns that are computed once.
+
+    The optimizer copies the expression behind an ordinary column into every filter that it pushes down. It cannot
+    look behind a generator, so this passes the fields through one that yields a single row.
+    """
+    return one_row_each(struct)

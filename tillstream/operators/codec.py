@@ -14,7 +14,7 @@ Any other payload is rejected as ``empty``, ``malformed`` or ``bad_field``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import named_struct, one_row_each
+from tillstream.functions.columns import named_struct, sealed
 from tillstream.functions.lines import print_double
 from tillstream.functions.numbers import finite_double, is_finite, truncated_long
 from tillstream.schemas import QUARANTINE, TRANSACTION
@@ -119,8 +119,7 @@ def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
         time_defaulted=fields["eventTime"].isNull(),
         reason=F.coalesce(fields["defect"], unusable),
     )
-    # Filters cannot be pushed below a generator, where each mention of a column would parse the payload again.
-    return read.select(*messages.columns, one_row_each(decoded))
+    return read.select(*messages.columns, sealed(decoded))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_to, hour_folder
-from tillstream.functions.columns import named_struct, one_row_each
+from tillstream.functions.columns import named_struct, sealed
 from tillstream.functions.lines import FIELD_TYPES, SINK_KINDS, line_fields, line_pattern
 from tillstream.functions.money import exact_sum, round_cents
 from tillstream.functions.numbers import finite_double
@@ -46,8 +46,7 @@ def parse(lines: DataFrame, sinks: Sequence[str] = tuple(SINK_KINDS)) -> DataFra
         for sink in sinks
         for kind in SINK_KINDS[sink]
     )
-    # The generator keeps later filters from repeating the regular expressions.
-    read = lines.select("*", one_row_each(F.coalesce(*matches)))
+    read = lines.select("*", sealed(F.coalesce(*matches)))
     readable = sum(F.col(name).isNotNull().cast("int") for name in LINE_VALUES) == F.col("expected")
     values = {
         name: F.when(readable, F.nullif(name, F.lit("null")) if FIELD_TYPES[name] == "string" else F.col(name))

@@ -6,12 +6,13 @@ numbers of ``repartitionByRange`` are not. The sample only balances the work; no
 """
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
+
+from tillstream.functions.columns import sealed
 
 # Together these bound the sample of sort keys at about a million.
 MAX_SLICES = 2**16
@@ -28,11 +29,9 @@ def cut_points(frame: DataFrame, columns: Sequence[str], slices: int, rows: int)
     return sorted({sample[cut * len(sample) // slices] for cut in range(1, slices)})
 
 
-def _is_at_or_after(row: Sequence[Column], point: Sequence[Column]) -> Column:
-    """Compare column by column, which unlike a comparison of structs allocates nothing."""
-    if len(row) == 1:
-        return row[0] >= point[0]
-    return (row[0] > point[0]) | ((row[0] == point[0]) & _is_at_or_after(row[1:], point[1:]))
+def _constant_array(points: Sequence[tuple], point_type: StructType) -> Column:
+    """As JSON text the points reach the JVM in one call, and are parsed once, while planning."""
+    return F.from_json(F.lit(json.dumps([dict(zip(point_type.names, p)) for p in points])), ArrayType(point_type))
 
 
 def with_slice(
@@ -40,20 +39,15 @@ def with_slice(
 ) -> DataFrame:
     """Add column ``name``: how many of the ``points`` lie at or before the row; 0 where ``only`` is false.
 
-    It is a binary search unrolled into one projection per step, which keeps it inside generated code.
+    It is a binary search that finds one bit of the answer per projection, which keeps it inside generated code.
+    Each step holds only the points that it can meet, so every point is in the plan once.
     """
-    frame = frame.withColumn(name, F.lit(0))
-    if not points:
-        return frame
-    # One constant array per column. As JSON text it reaches the JVM in one call, and is parsed while planning.
-    arrays = [
-        F.from_json(F.lit(json.dumps(values)), ArrayType(frame.schema[column].dataType))
-        for column, values in zip(columns, zip(*points))
-    ]
-    row, passed = [F.col(column) for column in columns], F.col(name)
-    for power in reversed(range(math.ceil(math.log2(len(points) + 1)))):
-        step = 2**power
-        reached = _is_at_or_after(row, [F.get(array, passed + (step - 1)) for array in arrays])
-        advance = reached if only is None else only & reached
-        frame = frame.withColumn(name, F.when(advance, passed + step).otherwise(passed))
-    return frame
+    point_type, found = frame.select(*columns).schema, F.col(name)
+    place = F.struct(*columns) if only is None else F.when(only, F.struct(*columns))
+    searched = frame.withColumns({"_place": place, name: F.lit(0)})
+    for bit in reversed(range(len(points).bit_length())):
+        pivots = _constant_array(points[2**bit - 1 :: 2 ** (bit + 1)], point_type)
+        is_past = F.when(F.col("_place") >= F.get(pivots, found), 1).otherwise(0)
+        searched = searched.withColumn(name, 2 * found + is_past)
+    # Each step mentions the one before twice. Traced back as a join key, the column would double in size per step.
+    return searched.select(*frame.columns, sealed(F.struct(name)))
