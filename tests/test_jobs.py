@@ -11,7 +11,7 @@ from tillstream.functions.clock import HOUR_MS
 from tillstream.streaming.inactivity import ACTIVITY, ALERT, InactivityJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.late_data import CORRECTIONS_PER_RUN, LateDataJob
-from tillstream.streaming.manager import CORE_JOBS, JOB_TYPES
+from tillstream.streaming.manager import JOB_TYPES
 from tillstream.streaming.totals import RunningTotalsJob
 from tillstream.streaming.windows import HELD_WINDOWS, SEEN_IDS, DedupSummaryJob, WindowSummaryJob
 
@@ -132,12 +132,14 @@ def test_on_the_wall_clock_alerts_fire_after_all_input_has_stopped(config, send,
     assert text_lines(logs).count("ALERT inactive user=bob (no transactions for 3s)") == 1
 
 
-@pytest.mark.parametrize("job_type", [job for job in JOB_TYPES.values() if job not in CORE_JOBS])
-def test_the_other_jobs_read_a_raw_topic_too(config, send, job_type):
+@pytest.mark.parametrize("job_type", JOB_TYPES.values())
+def test_every_job_reads_a_raw_topic_once_and_quarantines(config, send, job_type):
     send(message(1, 0), CUT_OFF)
     with job_type(config) as job:
         job.catch_up()
     assert rows_of(job.quarantine.read(), "msg_id") == {(99,): 1}
+    sources = [source for progress in job.query.recentProgress for source in progress.sources]
+    assert sum(source.numInputRows for source in sources if config.topic.folder.path in source.description) == 2
 
 
 def test_a_job_leaves_the_settings_of_its_session_alone(spark, config, send):

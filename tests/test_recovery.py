@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, database, frame, message, rows_of, text_lines
 from tillstream.plans import sql
 from tillstream.plans.replaying import replay_config
+from tillstream.rules import WindowRule
 from tillstream.schemas import MESSAGES, SAVED_OFFSETS, SAVED_TOTALS
 from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
@@ -152,3 +153,14 @@ def test_starts_that_would_corrupt_the_output_are_refused(config, send, folder):
         IngestJob(config).restore(job.snapshot())
     with pytest.raises(ValueError, match="cannot start from"):
         WindowSummaryJob(elsewhere).restore(job.snapshot())
+
+
+def test_held_windows_cannot_continue_under_another_rule(config, send, folder):
+    send(message(1, 0))
+    with WindowSummaryJob(config) as job:
+        job.catch_up()
+    wider = replace(config, windows=WindowRule(size_ms=60_000))
+    with pytest.raises(ValueError, match="cannot continue under"):
+        WindowSummaryJob(wider).start()
+    with pytest.raises(ValueError, match="cannot continue under"):
+        WindowSummaryJob(replace(wider, checkpoint=folder / "resumed")).restore(job.snapshot())

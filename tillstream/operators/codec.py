@@ -11,6 +11,8 @@ counts.
 Any other payload is rejected as ``empty``, ``malformed`` or ``bad_field``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,21 +95,29 @@ def _parsed_fields(payload: Column, members: Column) -> Column:
     return named_struct(**{name: F.substr(members[name], F.lit(2)) for name in JSON_FIELDS}, defect=defect)
 
 
+@cache
+def _reading_steps() -> dict[str, Column]:
+    """Helper columns, each of which may use those before it. Building them takes long enough to do it once."""
+    payload, compact, members, fields = F.col("payload"), F.col("_compact"), F.col("_members"), F.col("_fields")
+    return {
+        "_compact": payload.rlike(_COMPACT_PAYLOAD),
+        "_members": F.when(~compact, _marked_members(payload)),
+        "_fields": F.when(compact, _compact_fields(payload)).otherwise(_parsed_fields(payload, members)),
+        "_amount": finite_double(F.coalesce(fields["amount"], F.lit("0"))),
+        "_event_time": truncated_long(F.coalesce(fields["eventTime"], F.lit("0"))),
+    }
+
+
 def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
     """Add to every message its transaction's columns and ``reason``, which is null if the message is valid.
 
     ``amount_defaulted`` and ``time_defaulted`` tell a missing number from a written zero. With ``require_user``,
     a valid message without a user is rejected as ``no_user``.
     """
-    payload, compact, members, fields = F.col("payload"), F.col("_compact"), F.col("_members"), F.col("_fields")
-    amount, event_time = F.col("_amount"), F.col("_event_time")
-    read = (
-        messages.withColumn("_compact", payload.rlike(_COMPACT_PAYLOAD))
-        .withColumn("_members", F.when(~compact, _marked_members(payload)))
-        .withColumn("_fields", F.when(compact, _compact_fields(payload)).otherwise(_parsed_fields(payload, members)))
-        .withColumn("_amount", finite_double(F.coalesce(fields["amount"], F.lit("0"))))
-        .withColumn("_event_time", truncated_long(F.coalesce(fields["eventTime"], F.lit("0"))))
-    )
+    read = messages
+    for name, step in _reading_steps().items():
+        read = read.withColumn(name, step)
+    fields, amount, event_time = F.col("_fields"), F.col("_amount"), F.col("_event_time")
     unusable = F.when(amount.isNull() | event_time.isNull(), "bad_field")
     if require_user:
         unusable = unusable.when(fields["userId"].isNull(), "no_user")

@@ -9,6 +9,7 @@ from tillstream.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tillstream.functions.columns import named_struct, one_row_each
 from tillstream.operators.records import of_known_users
 from tillstream.operators.scan import Running, scan
+from tillstream.session import shuffle_partitions
 from tillstream.storage import materialize
 
 DELAY_PERMILLES = (500, 900, 950, 990, 999)
@@ -23,6 +24,12 @@ _QUANTILE_ACCURACY = 10_000
 _TRACKED_KEYS = 4_096
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let a task read many files, so that the sketches to merge per group grow with the cluster and not the data."""
+    spark = rows.sparkSession
+    return rows.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def user_sketch() -> Column:
     """Aggregate: a sketch of the distinct users. They are hashed first because the sketch skips empty strings."""
     return F.hll_sketch_agg(F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")), _USER_SKETCH_BITS)
@@ -36,7 +43,7 @@ def _merge_sketches(own: Column, earlier: Column) -> Column:
 def state_growth(records: DataFrame) -> DataFrame:
     """Per minute: its transactions, its distinct users, and the distinct users seen up to its end."""
     minutes = (
-        of_known_users(records)
+        _in_few_tasks(of_known_users(records))
         .groupBy(floor_to("arrival_ms", MINUTE_MS).alias("minute_start"))
         .agg(F.count("*").alias("txn_count"), user_sketch().alias("users"))
     )
@@ -53,7 +60,8 @@ def delay_quantiles(records: DataFrame, permilles: Sequence[int] = DELAY_PERMILL
     """Per category and permille, a delay from event to arrival of about that rank."""
     delay = F.col("arrival_ms") - F.col("event_time")
     quantiles = F.percentile_approx(delay, [permille / 1000 for permille in permilles], _QUANTILE_ACCURACY)
-    per_category = records.groupBy("category").agg(F.count("*").alias("txn_count"), quantiles.alias("delays"))
+    categories = _in_few_tasks(records).groupBy("category")
+    per_category = categories.agg(F.count("*").alias("txn_count"), quantiles.alias("delays"))
     rows = (
         named_struct(permille=F.lit(permille).cast("bigint"), txn_count="txn_count", delay_ms=F.col("delays")[index])
         for index, permille in enumerate(permilles)
@@ -67,7 +75,7 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     candidates, tracked = int(2 / share), max(_TRACKED_KEYS, int(16 / share))
     heaviest = F.call_function("approx_top_k", F.col("msg_key"), F.lit(candidates), F.lit(tracked))
     return (
-        messages.where(F.col("msg_key").isNotNull())
+        _in_few_tasks(messages.where(F.col("msg_key").isNotNull()))
         .groupBy(floor_to("arrival_ms", HOUR_MS).alias("hour_start"))
         .agg(F.count("*").alias("hour_messages"), heaviest.alias("heaviest"))
         .select("hour_start", "hour_messages", F.inline("heaviest"))

@@ -38,32 +38,18 @@ def unwind_totals(records: DataFrame, closing: DataFrame, rows: int | None = Non
     skews nothing. ``closing`` has ``user_id``, ``txn_count``, ``total`` and a flag ``restored`` to pass on;
     ``rows`` is about the size of both inputs together, if known.
     """
-    newest_first = [f"reversed_{name}" for name in ARRIVAL_ORDER]
-    starts = closing.select("user_id", "txn_count", exact("total").alias("total"), "restored")
-    steps = of_known_users(records).select(
-        "user_id",
-        F.lit(-1).alias("txn_count"),
-        exact(-F.col("amount")).alias("total"),
-        *ARRIVAL_ORDER,
-        *(F.bitwise_not(name).alias(alias) for name, alias in zip(ARRIVAL_ORDER, newest_first)),
-    )
-    walk = steps.unionByName(
-        starts.withColumns({name: F.lit(BEFORE_ALL) for name in newest_first}), allowMissingColumns=True
-    )
+    # Inverting the bits of a number reverses its order, and inverting them again gives it back.
+    inverted = {name: F.bitwise_not(name) for name in ARRIVAL_ORDER}
+    steps = of_known_users(records).withColumns(inverted | {"txn_count": F.lit(-1), "total": exact(-F.col("amount"))})
+    starts = closing.withColumns(dict.fromkeys(ARRIVAL_ORDER, F.lit(BEFORE_ALL)) | {"total": exact("total")})
     measures = {
         "running_count": running_count("txn_count", inclusive=False),
         "unrounded": running_total("total", inclusive=False),
         "was_restored": running_max("restored", inclusive=False),
     }
     return (
-        scan(walk, ["user_id"], newest_first, measures, rows)
-        .where(F.col("record_id").isNotNull())
-        .select(
-            "record_id",
-            "arrival_ms",
-            "user_id",
-            F.col("was_restored").alias("restored"),
-            "running_count",
-            round_cents("unrounded").alias("running_total"),
-        )
+        scan(steps.unionByName(starts, allowMissingColumns=True), ["user_id"], ARRIVAL_ORDER, measures, rows)
+        .where(F.col("arrival_ms") != BEFORE_ALL)
+        .withColumns(inverted | {"restored": F.col("was_restored"), "running_total": round_cents("unrounded")})
+        .select(*ARRIVAL_ORDER, "user_id", "restored", "running_count", "running_total")
     )

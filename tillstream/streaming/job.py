@@ -1,8 +1,8 @@
 """What all streaming jobs share: reading and decoding the topic, the quarantine, sinks and the life cycle.
 
-A job is one streaming query that ends in ``foreachBatch``. Keyed state that a streaming aggregation can hold lives
-in Spark's state store (see ``aggregate``). The work on a micro-batch is ordinary DataFrame code (see ``process``),
-and every sink ignores a batch it already has, so output is exactly once across crashes and restarts.
+A job is one streaming query that reads its topic once and ends in ``foreachBatch``. The work on a micro-batch is
+ordinary DataFrame code (see ``process``), and every sink ignores a batch it already has, so output is exactly once
+across crashes and restarts.
 """
 
 import threading
@@ -79,7 +79,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    # The columns of the records that ``process`` reads; none if it needs only what ``aggregate`` emits.
+    # The columns of the records that the job reads.
     record_columns: ClassVar[Sequence[str]] = RECORDS.names
     # Whether a message without a user is quarantined.
     requires_user: ClassVar[bool] = False
@@ -95,19 +95,19 @@ class StreamJob(ABC):
         self.checkpoint = Checkpoint(config.checkpoint)
         self.sinks: dict[str, ResultSink] = {}
         self.query: StreamingQuery | None = None
+        self.decodes = "payload" in config.topic.schema.names
+        self.emitted_columns: list[str] = []
         self._tables: list[BatchTable | UpsertTable] = []
-        self._decodes = "payload" in config.topic.schema.names
-        self._emitted_columns: list[str] = []
         self.quarantine = self.add_table("quarantine", QUARANTINE)
 
-    def aggregate(self, rows: DataFrame) -> DataFrame | None:
-        """A streaming aggregation over the input. Rows with a ``reason`` are rejects and carry no user."""
-        return None
-
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
         """Write the results of a batch. After a crash the same batch comes again."""
 
+    def rules(self) -> dict[str, int]:
+        """The settings that the job's state was built under, and which therefore cannot change at a restart."""
+        return {}
+
     def set_aside(self, rejects: DataFrame, batch_id: int) -> None:
         """Keep the messages of a batch that the job cannot use."""
         self.quarantine.write(rejects, batch_id)
@@ -136,26 +136,20 @@ class StreamJob(ABC):
         """The input stream with the columns of a record, plus ``reason`` and ``payload`` for rejects."""
         origin = self.checkpoint.progress_after(self.checkpoint.first_batch_id - 1)
         rows = self.config.topic.stream(self.name, origin.position)
-        if not self._decodes:
+        if not self.decodes:
             return rows.withColumn("reason", F.lit(None).cast("string"))
         decoded = codec.without_valid_payloads(codec.decode(rows, self.requires_user))
         user = F.when(F.col("reason").isNull(), F.col("user_id"))
         return decoded.withColumns({"record_id": F.col("msg_id"), "user_id": user})
 
-    def _plan(self) -> DataFrame:
-        """The input rows and the aggregation's output in one stream, told apart by ``is_emitted``."""
-        rows = self.read()
-        needed = {*self.record_columns, *self.config.topic.position_columns, *QUARANTINE.names, "event_time"}
-        received = rows.select(*(name for name in rows.columns if name in needed), F.lit(False).alias("is_emitted"))
-        emitted = self.aggregate(rows)
-        if emitted is None:
-            return received
-        self._emitted_columns = emitted.columns
-        absent = {f.name: F.lit(None).cast(f.dataType) for f in received.schema if f.name not in self._emitted_columns}
-        emitted = emitted.withColumns({**absent, "is_emitted": F.lit(True)})
-        if self.record_columns:
-            return received.unionByName(emitted, allowMissingColumns=True)
-        return received.where(_IS_REJECT).unionByName(emitted, allowMissingColumns=True) if self._decodes else emitted
+    def plan(self, rows: DataFrame) -> DataFrame:
+        """The stream that reaches ``foreachBatch``. In it, ``is_emitted`` is false for the rows of the input."""
+        return rows.withColumn("is_emitted", F.lit(False))
+
+    def _needed(self, rows: DataFrame) -> DataFrame:
+        """Without the columns that neither the job nor its bookkeeping reads, since a batch is cached whole."""
+        bookkeeping = {"record_id", "event_time", *self.config.topic.position_columns, *QUARANTINE.names}
+        return rows.select(*(name for name in rows.columns if name in bookkeeping or name in self.record_columns))
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         # In a batch without input, Spark may report a sort order on a column that is gone, and then fails to
@@ -186,7 +180,7 @@ class StreamJob(ABC):
             id=batch_id,
             records=rows.where("is_record").select(*self.record_columns),
             record_count=record_count,
-            emitted=rows.where("is_emitted").select(*self._emitted_columns),
+            emitted=rows.where("is_emitted").select(*self.emitted_columns),
             emitted_count=emitted_count,
             peak_before=before.max_event_time,
             peak_after=max({peak, before.max_event_time} - {None}, default=None),
@@ -198,19 +192,25 @@ class StreamJob(ABC):
                 self.set_aside(codec.rejected(rows), batch_id)
             if tracks_progress:
                 position = self.config.topic.position_after(rows.where("NOT is_emitted"), before.position)
-                self.checkpoint.save_progress(Progress(position, batch.peak_after), batch_id)
+                self.checkpoint.save_progress(Progress(position, batch.peak_after, self.rules()), batch_id)
 
         run_together(self.spark, lambda: self.process(batch), keep_books)
 
     def _next_free_batch_id(self) -> int:
         return max(table.next_batch_id() for table in self._tables)
 
+    def _check_rules(self, progress: Progress) -> None:
+        if progress.rules and progress.rules != self.rules():
+            raise ValueError(f"the state was built under {progress.rules} and cannot continue under {self.rules()}")
+
     def start(self) -> Self:
         """Start reading: where the checkpoint left off, or else at its savepoint or the earliest message."""
         if not self.checkpoint.query.exists() and self._next_free_batch_id() > self.checkpoint.first_batch_id:
             raise FileExistsError(f"{self.config.output.path} holds the output of a run with another checkpoint")
+        if self.state_schemas is not None:
+            self._check_rules(self.checkpoint.progress_after(self.checkpoint.last_batch_id()))
         writer = (
-            self._plan()
+            self.plan(self._needed(self.read()))
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.query.path)
@@ -258,6 +258,7 @@ class StreamJob(ABC):
         """Make a job with a new checkpoint folder begin at a savepoint. Its batches follow any in the output."""
         if self.state_schemas is None or savepoint.state.keys() != self.state_schemas.keys():
             raise ValueError(f"job {self.name!r} cannot start from a savepoint of {sorted(savepoint.state)}")
+        self._check_rules(savepoint.progress)
         state = {
             name: savepoint.state[name].select(*schema.names).to(schema) for name, schema in self.state_schemas.items()
         }

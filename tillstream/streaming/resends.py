@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import arrival_position
 from tillstream.operators.resends import has_txn_id
 from tillstream.schemas import RECORDS
+from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import MicroBatch
 
 
-class ResendFilterJob(StreamJob):
+class ResendFilterJob(AggregatingJob):
     """Appends to a clean table the first record of each transaction id, and every record without an id.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and send all copies of an id to one task. This

@@ -6,7 +6,7 @@ is never changed afterwards, and a job can start from it with any number of stat
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -19,19 +19,21 @@ _PROGRESS_NOTE = "progress.json"
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a job has read, and the greatest event time it has seen, from which its watermark follows."""
+    """How far a job has read, the greatest event time it has seen, and the rules it has applied."""
 
     position: ReadPosition = EARLIEST
     max_event_time: int | None = None
+    rules: dict[str, int] = field(default_factory=dict)
 
     def write(self, folder: Folder) -> None:
-        folder.write_note(_PROGRESS_NOTE, {**asdict(self.position), "max_event_time": self.max_event_time})
+        folder.write_note(_PROGRESS_NOTE, asdict(self))
 
     @classmethod
     def read(cls, folder: Folder) -> Progress:
         note = folder.read_note(_PROGRESS_NOTE)
-        next_msg_ids = {int(partition): msg_id for partition, msg_id in note["next_msg_ids"].items()}
-        return cls(ReadPosition(next_msg_ids, note["next_delivery"]), note["max_event_time"])
+        position = note.pop("position")
+        next_msg_ids = {int(partition): msg_id for partition, msg_id in position["next_msg_ids"].items()}
+        return cls(ReadPosition(next_msg_ids, position["next_delivery"]), **note)
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,15 @@ from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.records import of_known_users
 from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
+from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import MicroBatch
 
 # The job's state: every user's count and unrounded total.
 TOTALS = "totals"
 
 
-class RunningTotalsJob(StreamJob):
+class RunningTotalsJob(AggregatingJob):
     """Writes, for every transaction, its user's count and total up to and including it.
 
     The totals are a streaming aggregation, which combines a busy user's rows before the shuffle and touches only

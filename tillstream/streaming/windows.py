@@ -7,7 +7,7 @@ The last two jobs here want just what a streaming aggregation does, and use one.
 """
 
 from abc import abstractmethod
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tillstream.operators.watermarks import ON_TIME, has_lateness, watermark_at,
 from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY, as_summaries, count_and_total
 from tillstream.schemas import RECORDS, schema_of
 from tillstream.session import run_together
+from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.job import MicroBatch, StreamJob
 
@@ -38,6 +39,9 @@ class WindowJob(StreamJob):
         super().__init__(config)
         self.rule = config.windows
 
+    def rules(self) -> dict[str, int]:
+        return asdict(self.rule)
+
     def classify(self, batch: MicroBatch) -> DataFrame:
         """The batch's records with ``window_start`` and ``lateness``."""
         return with_lateness(batch.records, self.rule, batch.peak_before, batch.keep)
@@ -124,11 +128,12 @@ class DedupSummaryJob(WindowSummaryJob):
         self._carry(SEEN_IDS, with_window(known, self.rule), batch)
 
 
-class PeriodicSummaryJob(StreamJob):
+class PeriodicSummaryJob(AggregatingJob):
     """The window summary under Spark's own watermark, which moves only between batches."""
 
     name = "window_totals_periodic_stream"
-    record_columns = ()
+    record_columns = ("category", "amount", "event_time")
+    processes_records = False
     settings = {
         # Drop late rows by the same watermark that closes windows, not by that of the batch before.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -155,14 +160,15 @@ class PeriodicSummaryJob(StreamJob):
             self.summaries.write(as_summaries(batch.emitted, self.config.windows), batch.id)
 
 
-class WindowUsersJob(StreamJob):
+class WindowUsersJob(AggregatingJob):
     """Keeps a table of each window's count and estimated distinct users. No record is too late for it.
 
     The state of a window is its count and one sketch of bounded size.
     """
 
     name = "approx_window_users_stream"
-    record_columns = ()
+    record_columns = ("user_id", "category", "event_time")
+    processes_records = False
     output_mode = "update"
 
     def __init__(self, config: JobConfig):
