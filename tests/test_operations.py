@@ -1,6 +1,11 @@
 """Managing jobs by name, from Python and from the command line."""
 
-import threading
+import os
+import subprocess
+import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import Record, message, text_lines, write_tables
 from tillstream import cli
 from tillstream.operators.intake import InvalidMessageError
+from tillstream.streaming.board import JobBoard
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.manager import JobManager
+from tillstream.streaming.totals import RunningTotalsJob
 from tillstream.streaming.windows import WindowSummaryJob
 
 
@@ -33,21 +40,34 @@ def test_an_unknown_job_is_refused(config):
         JobManager(config).start("nightly")
 
 
-def test_another_process_can_ask_for_a_stop(config):
-    other_process = JobManager(config)
-    with JobManager(config) as jobs:
-        jobs.start(IngestJob.name)
-        threading.Timer(0.5, other_process.request_stop, [IngestJob.name]).start()
-        jobs.supervise()
-        assert jobs.running() == []
+def test_another_process_sees_a_job_and_can_ask_it_to_stop(config, folder):
+    other_process = JobBoard(folder / "running")
+    with ThreadPoolExecutor() as pool, IngestJob(config) as job:
+        supervision = pool.submit(JobBoard(folder / "running").supervise, [job])
+        while not (other_process.is_running(job.name) or supervision.done()):
+            time.sleep(0.05)
+        with pytest.raises(ValueError, match="already running"):
+            other_process.await_vacancy(job.name)
+        other_process.request_stop(job.name)
+        supervision.result()
+        assert not job.is_running
+    with pytest.raises(ValueError, match="is not running"):
+        other_process.request_stop(job.name)
+
+
+def test_a_restart_waits_out_the_entry_of_a_dead_process(folder):
+    entry, board = (folder / IngestJob.name / "killed").create(), JobBoard(folder)
+    assert board.is_running(IngestJob.name)
+    os.utime(entry.path, (0, time.time() - 28))
+    board.await_vacancy(IngestJob.name)
+    assert not board.is_running(IngestJob.name)
 
 
-def test_supervision_ends_with_the_error_of_a_job(config, send, monkeypatch):
+def test_supervision_ends_with_the_error_of_a_job(config, send, folder, monkeypatch):
     monkeypatch.setattr(IngestJob, "process", lambda job, batch: 1 / 0)
     send(message(1, 0))
-    with JobManager(config) as jobs, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        jobs.start(IngestJob.name)
-        jobs.supervise()
+    with IngestJob(config) as job, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        JobBoard(folder / "running").supervise([job])
 
 
 def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, capsys):
@@ -64,14 +84,23 @@ def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, caps
     lines = ["user=ann runningCount=1 runningTotal=2.5", "user=ann runningCount=2 runningTotal=3.5"]
     publish(Record(1, 10, amount=2.5))
     assert lines[0] in run("run running_totals_job --once")
-    assert "running_totals_job: batches 0 to 0" in run("list")
-    assert "totals: 1 rows" in run("state running_totals_job")
+    assert "running_totals_job: stopped, batches 0 to 0" in run("list")
     savepoint = run("savepoint running_totals_job evening").strip()
     publish(Record(2, 20))
     run(f"run running_totals_job --once --from-savepoint {savepoint} --checkpoints {home}/resumed")
     assert text_lines(home / "output" / "running_totals_job" / "logs") == lines
 
 
+def test_a_process_that_runs_no_stream_can_read_the_state_of_a_live_job(config, send, folder):
+    send(message(1, 0))
+    arguments = ["state", RunningTotalsJob.name, "--home", folder.path, "--checkpoints", config.checkpoint.path]
+    with JobManager(config) as jobs:
+        jobs.start(RunningTotalsJob.name).catch_up()
+        project = Path(cli.__file__).parents[1]
+        shown = subprocess.check_output([sys.executable, "-m", "tillstream", *arguments], cwd=project, timeout=300)
+    assert b"totals: 1 rows" in shown
+
+
 def test_a_plan_from_the_command_line_stores_its_tables_and_its_result(spark, awkward_dir, tmp_path):
     cli.execute(spark, ["plan", "record_lateness", "--data", awkward_dir, "--output", str(tmp_path)])
     result, too_late = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "too_late"))

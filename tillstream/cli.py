@@ -17,6 +17,7 @@ from tillstream.sinks.tables import save_table
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic
 from tillstream.storage import Folder
+from tillstream.streaming.board import JobBoard
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.manager import JOB_TYPES, JobManager
 from tillstream.streaming.savepoints import Savepoint
@@ -33,6 +34,10 @@ def _manager(spark: SparkSession, args: argparse.Namespace, **rules) -> JobManag
     return JobManager(JobConfig(_topic(spark, args), Folder(spark, f"{args.home}/output"), checkpoints, **rules))
 
 
+def _board(spark: SparkSession, args: argparse.Namespace) -> JobBoard:
+    return JobBoard(Folder(spark, f"{args.home}/running"))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Encode a Parquet table of records and publish it to the topic."""
     _topic(spark, args).publish(spark.read.schema(RECORDS).parquet(args.records))
@@ -49,32 +54,29 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "strict": args.strict,
         "state_partitions": args.state_partitions,
     }
+    board = _board(spark, args)
+    for name in args.jobs:
+        board.await_vacancy(name)
     with _manager(spark, args, **rules) as jobs:
         if args.from_savepoint:
             savepoint = Savepoint.read(Folder(spark, args.from_savepoint))
             for name in args.jobs:
                 jobs.job(name).restore(savepoint)
-        started = [jobs.start(name) for name in args.jobs]
-        if args.once:
-            for job in started:
-                job.catch_up()
-        else:
-            jobs.supervise()
+        board.supervise([jobs.start(name) for name in args.jobs])
 
 
 def _list(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the jobs that have run, with the checkpoints that they keep and the time of the last."""
+    """List the jobs, running or stopped, with the checkpoints that they keep and the time of the last."""
     for job in _manager(spark, args).known():
-        kept = job.checkpoint.batch_ids()
+        status, kept = "running" if _board(spark, args).is_running(job.name) else "stopped", job.checkpoint.batch_ids()
         if kept:
-            print(f"{job.name}: batches {kept[0]} to {kept[-1]}, last at {job.checkpoint.committed_at(kept[-1])}")
-        else:
-            print(f"{job.name}: no batch committed")
+            status += f", batches {kept[0]} to {kept[-1]}, last at {job.checkpoint.committed_at(kept[-1])}"
+        print(f"{job.name}: {status}")
 
 
 def _stop(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask the process that runs a job to stop that job."""
-    _manager(spark, args).request_stop(args.job)
+    _board(spark, args).request_stop(args.job)
 
 
 def _savepoint(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,6 +175,7 @@ def execute(spark: SparkSession, argv: Sequence[str]) -> None:
 
 
 def main() -> None:
+    """Run the command of this process. A mistake in its use, or a failed job, ends it with a message."""
     args = _parser().parse_args()
     spark = build_session()
     spark.sparkContext.setLogLevel("ERROR")

@@ -50,6 +50,9 @@ class Folder:
         modified_ms = self._file_system.getFileStatus(self._location).getModificationTime()
         return datetime.fromtimestamp(modified_ms // 1000, UTC)
 
+    def touch(self) -> None:
+        self._file_system.setTimes(self._location, time.time_ns() // 1_000_000, -1)
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)
         return self

@@ -91,6 +91,8 @@ class Checkpoint:
         Spark names a buffer after its function, such as ``value.max``, and cannot tell two of one name apart. An
         aggregation whose state is read must therefore use each function only once.
         """
+        # The reader needs the state store coordinator, which a session sets up along with its query manager.
+        _ = self.spark.streams
         reader = self.spark.read.format("statestore").option("batchId", batch_id - self.first_batch_id)
         return reader.load(self.query.path)
 

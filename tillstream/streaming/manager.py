@@ -1,7 +1,5 @@
 """Starting, listing and stopping jobs by name."""
 
-import time
-import uuid
 from dataclasses import replace
 from functools import reduce
 from typing import Self
@@ -9,7 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.storage import Folder
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
@@ -33,8 +30,6 @@ _OTHER_JOBS = (
 )
 JOB_TYPES: dict[str, type[StreamJob]] = {job.name: job for job in (*CORE_JOBS, *_OTHER_JOBS)}
 
-_POLL_SECONDS = 1.0
-
 
 class JobManager:
     """Runs jobs over one topic. Each gets a folder of its name under the configured output and checkpoint folders.
@@ -45,7 +40,6 @@ class JobManager:
     def __init__(self, config: JobConfig):
         self.config = config
         self._jobs: dict[str, StreamJob] = {}
-        self._requests_at_start: dict[str, list[str]] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -68,7 +62,6 @@ class JobManager:
         job = self.job(name)
         if job.is_running:
             raise ValueError(f"job {name!r} is already running")
-        self._requests_at_start[name] = self._stop_requests(name).names()
         return job.start()
 
     def stop(self, name: str) -> None:
@@ -82,25 +75,6 @@ class JobManager:
         """The jobs that have a checkpoint, whichever process runs them."""
         return [self.job(name) for name in self.config.checkpoint.names() if name in JOB_TYPES]
 
-    def _stop_requests(self, name: str) -> Folder:
-        return self.config.checkpoint / "stop-requests" / self.job(name).name
-
-    def request_stop(self, name: str) -> None:
-        """Ask the process that runs a job to stop it. A later start of the job is not affected."""
-        (self._stop_requests(name) / uuid.uuid4().hex).create()
-
-    def supervise(self) -> None:
-        """Wait until every job has been stopped, here or on request. Raises the error of the first that fails."""
-        while True:
-            for name, earlier_requests in self._requests_at_start.items():
-                if error := self.job(name).query.exception():
-                    raise error
-                if self._stop_requests(name).names() != earlier_requests:
-                    self.stop(name)
-            if not any(job.query.isActive or job.query.exception() for job in map(self.job, self._requests_at_start)):
-                return
-            time.sleep(_POLL_SECONDS)
-
     def sink_report(self) -> DataFrame:
         """Per text sink of the known jobs: the job that writes it and the results it has committed."""
         counts = [
