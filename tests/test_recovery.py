@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql, database, frame, message, rows_of, text_lines
 from tillstream.plans import sql
+from tillstream.plans.catalog import PLANS
 from tillstream.plans.replaying import replay_config
 from tillstream.rules import WindowRule
 from tillstream.schemas import MESSAGES, SAVED_OFFSETS, SAVED_TOTALS
+from tillstream.session import overridden
 from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import BATCH_ROWS_SETTING, Replay
 from tillstream.sources.tables import stored_messages, stored_records
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.inactivity import InactivityJob, UserStatusJob
@@ -43,6 +46,14 @@ def _crash_after_pause(job: StreamJob, replay: Replay, owner: type, method: str,
             replay.play(job)
 
 
+def _lose_executor(spark: SparkSession) -> None:
+    """Make Spark forget all cached blocks and shuffle files, as it does when the executor that held them dies."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def _contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
@@ -74,6 +85,22 @@ def test_a_repeated_upsert_counts_nothing_twice(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.status(), job.name, awkward_dir)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("name", ["running_totals_job", "inactivity_job", "late_data_job", "resend_dedup_stream"])
+def test_a_batch_survives_losing_its_cache_and_shuffle_files(spark, awkward_dir, monkeypatch, name):
+    """The stateful stages then run a second time, and must emit the same rows without counting any twice."""
+
+    def after_a_loss(session: SparkSession, *actions) -> None:
+        for action in actions:
+            _lose_executor(session)
+            action()
+
+    monkeypatch.setattr("tillstream.streaming.job.run_together", after_a_loss)
+    monkeypatch.setattr("tillstream.streaming.windows.run_together", after_a_loss)
+    with overridden(spark, {BATCH_ROWS_SETTING: "350"}):
+        assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_the_drill_leaves_a_batch_in_the_table_only(config, send, tmp_path):
     send(message(1, 0), message(2, 0, amount="made-up nonsense"))
     job = CrashDrillJob(config)

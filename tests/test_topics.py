@@ -11,12 +11,14 @@ from tests import broker_stand_in
 from tests.awkward_data import awkward_records
 from tests.support import Record, frame, rows_of, text_lines, visible_files
 from tillstream.functions.clock import arrival_position
+from tillstream.plans.replaying import replayed
 from tillstream.session import overridden
 from tillstream.sources.kafka import KafkaTopic
 from tillstream.sources.replay import BATCH_ROWS_SETTING, Replay
 from tillstream.sources.tables import stored_records
 from tillstream.sources.topics import DELIVERY, FolderTopic
 from tillstream.streaming.config import JobConfig
+from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.totals import RunningTotalsJob
 
 
@@ -50,6 +52,13 @@ def test_a_replay_delivers_the_whole_table_in_arrival_order_and_removes_its_copy
     assert not replay.topic.folder.exists()
 
 
+def test_a_table_that_is_a_folder_of_files_streams_too(spark, awkward_dir, tmp_path):
+    records = stored_records(spark, awkward_dir).read()
+    records.repartition(3).write.parquet(str(tmp_path / "txn_records.parquet"))
+    job = replayed(IngestJob, stored_records(spark, str(tmp_path)), None)
+    assert rows_of(job.transactions.read(), *records.columns) == rows_of(records)
+
+
 def test_a_broker_topic_is_read_from_the_start_and_then_from_a_savepoints_offsets(spark, folder, tmp_path):
     spark.dataSource.register(broker_stand_in.BrokerStandIn)
     topic = KafkaTopic(spark, (folder / "broker").create().path, partitions=broker_stand_in.PARTITIONS)
