@@ -157,16 +157,17 @@ def test_every_kept_checkpoint_can_be_inspected_and_the_job_restarted(config, se
 
 
 def test_a_stream_takes_over_totals_that_a_batch_brought_up_to_date(spark, config, send, folder):
-    messages = [message(1, 1), message(2, 2), message(3, 3, partition_id=5), message(4, 4)]
+    messages = [message(1, 1), message(2, 2), message(3, 3, None, partition_id=5), message(4, 4)]
     totals, offsets = frame(spark, [(1, "ann", 10, 0.5)], SAVED_TOTALS), frame(spark, [(1, 0, 2, 0)], SAVED_OFFSETS)
     table = TotalsTable(folder / "totals", newest_export(totals, offsets))
     table.merge_unread(frame(spark, messages[:3], MESSAGES))
     assert table.current().progress.position.next_msg_ids == {0: 3, 5: 4}
+    assert rows_of(table.quarantine(), "msg_id", "reason") == {(3, "no_user"): 1}
 
     send(*messages)
     with RunningTotalsJob(config).restore(table.current()) as job:
         job.catch_up()
-    assert rows_of(job.totals.read(), "record_id", "running_count", "running_total") == {(4, 13, 3.5): 1}
+    assert rows_of(job.totals.read(), "record_id", "running_count", "running_total") == {(4, 12, 2.5): 1}
 
 
 def test_starts_that_would_corrupt_the_output_are_refused(config, send, folder):

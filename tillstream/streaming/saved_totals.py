@@ -8,12 +8,14 @@ from tillstream.operators import codec
 from tillstream.operators.intake import aggregate_valid
 from tillstream.operators.windows import count_and_total
 from tillstream.schemas import QUARANTINE
-from tillstream.sinks.batches import BatchFolders, BatchTable
+from tillstream.sinks.batches import BatchFolders
 from tillstream.sources.topics import ReadPosition
 from tillstream.storage import Folder
 from tillstream.streaming.savepoints import Progress, Savepoint
 from tillstream.streaming.totals import TOTALS
 
+_QUARANTINE_FOLDER = "quarantine"
+
 
 def newest_export(saved_totals: DataFrame, saved_offsets: DataFrame) -> Savepoint:
     """From tables of exported savepoints, the one with the greatest id that has read positions."""
@@ -26,13 +28,13 @@ def newest_export(saved_totals: DataFrame, saved_offsets: DataFrame) -> Savepoin
 class TotalsTable:
     """Per-user totals that a batch job brings up to date. Each version is a savepoint that a stream can take over.
 
-    Totals and read positions are committed in one step, so no message is counted twice and a rerun changes nothing.
+    Totals, read positions and rejects are committed in one step, so no message is lost or counted twice, and a
+    rerun changes nothing.
     """
 
     def __init__(self, folder: Folder, origin: Savepoint):
         """Open the table; a new one starts as a copy of ``origin``."""
         self._versions = BatchFolders(folder / "versions")
-        self.quarantine = BatchTable(folder / "quarantine", QUARANTINE)
         unchanged = origin.state[TOTALS].withColumn("action", F.lit("kept"))
         self._versions.commit(0, Savepoint({TOTALS: unchanged}, origin.progress).write)
 
@@ -40,6 +42,12 @@ class TotalsTable:
         """The ``action`` column of its totals tells what the last merge did: inserted, updated or kept."""
         return Savepoint.read(self._versions.folder_of(self._versions.latest()))
 
+    def quarantine(self) -> DataFrame:
+        """The messages that all merges so far have set aside."""
+        merges = (self._versions.folder_of(version) for version in self._versions.batch_ids()[1:])
+        reader = self._versions.folder.spark.read.schema(QUARANTINE)
+        return reader.parquet(*((merge / _QUARANTINE_FOLDER).path for merge in merges))
+
     def merge_unread(self, messages: DataFrame) -> None:
         """Add the messages beyond the stored position; those without a readable user are quarantined."""
         before, version = self.current(), self._versions.next_batch_id()
@@ -49,7 +57,6 @@ class TotalsTable:
             return
         decoded = codec.decode(unread, require_user=True)
         new, rejects = aggregate_valid(decoded, {"user_id": F.col("user_id")}, count_and_total())
-        self.quarantine.write(rejects, version)
 
         action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
         saved = before.state[TOTALS].select(*new.columns, F.lit(False).alias("is_new"))
@@ -58,4 +65,9 @@ class TotalsTable:
             .groupBy("user_id")
             .agg(F.sum("txn_count").alias("txn_count"), exact_sum("total").alias("total"), action.alias("action"))
         )
-        self._versions.commit(version, Savepoint({TOTALS: merged}, Progress(position)).write)
+
+        def write_version(draft: Folder) -> None:
+            Savepoint({TOTALS: merged}, Progress(position)).write(draft)
+            rejects.write.parquet((draft / _QUARANTINE_FOLDER).path)
+
+        self._versions.commit(version, write_version)
