@@ -142,6 +142,16 @@ def test_every_job_reads_a_raw_topic_once_and_quarantines(config, send, job_type
     assert sum(source.numInputRows for source in sources if config.topic.folder.path in source.description) == 2
 
 
+@pytest.mark.parametrize("job_type", JOB_TYPES.values())
+def test_no_job_dies_of_a_huge_amount_or_time(config, send, job_type):
+    huge = {"amount": message(2, 0, amount=-1e300), "event_time": message(3, 0, eventTime=2**63 - 1)}
+    send(message(1, 0), *huge.values())
+    with job_type(config) as job:
+        job.catch_up()
+    expected = {(huge[column].msg_id, "out_of_range"): 1 for column in job.computes_with}
+    assert rows_of(job.quarantine.read(), "msg_id", "reason") == expected
+
+
 def test_a_job_leaves_the_settings_of_its_session_alone(spark, config, send):
     before = spark.conf.getAll
     send(message(1, 0))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column, named_struct
+from tillstream.rules import VALUE_LIMIT
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -12,9 +13,6 @@ DAY_MS = 24 * HOUR_MS
 # The grid on which the monitoring reports sample the arrival clock.
 TICK_MS = 10_000
 
-# Times are expected to be smaller than this in size, which is some 31,000 years.
-TIME_LIMIT_MS = 10**15
-
 # Sorts before every real time or id; gives a row that stands for earlier history its place in an order.
 BEFORE_ALL = -(2**63)
 
@@ -45,5 +43,5 @@ def watermark_timestamp(time_ms: ColumnOrName, grid_ms: int = 1) -> Column:
     Spark's watermark starts at the epoch, so it would drop a negative time before having seen anything. The
     shift puts every time above zero and keeps windows of ``grid_ms`` aligned. It never shows in a result.
     """
-    shift_ms = (TIME_LIMIT_MS // grid_ms + 1) * grid_ms
+    shift_ms = (VALUE_LIMIT // grid_ms + 1) * grid_ms
     return F.timestamp_millis(as_column(time_ms) + shift_ms)

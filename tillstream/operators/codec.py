@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import named_struct, sealed
 from tillstream.functions.lines import print_double
 from tillstream.functions.numbers import finite_double, is_finite, truncated_long
+from tillstream.rules import VALUE_LIMIT
 from tillstream.schemas import QUARANTINE, TRANSACTION
 
 # The JSON names of a transaction's fields, in the order they are written, and the columns they fill.
@@ -132,6 +133,12 @@ def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
     return read.select(*messages.columns, sealed(decoded))
 
 
+def reject_out_of_range(decoded: DataFrame, column: str) -> DataFrame:
+    """Also reject, as ``out_of_range``, the valid messages whose amount or time is too large to compute with."""
+    too_large = (F.col(column) >= VALUE_LIMIT) | (F.col(column) <= -VALUE_LIMIT)
+    return decoded.withColumn("reason", F.coalesce("reason", F.when(too_large, "out_of_range")))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid messages as records; ``record_id`` is the message's id."""
     valid = decoded.where(F.col("reason").isNull())

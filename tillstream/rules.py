@@ -12,6 +12,9 @@ CHECKPOINT_INTERVAL_MS = 10_000
 MAX_FILE_BYTES = 64 * 1024 * 1024
 MAX_FILE_AGE_MS = 10_000
 
+# Arithmetic on amounts and times is safe below this size. As milliseconds it is some 31,000 years.
+VALUE_LIMIT = 10**15
+
 
 @dataclass(frozen=True)
 class WindowRule:

@@ -83,6 +83,8 @@ class StreamJob(ABC):
     record_columns: ClassVar[Sequence[str]] = RECORDS.names
     # Whether a message without a user is quarantined.
     requires_user: ClassVar[bool] = False
+    # The numbers that the job computes with. A message that would overflow them, at every restart, is quarantined.
+    computes_with: ClassVar[Sequence[str]] = ()
     output_mode: ClassVar[str] = "append"
     # SQL settings that the job's results depend on.
     settings: ClassVar[dict[str, str]] = {}
@@ -138,9 +140,11 @@ class StreamJob(ABC):
         rows = self.config.topic.stream(self.name, origin.position)
         if not self.decodes:
             return rows.withColumn("reason", F.lit(None).cast("string"))
-        decoded = codec.without_valid_payloads(codec.decode(rows, self.requires_user))
-        user = F.when(F.col("reason").isNull(), F.col("user_id"))
-        return decoded.withColumns({"record_id": F.col("msg_id"), "user_id": user})
+        decoded = codec.decode(rows, self.requires_user)
+        for column in self.computes_with:
+            decoded = codec.reject_out_of_range(decoded, column)
+        blanked = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("user_id", *self.computes_with)}
+        return codec.without_valid_payloads(decoded).withColumns(blanked | {"record_id": F.col("msg_id")})
 
     def plan(self, rows: DataFrame) -> DataFrame:
         """The stream that reaches ``foreachBatch``. In it, ``is_emitted`` is false for the rows of the input."""

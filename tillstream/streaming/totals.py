@@ -27,6 +27,7 @@ class RunningTotalsJob(AggregatingJob):
     name = "running_totals_job"
     record_columns = (*ARRIVAL_ORDER, "user_id", "amount")
     requires_user = True
+    computes_with = ("amount",)
     output_mode = "update"
     state_schemas = {TOTALS: schema_of("user_id", "txn_count", total=EXACT_TYPE)}
 

@@ -35,6 +35,8 @@ _RESEND_IDENTITY = ["txn_id", "event_time"]
 class WindowJob(StreamJob):
     """Adds each batch to the held windows, lets the subclass publish, and frees the windows that have expired."""
 
+    computes_with = ("event_time",)
+
     def __init__(self, config: JobConfig):
         super().__init__(config)
         self.rule = config.windows
@@ -88,6 +90,7 @@ class WindowSummaryJob(WindowJob):
 
     name = "category_window_job"
     record_columns = (*ARRIVAL_ORDER, "category", "amount", "event_time")
+    computes_with = ("amount", "event_time")
     state_schemas = {HELD_WINDOWS: schema_of(*WINDOW_KEY, "txn_count", total=EXACT_TYPE)}
 
     def __init__(self, config: JobConfig):
@@ -133,6 +136,7 @@ class PeriodicSummaryJob(AggregatingJob):
 
     name = "window_totals_periodic_stream"
     record_columns = ("category", "amount", "event_time")
+    computes_with = ("amount", "event_time")
     processes_records = False
     settings = {
         # Drop late rows by the same watermark that closes windows, not by that of the batch before.
@@ -168,6 +172,7 @@ class WindowUsersJob(AggregatingJob):
 
     name = "approx_window_users_stream"
     record_columns = ("user_id", "category", "event_time")
+    computes_with = ("event_time",)
     processes_records = False
     output_mode = "update"
 
