@@ -15,7 +15,7 @@ from tillstream.schemas import RECORDS
 from tillstream.session import build_session
 from tillstream.sinks.tables import save_table
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
-from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic
+from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic, WritableTopic
 from tillstream.storage import Folder
 from tillstream.streaming.board import JobBoard
 from tillstream.streaming.config import JobConfig
@@ -23,9 +23,10 @@ from tillstream.streaming.manager import JOB_TYPES, JobManager
 from tillstream.streaming.savepoints import Savepoint
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> KafkaTopic | FolderTopic:
+def _topic(spark: SparkSession, args: argparse.Namespace) -> WritableTopic:
     if args.brokers:
-        return KafkaTopic(spark, args.brokers, args.topic or DEFAULT_TOPIC, args.partitions)
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        return KafkaTopic(spark, args.brokers, args.topic or DEFAULT_TOPIC, args.partitions, options)
     return FolderTopic(Folder(spark, args.topic or f"{args.home}/topic"), partitions=args.partitions)
 
 
@@ -113,6 +114,7 @@ def _locations() -> argparse.ArgumentParser:
     parser.add_argument("--home", required=True, help="shared folder for output, checkpoints and savepoints")
     parser.add_argument("--checkpoints", help="another folder for the checkpoints than HOME/checkpoints")
     parser.add_argument("--brokers", help="Kafka brokers; without them a folder stands in for the topic")
+    parser.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for the connector")
     parser.add_argument("--topic", help=f"Kafka topic (default {DEFAULT_TOPIC}) or folder (default HOME/topic)")
     parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="the topic's number of partitions")
     return parser

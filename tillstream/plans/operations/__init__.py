@@ -1,17 +1,20 @@
 """Runs of several jobs together."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans.replaying import replay_config
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_records, stored_messages
+from tillstream.sources.tables import stored_messages, stored_records
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage import work_folder
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.inactivity import InactivityJob
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.manager import CORE_JOBS, JobManager
+from tillstream.streaming.publish import PublishJob
 from tillstream.streaming.totals import RunningTotalsJob
 
 BROKERS_SETTING = "spark.tillstream.brokers"
@@ -38,7 +41,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the records to a topic, have two jobs consume it from the earliest message, and report their sinks.
+    """Stream the records into a topic, have two jobs consume it from the earliest message, and report their sinks.
 
     The topic is on the Kafka brokers named by the session setting ``spark.tillstream.brokers``, where each job
     reads under its own consumer group. Without that setting a folder stands in for it. Either way each job keeps
@@ -49,8 +52,11 @@ def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None
         topic = KafkaTopic(spark, brokers, spark.conf.get(TOPIC_SETTING, DEFAULT_TOPIC))
     else:
         topic = FolderTopic(folder / "topic")
-    topic.publish(read_records(spark, data_dir))
-    with JobManager(JobConfig(topic, folder / "output", folder / "checkpoint", trigger_ms=None)) as jobs:
-        for job in [jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name)]:
-            job.catch_up()
+    consuming = JobConfig(topic, folder / "output", folder / "checkpoints", trigger_ms=0)
+    with (
+        Replay(stored_records(spark, data_dir)) as replay,
+        PublishJob(replay_config(replay, (folder / "publisher").path), topic) as publisher,
+        JobManager(replace(consuming, state_partitions=replay.state_partitions)) as jobs,
+    ):
+        replay.play(publisher, jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name))
     return jobs.sink_report()

@@ -9,7 +9,7 @@ from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.operators.codec import encode
 from tillstream.schemas import MESSAGES
 from tillstream.session import shuffle_partitions
-from tillstream.sources.topics import DEFAULT_PARTITIONS, EARLIEST, ReadPosition, Topic, routing_hash
+from tillstream.sources.topics import DEFAULT_PARTITIONS, EARLIEST, ReadPosition, WritableTopic, routing_hash
 
 # Where the transactions are published unless a job is told otherwise.
 DEFAULT_BROKERS = "localhost:9092"
@@ -22,7 +22,7 @@ _PARTITION_SLOTS = 2**16
 _EARLIEST_OFFSET = -2
 
 
-class KafkaTopic(Topic):
+class KafkaTopic(WritableTopic):
     """A topic of raw messages. A message's arrival time is its broker timestamp.
 
     ``partitions`` must be the topic's number of partitions for a job to start from a savepoint. ``options`` go to

@@ -71,6 +71,14 @@ class Topic(ABC):
         """Where a reader stands after a micro-batch."""
 
 
+class WritableTopic(Topic):
+    """A topic that records can be published to."""
+
+    @abstractmethod
+    def publish(self, records: DataFrame) -> None:
+        """Encode records and add them as messages keyed by user, each user's in arrival order."""
+
+
 class _FileTopic(Topic):
     """A topic whose rows come in numbered *deliveries* of Parquet files. A micro-batch takes whole deliveries."""
 
@@ -108,7 +116,7 @@ class TableTopic(_FileTopic):
         return self._file_stream(f"{parent}{slash}{{{name}}}", self.schema).withColumn(DELIVERY, F.lit(0))
 
 
-class FolderTopic(_FileTopic):
+class FolderTopic(_FileTopic, WritableTopic):
     """A folder that stands in for a broker topic, with the subfolders ``delivery=0``, ``delivery=1`` and so on.
 
     A delivery may consist of any number of files and appears in one rename. Its rows must follow those of the
