@@ -108,8 +108,9 @@ def active_timeline(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS,
 def disproved_alerts(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> DataFrame:
     """The alerts whose user did act during the silence, as records that arrived after the alert show.
 
-    A silence touches two timeout-sized spans and a span at most two silences of a user, so joining on user and
-    span gives each record no more than two candidates.
+    A record that happened in a silence and arrived later can only have arrived after that silence's alert. So the
+    delayed records are summed per user and millisecond, and then joined on user and timeout-sized span. However busy
+    a user is, a span then has at most one row per millisecond on one side and two silences on the other.
     """
     last, due, happened = F.col("last_activity_ms"), F.col("alert_ms"), F.col("event_time")
     silences = (
@@ -117,14 +118,19 @@ def disproved_alerts(records: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS
         .where(F.col("returned_ms").isNotNull())
         .withColumn("span_start", F.explode(F.array(floor_to(last, timeout_ms), floor_to(due, timeout_ms))))
     )
-    delayed = records.where(F.col("arrival_ms") > happened).withColumn("span_start", floor_to(happened, timeout_ms))
+    delayed = (
+        records.where(F.col("arrival_ms") > happened)
+        .groupBy("user_id", happened)
+        .agg(*count_and_total(), F.min("arrival_ms").alias("known_ms"))
+        .withColumn("span_start", floor_to(happened, timeout_ms))
+    )
     return (
         delayed.join(silences, ["user_id", "span_start"])
-        .where((last < happened) & (happened <= due) & (F.col("arrival_ms") > due))
+        .where((last < happened) & (happened <= due))
         .groupBy("user_id", last, due)
         .agg(
-            F.count("*").alias("hidden_count"),
-            round_cents(exact_sum("amount")).alias("hidden_total"),
-            F.min("arrival_ms").alias("known_ms"),
+            F.sum("txn_count").alias("hidden_count"),
+            round_cents(exact_sum("total")).alias("hidden_total"),
+            F.min("known_ms").alias("known_ms"),
         )
     )

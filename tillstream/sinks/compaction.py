@@ -20,27 +20,22 @@ _TARGET_FILL = 0.85
 
 def _folder_contents(lines: DataFrame) -> DataFrame:
     """Per folder, what it must hold."""
-    return (
-        lines.select(*_LINE_ORDER, (F.octet_length("line") + 1).alias("size"))
-        .distinct()
-        .groupBy(*_FOLDER_KEY)
-        .agg(
-            F.count_distinct("run_id", "file_name").alias("source_files"),
-            F.count("*").alias("line_count"),
-            F.sum("size").alias("byte_count"),
-        )
+    return lines.groupBy(*_FOLDER_KEY).agg(
+        F.count_distinct("run_id", "file_name").alias("source_files"),
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("line") + 1).alias("byte_count"),
     )
 
 
 def _write_folders(lines: DataFrame, target: Folder, largest_folder: int, max_file_bytes: int) -> None:
-    """One shuffle brings the lines of each new file together; the same shuffle serves to drop the copies."""
+    """Give each task about a file's worth of lines: whole folders if every one fits a file, and else ranges."""
     sizes = LineSizes.of(lines)
     per_file = sizes.lines_per_file(max_file_bytes)
     if largest_folder <= per_file:
         placed = lines.repartition(*_FOLDER_KEY)
     else:
         placed = lines.repartitionByRange(math.ceil(sizes.count / per_file / _TARGET_FILL), *_LINE_ORDER)
-    ordered = placed.distinct().sortWithinPartitions(*_LINE_ORDER).drop(*LINE_KEY)
+    ordered = placed.sortWithinPartitions(*_LINE_ORDER).drop(*LINE_KEY)
     ordered.write.partitionBy(*_FOLDER_KEY).option("maxRecordsPerFile", per_file).text(target.path)
 
 
@@ -58,7 +53,7 @@ def compact(lines: DataFrame, output: Folder, max_file_bytes: int = MAX_FILE_BYT
     Read in name order, the new files hold each source file's lines together and in order. The new folders take the
     place of an earlier run's only after every one has been found to have the size of its lines.
     """
-    source = committed(lines).select(*_LINE_ORDER, "line")
+    source = materialize(committed(lines).select(*_LINE_ORDER, "line").distinct())
     expected = materialize(_folder_contents(source))
     largest_folder = expected.agg(F.max("line_count")).first()[0]
     if largest_folder is None:

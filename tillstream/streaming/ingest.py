@@ -6,7 +6,8 @@ from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.functions.lines import format_line
 from tillstream.schemas import RECORDS
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import StreamJob
+from tillstream.streaming.microbatch import MicroBatch
 
 
 class IngestJob(StreamJob):

@@ -9,7 +9,7 @@ import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from contextlib import ExitStack
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
@@ -28,49 +28,12 @@ from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
 from tillstream.streaming.checkpoints import Checkpoint
 from tillstream.streaming.config import JobConfig
+from tillstream.streaming.microbatch import MicroBatch
 from tillstream.streaming.savepoints import Progress, Savepoint
 
-# For the DataFrame code that works on a micro-batch.
-_BATCH_SETTINGS = {
-    # A stateful query switches this off, although only its own plan needs that.
-    "spark.sql.adaptive.enabled": "true",
-    # A small cached result then has few partitions and is written as few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A batch is cached for seconds, which does not repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-
 # A job starts under settings of its own, which must not reach one that another thread is starting.
 _STARTING = threading.Lock()
 
-_IS_REJECT = "reason IS NOT NULL"
-
-
-@dataclass
-class MicroBatch:
-    """One batch of a job's input, cached while the job works on it."""
-
-    id: int
-    # The usable records, with the job's ``record_columns``.
-    records: DataFrame
-    record_count: int
-    # What the job's streaming aggregation emitted in this batch, if it has one.
-    emitted: DataFrame
-    emitted_count: int
-    # The greatest event time of all records before this batch, and of all up to its end.
-    peak_before: int | None
-    peak_after: int | None
-    cached: list[DataFrame] = field(default_factory=list)
-
-    @property
-    def row_count(self) -> int:
-        return self.record_count + self.emitted_count
-
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Cache a frame until the end of the batch."""
-        self.cached.append(frame.persist())
-        return frame
-
 
 class StreamJob(ABC):
     """A job over a topic of raw messages, which it decodes, or of typed records.
@@ -143,6 +106,7 @@ class StreamJob(ABC):
         decoded = codec.decode(rows, self.requires_user)
         for column in self.computes_with:
             decoded = codec.reject_out_of_range(decoded, column)
+        # A reject may pass through an aggregation, where it must neither count for a user nor overflow a sum.
         blanked = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("user_id", *self.computes_with)}
         return codec.without_valid_payloads(decoded).withColumns(blanked | {"record_id": F.col("msg_id")})
 
@@ -156,49 +120,25 @@ class StreamJob(ABC):
         return rows.select(*(name for name in rows.columns if name in bookkeeping or name in self.record_columns))
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        # In a batch without input, Spark may report a sort order on a column that is gone, and then fails to
-        # cache the batch. Adding this column here rather than in the stream clears that order.
-        rows = rows.withColumn("is_record", F.expr("NOT is_emitted AND reason IS NULL"))
-        with overridden(rows.sparkSession, _BATCH_SETTINGS):
-            cached = [rows.persist()]
-            try:
-                self._commit(rows, self.checkpoint.first_batch_id + number, cached)
-            finally:
-                for frame in reversed(cached):
-                    frame.unpersist()
-
-    def _commit(self, rows: DataFrame, batch_id: int, cached: list[DataFrame]) -> None:
-        record_count, reject_count, emitted_count, peak = rows.selectExpr(
-            "count_if(is_record)",
-            f"count_if({_IS_REJECT})",
-            "count_if(is_emitted)",
-            "max(event_time) FILTER (WHERE is_record)",
-        ).first()
-        if reject_count and self.config.strict:
-            payload = F.min_by("payload", arrival_position("msg_id"))
-            raise InvalidMessageError(rows.where(_IS_REJECT).agg(codec.parse_error(payload)).first()[0])
-
-        tracks_progress = self.state_schemas is not None
-        before = self.checkpoint.progress_after(batch_id - 1) if tracks_progress else Progress()
-        batch = MicroBatch(
-            id=batch_id,
-            records=rows.where("is_record").select(*self.record_columns),
-            record_count=record_count,
-            emitted=rows.where("is_emitted").select(*self.emitted_columns),
-            emitted_count=emitted_count,
-            peak_before=before.max_event_time,
-            peak_after=max({peak, before.max_event_time} - {None}, default=None),
-            cached=cached,
-        )
-
-        def keep_books() -> None:
-            if reject_count:
-                self.set_aside(codec.rejected(rows), batch_id)
-            if tracks_progress:
-                position = self.config.topic.position_after(rows.where("NOT is_emitted"), before.position)
-                self.checkpoint.save_progress(Progress(position, batch.peak_after, self.rules()), batch_id)
+        batch_id = self.checkpoint.first_batch_id + number
+        before = self._progress_after(batch_id - 1)
+        with ExitStack() as scope:
+            batch = MicroBatch(batch_id, rows, self.record_columns, self.emitted_columns, before.max_event_time, scope)
+            if batch.reject_count and self.config.strict:
+                error = codec.parse_error(F.min_by("payload", arrival_position("msg_id")))
+                raise InvalidMessageError(codec.rejected(batch.received).agg(error).first()[0])
+            run_together(self.spark, lambda: self.process(batch), lambda: self._keep_books(batch, before))
+
+    def _keep_books(self, batch: MicroBatch, before: Progress) -> None:
+        if batch.reject_count:
+            self.set_aside(codec.rejected(batch.received), batch.id)
+        if self.state_schemas is not None:
+            position = self.config.topic.position_after(batch.received, before.position)
+            self.checkpoint.save_progress(Progress(position, batch.peak_after, self.rules()), batch.id)
 
-        run_together(self.spark, lambda: self.process(batch), keep_books)
+    def _progress_after(self, batch_id: int) -> Progress:
+        """Only a job with savepoints notes its progress; for the others Spark's own offsets are enough."""
+        return Progress() if self.state_schemas is None else self.checkpoint.progress_after(batch_id)
 
     def _next_free_batch_id(self) -> int:
         return max(table.next_batch_id() for table in self._tables)
@@ -211,8 +151,7 @@ class StreamJob(ABC):
         """Start reading: where the checkpoint left off, or else at its savepoint or the earliest message."""
         if not self.checkpoint.query.exists() and self._next_free_batch_id() > self.checkpoint.first_batch_id:
             raise FileExistsError(f"{self.config.output.path} holds the output of a run with another checkpoint")
-        if self.state_schemas is not None:
-            self._check_rules(self.checkpoint.progress_after(self.checkpoint.last_batch_id()))
+        self._check_rules(self._progress_after(self.checkpoint.last_batch_id()))
         writer = (
             self.plan(self._needed(self.read()))
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")

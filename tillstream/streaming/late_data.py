@@ -20,7 +20,7 @@ from tillstream.operators.watermarks import (
 from tillstream.operators.windows import COUNT_COLUMNS, WINDOW_KEY
 from tillstream.schemas import RECORDS, schema_of
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch
+from tillstream.streaming.microbatch import MicroBatch
 from tillstream.streaming.windows import HELD_WINDOWS, WindowJob
 
 # A window's corrections are listed in runs of this many, which spread over tasks like any other rows.

@@ -2,7 +2,8 @@
 
 from tillstream.sources.topics import WritableTopic
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import StreamJob
+from tillstream.streaming.microbatch import MicroBatch
 
 
 class PublishJob(StreamJob):

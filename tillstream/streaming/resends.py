@@ -8,7 +8,7 @@ from tillstream.operators.resends import has_txn_id
 from tillstream.schemas import RECORDS
 from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch
+from tillstream.streaming.microbatch import MicroBatch
 
 
 class ResendFilterJob(AggregatingJob):

@@ -11,7 +11,7 @@ from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
 from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch
+from tillstream.streaming.microbatch import MicroBatch
 
 # The job's state: every user's count and unrounded total.
 TOTALS = "totals"

@@ -23,7 +23,8 @@ from tillstream.schemas import RECORDS, schema_of
 from tillstream.session import run_together
 from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.job import MicroBatch, StreamJob
+from tillstream.streaming.job import StreamJob
+from tillstream.streaming.microbatch import MicroBatch
 
 # The state of a window job: the sums of the windows that have not expired, and for one job the ids seen in them.
 HELD_WINDOWS = "windows"
