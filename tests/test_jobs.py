@@ -123,7 +123,7 @@ def test_alerts_can_wait_for_a_partition_that_is_read_behind(config, send):
 def test_on_the_wall_clock_alerts_fire_after_all_input_has_stopped(config, send, logs):
     send(message(1, 0), message(2, 999_999), message(3, 0, "bob"))
     with WallClockInactivityJob(replace(config, timeout_ms=3_000)) as job:
-        job.await_silence()
+        job.drain(999_999)
     events = {(row.record_id, row.kind): row for row in job.events.read().collect()}
     assert sorted(events) == [(1, ACTIVITY), (2, ACTIVITY), (2, ALERT), (3, ACTIVITY), (3, ALERT)]
     alert = events[3, ALERT]

@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Record, message, text_lines, write_tables
+from tests.support import Record, message, rows_of, text_lines, write_tables
 from tillstream import cli
 from tillstream.operators.intake import InvalidMessageError
+from tillstream.plans.logs import totals_log_continuity
+from tillstream.sources.tables import read_sink_lines
 from tillstream.streaming.board import JobBoard
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.manager import JobManager
@@ -107,6 +109,17 @@ def test_a_plan_from_the_command_line_stores_its_tables_and_its_result(spark, aw
     assert result.where("lateness = 'too_late'").count() == too_late.count() > 0
 
 
+def test_collected_logs_can_be_checked(spark, tmp_path):
+    hour, data_dir = tmp_path / "log" / "2025-02-28--23", tmp_path / "data"
+    hour.mkdir(parents=True)
+    for name, counts in {"part-0": [1, 2, 1], "part-1": [], ".part-2.inprogress": [9]}.items():
+        (hour / name).write_text("\n".join(f"user=ann runningCount={count} runningTotal=1.0" for count in counts))
+    cli.execute(spark, ["collect", "totals", str(hour.parent), str(data_dir / "sink_lines.parquet"), "--run-id", "7"])
+    assert read_sink_lines(spark, str(data_dir)).count() == 3
+    breaks = totals_log_continuity(spark, str(data_dir))
+    assert rows_of(breaks) == {(7, "totals/2025-02-28--23/part-0", 3, "ann", 2, 1, "reset"): 1}
+
+
 def test_strict_ingestion_ends_with_the_error_of_a_blocked_partition(spark, awkward_dir):
     with pytest.raises(InvalidMessageError, match="Failed to parse Transaction from: "):
         cli.execute(spark, ["plan", "ingest_or_fail", "--data", awkward_dir])

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from tillstream.functions.lines import SINK_KINDS
 from tillstream.plans.catalog import PLANS
 from tillstream.rules import CHECKPOINT_INTERVAL_MS, DEFAULT_WINDOWS, INACTIVITY_TIMEOUT_MS, WindowRule
 from tillstream.schemas import RECORDS
 from tillstream.session import build_session
 from tillstream.sinks.tables import save_table
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
+from tillstream.sources.log_files import read_log_files
 from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic, WritableTopic
 from tillstream.storage import Folder
 from tillstream.streaming.board import JobBoard
@@ -94,6 +96,11 @@ def _state(spark: SparkSession, args: argparse.Namespace) -> None:
         table.show(args.show, truncate=False)
 
 
+def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the lines of a text log to a Parquet table, from which the plans for old logs read them."""
+    read_log_files(Folder(spark, args.log), args.sink, args.run_id).write.parquet(args.table, mode="append")
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan over a folder of stored tables."""
     plan = PLANS[args.name]
@@ -163,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("job", choices=JOB_TYPES, metavar="JOB")
     state.add_argument("--batch", type=int, help="an earlier checkpoint than the last")
 
+    collect = command(_collect)
+    collect.add_argument("sink", choices=SINK_KINDS, help="the kind of log")
+    collect.add_argument("log", help="the folder that holds its hourly folders")
+    collect.add_argument("table", help="usually sink_lines.parquet in the folder of the stored tables")
+    collect.add_argument("--run-id", type=int, default=0, help="tells the logs of different runs apart")
+
     plan = command(_plan, showing, epilog=_summaries(PLANS))
     plan.add_argument("name", choices=PLANS, metavar="PLAN")
     plan.add_argument("--data", required=True, help="folder of the stored tables")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.lines import format_line
 from tillstream.operators import alert_risk, inactivity
 from tillstream.operators.records import arrival_span
-from tillstream.plans.replaying import replay_config, replayed, restarted, resumed
+from tillstream.plans.replaying import replayed, restarted, resumed
 from tillstream.rules import INACTIVITY_TIMEOUT_MS
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sinks.tables import save_table
-from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_records, stored_messages, stored_records
 from tillstream.storage import work_folder
 from tillstream.streaming.inactivity import ALERT, InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
@@ -30,13 +29,7 @@ def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str |
 
     The call therefore takes the 30 seconds of the timeout longer than reading the messages does.
     """
-    with (
-        Replay(stored_messages(spark, data_dir)) as replay,
-        WallClockInactivityJob(replay_config(replay, output)) as job,
-    ):
-        replay.play(job)
-        job.await_silence()
-    return _events(job)
+    return _events(replayed(WallClockInactivityJob, stored_messages(spark, data_dir), output, drain=True))
 
 
 def _alerts_by_run(job: InactivityJob, run_no: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from tillstream.schemas import schema_of
 from tillstream.sinks.compaction import compact
 from tillstream.sinks.tables import save_table
 from tillstream.sinks.upsert import UpsertTable
+from tillstream.sources.log_files import read_log_files
 from tillstream.sources.tables import read_messages, read_sink_lines, stored_messages
 from tillstream.storage import work_folder
 from tillstream.streaming.ingest import IngestJob
@@ -47,7 +48,7 @@ def totals_log_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_log_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the topic, read the text log back from its files, and hold it against the typed table, hour by hour."""
     sink = replayed(IngestJob, stored_messages(spark, data_dir), output).transactions
-    return logs.reconcile(sink.log.collect_lines(sink.name), sink.table.read())
+    return logs.reconcile(read_log_files(sink.log.folder.create(), sink.name), sink.table.read())
 
 
 def sink_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.rules import MAX_FILE_BYTES
-from tillstream.schemas import SINK_LINES
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.storage import Folder
 
@@ -71,33 +70,9 @@ class TextLog:
                     (draft / hour).move_to(target)
         return sizes.count
 
-    def _files(self, **options) -> DataFrame:
-        reader, path = self.folder.spark.read, self.folder.create().path
-        if self.folder.names():
-            return reader.schema(f"value string, hour_folder string, {BATCH_ID} string").text(path, **options)
-        # Without any folder to take them from, Spark would look for these two columns in the text.
-        absent = dict.fromkeys(["hour_folder", BATCH_ID], F.lit(None).cast("string"))
-        return reader.text(path, **options).withColumns(absent)
-
     def read(self) -> DataFrame:
-        """The committed text, split at line feeds: ``hour_folder``, ``batch_id`` and ``line``."""
-        lines = self._files(lineSep="\n")
-        return lines.select("hour_folder", F.col(BATCH_ID).cast("bigint"), F.col("value").alias("line"))
-
-    def collect_lines(self, sink: str, run_id: int = 0) -> DataFrame:
-        """The committed text as rows of the table ``sink_lines``, which the tools for old logs take.
-
-        To number its lines a file is read in one piece, which the log's size limit keeps small.
-        """
-        lines = F.split(F.left("value", F.length("value") - 1), "\n")
-        return (
-            self._files(wholetext=True)
-            .select(
-                "hour_folder",
-                F.concat_ws("/", "hour_folder", BATCH_ID, "_metadata.file_name").alias("file_name"),
-                F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
-                F.posexplode(lines).alias("place", "line"),
-            )
-            .withColumns({"run_id": F.lit(run_id), "sink": F.lit(sink), "line_no": F.col("place") + 1})
-            .to(SINK_LINES)
-        )
+        """The committed text, split at line feeds: ``line``, ``hour_folder`` and ``batch_id``."""
+        spark, columns = self.folder.spark, f"line string, hour_folder string, {BATCH_ID} bigint"
+        if not self.folder.names():
+            return spark.createDataFrame([], columns)
+        return spark.read.schema(columns).text(self.folder.path, lineSep="\n")

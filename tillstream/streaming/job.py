@@ -173,6 +173,10 @@ class StreamJob(ABC):
         """Wait until all input so far is committed. Raises the job's error if it has failed."""
         self.query.processAllAvailable()
 
+    def drain(self, last_arrival_ms: int) -> None:
+        """Let the clock run on after the end of the input, until no deadline that the job has set is pending."""
+        self.catch_up()
+
     def stop(self) -> None:
         if self.query is not None:
             self.query.stop()
