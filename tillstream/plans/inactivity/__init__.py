@@ -40,17 +40,19 @@ def _alerts_by_run(job: InactivityJob, run_no: Column) -> DataFrame:
 
 def inactivity_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts for the records over a stop and a restart of the monitor, each with the run that raised it."""
-    return _alerts_by_run(*restarted(InactivityJob, stored_records(spark, data_dir), output, drain=True))
+    records = stored_records(spark, data_dir)
+    return _alerts_by_run(*restarted(InactivityJob, records, output, drain=True, transaction_lines=False))
 
 
 def inactivity_savepoint_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts for the records when a new monitor takes over the pending deadlines from a savepoint."""
-    return _alerts_by_run(*resumed(InactivityJob, stored_records(spark, data_dir), output, drain=True))
+    records = stored_records(spark, data_dir)
+    return _alerts_by_run(*resumed(InactivityJob, records, output, drain=True, transaction_lines=False))
 
 
 def timer_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deadlines still pending in the monitor's checkpoint when it is stopped after the last record."""
-    return replayed(InactivityJob, stored_records(spark, data_dir), output).pending_deadlines()
+    return replayed(InactivityJob, stored_records(spark, data_dir), output, transaction_lines=False).pending_deadlines()
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

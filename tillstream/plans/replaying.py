@@ -17,11 +17,11 @@ from tillstream.streaming.savepoints import Savepoint
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def replay_config(replay: Replay, output: str | None) -> JobConfig:
-    """Results and checkpoint side by side under ``output``, and no waiting between batches."""
+def replay_config(replay: Replay, output: str | None, **options) -> JobConfig:
+    """Results and checkpoint side by side under ``output``, no waiting between batches, and any other ``options``."""
     folder = work_folder(replay.topic.spark, output)
     locations = replay.topic, folder / "output", folder / "checkpoint"
-    return JobConfig(*locations, trigger_ms=0, state_partitions=replay.state_partitions)
+    return JobConfig(*locations, trigger_ms=0, state_partitions=replay.state_partitions, **options)
 
 
 def _finish(job: Job, replay: Replay, drain: bool) -> Job:
@@ -33,11 +33,16 @@ def _finish(job: Job, replay: Replay, drain: bool) -> Job:
 
 
 def replayed(
-    job_type: type[Job], table: TableTopic, output: str | None, period_ms: int | None = None, drain: bool = False
+    job_type: type[Job],
+    table: TableTopic,
+    output: str | None,
+    period_ms: int | None = None,
+    drain: bool = False,
+    **options,
 ) -> Job:
     """The job, stopped, after it has read the whole table. With ``drain`` its clock runs on past the last row."""
     with Replay(table, period_ms) as replay:
-        return _finish(job_type(replay_config(replay, output)), replay, drain)
+        return _finish(job_type(replay_config(replay, output, **options)), replay, drain)
 
 
 def _run_number(first_run: StreamJob) -> Column:
@@ -46,24 +51,28 @@ def _run_number(first_run: StreamJob) -> Column:
     return F.when(in_first, 1).otherwise(2).cast("bigint").alias("run_no")
 
 
-def restarted(job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False) -> tuple[Job, Column]:
+def restarted(
+    job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False, **options
+) -> tuple[Job, Column]:
     """Like ``replayed``, but halfway through the arrival times a new job takes over from the checkpoint.
 
     Also returns the column ``run_no`` for the rows of the job's output.
     """
     with Replay(table, pause=True) as replay:
-        config = replay_config(replay, output)
+        config = replay_config(replay, output, **options)
         with job_type(config) as first:
             replay.play_to_pause(first)
         run_no = _run_number(first)
         return _finish(job_type(config), replay, drain), run_no
 
 
-def resumed(job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False) -> tuple[Job, Column]:
+def resumed(
+    job_type: type[Job], table: TableTopic, output: str | None, drain: bool = False, **options
+) -> tuple[Job, Column]:
     """Like ``restarted``, but the new job has a checkpoint of its own and begins at the savepoint ``midway``."""
     folder = work_folder(table.spark, output)
     with Replay(table, pause=True) as replay:
-        config = replay_config(replay, folder.path)
+        config = replay_config(replay, folder.path, **options)
         with job_type(config) as first:
             replay.play_to_pause(first)
             saved = first.snapshot().save(folder / "savepoints", "midway")

@@ -58,7 +58,7 @@ def running_totals_restore_saved(spark: SparkSession, data_dir: str, output: str
 
 def totals_state_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The per-user state in the last of the checkpoints that the running totals job keeps over the records."""
-    job = replayed(RunningTotalsJob, stored_records(spark, data_dir), output)
+    job = replayed(RunningTotalsJob, stored_records(spark, data_dir), output, transaction_lines=False)
     kept = job.checkpoint.batch_ids()
     print(f"-- {job.name} keeps the checkpoints of batches {kept}")
     return _shown_totals(job.snapshot(max(kept, default=None)))

@@ -58,7 +58,7 @@ class BatchTable(BatchFolders):
         self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Commit a batch. Columns that the table does not have are left out."""
+        """Commit a batch. Columns that the table does not have are left out, and missing ones are null."""
         self.commit(batch_id, lambda draft: rows.to(self.schema).write.parquet(draft.path))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

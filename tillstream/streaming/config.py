@@ -36,6 +36,8 @@ class JobConfig:
     partition_lag_ms: int = 0
     # The time between checkpoints. 0 takes input as soon as it comes; None takes what is there and then stops.
     trigger_ms: int | None = CHECKPOINT_INTERVAL_MS
+    # Whether the totals job and the monitor write a line per transaction. State and alerts do not depend on it.
+    transaction_lines: bool = True
     # How many lines of each batch the console shows.
     echo_lines: int = 20
     max_file_bytes: int = MAX_FILE_BYTES

@@ -52,7 +52,7 @@ class RunningTotalsJob(AggregatingJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        if batch.record_count:
+        if batch.record_count and self.config.transaction_lines:
             self.totals.write(unwind_totals(batch.records, batch.emitted, batch.row_count), batch.id)
 
     def state_after(self, name: str, batch_id: int) -> DataFrame:
