@@ -11,8 +11,9 @@ counts.
 Any other payload is rejected as ``empty``, ``malformed`` or ``bad_field``.
 """
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +97,9 @@ def _parsed_fields(payload: Column, members: Column) -> Column:
     return named_struct(**{name: F.substr(members[name], F.lit(2)) for name in JSON_FIELDS}, defect=defect)
 
 
-@cache
-def _reading_steps() -> dict[str, Column]:
-    """Helper columns, each of which may use those before it. Building them takes long enough to do it once."""
+@lru_cache(maxsize=1)
+def _reading_steps(context: SparkContext) -> dict[str, Column]:
+    """Helper columns, each of which may use those before it. They are slow to build, so once per context."""
     payload, compact, members, fields = F.col("payload"), F.col("_compact"), F.col("_members"), F.col("_fields")
     return {
         "_compact": payload.rlike(_COMPACT_PAYLOAD),
@@ -116,7 +117,7 @@ def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
     a valid message without a user is rejected as ``no_user``.
     """
     read = messages
-    for name, step in _reading_steps().items():
+    for name, step in _reading_steps(messages.sparkSession.sparkContext).items():
         read = read.withColumn(name, step)
     fields, amount, event_time = F.col("_fields"), F.col("_amount"), F.col("_event_time")
     unusable = F.when(amount.isNull() | event_time.isNull(), "bad_field")

@@ -27,7 +27,8 @@ class ResultSink:
     echo_lines: int = 0
 
     def write(self, results: DataFrame, batch_id: int) -> None:
-        self.table.write(results, batch_id)
+        # In time order the table's files can be pruned by time, and the log's own sort finds little left to do.
+        self.table.write(results.sortWithinPartitions(*self.order), batch_id)
         lines = self.read([batch_id])
         count = self.log.write(lines, batch_id, self.order)
         if count and self.echo_lines:
