@@ -8,10 +8,11 @@ from tillstream.operators import codec, windows
 from tillstream.operators.intake import aggregate_valid
 from tillstream.operators.watermarks import with_window
 from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY
-from tillstream.plans.replaying import replayed, restarted, resumed
+from tillstream.plans.replaying import replay_config, replayed, restarted, resumed
 from tillstream.rules import DEFAULT_WINDOWS
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sinks.tables import save_table
+from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_messages, read_records, stored_messages, stored_records
 from tillstream.storage import materialize, work_folder
 from tillstream.streaming.late_data import LateDataJob, PeriodicLateDataJob, WindowCountsJob
@@ -40,7 +41,13 @@ def dedup_window_totals_stream(spark: SparkSession, data_dir: str, output: str |
 
 def window_totals_periodic_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Window summaries of the records when the watermark moves only between ten-minute deliveries."""
-    job = replayed(PeriodicSummaryJob, stored_records(spark, data_dir), output, DELIVERY_PERIOD_MS)
+    # Each batch emits what the delivery before it closed, so only the last delivery needs an extra one.
+    with (
+        Replay(stored_records(spark, data_dir), DELIVERY_PERIOD_MS) as replay,
+        PeriodicSummaryJob(replay_config(replay, output, idle_batches=False)) as job,
+    ):
+        replay.play(job)
+        replay.play_empty_period(job)
     return job.summaries.read().select(*SUMMARY_COLUMNS)
 
 

@@ -58,7 +58,7 @@ class Replay:
             order = ("arrival_ms", "msg_id" if "msg_id" in rows.columns else "record_id")
             pieces = with_slice(rows, "piece", order, cut_points(rows, order, count, self.span.rows))
 
-        if count > 1 or pause:
+        if count > 1 or period_ms or pause:
             self.topic = FolderTopic(self._scratch / "topic", table.schema)
             self._prepare(pieces, count, self.span.middle_ms if pause else self.span.last_ms, waiting)
         else:
@@ -103,6 +103,12 @@ class Replay:
         self.play_to_pause(*consumers)
         self._deliver(self._after_pause, consumers)
 
+    def play_empty_period(self, *consumers: Consumer) -> None:
+        """In a replay by periods, add a delivery without rows, which gives the ``consumers`` one more batch."""
+        self.topic.append(self.topic.read().where(F.lit(False)))
+        for consumer in consumers:
+            consumer.catch_up()
+
 
 def _queue(folder: Folder) -> deque[Folder]:
     return deque(folder / f"piece={number}" for number in folder.numbers("piece"))

@@ -36,6 +36,8 @@ class JobConfig:
     partition_lag_ms: int = 0
     # The time between checkpoints. 0 takes input as soon as it comes; None takes what is there and then stops.
     trigger_ms: int | None = CHECKPOINT_INTERVAL_MS
+    # Whether Spark runs a batch without input to emit what its watermark has closed. If not, the next input does.
+    idle_batches: bool = True
     # Whether the totals job and the monitor write a line per transaction. State and alerts do not depend on it.
     transaction_lines: bool = True
     # How many lines of each batch the console shows.
@@ -60,6 +62,7 @@ class JobConfig:
         """The SQL settings to start the query under. What the session has chosen itself wins over a default."""
         defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if self.checkpoint.scheme == "file" else {})
         settings = {name: self.topic.spark.conf.get(name, None) or value for name, value in defaults.items()}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.idle_batches)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings

@@ -142,7 +142,6 @@ class PeriodicSummaryJob(AggregatingJob):
     settings = {
         # Drop late rows by the same watermark that closes windows, not by that of the batch before.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
 
     def __init__(self, config: JobConfig):
