@@ -43,6 +43,11 @@ class Folder:
         """The kind of file system, such as ``hdfs`` or ``file``."""
         return self._file_system.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with scheme and host, as other libraries need it."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
