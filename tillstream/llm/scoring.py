@@ -2,7 +2,7 @@
 
 The backoff recursion is one exchange per order. Each token's n-gram goes to its shard. If it is there, the shard
 answers with its probability; if not, with the context's backoff weight, and it passes the shortened n-gram on to the
-next lower order. Answers are summed per document before they leave a shard.
+next lower order. Answers are summed per document in fixed point, so a score does not depend on how work is divided.
 """
 
 import math
@@ -10,24 +10,30 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import chunks, run_offsets
 from tillstream.llm.frames import attach, fresh_name, settled
 from tillstream.llm.katz import KatzModel, Level
-from tillstream.llm.parcels import Columns, deliver, map_columns, scatter, unpack
-from tillstream.llm.tokens import Lookup, ngrams, row_hashes, tokenize
+from tillstream.llm.parcels import Columns, deliver, gather, map_columns, scatter, unpack
+from tillstream.llm.tokens import Lookup, ngrams, tokenize
 
-# A row holds either requests, as a parcel of (document, n-gram) rows, or answers, as sums per document.
-_TRAFFIC = "shard long, parcel binary, measure string, documents array<long>, sums array<double>"
+# A parcel holds requests, which are a document and an n-gram, or answers: a document, a measure and an amount.
+_TRAFFIC = "shard long, parcel binary, is_answer boolean"
+_MEASURES = _KNOWN, _LOG_COUNT, _LOG_GAIN, _LOG_LOSS = range(4)
+_FIXED_POINT = 2.0**32
+# Answers are added up in blocks of so many consecutive documents.
+_BLOCK = 256
+_MIN_LANE_TOKENS = 1 << 24
 
 # Turns requests and their counts and totals into answers and further requests. It is also given narrow contexts.
 Answer = Callable[[np.ndarray, np.ndarray, np.ndarray, Lookup | None], Iterator[Columns]]
 
 
 def score(documents: DataFrame, model: KatzModel) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``score`` and ``base_score``.
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text with its end, and ``base_score`` that of an add-one unigram
     model. A null text is an empty one, which has one token. Ids play no part, so repeated rows just score alike. To a
@@ -36,35 +42,53 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     number = fresh_name(documents, "number")
     corpus = settled(tokenize(documents, model.frequent_words).withColumn(number, F.monotonically_increasing_id()))
     texts = corpus.select(F.col(number).alias("number"), "tokens")
-    lanes = max(math.floor((corpus.agg(F.sum("n_tokens")).first()[0] or 0) / max(model.tokens, 1 << 24)), 1)
+    # A corpus much larger than the training texts would keep the model's few shards busy for long.
+    lanes = max((corpus.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.tokens, _MIN_LANE_TOKENS), 1)
 
     def ask(traffic: DataFrame, order: int, answer: Answer) -> DataFrame:
-        return settled(deliver(traffic, model.tables[order - 1], _server(model.levels[order - 1], answer), _TRAFFIC, lanes))
+        serve = _server(model.levels[order - 1], answer)
+        return settled(deliver(traffic, model.tables[order - 1], serve, _TRAFFIC, lanes))
 
     answers = ask(_requests(texts, model.levels[0], _add_one), 1, _add_one)
     traffic = _requests(texts, model.levels[-1], _backing_off(model.levels))
     for order in range(len(model.levels), 0, -1):
         traffic = ask(traffic, order, _backing_off(model.levels[:order]))
-        answers, traffic = answers.unionByName(traffic), traffic.where(F.col("parcel").isNotNull())
+        answers, traffic = answers.unionByName(traffic.where("is_answer")), traffic.where("NOT is_answer")
 
-    parts = answers.select("measure", F.inline(F.arrays_zip("documents", "sums")))
-    sums = parts.groupBy(F.col("documents").alias("key")).agg(
-        *(F.sum(F.when(F.col("measure") == name, F.col("sums"))).alias(name) for name in ("n_known", "score", "base_score"))
-    )
+    sums = deliver(answers, None, _add_up, "key long, n_known long, base_score double, score double")
     base_score = F.col("base_score") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
     scored = attach(corpus.drop("tokens"), F.col(number), sums).drop(number)
-    return scored.withColumns({"n_known": F.col("n_known").cast("long"), "base_score": base_score})
+    return scored.fillna(0, ["n_known", "base_score", "score"]).withColumn("base_score", base_score)
 
 
-def _tally(measure: str, requests: np.ndarray, values: np.ndarray) -> Columns:
+def _traffic(rows: np.ndarray, shards: np.ndarray, is_answer: bool) -> Columns:
+    columns = scatter(rows, shards)
+    return columns | {"is_answer": np.full(len(columns["shard"]), is_answer)}
+
+
+def _tally(measure: int, requests: np.ndarray, amounts: np.ndarray) -> Columns:
+    """Each document's sum of the amounts, which are rounded and must not be negative."""
     firsts = run_offsets(requests[:, 0])[:-1]
-    documents = requests[firsts, 0].view(np.int64)
-    return {"measure": [measure], "documents": [documents], "sums": [np.add.reduceat(values, firsts, dtype=np.float64)]}
+    sums = np.add.reduceat(np.rint(amounts).astype(np.uint64), firsts)
+    rows = np.column_stack([requests[firsts, 0], np.full_like(sums, measure), sums])[sums > 0]
+    return _traffic(rows, rows[:, 0] // _BLOCK, is_answer=True)
+
+
+def _add_up(block: int, _: None, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    sums = np.zeros((len(_MEASURES), _BLOCK), np.uint64)
+    for rows in gather(batches, 3):
+        np.add.at(sums.ravel(), (rows[:, 1] * _BLOCK + rows[:, 0] % _BLOCK).view(np.int64), rows[:, 2])
+    yield {
+        "key": block * _BLOCK + np.arange(_BLOCK),
+        "n_known": sums[_KNOWN].view(np.int64),
+        "base_score": sums[_LOG_COUNT] / _FIXED_POINT,
+        "score": (sums[_LOG_GAIN] - sums[_LOG_LOSS]).view(np.int64) / _FIXED_POINT,
+    }
 
 
 def _add_one(requests: np.ndarray, counts: np.ndarray, *_) -> Iterator[Columns]:
-    yield _tally("n_known", requests, counts > 0)
-    yield _tally("base_score", requests, np.log10(counts + 1))
+    yield _tally(_KNOWN, requests, np.minimum(counts, 1))
+    yield _tally(_LOG_COUNT, requests, np.log10(counts + 1) * _FIXED_POINT)
 
 
 def _backing_off(levels: list[Level]) -> Answer:
@@ -78,7 +102,9 @@ def _backing_off(levels: list[Level]) -> Answer:
             factors[counts == 0] = np.where(context_totals > 0, backoffs, 1)
             if lower:
                 yield from _dispatch(np.delete(unseen, 1, axis=1), lower[-1], _backing_off(lower))
-        yield _tally("score", requests, np.log10(factors))
+        logs = np.log10(factors) * _FIXED_POINT
+        yield _tally(_LOG_GAIN, requests[logs > 0], logs[logs > 0])
+        yield _tally(_LOG_LOSS, requests, np.maximum(-logs, 0))
 
     return answer
 
@@ -88,28 +114,29 @@ def _dispatch(requests: np.ndarray, level: Level, answer: Answer) -> Iterator[Co
     counts, totals = level.frequent.get(requests[:, 1:])
     here, away = np.flatnonzero(counts), requests.take(np.flatnonzero(counts == 0), axis=0)
     yield from answer(requests.take(here, axis=0), counts[here], totals[here], None)
-    yield scatter(away, level.home(away[:, 1:]))
+    yield _traffic(away, level.home(away[:, 1:]), is_answer=False)
 
 
 def _requests(texts: DataFrame, level: Level, answer: Answer) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in chunks(batches, "tokens"):
             owner, grams = ngrams(batch["tokens"], level.order)
-            requests = np.column_stack([batch["number"].to_numpy().view(np.uint64)[owner], grams])
-            # Answers given here ride along through any shard, which saves a second pass over the texts.
-            any_shard = {"shard": [int(row_hashes(requests[:1])[0] % level.shards)]}
-            yield from (any_shard | columns for columns in _dispatch(requests, level, answer))
+            documents = batch["number"].to_numpy().view(np.uint64)[owner]
+            yield from _dispatch(np.column_stack([documents, grams]), level, answer)
 
     return map_columns(texts, send, _TRAFFIC)
 
 
 def _server(level: Level, answer: Answer) -> Callable:
+    """Answers that were given on the spot ride along with the requests, which saves a second pass over the texts."""
+
     def serve(_: int, stored: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         grams, narrow = level.load(stored)
         for batch in chunks(batches, "parcel"):
-            riding = batch.select(["measure", "documents", "sums"]).drop_null()
+            riding = batch.select(["shard", "parcel", "is_answer"]).filter(batch["is_answer"])
             yield dict(zip(riding.column_names, riding.columns))
-            requests = unpack(batch["parcel"], level.order + 1)
-            yield from answer(requests, *grams.get(requests[:, 1:]), narrow)
+            if len(riding) < len(batch):
+                requests = unpack(batch["parcel"].filter(pc.invert(batch["is_answer"])), level.order + 1)
+                yield from answer(requests, *grams.get(requests[:, 1:]), narrow)
 
     return serve
