@@ -14,14 +14,31 @@ from tillstream.streaming.config import JobConfig
 
 
 @pytest.fixture(scope="session")
-def spark():
+def console_file(tmp_path_factory) -> Path:
+    """Takes the standard output of the session's executors."""
+    return tmp_path_factory.mktemp("console") / "stdout"
+
+
+@pytest.fixture
+def console(console_file, spark):
+    """Returns the lines that the executors have printed in this test since the last call."""
+    with console_file.open(encoding="utf-8") as printed:
+        printed.seek(0, os.SEEK_END)
+        yield lambda: printed.read().splitlines()
+
+
+@pytest.fixture(scope="session")
+def spark(console_file):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # A zone with a half-hour offset, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", settings)
+    with console_file.open("w") as redirected, os.fdopen(os.dup(1), "w") as own:
+        os.dup2(redirected.fileno(), 1)
+        session = build_session("local[*]", settings)
+        os.dup2(own.fileno(), 1)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -30,6 +47,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the stored tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the stored tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,7 +11,7 @@ from tillstream.functions.clock import HOUR_MS, MINUTE_MS
 from tillstream.operators import estimates
 from tillstream.plans import lateness, messages, totals, windows
 from tillstream.session import overridden
-from tillstream.sources.replay import BATCH_ROWS_SETTING
+from tillstream.sources.topics import BATCH_ROWS_SETTING
 
 
 def _grouped(rows, key) -> dict:

@@ -1,14 +1,24 @@
 """What the running jobs write, show, set aside and forget. The broken payloads here are made up."""
 
 import json
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Message, message, rows_of, text_lines
+from tests.support import Message, message, rows_of, text_lines, write_tables
 from tillstream.functions.clock import HOUR_MS
-from tillstream.streaming.inactivity import ACTIVITY, ALERT, InactivityJob, WallClockInactivityJob
+from tillstream.plans.catalog import PLANS
+from tillstream.streaming.config import JobConfig
+from tillstream.streaming.inactivity import (
+    ACTIVITY,
+    ALERT,
+    InactivityJob,
+    SessionsJob,
+    UserStatusJob,
+    WallClockInactivityJob,
+)
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.late_data import CORRECTIONS_PER_RUN, LateDataJob
 from tillstream.streaming.manager import JOB_TYPES
@@ -23,7 +33,7 @@ def logs(tmp_path):
     return tmp_path / "output" / "logs"
 
 
-def test_ingest_logs_by_arrival_hour_echoes_and_quarantines(config, send, logs, capsys):
+def test_ingest_logs_by_arrival_hour_echoes_and_quarantines(config, send, logs, console):
     send(message(1, HOUR_MS - 1, "zoë"), CUT_OFF, message(2, HOUR_MS, None, amount=1.25e7, eventTime=5))
     with IngestJob(config) as job:
         job.catch_up()
@@ -31,10 +41,47 @@ def test_ingest_logs_by_arrival_hour_echoes_and_quarantines(config, send, logs,
     second = "user=null category=books amount=1.25E7 eventTime=5"
     assert text_lines(logs / "ingest" / "hour_folder=1970-01-01--00") == [first]
     assert text_lines(logs / "ingest" / "hour_folder=1970-01-01--01") == [second]
-    assert {first, second} <= set(capsys.readouterr().out.splitlines())
+    assert sorted(console()) == [second, first]
     assert rows_of(job.quarantine.read(), "payload", "reason") == {(CUT_OFF.payload, "malformed"): 1}
 
 
+@pytest.mark.parametrize("echo", [True, False])
+def test_the_console_gets_every_line_once_or_none(config, send, logs, console, echo):
+    send(*(message(n, n) for n in range(5_000)))
+    with IngestJob(replace(config, echo=echo, max_file_bytes=20_000)) as job:
+        job.catch_up()
+    assert len(set(text_lines(logs))) == 5_000
+    assert sorted(console()) == (sorted(text_lines(logs)) if echo else [])
+
+
+def test_by_default_a_job_commits_every_ten_seconds(config, send):
+    send(message(1, 0))
+    with IngestJob(JobConfig(config.topic, config.output, config.checkpoint)) as job:
+        assert job.query._jsq.streamingQuery().trigger().intervalMs() == 10_000
+        while job.is_running and not job.checkpoint.batch_ids():
+            time.sleep(0.1)
+    assert job.transactions.read().count() == 1
+
+
+def test_stopping_lets_the_running_batch_commit_and_begins_no_other(config, send, monkeypatch):
+    begun, process = [], IngestJob.process
+
+    def slowly(job: IngestJob, batch) -> None:
+        begun.append(batch.id)
+        send(message(2, 2))
+        time.sleep(1)
+        process(job, batch)
+
+    monkeypatch.setattr(IngestJob, "process", slowly)
+    monkeypatch.setattr("tillstream.streaming.job._POLL_SECONDS", 4)
+    send(message(1, 1))
+    with IngestJob(config) as job:
+        while job.is_running and not begun:
+            time.sleep(0.05)
+    assert job.query.exception() is None
+    assert begun == job.checkpoint.batch_ids() == [0] and job.transactions.read().count() == 1
+
+
 def test_a_strict_job_fails_with_the_payload_and_can_go_on_leniently(config, send, logs):
     send(message(1, 0), CUT_OFF)
     with IngestJob(replace(config, strict=True)) as job, pytest.raises(StreamingQueryException) as failure:
@@ -67,14 +114,14 @@ def test_ids_are_remembered_only_while_their_window_is_open(config, send, logs):
     assert rows_of(job.snapshot().state[SEEN_IDS]) == {("t3", 15_000): 1}
 
 
-def test_late_data_goes_to_two_logs_and_only_the_late_one_is_echoed(config, send, logs, capsys):
-    send(*(message(n, n, eventTime=time) for n, time in enumerate([0, 15_000, 1, 20_000, 2])))
+def test_late_data_goes_to_two_logs_and_only_the_late_one_is_echoed(config, send, logs, console):
+    send(*(message(n, n, eventTime=at_ms) for n, at_ms in enumerate([0, 15_000, 1, 20_000, 2])))
     with LateDataJob(config) as job:
         job.catch_up()
     late_line = "LATE user=ann category=books amount=1.0 eventTime=2"
     assert text_lines(logs / "ontime") == [f"window[0 - 10000] category=books count={count}" for count in (1, 2)]
     assert text_lines(logs / "late") == [late_line]
-    assert capsys.readouterr().out.splitlines() == ["-- late, batch 0: 1 of 1 lines", late_line]
+    assert console() == [late_line]
 
 
 def test_a_window_with_very_many_corrections_emits_each_count_once(spark, config):
@@ -120,6 +167,42 @@ def test_alerts_can_wait_for_a_partition_that_is_read_behind(config, send):
     assert rows_of(alerts, "user_id", "at_ms") == {("ann", 55_000): 1, ("bob", 75_000): 1}
 
 
+@pytest.mark.parametrize(
+    ("job_type", "result", "expected"),
+    [
+        (InactivityJob, lambda job: job.events.read().where("kind = 'alert'"), {"at_ms": 130_000}),
+        (SessionsJob, lambda job: job.sessions.read(), {"first_ms": 100_000, "alert_ms": 130_000, "txn_count": 1}),
+        (UserStatusJob, UserStatusJob.status, {"last_activity_ms": 100_000, "active": False, "alerts": 1}),
+    ],
+)
+def test_a_row_far_behind_the_clock_counts_as_arriving_now(config, send, job_type, result, expected):
+    with job_type(config) as job:
+        send(message(1, 100_000, "bob"))
+        job.catch_up()
+        send(message(2, 10_000))
+        job.drain(10_000)
+    assert rows_of(result(job).where("user_id = 'ann'"), *expected) == {tuple(expected.values()): 1}
+
+
+def test_batches_slower_than_the_timeout_alert_only_the_silent_user(config, send, monkeypatch):
+    publish = WallClockInactivityJob.publish
+    monkeypatch.setattr(WallClockInactivityJob, "publish", lambda *arguments: (time.sleep(5), publish(*arguments)))
+    send(message(0, 0, "silent"))
+    with WallClockInactivityJob(replace(config, timeout_ms=5_000)) as job:
+        while job.is_running and len(job.checkpoint.batch_ids()) < 3:
+            send(message(time.time_ns(), 0, "steady"))
+            time.sleep(0.3)
+    assert rows_of(job.events.read().where(f"kind = '{ALERT}'"), "user_id") == {("silent",): 1}
+
+
+def test_the_wall_clock_plan_alerts_each_user_thirty_seconds_after_reading(spark, tmp_path):
+    data_dir = write_tables(tmp_path, txn_messages=[message(1, 0), message(2, 999_999), message(3, 5, "bob"), CUT_OFF])
+    began_ms = time.time() * 1000
+    events = {(row.msg_id, row.kind): row.at_ms for row in PLANS["inactivity_wall_clock_job"](spark, data_dir).collect()}
+    assert sorted(events) == [(1, ACTIVITY), (2, ACTIVITY), (2, ALERT), (3, ACTIVITY), (3, ALERT)]
+    assert began_ms + 30_000 < events[2, ALERT] == events[2, ACTIVITY] + 30_000 < time.time() * 1000
+
+
 def test_on_the_wall_clock_alerts_fire_after_all_input_has_stopped(config, send, logs):
     send(message(1, 0), message(2, 999_999), message(3, 0, "bob"))
     with WallClockInactivityJob(replace(config, timeout_ms=3_000)) as job:
@@ -152,6 +235,17 @@ def test_no_job_dies_of_a_huge_amount_or_time(config, send, job_type):
     assert rows_of(job.quarantine.read(), "msg_id", "reason") == expected
 
 
+def test_stream_and_backfill_treat_large_amounts_alike(spark, tmp_path):
+    amounts = [1, 2e15, 1, 5e17, 1e22]
+    data_dir = write_tables(tmp_path, txn_messages=[message(n, n, amount=amount) for n, amount in enumerate(amounts)])
+    streamed = PLANS["running_totals_job"](spark, data_dir, str(tmp_path / "stream"))
+    backfilled = PLANS["window_totals_backfill"](spark, data_dir, str(tmp_path / "batch"))
+    assert max(rows_of(streamed, "running_count", "running_total")) == (4, 5.02e17)
+    assert rows_of(backfilled, "txn_count", "total") == {(4, 5.02e17): 1}
+    for quarantine in ("stream/output/tables/quarantine", "batch/quarantine"):
+        assert rows_of(spark.read.parquet(str(tmp_path / quarantine)), "msg_id", "reason") == {(4, "out_of_range"): 1}
+
+
 def test_a_job_leaves_the_settings_of_its_session_alone(spark, config, send):
     before = spark.conf.getAll
     send(message(1, 0))

@@ -14,7 +14,9 @@ from tests.support import Record, message, rows_of, text_lines, write_tables
 from tillstream import cli
 from tillstream.operators.intake import InvalidMessageError
 from tillstream.plans.logs import totals_log_continuity
+from tillstream.session import overridden
 from tillstream.sources.tables import read_sink_lines
+from tillstream.sources.topics import BATCH_ROWS_SETTING
 from tillstream.streaming.board import JobBoard
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.manager import JobManager
@@ -72,7 +74,7 @@ def test_supervision_ends_with_the_error_of_a_job(config, send, folder, monkeypa
         JobBoard(folder / "running").supervise([job])
 
 
-def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, capsys):
+def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, capsys, console):
     home = tmp_path / "home"
 
     def run(command: str) -> str:
@@ -85,7 +87,8 @@ def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, caps
 
     lines = ["user=ann runningCount=1 runningTotal=2.5", "user=ann runningCount=2 runningTotal=3.5"]
     publish(Record(1, 10, amount=2.5))
-    assert lines[0] in run("run running_totals_job --once")
+    run("run running_totals_job --once")
+    assert console() == lines[:1]
     assert "running_totals_job: stopped, batches 0 to 0" in run("list")
     savepoint = run("savepoint running_totals_job evening").strip()
     publish(Record(2, 20))
@@ -93,6 +96,14 @@ def test_publish_run_save_and_resume_from_the_command_line(spark, tmp_path, caps
     assert text_lines(home / "output" / "running_totals_job" / "logs") == lines
 
 
+def test_the_command_line_publishes_a_table_in_slices_of_its_arrival_order(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", txn_records=[Record(n, 1000 - n) for n in range(90)])
+    with overridden(spark, {BATCH_ROWS_SETTING: "30"}):
+        cli.execute(spark, ["publish", f"{data_dir}/txn_records.parquet", "--home", str(tmp_path)])
+    deliveries = [row.delivery for row in spark.read.parquet(str(tmp_path / "topic")).orderBy("arrival_ms").collect()]
+    assert len(deliveries) == 90 and deliveries == sorted(deliveries) and set(deliveries) == {0, 1, 2}
+
+
 def test_a_process_that_runs_no_stream_can_read_the_state_of_a_live_job(config, send, folder):
     send(message(1, 0))
     arguments = ["state", RunningTotalsJob.name, "--home", folder.path, "--checkpoints", config.checkpoint.path]

@@ -11,23 +11,24 @@ from pyspark.sql import SparkSession
 from tests.support import assert_matches_sql, database, frame, message, rows_of, text_lines
 from tillstream.plans import sql
 from tillstream.plans.catalog import PLANS
-from tillstream.plans.replaying import replay_config
+from tillstream.plans.replaying import replay_config, restarted, resumed
 from tillstream.rules import WindowRule
 from tillstream.schemas import MESSAGES, SAVED_OFFSETS, SAVED_TOTALS
 from tillstream.session import overridden
 from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
-from tillstream.sources.replay import BATCH_ROWS_SETTING, Replay
+from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_messages, stored_records
-from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.inactivity import InactivityJob, UserStatusJob
+from tillstream.sources.topics import BATCH_ROWS_SETTING, FolderTopic
+from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob
 from tillstream.streaming.ingest import CrashDrillJob, IngestJob
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.manager import CORE_JOBS
+from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.saved_totals import TotalsTable, newest_export
 from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import TOTALS, RunningTotalsJob
-from tillstream.streaming.windows import WindowSummaryJob
+from tillstream.streaming.windows import PeriodicSummaryJob, WindowSummaryJob, WindowUsersJob
 
 
 def _crash_after_pause(job: StreamJob, replay: Replay, owner: type, method: str, completes: bool) -> None:
@@ -132,6 +133,32 @@ def test_a_savepoint_stays_unchanged_and_starts_jobs_of_any_size(config, send, f
     assert _contents(Path(saved.path)) == before
 
 
+@pytest.mark.parametrize(
+    ("job_type", "result"),
+    [
+        (SessionsJob, lambda job: job.sessions.read()),
+        (UserStatusJob, UserStatusJob.status),
+        (ResendFilterJob, lambda job: job.clean.read()),
+        (PeriodicSummaryJob, lambda job: job.summaries.read()),
+        (WindowUsersJob, lambda job: job.estimates.read()),
+    ],
+)
+def test_a_job_continues_from_a_savepoint_as_from_its_own_checkpoint(spark, awkward_dir, job_type, result):
+    jobs = (run(job_type, stored_records(spark, awkward_dir), None)[0] for run in (restarted, resumed))
+    from_checkpoint, from_savepoint = (rows_of(result(job).drop("batch_id")) for job in jobs)
+    assert from_checkpoint and from_savepoint == from_checkpoint
+
+
+def test_going_back_to_a_savepoint_counts_no_status_twice(config, send, folder):
+    with UserStatusJob(config) as first:
+        for msg_id in (1, 2):
+            send(message(msg_id, msg_id))
+            first.catch_up()
+    with UserStatusJob(replace(config, checkpoint=folder / "resumed")).restore(first.snapshot(0)) as second:
+        second.catch_up()
+    assert rows_of(second.status(), "txn_count", "active") == {(2, True): 1}
+
+
 def test_a_monitor_resumed_on_an_idle_topic_still_raises_its_pending_alerts(config, send, folder):
     send(message(1, 5))
     with InactivityJob(config) as first:

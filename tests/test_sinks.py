@@ -11,7 +11,7 @@ from tillstream.plans.logs import late_log_repair, sink_compaction
 from tillstream.plans.totals import saved_totals_merge
 from tillstream.plans.windows import window_totals_backfill
 from tillstream.schemas import schema_of
-from tillstream.sinks import compaction, upsert
+from tillstream.sinks import compaction
 from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.tables import save_table
 from tillstream.sinks.text import TextLog
@@ -66,13 +66,56 @@ def test_upserts_survive_repeats_and_folding(spark, folder):
         assert rows_of(table.read()) == Counter(expected.items())
 
 
-@pytest.mark.parametrize("row_limit", [2, upsert.MAX_BROADCAST_KEYS + 1])
-def test_a_repeated_batch_looks_up_the_rows_from_before_it(spark, folder, row_limit):
-    table = UpsertTable(folder, COUNTS, ["user_id"], fold_every=2)
+def test_the_rows_from_before_a_batch_can_still_be_read(spark, folder):
+    table = UpsertTable(folder, COUNTS, ["user_id"], fold_every=2, merges=[F.sum("txn_count").alias("txn_count")])
     for batch_id in range(4):
         table.upsert(frame(spark, [("ann", batch_id), ("bob", 9)], COUNTS), batch_id)
-    users = frame(spark, [("ann",), ("new",)], "user_id string")
-    assert rows_of(table.look_up(users, row_limit, before=3)) == {("ann", 2): 1, ("new", None): 1}
+    assert rows_of(table.read(through=2)) == {("ann", 3): 1, ("bob", 27): 1}
+    assert rows_of(table.read()) == {("ann", 6): 1, ("bob", 36): 1}
+
+
+def test_a_batch_and_a_fold_leave_earlier_parts_unread_and_unwritten(spark, folder, tmp_path):
+    table = UpsertTable(folder, COUNTS, ["user_id"], fold_every=3)
+    for batch_id in range(3):
+        table.upsert(frame(spark, [(f"old{batch_id}", 1)], COUNTS), batch_id)
+    earlier = {file: file.read_bytes() for file in visible_files(tmp_path)}
+    for file in earlier:
+        file.write_bytes(b"made unreadable for the test")
+    for batch_id in range(3, 6):
+        table.upsert(frame(spark, [("new", batch_id)], COUNTS), batch_id)
+    assert rows_of(spark.read.parquet(str(tmp_path / "tier=1" / "batch_id=5"))) == {("new", 5): 1}
+    for file, content in earlier.items():
+        assert file.read_bytes().startswith(b"made unreadable")
+        file.write_bytes(content)
+    assert sorted(rows_of(table.read())) == [("new", 5), ("old0", 1), ("old1", 1), ("old2", 1)]
+
+
+def test_a_rerun_that_dies_halfway_keeps_the_repaired_counts(spark, awkward_dir, tmp_path, monkeypatch):
+    repaired, upsert, after_crash = late_log_repair(spark, awkward_dir, str(tmp_path)), UpsertTable.upsert, []
+
+    def dying(table: UpsertTable, *arguments) -> None:
+        upsert(table, *arguments)
+        after_crash.append(rows_of(table.read()))
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(UpsertTable, "upsert", dying)
+    with pytest.raises(OSError, match="made-up outage"):
+        late_log_repair(spark, awkward_dir, str(tmp_path))
+    assert repaired.where("late_count > 0 AND logged_count > 0").count() and after_crash == [rows_of(repaired)]
+
+
+@pytest.mark.parametrize("compacting", [False, True])
+def test_long_lines_in_one_folder_do_not_shrink_the_files_of_another(spark, folder, tmp_path, compacting):
+    rows = [("short", n, f"{n:019}") for n in range(4_500)] + [("long", n, "x" * 2_999) for n in range(100)]
+    lines = frame(spark, rows, LINES).coalesce(1)
+    if compacting:
+        compaction.compact(lines.selectExpr("*", "'a' AS sink", "1 AS run_id", "'f' AS file_name"), folder, 20_000)
+    else:
+        TextLog(folder, max_file_bytes=20_000).write(lines, 0, ["line_no"])
+    files = visible_files(tmp_path)
+    assert Counter("short" if "=short" in str(file) else "long" for file in files) == {"short": 5, "long": 18}
+    assert max(file.stat().st_size for file in files) <= 20_000
+    assert text_lines(tmp_path) == [line for *_, line in sorted(rows)]
 
 
 def test_a_text_log_rolls_at_its_size_limit_and_keeps_order(spark, folder, tmp_path):

@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests import broker_stand_in
@@ -14,9 +15,9 @@ from tillstream.functions.clock import arrival_position
 from tillstream.plans.replaying import replayed
 from tillstream.session import overridden
 from tillstream.sources.kafka import KafkaTopic
-from tillstream.sources.replay import BATCH_ROWS_SETTING, Replay
+from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_records
-from tillstream.sources.topics import DELIVERY, FolderTopic
+from tillstream.sources.topics import BATCH_ROWS_SETTING, DELIVERY, FolderTopic
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.totals import RunningTotalsJob
@@ -59,9 +60,15 @@ def test_a_table_that_is_a_folder_of_files_streams_too(spark, awkward_dir, tmp_p
     assert rows_of(job.transactions.read(), *records.columns) == rows_of(records)
 
 
-def test_a_broker_topic_is_read_from_the_start_and_then_from_a_savepoints_offsets(spark, folder, tmp_path):
+def test_a_batch_of_a_broker_topic_is_bounded(spark):
+    assert KafkaTopic(spark).read_options("job")["maxOffsetsPerTrigger"] == "8000000"
+    assert KafkaTopic(spark, options={"maxOffsetsPerTrigger": "5"}).read_options("job")["maxOffsetsPerTrigger"] == "5"
+
+
+@pytest.mark.parametrize("partitions", [None, broker_stand_in.PARTITIONS])
+def test_a_broker_topic_is_read_from_the_start_and_then_from_a_savepoints_offsets(spark, folder, tmp_path, partitions):
     spark.dataSource.register(broker_stand_in.BrokerStandIn)
-    topic = KafkaTopic(spark, (folder / "broker").create().path, partitions=broker_stand_in.PARTITIONS)
+    topic = KafkaTopic(spark, (folder / "broker").create().path, partitions=partitions)
     topic.connector = broker_stand_in.BrokerStandIn.name()
     config = JobConfig(topic, folder / "output", folder / "checkpoint", trigger_ms=0)
 

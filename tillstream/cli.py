@@ -11,17 +11,20 @@ from pyspark.sql import SparkSession
 
 from tillstream.functions.lines import SINK_KINDS
 from tillstream.plans.catalog import PLANS
+from tillstream.plans.replaying import replay_config
 from tillstream.rules import CHECKPOINT_INTERVAL_MS, DEFAULT_WINDOWS, INACTIVITY_TIMEOUT_MS, WindowRule
 from tillstream.schemas import RECORDS
 from tillstream.session import build_session
 from tillstream.sinks.tables import save_table
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.log_files import read_log_files
-from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic, WritableTopic
+from tillstream.sources.replay import Replay
+from tillstream.sources.topics import DEFAULT_PARTITIONS, FolderTopic, TableTopic, WritableTopic
 from tillstream.storage import Folder
 from tillstream.streaming.board import JobBoard
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.manager import JOB_TYPES, JobManager
+from tillstream.streaming.publish import PublishJob
 from tillstream.streaming.savepoints import Savepoint
 
 
@@ -29,7 +32,8 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> WritableTopic:
     if args.brokers:
         options = dict(option.split("=", 1) for option in args.kafka_option)
         return KafkaTopic(spark, args.brokers, args.topic or DEFAULT_TOPIC, args.partitions, options)
-    return FolderTopic(Folder(spark, args.topic or f"{args.home}/topic"), partitions=args.partitions)
+    folder = Folder(spark, args.topic or f"{args.home}/topic")
+    return FolderTopic(folder, partitions=args.partitions or DEFAULT_PARTITIONS)
 
 
 def _manager(spark: SparkSession, args: argparse.Namespace, **rules) -> JobManager:
@@ -42,8 +46,12 @@ def _board(spark: SparkSession, args: argparse.Namespace) -> JobBoard:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Encode a Parquet table of records and publish it to the topic."""
-    _topic(spark, args).publish(spark.read.schema(RECORDS).parquet(args.records))
+    """Encode a Parquet table of records and publish it to the topic, in slices of its arrival order."""
+    with (
+        Replay(TableTopic(spark, args.records.rstrip("/"), RECORDS)) as replay,
+        PublishJob(replay_config(replay, None), _topic(spark, args)) as publisher,
+    ):
+        replay.play(publisher)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +61,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "timeout_ms": args.timeout_ms,
         "partition_lag_ms": args.partition_lag_ms,
         "trigger_ms": None if args.once else args.trigger_ms,
-        "echo_lines": args.show,
+        "echo": not args.quiet,
         "strict": args.strict,
         "state_partitions": args.state_partitions,
     }
@@ -123,7 +131,7 @@ def _locations() -> argparse.ArgumentParser:
     parser.add_argument("--brokers", help="Kafka brokers; without them a folder stands in for the topic")
     parser.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for the connector")
     parser.add_argument("--topic", help=f"Kafka topic (default {DEFAULT_TOPIC}) or folder (default HOME/topic)")
-    parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="the topic's number of partitions")
+    parser.add_argument("--partitions", type=int, help="the topic's number of partitions")
     return parser
 
 
@@ -143,9 +151,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish, locations).add_argument("records", help="Parquet file or folder")
 
-    run = command(_run, locations, showing, epilog=_summaries(JOB_TYPES))
+    run = command(_run, locations, epilog=_summaries(JOB_TYPES))
     run.add_argument("jobs", nargs="+", choices=JOB_TYPES, metavar="JOB")
     run.add_argument("--once", action="store_true", help="stop when the input so far is done")
+    run.add_argument("--quiet", action="store_true", help="do not echo the lines to the executors' consoles")
     run.add_argument("--strict", action="store_true", help="fail at an invalid message instead of quarantining it")
     run.add_argument("--from-savepoint", metavar="FOLDER", help="begin at a savepoint; needs new --checkpoints")
     run.add_argument("--state-partitions", type=int, metavar="N", help="for a new checkpoint: partitions of its state")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column, named_struct
-from tillstream.rules import VALUE_LIMIT
+from tillstream.rules import VALUE_LIMITS
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -43,5 +43,5 @@ def watermark_timestamp(time_ms: ColumnOrName, grid_ms: int = 1) -> Column:
     Spark's watermark starts at the epoch, so it would drop a negative time before having seen anything. The
     shift puts every time above zero and keeps windows of ``grid_ms`` aligned. It never shows in a result.
     """
-    shift_ms = (VALUE_LIMIT // grid_ms + 1) * grid_ms
+    shift_ms = (VALUE_LIMITS["event_time"] // grid_ms + 1) * grid_ms
     return F.timestamp_millis(as_column(time_ms) + shift_ms)

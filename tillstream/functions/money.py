@@ -25,4 +25,6 @@ def exact_sum(amount: ColumnOrName) -> Column:
 
 def round_cents(total: ColumnOrName) -> Column:
     """A total as shown: a double rounded to cents, with halves going up, so that -0.005 gives 0.0."""
-    return F.floor(as_column(total).cast("double") * 100 + 0.5) / 100.0
+    value = as_column(total).cast("double")
+    # A greater double is whole already, and its cents would not fit the integer that ``floor`` returns.
+    return F.when(F.abs(value) < 2**53, F.floor(value * 100 + 0.5) / 100.0).otherwise(value)

@@ -11,7 +11,8 @@ counts.
 Any other payload is rejected as ``empty``, ``malformed`` or ``bad_field``.
 """
 
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import named_struct, sealed
 from tillstream.functions.lines import print_double
 from tillstream.functions.numbers import finite_double, is_finite, truncated_long
-from tillstream.rules import VALUE_LIMIT
+from tillstream.rules import VALUE_LIMITS
 from tillstream.schemas import QUARANTINE, TRANSACTION
 
 # The JSON names of a transaction's fields, in the order they are written, and the columns they fill.
@@ -110,11 +111,12 @@ def _reading_steps(context: SparkContext) -> dict[str, Column]:
     }
 
 
-def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
+def decode(messages: DataFrame, require_user: bool = False, computes_with: Sequence[str] = ()) -> DataFrame:
     """Add to every message its transaction's columns and ``reason``, which is null if the message is valid.
 
     ``amount_defaulted`` and ``time_defaulted`` tell a missing number from a written zero. With ``require_user``,
-    a valid message without a user is rejected as ``no_user``.
+    a valid message without a user is rejected as ``no_user``. Streams and batch jobs alike name the numbers that they
+    ``computes_with``; one that the arithmetic cannot hold is then rejected as ``out_of_range``.
     """
     read = messages
     for name, step in _reading_steps(messages.sparkSession.sparkContext).items():
@@ -131,13 +133,14 @@ def decode(messages: DataFrame, require_user: bool = False) -> DataFrame:
         time_defaulted=fields["eventTime"].isNull(),
         reason=F.coalesce(fields["defect"], unusable),
     )
-    return read.select(*messages.columns, sealed(decoded))
+    return reduce(_reject_out_of_range, computes_with, read.select(*messages.columns, sealed(decoded)))
 
 
-def reject_out_of_range(decoded: DataFrame, column: str) -> DataFrame:
-    """Also reject, as ``out_of_range``, the valid messages whose amount or time is too large to compute with."""
-    too_large = (F.col(column) >= VALUE_LIMIT) | (F.col(column) <= -VALUE_LIMIT)
-    return decoded.withColumn("reason", F.coalesce("reason", F.when(too_large, "out_of_range")))
+def _reject_out_of_range(decoded: DataFrame, column: str) -> DataFrame:
+    """The value itself is blanked, since a reject may pass through an aggregation on its way to the quarantine."""
+    fits = F.col(column).between(-VALUE_LIMITS[column], VALUE_LIMITS[column])
+    reason = F.coalesce("reason", F.when(~fits, "out_of_range"))
+    return decoded.withColumns({"reason": reason, column: F.when(fits, F.col(column))})
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -9,24 +9,22 @@ from tillstream.operators.watermarks import TOO_LATE, has_lateness, window_end,
 from tillstream.rules import DEFAULT_WINDOWS
 from tillstream.sinks.tables import save_table
 from tillstream.sources.tables import read_messages, read_records
-from tillstream.storage import work_folder
-
-
-def _too_late(records: DataFrame) -> DataFrame:
-    return with_lateness(records).where(has_lateness(TOO_LATE)).select(*records.columns)
+from tillstream.storage import materialize, work_folder
 
 
 def record_lateness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record's window, the watermark it met and its class. The too-late ones go to the table ``too_late``."""
     records = read_records(spark, data_dir)
-    save_table(_too_late(records), work_folder(spark, output), "too_late")
-    stamped = with_watermark(records)
+    stamped = materialize(with_watermark(records))
+    save_table(stamped.where(has_lateness(TOO_LATE)).select(*records.columns), work_folder(spark, output), "too_late")
     return stamped.select("record_id", "watermark", "window_start", window_end(DEFAULT_WINDOWS), "lateness")
 
 
 def late_records_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """In one batch, the whole records that the late-data job sets aside as too late, with their log lines."""
-    return _too_late(read_records(spark, data_dir)).withColumn("line", format_line("late"))
+    records = read_records(spark, data_dir)
+    too_late = with_lateness(records).where(has_lateness(TOO_LATE))
+    return too_late.select(*records.columns, format_line("late").alias("line"))
 
 
 def lateness_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,11 @@ def late_log_repair(spark: SparkSession, data_dir: str, output: str | None = Non
     schema = schema_of(*key, "logged_count", "late_count", "repaired_count")
     table = UpsertTable(work_folder(spark, output) / "windows", schema, key)
 
-    logged = logs.logged_counts(lines).withColumns({"late_count": F.lit(0), "repaired_count": F.col("logged_count")})
-    table.upsert(logged, table.next_batch_id())
-
-    late, loaded = logs.late_counts(lines), table.read().select(F.struct(*key).alias("key"), "logged_count")
-    repaired = late.join(loaded, F.struct(*key) == F.col("key"), "left").fillna(0, "logged_count")
-    table.upsert(repaired.withColumn("repaired_count", F.try_add("logged_count", "late_count")), table.next_batch_id())
+    # Each step keeps the count that the other one stored, so a rerun that dies halfway undoes no repair.
+    for counts, kept in ((logs.logged_counts(lines), "late_count"), (logs.late_counts(lines), "logged_count")):
+        stored = table.read().select(F.struct(*key).alias("key"), kept)
+        both = counts.join(stored, F.struct(*key) == F.col("key"), "left").fillna(0, kept)
+        table.upsert(both.withColumn("repaired_count", F.try_add("logged_count", "late_count")), table.next_batch_id())
     return table.read()
 
 

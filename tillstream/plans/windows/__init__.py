@@ -104,7 +104,7 @@ def window_totals_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_totals_partitioned_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window summaries of the topic if each partition keeps its own watermark and the slowest closes a window."""
-    records = codec.accepted(codec.decode(read_messages(spark, data_dir)))
+    records = codec.accepted(codec.decode(read_messages(spark, data_dir), computes_with=WindowSummaryJob.computes_with))
     needed = records.select("partition_id", *ARRIVAL_ORDER, "category", "amount", "event_time")
     return windows.partitioned_summaries(materialize(needed))
 
@@ -123,7 +123,8 @@ def window_totals_backfill(spark: SparkSession, data_dir: str, output: str | Non
     """Rebuild the table ``windows`` from all valid messages, however late; the others go to ``quarantine``."""
     folder = work_folder(spark, output)
     keys = {"window_start": floor_to("event_time", DEFAULT_WINDOWS.size_ms), "category": F.col("category")}
-    totals, rejects = aggregate_valid(codec.decode(read_messages(spark, data_dir)), keys, windows.count_and_total())
+    decoded = codec.decode(read_messages(spark, data_dir), computes_with=WindowSummaryJob.computes_with)
+    totals, rejects = aggregate_valid(decoded, keys, windows.count_and_total())
     save_table(rejects, folder, "quarantine")
     return save_table(windows.as_summaries(totals), folder, "windows")
 

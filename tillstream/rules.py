@@ -12,8 +12,9 @@ CHECKPOINT_INTERVAL_MS = 10_000
 MAX_FILE_BYTES = 64 * 1024 * 1024
 MAX_FILE_AGE_MS = 10_000
 
-# Arithmetic on amounts and times is safe below this size. As milliseconds it is some 31,000 years.
-VALUE_LIMIT = 10**15
+# What the arithmetic can hold. An exact total has room for a thousand amounts of this size, and Spark's timestamps
+# for this many milliseconds, some 140,000 years, on either side of the epoch.
+VALUE_LIMITS = {"amount": 10**18, "event_time": 2**52}
 
 
 @dataclass(frozen=True)

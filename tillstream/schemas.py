@@ -41,10 +41,8 @@ COLUMN_TYPES: dict[str, DataType] = {
     "at_ms": LongType(),
     "first_ms": LongType(),
     "last_activity_ms": LongType(),
-    "last_category": StringType(),
     "alert_ms": LongType(),
     "alerts": LongType(),
-    "active": BooleanType(),
     # Text logs
     "run_id": LongType(),
     "sink": StringType(),

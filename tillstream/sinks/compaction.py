@@ -1,42 +1,45 @@
 """Rewriting many tiny text files as a few large ones."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.logs import LINE_KEY, committed
+from tillstream.operators.scan import running_count, scan
 from tillstream.rules import MAX_FILE_BYTES
-from tillstream.sinks.text import LineSizes
+from tillstream.session import shuffle_partitions
+from tillstream.sinks.text import bytes_between_cuts, line_bytes
 from tillstream.storage import Folder, materialize
 
 _FOLDER_KEY = ["sink", "hour_folder"]
 _LINE_ORDER = [*_FOLDER_KEY, *LINE_KEY]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Ranges are cut from a sample. Aiming below the limit keeps a slightly large one from spilling into a tiny file.
-_TARGET_FILL = 0.85
-
 
 def _folder_contents(lines: DataFrame) -> DataFrame:
     """Per folder, what it must hold."""
     return lines.groupBy(*_FOLDER_KEY).agg(
         F.count_distinct("run_id", "file_name").alias("source_files"),
         F.count("*").alias("line_count"),
-        F.sum(F.octet_length("line") + 1).alias("byte_count"),
+        F.sum(line_bytes()).alias("byte_count"),
+        F.max(line_bytes()).alias("longest_line"),
     )
 
 
-def _write_folders(lines: DataFrame, target: Folder, largest_folder: int, max_file_bytes: int) -> None:
-    """Give each task about a file's worth of lines: whole folders if every one fits a file, and else ranges."""
-    sizes = LineSizes.of(lines)
-    per_file = sizes.lines_per_file(max_file_bytes)
-    if largest_folder <= per_file:
-        placed = lines.repartition(*_FOLDER_KEY)
-    else:
-        placed = lines.repartitionByRange(math.ceil(sizes.count / per_file / _TARGET_FILL), *_LINE_ORDER)
-    ordered = placed.sortWithinPartitions(*_LINE_ORDER).drop(*LINE_KEY)
-    ordered.write.partitionBy(*_FOLDER_KEY).option("maxRecordsPerFile", per_file).text(target.path)
+def _write_folders(lines: DataFrame, target: Folder, contents: DataFrame, max_file_bytes: int) -> None:
+    """Cut each folder by its own running bytes. Its files go to consecutive tasks, whose numbers order their names."""
+    steps = contents.withColumn("step", bytes_between_cuts(F.col("longest_line"), max_file_bytes))
+    files = F.ceil(F.col("byte_count") / F.col("step"))
+    most_files, all_bytes, line_count = steps.agg(F.max(files), F.sum("byte_count"), F.sum("line_count")).first()
+    first_tasks = max(all_bytes // max_file_bytes, shuffle_partitions(target.spark))
+
+    before = {"bytes_before": running_count(line_bytes(), inclusive=False)}
+    measured = scan(lines, _FOLDER_KEY, LINE_KEY, before, line_count)
+    numbered = measured.join(broadcast_if_small(steps.select(*_FOLDER_KEY, "step")), _FOLDER_KEY)
+    task = F.pmod(F.xxhash64(*_FOLDER_KEY), F.lit(first_tasks)) + F.expr("zeroifnull(bytes_before) div step")
+    placed = numbered.withColumn("task", task.cast("int")).repartitionById(first_tasks + most_files, "task")
+    ordered = placed.sortWithinPartitions(*_LINE_ORDER).select(*_FOLDER_KEY, "line")
+    ordered.write.partitionBy(*_FOLDER_KEY).text(target.path)
 
 
 def _written_files(target: Folder) -> DataFrame:
@@ -54,12 +57,12 @@ def compact(lines: DataFrame, output: Folder, max_file_bytes: int = MAX_FILE_BYT
     place of an earlier run's only after every one has been found to have the size of its lines.
     """
     source = materialize(committed(lines).select(*_LINE_ORDER, "line").distinct())
-    expected = materialize(_folder_contents(source))
-    largest_folder = expected.agg(F.max("line_count")).first()[0]
-    if largest_folder is None:
+    contents = materialize(_folder_contents(source))
+    expected = contents.drop("longest_line")
+    if contents.isEmpty():
         return expected.withColumn("written_files", F.lit(0).cast("bigint"))
     with output.draft() as draft:
-        _write_folders(source, draft, largest_folder, max_file_bytes)
+        _write_folders(source, draft, contents, max_file_bytes)
         report = materialize(expected.join(_written_files(draft), _FOLDER_KEY, "left"))
         if wrong := report.where(~F.col("byte_count").eqNullSafe(F.col("written_bytes"))).first():
             raise OSError(f"a compacted folder does not match its input: {wrong}")

@@ -16,7 +16,7 @@ class ResultSink:
 
     The results are thus computed once, and the log agrees with the table even if the job dies between the two.
     ``line`` renders a row. The lines of a file follow ``order``, whose first column is the time that picks their
-    hourly folder. Like Spark's console sink, the echo shows only the first ``echo_lines`` lines of a batch.
+    hourly folder.
     """
 
     name: str
@@ -24,16 +24,11 @@ class ResultSink:
     log: TextLog
     line: Column
     order: Sequence[str]
-    echo_lines: int = 0
 
     def write(self, results: DataFrame, batch_id: int) -> None:
         # In time order the table's files can be pruned by time, and the log's own sort finds little left to do.
         self.table.write(results.sortWithinPartitions(*self.order), batch_id)
-        lines = self.read([batch_id])
-        count = self.log.write(lines, batch_id, self.order)
-        if count and self.echo_lines:
-            shown = [row.line for row in lines.select("line").take(min(self.echo_lines, count))]
-            print(f"-- {self.name}, batch {batch_id}: {len(shown)} of {count} lines\n" + "\n".join(shown), flush=True)
+        self.log.write(self.read([batch_id]), batch_id, self.order)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The committed results with their lines. Unlike the log, this keeps a value with a line break whole."""

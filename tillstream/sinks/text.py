@@ -1,74 +1,69 @@
-"""UTF-8 text logs in hourly folders."""
+"""UTF-8 text logs in hourly folders, and their echo on the console."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.rules import MAX_FILE_BYTES
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.storage import Folder
 
-# Line lengths are measured in this many classes per doubling.
-_CLASSES_PER_DOUBLING = 8
 
+def line_bytes() -> Column:
+    return F.octet_length("line") + 1
 
-@dataclass(frozen=True)
-class LineSizes:
-    """A histogram of line sizes, as pairs of the greatest size in a class and its number of lines."""
 
-    classes: list[tuple[int, int]]
+def bytes_between_cuts(longest_line: Column, max_file_bytes: int) -> Column:
+    """Text that is cut this often, each time at the next line end, makes files within the limit.
 
-    @classmethod
-    def of(cls, lines: DataFrame) -> "LineSizes":
-        size = F.octet_length("line") + 1
-        bars = lines.groupBy(F.floor(F.log2(size) * _CLASSES_PER_DOUBLING)).agg(F.max(size), F.count("*"))
-        return cls([(longest, count) for _, longest, count in bars.collect()])
-
-    @property
-    def count(self) -> int:
-        return sum(count for _, count in self.classes)
+    Only a line of more than half the limit can take its file beyond it.
+    """
+    return F.greatest(max_file_bytes - longest_line, F.lit(max(max_file_bytes // 2, 1)))
 
-    def lines_per_file(self, max_bytes: int) -> int:
-        """How many lines fit in ``max_bytes`` even if they are the longest ones; at least one.
 
-        Spark limits files by rows. This turns a limit in bytes into one without letting a few huge lines shrink
-        every file.
-        """
-        fitted, room = 0, max_bytes
-        for size, count in sorted(self.classes, reverse=True):
-            taken = min(count, room // size)
-            fitted, room = fitted + taken, room - taken * size
-            if taken < count:
-                break
-        return max(fitted, 1)
+def _echoed(lines: DataFrame) -> DataFrame:
+    """Print each line to the standard output of the executor that it passes through."""
+    return lines.where(F.java_method(F.lit("scala.Console"), F.lit("println"), "line").isNotNull())
 
 
 class TextLog:
     """Text files under ``hour_folder=<hour>/batch_id=<n>``. An hour's share of a batch appears whole, and once.
 
-    Every batch closes its files, so they roll at the job's trigger interval as well as at ``max_file_bytes``.
+    Every batch closes its files, so they roll at the job's trigger interval as well as at ``max_file_bytes``. With
+    ``echo``, every line is also printed as it is written, so a repeated task or batch prints its lines again.
     """
 
-    def __init__(self, folder: Folder, max_file_bytes: int = MAX_FILE_BYTES):
+    def __init__(self, folder: Folder, max_file_bytes: int = MAX_FILE_BYTES, echo: bool = False):
         self.folder = folder
         self.max_file_bytes = max_file_bytes
+        self.echo = echo
 
-    def write(self, lines: DataFrame, batch_id: int, order: Sequence[str]) -> int:
-        """Commit a batch of rows with ``hour_folder`` and ``line``, each file in ``order``; returns their number."""
-        sizes = LineSizes.of(lines)
-        if not sizes.count:
-            return 0
+    def write(self, lines: DataFrame, batch_id: int, order: Sequence[str]) -> None:
+        """Commit a batch of rows with ``hour_folder`` and ``line``, each file in ``order``."""
         ordered = lines.sortWithinPartitions("hour_folder", *order).select("hour_folder", "line")
-        writer = ordered.write.partitionBy("hour_folder")
         with self.folder.draft() as draft:
-            writer.option("maxRecordsPerFile", sizes.lines_per_file(self.max_file_bytes)).text(draft.path)
+            (_echoed(ordered) if self.echo else ordered).write.partitionBy("hour_folder").text(draft.path)
             for hour in draft.names():
                 target = self.folder / hour / f"{BATCH_ID}={batch_id}"
                 if not target.exists():
-                    (draft / hour).move_to(target)
-        return sizes.count
+                    self._rolled(draft / hour, draft / f"_rolled-{hour}").move_to(target)
+
+    def _rolled(self, written: Folder, spare: Folder) -> Folder:
+        """The folder itself if its files are within the limit, and else a copy in which they are cut by their bytes.
+
+        Spark's writer can limit only rows, but its text reader divides a file by bytes, at line ends.
+        """
+        if written.largest_file_bytes() <= self.max_file_bytes:
+            return written
+        spark = self.folder.spark.newSession()
+        lines = spark.read.schema("line string").text(written.path, lineSep="\n")
+        step = lines.agg(bytes_between_cuts(F.max(line_bytes()), self.max_file_bytes)).first()[0]
+        # At this cost of opening a file, no task takes a second piece.
+        for setting in ("maxPartitionBytes", "openCostInBytes"):
+            spark.conf.set(f"spark.sql.files.{setting}", step)
+        lines.write.text(spare.path)
+        return spare
 
     def read(self) -> DataFrame:
         """The committed text, split at line feeds: ``line``, ``hour_folder`` and ``batch_id``."""

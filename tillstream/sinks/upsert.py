@@ -1,73 +1,71 @@
 """A keyed table on plain Parquet, for want of a table format with MERGE."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.sinks.batches import BATCH_ID, BatchTable
 from tillstream.storage import Folder
 
-# Keys are broadcast as 8-byte hashes, so this many take some 50 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+_TIER = "tier"
 
 
 class UpsertTable:
     """One current row per key.
 
-    A batch stores only the rows it changes, so its cost does not grow with the table. Readers take the newest row
-    of each key. After ``fold_every`` batches the changes are folded into a new base, which bounds their work.
+    A batch stores only the rows it changes and reads nothing. Readers merge the versions of each key: they take the
+    newest, or apply ``merges``, which has an associative aggregate for each column.
+
+    ``fold_every`` batches are folded into one part, as many of those parts into a larger one, and so on. So readers
+    open few parts, and a fold touches only what has changed since the last fold of its tier, never the whole table.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], fold_every: int = 32):
+    def __init__(
+        self, folder: Folder, schema: StructType, keys: Sequence[str], fold_every: int = 32, merges: Sequence[Column] = ()
+    ):
+        self.folder = folder
         self.schema = schema
         self.keys = keys
         self.fold_every = fold_every
-        self._bases = BatchTable(folder / "base", schema)
-        self._changes = BatchTable(folder / "changes", schema)
-
-    def _changes_since(self, base: int | None, before: int | None) -> list[int]:
-        ids = self._changes.batch_ids()
-        return [n for n in ids if (base is None or n > base) and (before is None or n < before)]
-
-    def _versions(self, before: int | None) -> DataFrame:
-        base = self._bases.latest(before)
-        changes = self._changes.read(self._changes_since(base, before))
-        return changes if base is None else changes.unionByName(self._bases.read([base]))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_ID)))
-        return versions.withColumn("age", age).where("age = 1").select(*self.schema.names)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._versions(before=None))
-
-    def look_up(self, rows: DataFrame, row_limit: int, before: int) -> DataFrame:
-        """Join to ``rows``, which number at most ``row_limit``, what the table held for their keys before a batch.
-
-        If they are few enough, their keys filter the scan of the table, so that only the rows sought are shuffled.
-        """
-        versions, key_hash = self._versions(before), F.xxhash64(*self.keys)
-        if row_limit <= MAX_BROADCAST_KEYS:
-            sought = F.broadcast(rows.select(key_hash.alias("sought")))
-            versions = versions.join(sought, key_hash == F.col("sought"), "left_semi")
-        return rows.join(self._newest(versions), list(self.keys), "left")
+        self._merges = merges or [F.max_by(name, BATCH_ID).alias(name) for name in schema.names if name not in keys]
+        self._tiers: dict[int, BatchTable] = {}
+        self._kept_batches = int(folder.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
+
+    def _tier(self, number: int) -> BatchTable:
+        """Tier 0 has the single batches. A folded part has the id of the last batch in it."""
+        return self._tiers.setdefault(number, BatchTable(self.folder / f"{_TIER}={number}", self.schema))
+
+    def _parts(self, through: int | None = None) -> dict[int, list[int]]:
+        """Per tier, the parts that together hold every batch once."""
+        parts, covered = {}, -1
+        for tier in sorted({0, *self.folder.numbers(_TIER)}, reverse=True):
+            parts[tier] = [n for n in self._tier(tier).batch_ids() if n > covered and (through is None or n <= through)]
+            covered = max(parts[tier], default=covered)
+        return parts
+
+    def _merged(self, parts: dict[int, list[int]]) -> DataFrame:
+        versions = reduce(DataFrame.unionByName, (self._tier(tier).read(ids) for tier, ids in parts.items()))
+        return versions.groupBy(*self.keys).agg(*self._merges).select(*self.schema.names)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The current rows, or those after one of the batches that a checkpoint still keeps."""
+        return self._merged(self._parts(through))
 
     def next_batch_id(self) -> int:
-        return max(self._bases.next_batch_id(), self._changes.next_batch_id())
+        return max((n for ids in self._parts().values() for n in ids), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, one per key. Batch ids must rise; repeating one changes nothing."""
-        base = self._bases.latest()
-        if base is not None and batch_id <= base:
+        """Insert or merge ``rows``, one per key. Batch ids must rise; repeating one changes nothing."""
+        if batch_id < self.next_batch_id():
             return
-        self._changes.write(rows, batch_id)
-        pending = self._changes_since(base, None)
-        if len(pending) >= self.fold_every:
-            self._bases.write(self.read(), pending[-1])
-            if base is not None:
-                # What the last fold replaced goes only now, so that readers who began before it can finish.
-                self._bases.expire(before=base)
-                self._changes.expire(before=base + 1)
+        self._tier(0).write(rows, batch_id)
+        tier = 0
+        while len(waiting := self._parts()[tier]) >= self.fold_every:
+            self._tier(tier + 1).write(self._merged({tier: waiting}), batch_id)
+            # Folded parts stay for a while, for readers who began earlier and for savepoints of earlier batches.
+            if (folded := self._tier(tier + 1).latest(before=batch_id - self._kept_batches)) is not None:
+                self._tier(tier).expire(before=folded + 1)
+            tier += 1

@@ -2,14 +2,14 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.operators.codec import encode
 from tillstream.schemas import MESSAGES
 from tillstream.session import shuffle_partitions
-from tillstream.sources.topics import DEFAULT_PARTITIONS, EARLIEST, ReadPosition, WritableTopic, routing_hash
+from tillstream.sources.topics import EARLIEST, ReadPosition, WritableTopic, batch_rows, routing_hash
 
 # Where the transactions are published unless a job is told otherwise.
 DEFAULT_BROKERS = "localhost:9092"
@@ -25,8 +25,9 @@ _EARLIEST_OFFSET = -2
 class KafkaTopic(WritableTopic):
     """A topic of raw messages. A message's arrival time is its broker timestamp.
 
-    ``partitions`` must be the topic's number of partitions for a job to start from a savepoint. ``options`` go to
-    the connector as they are, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    The connector can seek only if it is given an offset for every partition. So a job that starts from a savepoint
+    skips the messages that it has read, unless ``partitions`` tells the topic's number of partitions. ``options`` go
+    to the connector as they are, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
     connector = "kafka"
@@ -37,7 +38,7 @@ class KafkaTopic(WritableTopic):
         spark: SparkSession,
         brokers: str = DEFAULT_BROKERS,
         name: str = DEFAULT_TOPIC,
-        partitions: int = DEFAULT_PARTITIONS,
+        partitions: int | None = None,
         options: dict[str, str] | None = None,
     ):
         super().__init__(spark, MESSAGES)
@@ -47,13 +48,16 @@ class KafkaTopic(WritableTopic):
 
     def read_options(self, consumer: str, start: ReadPosition = EARLIEST) -> dict[str, str]:
         """The connector's options for one job, which reads under a consumer group of its own."""
-        offsets = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
+        offsets = dict.fromkeys(range(self.partitions or 0), _EARLIEST_OFFSET)
         for partition, msg_id in start.next_msg_ids.items():
             offsets[partition] = (msg_id - partition + _PARTITION_SLOTS - 1) // _PARTITION_SLOTS
+        seeks = self.partitions and start.next_msg_ids
         return {
             "kafka.group.id": consumer,
             "subscribe": self.name,
-            "startingOffsets": json.dumps({self.name: offsets}) if start.next_msg_ids else "earliest",
+            "startingOffsets": json.dumps({self.name: offsets}) if seeks else "earliest",
+            # A backlog is taken in batches of this size, each with a checkpoint of its own.
+            "maxOffsetsPerTrigger": str(batch_rows(self.spark)),
             # Without this a partition is read by one task, however much of the topic it holds.
             "minPartitions": str(shuffle_partitions(self.spark)),
             **self.options,
@@ -78,7 +82,10 @@ class KafkaTopic(WritableTopic):
 
     def stream(self, consumer: str, start: ReadPosition = EARLIEST) -> DataFrame:
         received = self.spark.readStream.load(format=self.connector, **self.read_options(consumer, start))
-        return self.as_messages(received)
+        return self.as_messages(received).where(start.is_unread())
+
+    def delivered_ms(self) -> Column:
+        return F.col("arrival_ms")
 
     def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
         return before.past(rows)
@@ -86,6 +93,7 @@ class KafkaTopic(WritableTopic):
     def publish(self, records: DataFrame) -> None:
         """Encode records and send them keyed by user, each user's in arrival order.
 
-        Delivery is at least once: a task that is retried sends its messages again.
+        Delivery is at least once: a task that is retried sends its messages again. One task sends all records of a
+        user, so a large table should go through ``PublishJob``, which hands it over in bounded slices.
         """
         self.as_outgoing(records).write.save(format=self.connector, mode="append", topic=self.name, **self.options)

@@ -11,14 +11,9 @@ from tillstream.functions.clock import floor_to
 from tillstream.operators.records import arrival_span
 from tillstream.operators.slicing import cut_points, with_slice
 from tillstream.session import shuffle_partitions
-from tillstream.sources.topics import FolderTopic, TableTopic
+from tillstream.sources.topics import FolderTopic, TableTopic, batch_rows
 from tillstream.storage import Folder, work_folder
 
-# The session setting for the size of a replayed micro-batch. The default follows the shuffle partitions, which
-# are chosen for the cluster's full size even while dynamic allocation has started few executors.
-BATCH_ROWS_SETTING = "spark.tillstream.replay.batchRows"
-_BATCH_ROWS_PER_PARTITION = 1_000_000
-
 # Every state partition writes files in every batch, so a table gets no more of them than one per this many rows.
 _ROWS_PER_STATE_PARTITION = 100_000
 
@@ -31,11 +26,6 @@ class Consumer(Protocol):
         """Return once everything delivered so far is committed."""
 
 
-def _batch_rows(spark: SparkSession) -> int:
-    chosen = spark.conf.get(BATCH_ROWS_SETTING, None)
-    return int(chosen or _BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark))
-
-
 class Replay:
     """Delivers a table of messages or records to ``topic``, one micro-batch at a time.
 
@@ -54,7 +44,7 @@ class Replay:
             count = self.span.last_ms // period_ms - self.span.first_ms // period_ms + 1
             pieces = rows.withColumn("piece", floor_to("arrival_ms", period_ms))
         else:
-            count = math.ceil(self.span.rows / _batch_rows(table.spark))
+            count = math.ceil(self.span.rows / batch_rows(table.spark))
             order = ("arrival_ms", "msg_id" if "msg_id" in rows.columns else "record_id")
             pieces = with_slice(rows, "piece", order, cut_points(rows, order, count, self.span.rows))
 

@@ -13,12 +13,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.operators.codec import encode
 from tillstream.schemas import MESSAGES
+from tillstream.session import shuffle_partitions
 from tillstream.storage import Folder
 
 DEFAULT_PARTITIONS = 16
 
 DELIVERY = "delivery"
 
+# The session setting for the most rows in a micro-batch of a broker topic or a replay. The default follows the shuffle
+# partitions, which are chosen for the cluster's full size even while dynamic allocation has started few executors.
+BATCH_ROWS_SETTING = "spark.tillstream.replay.batchRows"
+_BATCH_ROWS_PER_PARTITION = 1_000_000
+
+
+def batch_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_ROWS_SETTING, None) or _BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark))
+
 
 @dataclass(frozen=True)
 class ReadPosition:
@@ -70,6 +80,10 @@ class Topic(ABC):
     def position_after(self, rows: DataFrame, before: ReadPosition) -> ReadPosition:
         """Where a reader stands after a micro-batch."""
 
+    @abstractmethod
+    def delivered_ms(self) -> Column:
+        """For a row of ``stream``: when, by the wall clock, it was written to the topic."""
+
 
 class WritableTopic(Topic):
     """A topic that records can be published to."""
@@ -95,6 +109,9 @@ class _FileTopic(Topic):
         last = rows.agg(F.max(DELIVERY)).first()[0]
         return before if last is None else ReadPosition(before.next_msg_ids, last + 1)
 
+    def delivered_ms(self) -> Column:
+        return F.unix_millis("_metadata.file_modification_time")
+
     def _file_stream(self, path: str, schema: StructType) -> DataFrame:
         # A file may have been written long before it is delivered, so none is too old to be read.
         return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)

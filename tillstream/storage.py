@@ -69,6 +69,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def largest_file_bytes(self) -> int:
+        return max((status.getLen() for status in self._file_system.listStatus(self._location)), default=0)
+
     def numbers(self, column: str) -> list[int]:
         """The values of the partition folders named ``<column>=<number>``, ascending."""
         prefix = f"{column}="

@@ -1,9 +1,8 @@
 """Jobs whose state is a built-in streaming aggregation, kept in Spark's state store."""
 
 from abc import abstractmethod
-from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.streaming.job import StreamJob
@@ -19,11 +18,13 @@ def _shared(rows: DataFrame) -> DataFrame:
     return packed.repartition("record_id").select(F.inline("row"))
 
 
-class AggregatingJob(StreamJob):
-    """Each batch holds what the aggregation emitted for it, beside the input rows that the job still needs."""
+def count_with_saved() -> Column:
+    """Aggregate over ``with_saved``: the count that a group was saved with, if any, plus its new rows."""
+    return (F.zeroifnull(F.max("saved_count")) + F.count_if(F.col("saved_count").isNull())).alias("txn_count")
+
 
-    # Whether ``process`` reads the batch's records as well as the aggregation's output.
-    processes_records: ClassVar[bool] = True
+class AggregatingJob(StreamJob):
+    """Each batch holds what the aggregation emitted for it, beside the input rows."""
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
@@ -36,10 +37,12 @@ class AggregatingJob(StreamJob):
         self.emitted_columns = aggregated.columns
         absent = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name not in aggregated.columns}
         emitted = aggregated.withColumns(absent | {"is_emitted": F.lit(True)})
-
-        received = super().plan(rows)
-        if self.processes_records:
-            return received.unionByName(emitted, allowMissingColumns=True)
-        if self.decodes:
-            return received.where("reason IS NOT NULL").unionByName(emitted, allowMissingColumns=True)
-        return emitted
+        return super().plan(rows).unionByName(emitted, allowMissingColumns=True)
+
+    def with_saved(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows and, once, a table of the savepoint that the job began from. Its ``txn_count`` is ``saved_count``."""
+        schema = self.state_schemas[name]
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in rows.columns})
+        if (saved := self.checkpoint.origin_stream(name, schema)) is not None:
+            rows = rows.unionByName(saved, allowMissingColumns=True)
+        return rows.withColumnRenamed("txn_count", "saved_count")

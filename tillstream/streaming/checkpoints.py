@@ -5,7 +5,7 @@
 ``carried``
     Tables that one micro-batch hands to the next.
 ``progress``
-    The read position and greatest event time after each batch.
+    The read position, greatest event time and clock after each batch.
 ``origin``
     A copy of the savepoint that the job began from, if any.
 """
@@ -64,6 +64,9 @@ class Checkpoint:
     def progress_after(self, batch_id: int) -> Progress:
         if batch_id >= self.first_batch_id:
             return Progress.read(self._progress.folder_of(batch_id))
+        return self.origin_progress()
+
+    def origin_progress(self) -> Progress:
         return Progress.read(self._origin) if self._origin.exists() else Progress()
 
     def save_progress(self, progress: Progress, batch_id: int) -> None:

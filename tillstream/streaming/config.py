@@ -40,8 +40,8 @@ class JobConfig:
     idle_batches: bool = True
     # Whether the totals job and the monitor write a line per transaction. State and alerts do not depend on it.
     transaction_lines: bool = True
-    # How many lines of each batch the console shows.
-    echo_lines: int = 20
+    # Whether the executors print every line to their console.
+    echo: bool = True
     max_file_bytes: int = MAX_FILE_BYTES
     # Whether a rejected message fails the job instead of going to the quarantine.
     strict: bool = False

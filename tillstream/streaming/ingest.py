@@ -14,7 +14,6 @@ class IngestJob(StreamJob):
     """Logs one readable line per transaction, in the folder of its arrival hour, and stores it in a typed table."""
 
     name = "ingest_log_job"
-    state_schemas = {}
 
     def __init__(self, config: JobConfig):
         super().__init__(config)

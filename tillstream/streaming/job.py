@@ -6,18 +6,21 @@ across crashes and restarts.
 """
 
 import threading
+import time
+import traceback
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import ExitStack
 from typing import ClassVar, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.functions.clock import arrival_position
+from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position
 from tillstream.operators import codec
 from tillstream.operators.intake import InvalidMessageError
 from tillstream.schemas import QUARANTINE, RECORDS
@@ -28,12 +31,14 @@ from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
 from tillstream.streaming.checkpoints import Checkpoint
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.microbatch import MicroBatch
+from tillstream.streaming.microbatch import MicroBatch, latest
 from tillstream.streaming.savepoints import Progress, Savepoint
 
 # A job starts under settings of its own, which must not reach one that another thread is starting.
 _STARTING = threading.Lock()
 
+_POLL_SECONDS = 0.02
+
 
 class StreamJob(ABC):
     """A job over a topic of raw messages, which it decodes, or of typed records.
@@ -51,8 +56,8 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     # SQL settings that the job's results depend on.
     settings: ClassVar[dict[str, str]] = {}
-    # The tables that make up a savepoint; None if the job has no savepoints and resumes from its checkpoint only.
-    state_schemas: ClassVar[dict[str, StructType] | None] = None
+    # The tables that make up a savepoint.
+    state_schemas: ClassVar[dict[str, StructType]] = {}
 
     def __init__(self, config: JobConfig):
         self.config = config
@@ -63,6 +68,8 @@ class StreamJob(ABC):
         self.decodes = "payload" in config.topic.schema.names
         self.emitted_columns: list[str] = []
         self._tables: list[BatchTable | UpsertTable] = []
+        self._stopping = False
+        self._begun_batch_id = -1
         self.quarantine = self.add_table("quarantine", QUARANTINE)
 
     @abstractmethod
@@ -73,6 +80,10 @@ class StreamJob(ABC):
         """The settings that the job's state was built under, and which therefore cannot change at a restart."""
         return {}
 
+    def clock_after(self, batch: MicroBatch) -> int | None:
+        """Where the job's arrival clock stands at the end of a batch."""
+        return latest(batch.clock_before, batch.last_arrival, batch.last_tick)
+
     def set_aside(self, rejects: DataFrame, batch_id: int) -> None:
         """Keep the messages of a batch that the job cannot use."""
         self.quarantine.write(rejects, batch_id)
@@ -85,45 +96,51 @@ class StreamJob(ABC):
         self._tables.append(table := BatchTable(self.config.output / "tables" / name, schema))
         return table
 
-    def add_keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        self._tables.append(table := UpsertTable(self.config.output / "tables" / name, schema, keys))
+    def add_keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], merges: Sequence[Column] = ()
+    ) -> UpsertTable:
+        self._tables.append(table := UpsertTable(self.config.output / "tables" / name, schema, keys, merges=merges))
         return table
 
     def add_sink(
         self, name: str, schema: StructType, line: Column, order: Sequence[str], echo: bool = True
     ) -> ResultSink:
-        log = TextLog(self.config.output / "logs" / name, self.config.max_file_bytes)
-        echo_lines = self.config.echo_lines if echo else 0
-        self.sinks[name] = ResultSink(name, self.add_table(name, schema), log, line, order, echo_lines)
+        log = TextLog(self.config.output / "logs" / name, self.config.max_file_bytes, echo and self.config.echo)
+        self.sinks[name] = ResultSink(name, self.add_table(name, schema), log, line, order)
         return self.sinks[name]
 
+    def receive(self) -> DataFrame:
+        """The stream of the topic's rows, from where the job began."""
+        return self.config.topic.stream(self.name, self.checkpoint.origin_progress().position)
+
     def read(self) -> DataFrame:
         """The input stream with the columns of a record, plus ``reason`` and ``payload`` for rejects."""
-        origin = self.checkpoint.progress_after(self.checkpoint.first_batch_id - 1)
-        rows = self.config.topic.stream(self.name, origin.position)
+        rows = self.receive()
         if not self.decodes:
             return rows.withColumn("reason", F.lit(None).cast("string"))
-        decoded = codec.decode(rows, self.requires_user)
-        for column in self.computes_with:
-            decoded = codec.reject_out_of_range(decoded, column)
-        # A reject may pass through an aggregation, where it must neither count for a user nor overflow a sum.
-        blanked = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("user_id", *self.computes_with)}
-        return codec.without_valid_payloads(decoded).withColumns(blanked | {"record_id": F.col("msg_id")})
+        decoded = codec.decode(rows, self.requires_user, self.computes_with)
+        # A reject may pass through an aggregation, where it must not count for a user.
+        user = F.when(F.col("reason").isNull(), F.col("user_id"))
+        return codec.without_valid_payloads(decoded).withColumns({"user_id": user, "record_id": F.col("msg_id")})
 
     def plan(self, rows: DataFrame) -> DataFrame:
         """The stream that reaches ``foreachBatch``. In it, ``is_emitted`` is false for the rows of the input."""
         return rows.withColumn("is_emitted", F.lit(False))
 
     def _needed(self, rows: DataFrame) -> DataFrame:
-        """Without the columns that neither the job nor its bookkeeping reads, since a batch is cached whole."""
-        bookkeeping = {"record_id", "event_time", *self.config.topic.position_columns, *QUARANTINE.names}
-        return rows.select(*(name for name in rows.columns if name in bookkeeping or name in self.record_columns))
+        """Only what the job and its bookkeeping read, since a batch is cached whole. A reject keeps a little more."""
+        always = {*ARRIVAL_ORDER, "reason", *self.config.topic.position_columns, *self.record_columns}
+        of_rejects = [name for name in rows.columns if name in {"event_time", *QUARANTINE.names} - always]
+        blanked = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in of_rejects)
+        return rows.select(*(name for name in rows.columns if name in always), *blanked)
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        batch_id = self.checkpoint.first_batch_id + number
-        before = self._progress_after(batch_id - 1)
+        if self._stopping:
+            self._await_stop()
+        batch_id = self._begun_batch_id = self.checkpoint.first_batch_id + number
+        before = self.checkpoint.progress_after(batch_id - 1)
         with ExitStack() as scope:
-            batch = MicroBatch(batch_id, rows, self.record_columns, self.emitted_columns, before.max_event_time, scope)
+            batch = MicroBatch(batch_id, rows, self.record_columns, self.emitted_columns, before, scope)
             if batch.reject_count and self.config.strict:
                 error = codec.parse_error(F.min_by("payload", arrival_position("msg_id")))
                 raise InvalidMessageError(codec.rejected(batch.received).agg(error).first()[0])
@@ -132,13 +149,19 @@ class StreamJob(ABC):
     def _keep_books(self, batch: MicroBatch, before: Progress) -> None:
         if batch.reject_count:
             self.set_aside(codec.rejected(batch.received), batch.id)
-        if self.state_schemas is not None:
-            position = self.config.topic.position_after(batch.received, before.position)
-            self.checkpoint.save_progress(Progress(position, batch.peak_after, self.rules()), batch.id)
-
-    def _progress_after(self, batch_id: int) -> Progress:
-        """Only a job with savepoints notes its progress; for the others Spark's own offsets are enough."""
-        return Progress() if self.state_schemas is None else self.checkpoint.progress_after(batch_id)
+        position = self.config.topic.position_after(batch.received, before.position)
+        progress = Progress(position, batch.peak_after, self.rules(), self.clock_after(batch))
+        self.checkpoint.save_progress(progress, batch.id)
+
+    def _await_stop(self) -> None:
+        """Hold a batch back, untouched, until Spark interrupts the query's thread."""
+        try:
+            while True:
+                self.spark._jvm.Thread.sleep(1000)
+        except Py4JJavaError as interruption:
+            # Spark knows a stop by the first lines of this message, and overflows its stack on a long one.
+            first_lines = "".join(traceback.format_exception_only(interruption)).splitlines()[:2]
+            raise InterruptedError(" ".join(first_lines)) from None
 
     def _next_free_batch_id(self) -> int:
         return max(table.next_batch_id() for table in self._tables)
@@ -151,7 +174,8 @@ class StreamJob(ABC):
         """Start reading: where the checkpoint left off, or else at its savepoint or the earliest message."""
         if not self.checkpoint.query.exists() and self._next_free_batch_id() > self.checkpoint.first_batch_id:
             raise FileExistsError(f"{self.config.output.path} holds the output of a run with another checkpoint")
-        self._check_rules(self._progress_after(self.checkpoint.last_batch_id()))
+        self._check_rules(self.checkpoint.progress_after(self.checkpoint.last_batch_id()))
+        self._stopping, self._begun_batch_id = False, -1
         writer = (
             self.plan(self._needed(self.read()))
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")
@@ -178,6 +202,10 @@ class StreamJob(ABC):
         self.catch_up()
 
     def stop(self) -> None:
+        """Let the batch that is under way commit, begin no other, and end the query."""
+        self._stopping = True
+        while self.is_running and self.checkpoint.last_batch_id() < self._begun_batch_id:
+            time.sleep(_POLL_SECONDS)
         if self.query is not None:
             self.query.stop()
 
@@ -189,8 +217,6 @@ class StreamJob(ABC):
 
     def snapshot(self, batch_id: int | None = None) -> Savepoint:
         """The state and progress in one of the kept checkpoints, by default the last. The job may be running."""
-        if self.state_schemas is None:
-            raise ValueError(f"job {self.name!r} has no savepoints; it resumes from its checkpoint")
         if batch_id is None:
             batch_id = self.checkpoint.last_batch_id()
         elif batch_id not in self.checkpoint.batch_ids():
@@ -203,7 +229,7 @@ class StreamJob(ABC):
 
     def restore(self, savepoint: Savepoint) -> Self:
         """Make a job with a new checkpoint folder begin at a savepoint. Its batches follow any in the output."""
-        if self.state_schemas is None or savepoint.state.keys() != self.state_schemas.keys():
+        if savepoint.state.keys() != self.state_schemas.keys():
             raise ValueError(f"job {self.name!r} cannot start from a savepoint of {sorted(savepoint.state)}")
         self._check_rules(savepoint.progress)
         state = {

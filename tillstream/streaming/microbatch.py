@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import overridden
+from tillstream.streaming.savepoints import Progress
 
 # For the DataFrame code that works on a batch.
 _BATCH_SETTINGS = {
@@ -19,6 +20,10 @@ _BATCH_SETTINGS = {
 }
 
 
+def latest(*times: int | None) -> int | None:
+    return max(set(times) - {None}, default=None)
+
+
 class MicroBatch:
     """A batch that has been read and counted once, and stays cached until ``scope`` ends.
 
@@ -27,9 +32,11 @@ class MicroBatch:
     ``records``
         The usable ones among them.
     ``emitted``
-        What the job's streaming aggregation, if it has one, emitted for this batch.
+        What the job's own plan adds to the input: the output of a streaming aggregation, or ticks of a clock.
     ``peak_before``, ``peak_after``
         The greatest event time of all records before the batch, and of all up to its end. None without any.
+    ``clock_before``, ``last_arrival``, ``last_tick``
+        The job's clock before the batch, and the greatest arrival time of the received and of the emitted rows.
     """
 
     def __init__(
@@ -38,7 +45,7 @@ class MicroBatch:
         rows: DataFrame,
         record_columns: Sequence[str],
         emitted_columns: Sequence[str],
-        peak_before: int | None,
+        before: Progress,
         scope: ExitStack,
     ):
         self.id = batch_id
@@ -52,11 +59,17 @@ class MicroBatch:
         self.records = rows.where("is_record").select(*record_columns)
         self.emitted = rows.where("is_emitted").select(*emitted_columns)
 
-        self.record_count, self.reject_count, self.emitted_count, peak = rows.selectExpr(
-            "count_if(is_record)", "count(reason)", "count_if(is_emitted)", "max(event_time) FILTER (WHERE is_record)"
+        summary = rows.selectExpr(
+            "count_if(is_record)",
+            "count(reason)",
+            "count_if(is_emitted)",
+            "max(event_time) FILTER (WHERE is_record)",
+            "max(arrival_ms) FILTER (WHERE NOT is_emitted)",
+            "max(arrival_ms) FILTER (WHERE is_emitted)",
         ).first()
-        self.peak_before = peak_before
-        self.peak_after = max({peak, peak_before} - {None}, default=None)
+        self.record_count, self.reject_count, self.emitted_count, peak, self.last_arrival, self.last_tick = summary
+        self.clock_before, self.peak_before = before.clock_ms, before.max_event_time
+        self.peak_after = latest(peak, self.peak_before)
 
     @property
     def row_count(self) -> int:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import arrival_position
+from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position
 from tillstream.operators.resends import has_txn_id
-from tillstream.schemas import RECORDS
+from tillstream.schemas import RECORDS, schema_of
 from tillstream.streaming.aggregating import AggregatingJob
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.microbatch import MicroBatch
 
+# The job's state: the first arrival of every transaction id.
+FIRST_ARRIVALS = "first_arrivals"
+
 
 class ResendFilterJob(AggregatingJob):
     """Appends to a clean table the first record of each transaction id, and every record without an id.
@@ -21,6 +24,7 @@ class ResendFilterJob(AggregatingJob):
 
     name = "resend_dedup_stream"
     output_mode = "update"
+    state_schemas = {FIRST_ARRIVALS: schema_of("txn_id", *ARRIVAL_ORDER)}
 
     def __init__(self, config: JobConfig):
         super().__init__(config)
@@ -28,7 +32,11 @@ class ResendFilterJob(AggregatingJob):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         first = F.min(arrival_position())["record_id"].alias("record_id")
-        return rows.where(F.col("reason").isNull() & has_txn_id()).groupBy("txn_id").agg(first).drop("txn_id")
+        arrivals = self.with_saved(rows.where(F.col("reason").isNull() & has_txn_id()), FIRST_ARRIVALS)
+        return arrivals.groupBy("txn_id").agg(first).drop("txn_id")
+
+    def state_after(self, name: str, batch_id: int) -> DataFrame:
+        return self.checkpoint.aggregation_after(batch_id).select("key.txn_id", "value.min.*")
 
     def process(self, batch: MicroBatch) -> None:
         originals = batch.records.join(batch.emitted, "record_id", "left_semi")

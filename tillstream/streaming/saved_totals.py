@@ -55,7 +55,7 @@ class TotalsTable:
         position = before.progress.position.past(unread)
         if position == before.progress.position:
             return
-        decoded = codec.decode(unread, require_user=True)
+        decoded = codec.decode(unread, require_user=True, computes_with=["amount"])
         new, rejects = aggregate_valid(decoded, {"user_id": F.col("user_id")}, count_and_total())
 
         action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")

@@ -19,11 +19,12 @@ _PROGRESS_NOTE = "progress.json"
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a job has read, the greatest event time it has seen, and the rules it has applied."""
+    """How far a job has read, the greatest event time it has seen, the rules it has applied, and its clock."""
 
     position: ReadPosition = EARLIEST
     max_event_time: int | None = None
     rules: dict[str, int] = field(default_factory=dict)
+    clock_ms: int | None = None
 
     def write(self, folder: Folder) -> None:
         folder.write_note(_PROGRESS_NOTE, asdict(self))

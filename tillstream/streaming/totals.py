@@ -9,7 +9,7 @@ from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.records import of_known_users
 from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
-from tillstream.streaming.aggregating import AggregatingJob
+from tillstream.streaming.aggregating import AggregatingJob, count_with_saved
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.microbatch import MicroBatch
 
@@ -38,18 +38,9 @@ class RunningTotalsJob(AggregatingJob):
         self.totals = self.add_sink("totals", columns, line, ARRIVAL_ORDER)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        """Each saved user enters the stream once, as a row with the saved total and a ``saved_count``."""
-        no_saved_count = F.lit(None).cast("bigint").alias("saved_count")
-        additions = of_known_users(rows).select("user_id", exact("amount").alias("total"), no_saved_count)
-        saved = self.checkpoint.origin_stream(TOTALS, self.state_schemas[TOTALS])
-        if saved is not None:
-            additions = additions.unionByName(saved.withColumnRenamed("txn_count", "saved_count"))
-        saved_count = F.max("saved_count")
-        return additions.groupBy("user_id").agg(
-            (F.zeroifnull(saved_count) + F.count_if(F.col("saved_count").isNull())).alias("txn_count"),
-            F.sum("total").alias("total"),
-            saved_count.isNotNull().alias("restored"),
-        )
+        additions = self.with_saved(of_known_users(rows).select("user_id", exact("amount").alias("total")), TOTALS)
+        restored = F.max("saved_count").isNotNull().alias("restored")
+        return additions.groupBy("user_id").agg(count_with_saved(), F.sum("total").alias("total"), restored)
 
     def process(self, batch: MicroBatch) -> None:
         if batch.record_count and self.config.transaction_lines:

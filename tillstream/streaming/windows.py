@@ -11,6 +11,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tillstream.functions.clock import ARRIVAL_ORDER, watermark_timestamp
 from tillstream.functions.lines import format_line
@@ -18,10 +19,10 @@ from tillstream.functions.money import EXACT_TYPE, exact
 from tillstream.operators.estimates import user_sketch
 from tillstream.operators.resends import first_deliveries, has_txn_id
 from tillstream.operators.watermarks import ON_TIME, has_lateness, watermark_at, window_end, with_lateness, with_window
-from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY, as_summaries, count_and_total
+from tillstream.operators.windows import SUMMARY_COLUMNS, WINDOW_KEY, as_summaries
 from tillstream.schemas import RECORDS, schema_of
 from tillstream.session import run_together
-from tillstream.streaming.aggregating import AggregatingJob
+from tillstream.streaming.aggregating import AggregatingJob, count_with_saved
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.microbatch import MicroBatch
@@ -29,6 +30,8 @@ from tillstream.streaming.microbatch import MicroBatch
 # The state of a window job: the sums of the windows that have not expired, and for one job the ids seen in them.
 HELD_WINDOWS = "windows"
 SEEN_IDS = "ids"
+# The state of the job that estimates users: the count and the sketch of every window.
+SKETCHES = "sketches"
 
 _RESEND_IDENTITY = ["txn_id", "event_time"]
 
@@ -138,7 +141,7 @@ class PeriodicSummaryJob(AggregatingJob):
     name = "window_totals_periodic_stream"
     record_columns = ("category", "amount", "event_time")
     computes_with = ("amount", "event_time")
-    processes_records = False
+    state_schemas = WindowSummaryJob.state_schemas
     settings = {
         # Drop late rows by the same watermark that closes windows, not by that of the batch before.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -148,17 +151,29 @@ class PeriodicSummaryJob(AggregatingJob):
         super().__init__(config)
         self.summaries = self.add_table("windows", schema_of(*SUMMARY_COLUMNS))
 
+    def rules(self) -> dict[str, int]:
+        return {"size_ms": self.config.windows.size_ms, "delay_ms": self.config.windows.delay_ms}
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        rule = self.config.windows
+        """Spark's watermark starts afresh after a savepoint, so the saved windows take it back to where it was."""
+        rule, saved_peak = self.config.windows, self.checkpoint.origin_progress().max_event_time
+        was_open = F.coalesce(window_end(rule) > watermark_at(saved_peak, rule), F.lit(True))
+        records = with_window(rows.where("reason IS NULL"), rule).where(was_open).withColumn("total", exact("amount"))
+        event_time = F.coalesce("event_time", F.least(window_end(rule) - 1, F.lit(saved_peak)))
         return (
-            with_window(rows.where("reason IS NULL"), rule)
-            .withColumn("time", watermark_timestamp("event_time", rule.size_ms))
+            self.with_saved(records, HELD_WINDOWS)
+            .withColumn("time", watermark_timestamp(event_time, rule.size_ms))
             .withWatermark("time", f"{rule.delay_ms} milliseconds")
             .groupBy(F.window("time", f"{rule.size_ms} milliseconds"), *WINDOW_KEY)
-            .agg(*count_and_total())
+            .agg(count_with_saved(), F.sum("total").alias("total"))
             .drop("window")
         )
 
+    def state_after(self, name: str, batch_id: int) -> DataFrame:
+        count = (F.zeroifnull("value.max") + F.col("value.count")).alias("txn_count")
+        stored = self.checkpoint.aggregation_after(batch_id)
+        return stored.select("key.*", count, exact("value.sum").alias("total")).drop("window")
+
     def process(self, batch: MicroBatch) -> None:
         if batch.emitted_count:
             self.summaries.write(as_summaries(batch.emitted, self.config.windows), batch.id)
@@ -173,19 +188,30 @@ class WindowUsersJob(AggregatingJob):
     name = "approx_window_users_stream"
     record_columns = ("user_id", "category", "event_time")
     computes_with = ("event_time",)
-    processes_records = False
     output_mode = "update"
+    state_schemas = {SKETCHES: schema_of(*WINDOW_KEY, "txn_count", users=BinaryType())}
 
     def __init__(self, config: JobConfig):
         super().__init__(config)
         self.estimates = self.add_keyed_table("users", schema_of(*WINDOW_KEY, "txn_count", "user_estimate"), WINDOW_KEY)
 
+    def rules(self) -> dict[str, int]:
+        return {"size_ms": self.config.windows.size_ms}
+
+    @staticmethod
+    def _so_far(new_count: Column, new_users: Column, saved: Column) -> tuple[Column, Column]:
+        users = F.coalesce(F.hll_union(new_users, saved["users"]), new_users)
+        return (new_count + F.zeroifnull(saved["saved_count"])).alias("txn_count"), users
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        return (
-            with_window(rows.where("reason IS NULL"), self.config.windows)
-            .groupBy(*WINDOW_KEY)
-            .agg(F.count("*").alias("txn_count"), F.hll_sketch_estimate(user_sketch()).alias("user_estimate"))
-        )
+        records = self.with_saved(with_window(rows.where("reason IS NULL"), self.config.windows), SKETCHES)
+        saved = F.max(F.struct("saved_count", "users"))
+        count, users = self._so_far(F.count_if(F.col("saved_count").isNull()), user_sketch(), saved)
+        return records.groupBy(*WINDOW_KEY).agg(count, F.hll_sketch_estimate(users).alias("user_estimate"))
+
+    def state_after(self, name: str, batch_id: int) -> DataFrame:
+        count, users = self._so_far(F.col("value.count"), F.col("value.buf"), F.col("value.max"))
+        return self.checkpoint.aggregation_after(batch_id).select("key.*", count, users.alias("users"))
 
     def process(self, batch: MicroBatch) -> None:
         self.estimates.upsert(batch.emitted, batch.id)
