@@ -150,9 +150,10 @@ def test_compaction_keeps_every_committed_line_once_and_in_order(spark, data_dir
 
 
 def test_compaction_splits_a_large_folder(spark, stored_dir, folder, tmp_path):
-    report = compaction.compact(read_sink_lines(spark, stored_dir), folder, max_file_bytes=20_000).collect()
+    report = compaction.compact(read_sink_lines(spark, stored_dir), folder, max_file_bytes=5_000).collect()
     assert max(row.written_files for row in report) > 1
-    assert max(file.stat().st_size for file in visible_files(tmp_path)) <= 20_000
+    assert all(row.written_files <= row.byte_count / 3_500 + 1 for row in report)
+    assert max(file.stat().st_size for file in visible_files(tmp_path)) <= 5_000
     assert text_lines(tmp_path) == [line for rows in _committed_lines(stored_dir).values() for _, line in rows]
 
 
