@@ -14,8 +14,7 @@ from tillstream.llm import trees
 _FEATURE_BINS, _PAIR_BINS = 256, 32
 _TREE_DEPTH = 2
 _LEARNING_RATE = 0.1
-# About what the best of some hundred splits gains on pure noise, which keeps wrong labels out of the tables.
-_MIN_GAIN = 6.0
+_MIN_GAIN = 1.0
 
 
 class Term(NamedTuple):
