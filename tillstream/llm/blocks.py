@@ -19,6 +19,7 @@ _BLOCK_LEVEL = set(
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINERS = set("article body div html main section td".split())
 # Elements that may be left open, and the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCK_LEVEL - {"button"},
@@ -42,6 +43,8 @@ _ROLE_WORDS = {
     "content": "article content entry main post prose story",
 }
 _ROLES = {role: set(words.split()) for role, words in _ROLE_WORDS.items()}
+# What a text counts for the container that it is in, and for the two above that.
+_NEARNESS = (1.0, 0.7, 0.4)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -60,6 +63,9 @@ class Element:
     first_block: int = 0
     end_block: float = float("inf")
 
+    def holds(self, block: int) -> bool:
+        return self.first_block <= block < self.end_block
+
 
 class Block(NamedTuple):
     """``holder`` is the block-level element of the text, ``element`` the outermost one that has a part of it."""
@@ -148,14 +154,16 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the features that each block has."""
-    densest = _densest_container(blocks)
-    page = "marked" if any(block.element.roles == {"content"} for block in blocks) else "unmarked"
-    headline = next((index for index, block in enumerate(blocks) if block.holder.tag == "h1"), None)
+    """The names of the features that each block has: its tags and text, and where it lies among the page's landmarks."""
+    prose = [block for block in blocks if not _is_furniture(block.element)]
+    marked = any("content" in block.element.roles for block in prose)
+    has_article = any("article" in block.element.tags for block in prose)
+    headline = next((block.holder for block in blocks if _is_headline(block)), None)
+    headed = headline and (headline.parent.parent if headline.parent.tag == "header" else headline.parent)
+    densest = _densest_container(blocks, marked, has_article)
     described = []
     for index, (text, link_share, holder, element) in enumerate(blocks):
-        inside = densest.first_block <= index < densest.end_block
-        place = "inside" if inside else "just_before" if index == densest.first_block - 1 else "outside"
+        place = "inside" if densest.holds(index) else "just_before" if index == densest.first_block - 1 else "outside"
         setting = "mixed" if "content" in element.roles else "furniture"
         setting = {frozenset(): "plain", frozenset({"content"}): "content"}.get(element.roles, setting)
         words = min((text.count(" ") + 1).bit_length(), 7)
@@ -168,11 +176,13 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"links={links}",
                 f"sentence={text[-1] in '.!?'}",
                 f"copyright={'©' in text}",
-                f"after_headline={None if headline is None else index >= headline}",
-                f"{setting} in {page} page",
+                f"after_headline={headline and index >= headline.first_block}",
+                f"{setting} with_headline={headed and headed.holds(index)}",
+                f"{setting} in_article={'article' in element.tags if has_article else None}",
+                f"{setting} marked={marked}",
                 f"{setting} {place}",
                 f"{setting} {holder.tag} {place}",
-                f"{setting} words={words}",
+                f"{setting} words={words} {place} marked={marked}",
                 f"{setting} links={links}",
                 f"{element.role} {place}",
                 *(f"below={tag}" for tag in sorted(element.tags & _BLOCK_LEVEL)),
@@ -182,13 +192,25 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return described
 
 
-def _densest_container(blocks: list[Block]) -> Element:
-    """The element with the most prose in its children and, at a lower weight, its grandchildren."""
-    prose: Counter[Element] = Counter()
+def _is_furniture(element: Element) -> bool:
+    return element.role not in ("none", "content") or "comments" in element.roles
+
+
+def _is_headline(block: Block) -> bool:
+    """A first-level heading, unless it names the site. An article may have a header of its own."""
+    in_article_header = block.element.role == "header" and "article" in block.element.tags
+    return block.holder.tag == "h1" and (in_article_header or not _is_furniture(block.element))
+
+
+def _densest_container(blocks: list[Block], marked: bool, has_article: bool) -> Element:
+    """The element with the most prose close below it. Text hardly counts where the markup speaks against it."""
+    scores: Counter[Element] = Counter()
     for text, link_share, holder, element in blocks:
-        is_furniture = element.role not in ("none", "content") or "comments" in element.roles
-        amount = len(text) * (1 - link_share) * (0.001 if is_furniture else 1)
-        container = holder.parent or holder
-        prose[container] += amount
-        prose[container.parent or container] += 0.6 * amount
-    return max(prose, key=prose.get, default=Element())
+        beside_content = (marked and "content" not in element.roles) or (has_article and "article" not in element.tags)
+        amount = len(text) * (1 - link_share) * (0.001 if beside_content or _is_furniture(element) else 1)
+        container = holder if holder.tag in _CONTAINERS else holder.parent
+        for weight in _NEARNESS:
+            if container:
+                scores[container] += weight * amount
+                container = container.parent
+    return max(scores, key=scores.get, default=Element())
