@@ -15,8 +15,8 @@ from tillstream.llm.frames import attach, settled
 from tillstream.llm.words import WORD
 from tillstream.operators.joins import broadcast_if_small
 
-# Three histograms of 16,384 buckets tell apart the documents of a source with up to about 10^12 of them.
-_LEVELS, _LEVEL_BITS = 3, 14
+# Four histograms of 1,024 buckets tell apart the documents of a source with up to about 10^11 of them.
+_LEVELS, _LEVEL_BITS = 4, 10
 
 
 def measure(documents: DataFrame, seed: int = 0) -> DataFrame:
