@@ -7,6 +7,7 @@ next lower order. Answers are summed per document in fixed point, so a score doe
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,16 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
         serve = _server(model.levels[order - 1], answer)
         return settled(deliver(traffic, model.tables[order - 1], serve, _TRAFFIC, lanes))
 
-    answers = ask(_requests(texts, model.levels[0], _add_one), 1, _add_one)
-    traffic = _requests(texts, model.levels[-1], _backing_off(model.levels))
+    # The highest order needs the most scratch space, so it goes first, while no answers are stored yet.
+    answers, traffic = [], _requests(texts, model.levels[-1], _backing_off(model.levels))
     for order in range(len(model.levels), 0, -1):
         traffic = ask(traffic, order, _backing_off(model.levels[:order]))
-        answers, traffic = answers.unionByName(traffic.where("is_answer")), traffic.where("NOT is_answer")
+        answers.append(traffic.where("is_answer"))
+        traffic = traffic.where("NOT is_answer")
+    answers.append(ask(_requests(texts, model.levels[0], _add_one), 1, _add_one))
 
-    sums = deliver(answers, None, _add_up, "key long, n_known long, base_score double, score double")
+    schema = "key long, n_known long, base_score double, score double"
+    sums = deliver(reduce(DataFrame.unionByName, answers), None, _add_up, schema)
     base_score = F.col("base_score") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
     scored = attach(corpus.drop("tokens"), F.col(number), sums).drop(number)
     return scored.fillna(0, ["n_known", "base_score", "score"]).withColumn("base_score", base_score)
