@@ -30,7 +30,7 @@ def explained(spark, capsys):
         (windows.window_totals_replay, "record_id arrival_ms category amount event_time"),
         (windows.window_totals_rollup, "category amount event_time"),
         (windows.window_volume_scores, "category event_time"),
-        (lateness.record_lateness, "record_id arrival_ms event_time"),
+        (lateness.record_lateness, "record_id watermark window_start lateness"),
         (lateness.lateness_setting_sweep, "record_id arrival_ms amount event_time"),
         (totals.running_totals_backfill, "record_id arrival_ms user_id amount"),
         (inactivity.inactivity_alerts_backfill, "arrival_ms user_id"),

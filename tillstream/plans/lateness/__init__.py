@@ -9,14 +9,14 @@ from tillstream.operators.watermarks import TOO_LATE, has_lateness, window_end,
 from tillstream.rules import DEFAULT_WINDOWS
 from tillstream.sinks.tables import save_table
 from tillstream.sources.tables import read_messages, read_records
-from tillstream.storage import materialize, work_folder
+from tillstream.storage import work_folder
 
 
 def record_lateness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every record's window, the watermark it met and its class. The too-late ones go to the table ``too_late``."""
-    records = read_records(spark, data_dir)
-    stamped = materialize(with_watermark(records))
-    save_table(stamped.where(has_lateness(TOO_LATE)).select(*records.columns), work_folder(spark, output), "too_late")
+    """Every record's window, the watermark it met and its class, as the tables ``classes`` and ``too_late``."""
+    records, folder = read_records(spark, data_dir), work_folder(spark, output)
+    stamped = save_table(with_watermark(records), folder, "classes")
+    save_table(stamped.where(has_lateness(TOO_LATE)).select(*records.columns), folder, "too_late")
     return stamped.select("record_id", "watermark", "window_start", window_end(DEFAULT_WINDOWS), "lateness")
 
 
