@@ -33,10 +33,16 @@ def test_equals_brute_force_with_and_without_a_broadcast(spark, monkeypatch, bro
     long_items = [prose(n, 8 + n, 30) for n in range(12)]
     short_items = ["ONE", "two, words!", "ÄÖ", "äö é", "x " * 12, "?!", None, "w1 w2 w1"]
     items = [*enumerate(long_items + short_items), (50, long_items[5]), (5, long_items[5]), (None, "no id")]
-    excerpts = [" ".join(item.split()[start : start + n]) for item in long_items for start, n in [(0, 9), (1, 10), (0, 30)]]
-    texts = [f"{prose(100 + n, n % 3 * 9, 30)} {text} {prose(200 + n, n % 2 * 9, 30)}" for n, text in enumerate(excerpts)]
+    excerpts = [
+        " ".join(item.split()[start : start + n]) for item in long_items for start, n in [(0, 9), (1, 10), (0, 30)]
+    ]
+    texts = [
+        f"{prose(100 + n, n % 3 * 9, 30)} {text} {prose(200 + n, n % 2 * 9, 30)}" for n, text in enumerate(excerpts)
+    ]
     texts += [long_items[7].upper().replace(" ", "_\n"), "x " * 9, "x " * 40, "has no id", *ODD_TEXTS]
-    rows = [*enumerate(texts), (2, texts[2]), (2, "clean"), (None, texts[5]), (99, f"{prose(0, 30_000)} {long_items[9]}")]
+    rows = [
+        *enumerate(texts), (2, texts[2]), (2, "clean"), (None, texts[5]), (99, f"{prose(0, 30_000)} {long_items[9]}")
+    ]
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = contamination(documents(spark, rows), frame(spark, items, ITEMS))
         found = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in result.collect())
@@ -56,4 +62,6 @@ def test_hits_and_the_rows_that_stay(spark):
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), frame(spark, [(1, "a b")], ITEMS)).count() == 0
-    assert rows_of(contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)), "n_words", "n_hit") == {(2, 0): 1}
+    assert rows_of(contamination(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)), "n_words", "n_hit") == {
+        (2, 0): 1
+    }

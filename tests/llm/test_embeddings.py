@@ -68,7 +68,9 @@ def test_odd_rows(spark):
     table = with_clashes(documents(spark, [*rows, (19, [1.0, 0.0, 0.0])], EMBEDDINGS), "node", "key", "kept")
     result = near_duplicate_vectors(table)
     assert rows_of(result, "vec_id", "n_links", "component_id", "kept") == Counter(
-        [*((n, 0, n, True) for n in [*range(12), 19]), *[(20, 3, 20, True)] * 2, (None, 3, 20, False), (21, 3, 20, False)]
+        [
+            *((n, 0, n, True) for n in [*range(12), 19]), *[(20, 3, 20, True)] * 2, (None, 3, 20, False), (21, 3, 20, False)
+        ]
     )
     assert_untouched(result, "node", "key")
 

@@ -33,13 +33,17 @@ def test_sources_come_within_half_a_document_of_their_reshared_targets(spark):
     weights = dict(zip([*sources[:5], "wordless", *sources[5:]], [3, 1, 2] * 3))
     targets = reshared(sizes, weights, 1.5 * sizes.total(), 2)
     assert Counter(row[:3] for row in allotted) == Counter(rows)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in allotted)
+    assert all(
+        (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in allotted
+    )
     assert all(row.taken in (0, row.size, 2 * row.size) for row in allotted)
     assert all(abs(taken[source] - target) <= 20 for source, target in targets.items())
 
 
 def test_thresholds_are_exact_in_a_large_source_and_nest(spark):
-    table = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source"))
+    table = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source")
+    )
     weights = frame(spark, [("a", 1.0)], WEIGHTS)
     small, large = (set(mixing.mix(table, weights, share, 1).toArrow()["doc_id"].to_pylist()) for share in (0.123, 0.5))
     assert (len(small), len(large)) == (24_600, 100_000) and small < large
@@ -49,7 +53,9 @@ def test_the_mix_repeats_documents_and_leaves_out_sources_without_weight(spark):
     rows = [(1, "w " * 300_000, "a"), (2, "x y", None), (3, "x y", "unlisted"), (4, "x y", "zero")]
     table = with_clashes(documents(spark, rows, SOURCED), "size", "draw", "key", "row", "target", "epoch")
     result = mixing.mix(table, frame(spark, [("a", 1.0), (None, 1.0), ("zero", 0.0)], WEIGHTS), 5, 2)
-    assert sorted(rows_of(result, "doc_id", "size", "epoch")) == [(1, 300_000, 1), (1, 300_000, 2), (2, 2, 1), (2, 2, 2)]
+    assert sorted(rows_of(result, "doc_id", "size", "epoch")) == [
+        (1, 300_000, 1), (1, 300_000, 2), (2, 2, 1), (2, 2, 2)
+    ]
     assert_untouched(result, "draw", "key", "row", "target")
 
 

@@ -49,7 +49,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir, t
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, stage):
     rows = [(None, text, None, None) for text in [*ODD_TEXTS, prose(1, 100_000)]]
-    table = with_clashes(documents(spark, rows + [(5, TEXTS[5], "s", 1), *[(6, TEXTS[6], "s", 1)] * 2], SCHEMA), *CLASHES)
+    table = with_clashes(
+        documents(spark, rows + [(5, TEXTS[5], "s", 1), *[(6, TEXTS[6], "s", 1)] * 2], SCHEMA), *CLASHES
+    )
     result = stage(spark, table, corpus_dir)
     assert result.columns[: len(table.columns)] == table.columns
     assert_untouched(result.where("doc_id = 5"), *CLASHES)

@@ -29,7 +29,9 @@ def awkward_corpus() -> list[tuple]:
     passage, line = prose(1, 60), prose(2, 12)
     texts = [f"{prose(n, n % 90)} {passage if n % 3 else line}\n{prose(500 + n, n % 70)}" for n in range(10, 130)]
     texts += [f"{prose(1000 + length, length)} {copy}" for length in (34, 35, 36) for copy in "xy"]
-    texts += ["a " * 35, "b " * 36, "c d e " * 400, f"{prose(7, 40)} x {prose(7, 40)}", prose(8, 50), prose(8, 50).upper()]
+    texts += [
+        "a " * 35, "b " * 36, "c d e " * 400, f"{prose(7, 40)} x {prose(7, 40)}", prose(8, 50), prose(8, 50).upper()
+    ]
     texts += [f"{prose(9, 120_000)} {passage}", *ODD_TEXTS]
     return [*enumerate(texts), (0, prose(3, 80)), (None, prose(4, 80)), (None, prose(4, 40)), *[(1, prose(5, 50))] * 2]
 

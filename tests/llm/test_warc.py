@@ -15,7 +15,9 @@ PAGES = "page_id long, url string, html string"
 def test_pages_come_back_and_long_copies_are_revisits(spark, tmp_path):
     limit, below, huge = "é" * 500, "x" * 999, prose(1, 600_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"
-    rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate([limit, limit, below, below, None, "", huge, tricky])]
+    rows = [
+        (n, f"http://a.example/{n}", html) for n, html in enumerate([limit, limit, below, below, None, "", huge, tricky])
+    ]
     rows += [(9, None, limit), (9, None, limit), (None, "http://a.example/x y\r\nz: é", limit)]
     warc.write_archives(with_clashes(documents(spark, rows, PAGES), "payload", "original"), str(tmp_path / "a b"))
     records = warc.read_archives(spark, str(tmp_path / "a b")).collect()
@@ -25,7 +27,9 @@ def test_pages_come_back_and_long_copies_are_revisits(spark, tmp_path):
         stored = ("revisit", 9, None) if html == limit and page_id != 9 else ("response", None, payload)
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *stored
 
-    found = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in records)
+    found = Counter(
+        (r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in records
+    )
     assert found == Counter(expected(page_id, html) for page_id, _, html in rows)
     assert {"about:blank", "http://a.example/3", "http://a.example/x%20y%0D%0Az:%20é"} <= {r.url for r in records}
 

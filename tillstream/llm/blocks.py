@@ -1,4 +1,4 @@
-"""The leaf blocks of a page, which are its runs of text between block-level tags, and the features that describe them."""
+"""The leaf blocks of a page, which are its runs of text between block-level tags, and their features."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ _ROLE_WORDS = {
     "advert": "ad ads adv advert adverts advertisement advertising banner promo promotion sponsor sponsored",
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination toolbar topbar",
-    "aside": "aside complementary popular rail recommended related share sharing side sidebar social tags teaser widget",
+    "aside": """aside complementary popular rail recommended related share sharing side sidebar social tags teaser
+        widget""",
     "form": "button form login newsletter search signup subscribe",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "byline header logo masthead meta top",
@@ -154,7 +155,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the features that each block has: its tags and text, and where it lies among the page's landmarks."""
+    """The names of the features that each block has: its tags and text, and its place in the page."""
     prose = [block for block in blocks if not _is_furniture(block.element)]
     marked = any("content" in block.element.roles for block in prose)
     has_article = any("article" in block.element.tags for block in prose)

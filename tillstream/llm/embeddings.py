@@ -73,8 +73,8 @@ def near_duplicate_vectors(
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_component_ids(nodes.select("node", "first_id"), links).join(degrees, "node", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    results = nodes.join(groups, "node").select(F.col("embedding").alias("key"), n_links.alias("n_links"), "component_id")
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    results = nodes.join(groups, "node").select(F.col("embedding").alias("key"), n_links, "component_id")
     alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "vec_id")}
     linked = attach(embeddings, F.col("embedding"), results).withColumns(alone)
     return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -161,7 +161,8 @@ def _count(corpus: DataFrame, level: Level, lower: Level, lower_table: DataFrame
         capped = np.minimum(rows[:, n], MAX_DISCOUNTED + 2).astype(np.int64)
         yield {"counts_of_counts": [np.bincount(capped, minlength=MAX_DISCOUNTED + 3)]}
 
-    return deliver(map_columns(corpus.select("tokens"), send, "shard long, parcel binary"), lower_table, merge, _COUNTED)
+    sent = map_columns(corpus.select("tokens"), send, "shard long, parcel binary")
+    return deliver(sent, lower_table, merge, _COUNTED)
 
 
 def _normalise(counted: DataFrame, level: Level, lower: Level, frequent_above: int) -> DataFrame:

@@ -44,7 +44,8 @@ def plan_mix(measured: DataFrame, weights: DataFrame, share: float, max_epochs:
     """
     sizes = measured.select(_source_key().alias("key"), "size", "draw")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    start = {"epochs": epochs, "budget": F.col("target") - epochs * F.col("source_size"), "prefix": F.lit(0).cast("long")}
+    budget = F.col("target") - epochs * F.col("source_size")
+    start = {"epochs": epochs, "budget": budget, "prefix": F.lit(0).cast("long")}
     plan = _targets(sizes, weights, share, max_epochs).withColumns(start)
     for level in reversed(range(_LEVELS)):
         plan = _refine(broadcast_if_small(plan), sizes, level * _LEVEL_BITS)

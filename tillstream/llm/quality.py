@@ -55,7 +55,8 @@ def train(
     """
     known = labels.where(F.col("label").isNotNull()).join(documents.select("doc_id"), "doc_id", "left_semi")
     targets = known.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
-    chosen = documents.select("doc_id", "text").join(F.broadcast(hash_sample(targets, max_examples, "doc_id")), "doc_id")
+    sample = F.broadcast(hash_sample(targets, max_examples, "doc_id"))
+    chosen = documents.select("doc_id", "text").join(sample, "doc_id")
 
     @F.arrow_udf("array<double>")
     def feature_vector(texts: pa.Array) -> pa.Array:

@@ -71,7 +71,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words that the weighted mix takes of it, beside its source's size and target."""
-    measured = settled(mixing.measure(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size", "draw"))
+    documents = read_table(spark, data_dir, "documents")
+    measured = settled(mixing.measure(documents).select("doc_id", "source", "size", "draw"))
     plan = mixing.plan_mix(measured, mixing.cyclic_weights(measured, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
     return mixing.allot(measured, plan).select("doc_id", "size", "source_size", "target", "taken", "source")
 

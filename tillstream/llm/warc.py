@@ -33,6 +33,7 @@ RECORDS = """archive string, offset long, record_type string, record_id string,
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NOT_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -134,7 +135,7 @@ def _page_member(page: dict, date: str) -> bytes:
         "WARC-Payload-Digest": digest,
         "Content-Type": _HTTP_RESPONSE,
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     if not original:
         return warc_records.member(headers, http + payload)
     pointer = {
