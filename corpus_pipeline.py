@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and correct ``n_chars``. A document that loses all its words goes; one that had none stays."""
+    """Cut repeated passages and correct ``n_chars``. A text that loses all its words goes; an empty one stays."""
     cleaned = substrings.remove_repeats(_beside_row(docs)).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
