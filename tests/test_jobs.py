@@ -198,7 +198,9 @@ def test_batches_slower_than_the_timeout_alert_only_the_silent_user(config, send
 def test_the_wall_clock_plan_alerts_each_user_thirty_seconds_after_reading(spark, tmp_path):
     data_dir = write_tables(tmp_path, txn_messages=[message(1, 0), message(2, 999_999), message(3, 5, "bob"), CUT_OFF])
     began_ms = time.time() * 1000
-    events = {(row.msg_id, row.kind): row.at_ms for row in PLANS["inactivity_wall_clock_job"](spark, data_dir).collect()}
+    events = {
+        (row.msg_id, row.kind): row.at_ms for row in PLANS["inactivity_wall_clock_job"](spark, data_dir).collect()
+    }
     assert sorted(events) == [(1, ACTIVITY), (2, ACTIVITY), (2, ALERT), (3, ACTIVITY), (3, ALERT)]
     assert began_ms + 30_000 < events[2, ALERT] == events[2, ACTIVITY] + 30_000 < time.time() * 1000
 

@@ -41,7 +41,9 @@ SESSIONS = [
     ("ann", 60_001, 60_001, 90_001, 2, 2.0),
     ("bob", 30_001, 30_001, 60_001, 1, 1.0),
 ]
-ORIGINALS = [Record(2, 10, "a", amount=0.004), *(Record(n, 0, txn) for n, txn in enumerate(["A", "", "", None, None], 4))]
+ORIGINALS = [
+    Record(2, 10, "a", amount=0.004), *(Record(n, 0, txn) for n, txn in enumerate(["A", "", "", None, None], 4))
+]
 RESENDS = {"txn_records": [Record(3, 10, "a"), Record(1, 7_200_010, "a"), *ORIGINALS]}
 TOPIC = {
     "txn_messages": [
@@ -72,7 +74,9 @@ EXAMPLES = {
     ),
     "window_close_latency": (
         STRAGGLERS,
-        [(0, 10_000, 5, 4, 9_999, -1, 3), (10_000, 20_000, 3, None, None, None, 0), (20_000, 30_000, 1, None, None, None, 0)],
+        [
+            (0, 10_000, 5, 4, 9_999, -1, 3), (10_000, 20_000, 3, None, None, None, 0), (20_000, 30_000, 1, None, None, None, 0)
+        ],
     ),
     "watermark_progress": (
         STRAGGLERS,
@@ -189,7 +193,9 @@ def test_worked_example(spark, tmp_path, name):
 
 
 def test_strict_ingestion_stores_nothing_from_behind_a_failure(spark, tmp_path):
-    messages = [message(9, 1), Message(2, 0, 5, "ann", "{"), message(1, 5), message(3, 5), message(4, 9, partition_id=1)]
+    messages = [
+        message(9, 1), Message(2, 0, 5, "ann", "{"), message(1, 5), message(3, 5), message(4, 9, partition_id=1)
+    ]
     PLANS["ingest_strict_job"](spark, write_tables(tmp_path, txn_messages=messages), str(tmp_path))
     assert sorted(rows_of(spark.read.parquet(str(tmp_path / "accepted")), "record_id").elements()) == [(1,), (4,), (9,)]
 

@@ -24,7 +24,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, keys: Sequence[str], fold_every: int = 32, merges: Sequence[Column] = ()
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        fold_every: int = 32,
+        merges: Sequence[Column] = (),
     ):
         self.folder = folder
         self.schema = schema

@@ -40,7 +40,7 @@ class AggregatingJob(StreamJob):
         return super().plan(rows).unionByName(emitted, allowMissingColumns=True)
 
     def with_saved(self, rows: DataFrame, name: str) -> DataFrame:
-        """The rows and, once, a table of the savepoint that the job began from. Its ``txn_count`` is ``saved_count``."""
+        """The rows and, once, a table of the job's savepoint, if any. Its ``txn_count`` is ``saved_count``."""
         schema = self.state_schemas[name]
         rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in rows.columns})
         if (saved := self.checkpoint.origin_stream(name, schema)) is not None:
