@@ -16,7 +16,7 @@ from tillstream.streaming.config import JobConfig
 @pytest.fixture(scope="session")
 def console_file(tmp_path_factory) -> Path:
     """Takes the standard output of the session's executors."""
-    return tmp_path_factory.mktemp("console") / "stdout"
+    return tmp_path_factory.getbasetemp() / "console"
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def spark(console_file):
         # A zone with a half-hour offset, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    with console_file.open("w") as redirected, os.fdopen(os.dup(1), "w") as own:
+    with console_file.open("a") as redirected, os.fdopen(os.dup(1), "w") as own:
         os.dup2(redirected.fileno(), 1)
         session = build_session("local[*]", settings)
         os.dup2(own.fileno(), 1)
