@@ -1,7 +1,7 @@
 """Spark sessions, their settings, and actions that run side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -45,12 +45,20 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Begin an action in a thread of its own, which inherits the caller's job group."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, wait for all of them, and raise the first failure.
 
     They inherit the caller's job group, so stopping a streaming query cancels them too.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
     for action in running:
         action.result()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
@@ -20,8 +21,8 @@ DEFAULT_PARTITIONS = 16
 
 DELIVERY = "delivery"
 
-# The session setting for the most rows in a micro-batch of a broker topic or a replay. The default follows the shuffle
-# partitions, which are chosen for the cluster's full size even while dynamic allocation has started few executors.
+# The session setting for the most rows in a micro-batch. The default follows the shuffle partitions, which are chosen
+# for the cluster's full size even while dynamic allocation has started few executors.
 BATCH_ROWS_SETTING = "spark.tillstream.replay.batchRows"
 _BATCH_ROWS_PER_PARTITION = 1_000_000
 
@@ -84,6 +85,14 @@ class Topic(ABC):
     def delivered_ms(self) -> Column:
         """For a row of ``stream``: when, by the wall clock, it was written to the topic."""
 
+    def backlog_cuts(self, position: ReadPosition, max_rows: int) -> list[int]:
+        """Where a reader must cut what is waiting into batches. There are no cuts if the stream makes its own."""
+        return []
+
+    def portion(self, position: ReadPosition, cut: int | None) -> Topic:
+        """The topic for a reader that needs nothing before ``position`` and must get nothing from ``cut`` on."""
+        return self
+
 
 class WritableTopic(Topic):
     """A topic that records can be published to."""
@@ -112,9 +121,9 @@ class _FileTopic(Topic):
     def delivered_ms(self) -> Column:
         return F.unix_millis("_metadata.file_modification_time")
 
-    def _file_stream(self, path: str, schema: StructType) -> DataFrame:
+    def _file_stream(self, path: str, schema: StructType, **options: str) -> DataFrame:
         # A file may have been written long before it is delivered, so none is too old to be read.
-        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
+        return self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
 class TableTopic(_FileTopic):
@@ -133,6 +142,20 @@ class TableTopic(_FileTopic):
         return self._file_stream(f"{parent}{slash}{{{name}}}", self.schema).withColumn(DELIVERY, F.lit(0))
 
 
+def numbers_pattern(first: int, end: int | None = None) -> str:
+    """A file name pattern for the numbers from ``first`` on, and below ``end`` if that is given."""
+    if end is not None:
+        return "{" + ",".join(map(str, range(first, end))) + "}"
+    digits = str(first)
+    greater = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    longer = "?" * (len(digits) + 1) + "*"
+    return "{" + ",".join([digits, *greater, longer]) + "}"
+
+
 class FolderTopic(_FileTopic, WritableTopic):
     """A folder that stands in for a broker topic, with the subfolders ``delivery=0``, ``delivery=1`` and so on.
 
@@ -145,13 +168,35 @@ class FolderTopic(_FileTopic, WritableTopic):
         self.folder = folder
         self.partitions = partitions
         self._stored_schema = StructType([*schema, StructField(DELIVERY, LongType())])
+        self._listed = "*"
 
     def read(self) -> DataFrame:
         """Everything delivered so far, as a table."""
         return self.spark.read.schema(self._stored_schema).parquet(self.folder.create().path)
 
     def _deliveries(self) -> DataFrame:
-        return self._file_stream(self.folder.create().path, self._stored_schema)
+        root = self.folder.create().path
+        return self._file_stream(f"{root}/{DELIVERY}={self._listed}", self._stored_schema, basePath=root)
+
+    def backlog_cuts(self, position: ReadPosition, max_rows: int) -> list[int]:
+        """The deliveries that begin a new batch. One of more than ``max_rows`` rows is a batch of its own."""
+        waiting = [number for number in self.folder.numbers(DELIVERY) if number >= position.next_delivery]
+        if len(waiting) < 2:
+            return []
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
+        unread = reader.parquet(f"{self.folder.path}/{DELIVERY}={numbers_pattern(waiting[0])}")
+        cuts, taken = [], 0
+        for number, rows in sorted(unread.groupBy(DELIVERY).count().collect()):
+            if taken and taken + rows > max_rows:
+                cuts.append(number)
+                taken = 0
+            taken += rows
+        return cuts
+
+    def portion(self, position: ReadPosition, cut: int | None) -> FolderTopic:
+        narrowed = copy.copy(self)
+        narrowed._listed = numbers_pattern(position.next_delivery, cut)
+        return narrowed
 
     def deliver(self, prepared: Folder) -> None:
         """Move a folder of Parquet files on the same file system into the topic, as its next delivery."""

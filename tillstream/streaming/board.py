@@ -59,7 +59,7 @@ class JobBoard:
                         entry.touch()
                     else:
                         entries.pop(job).discard()
-                        job.query.awaitTermination()
+                        job.live_query().awaitTermination()
         finally:
             for entry in entries.values():
                 entry.discard()

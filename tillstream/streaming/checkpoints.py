@@ -66,6 +66,9 @@ class Checkpoint:
             return Progress.read(self._progress.folder_of(batch_id))
         return self.origin_progress()
 
+    def last_progress(self) -> Progress:
+        return self.progress_after(self.last_batch_id())
+
     def origin_progress(self) -> Progress:
         return Progress.read(self._origin) if self._origin.exists() else Progress()
 

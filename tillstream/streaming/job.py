@@ -3,6 +3,9 @@
 A job is one streaming query that reads its topic once and ends in ``foreachBatch``. The work on a micro-batch is
 ordinary DataFrame code (see ``process``), and every sink ignores a batch it already has, so output is exactly once
 across crashes and restarts.
+
+Spark can limit a batch of files only by their number or size, which would tear a delivery apart. So a job that finds
+a backlog in a folder topic runs its query once per bounded portion, on the same checkpoint, before it goes live.
 """
 
 import threading
@@ -11,6 +14,7 @@ import traceback
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from concurrent.futures import Future, wait
 from contextlib import ExitStack
 from typing import ClassVar, Self
 
@@ -24,11 +28,12 @@ from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position
 from tillstream.operators import codec
 from tillstream.operators.intake import InvalidMessageError
 from tillstream.schemas import QUARANTINE, RECORDS
-from tillstream.session import overridden, run_together
+from tillstream.session import in_background, overridden, run_together
 from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.results import ResultSink
 from tillstream.sinks.text import TextLog
 from tillstream.sinks.upsert import UpsertTable
+from tillstream.sources.topics import Topic, batch_rows
 from tillstream.streaming.checkpoints import Checkpoint
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.microbatch import MicroBatch, latest
@@ -68,6 +73,8 @@ class StreamJob(ABC):
         self.decodes = "payload" in config.topic.schema.names
         self.emitted_columns: list[str] = []
         self._tables: list[BatchTable | UpsertTable] = []
+        self._backlog: Future | None = None
+        self._switching = threading.Lock()
         self._stopping = False
         self._begun_batch_id = -1
         self.quarantine = self.add_table("quarantine", QUARANTINE)
@@ -109,13 +116,12 @@ class StreamJob(ABC):
         self.sinks[name] = ResultSink(name, self.add_table(name, schema), log, line, order)
         return self.sinks[name]
 
-    def receive(self) -> DataFrame:
+    def receive(self, topic: Topic) -> DataFrame:
         """The stream of the topic's rows, from where the job began."""
-        return self.config.topic.stream(self.name, self.checkpoint.origin_progress().position)
+        return topic.stream(self.name, self.checkpoint.origin_progress().position)
 
-    def read(self) -> DataFrame:
-        """The input stream with the columns of a record, plus ``reason`` and ``payload`` for rejects."""
-        rows = self.receive()
+    def as_records(self, rows: DataFrame) -> DataFrame:
+        """The topic's rows with the columns of a record, plus ``reason`` and ``payload`` for rejects."""
         if not self.decodes:
             return rows.withColumn("reason", F.lit(None).cast("string"))
         decoded = codec.decode(rows, self.requires_user, self.computes_with)
@@ -174,28 +180,52 @@ class StreamJob(ABC):
         """Start reading: where the checkpoint left off, or else at its savepoint or the earliest message."""
         if not self.checkpoint.query.exists() and self._next_free_batch_id() > self.checkpoint.first_batch_id:
             raise FileExistsError(f"{self.config.output.path} holds the output of a run with another checkpoint")
-        self._check_rules(self.checkpoint.progress_after(self.checkpoint.last_batch_id()))
+        progress = self.checkpoint.last_progress()
+        self._check_rules(progress)
         self._stopping, self._begun_batch_id = False, -1
+        max_rows = self.config.backlog_rows or batch_rows(self.spark)
+        first, *later = *self.config.topic.backlog_cuts(progress.position, max_rows), None
+        self._start_query(first)
+        self._backlog = in_background(self.spark, lambda: self._work_off(later)) if later else None
+        return self
+
+    def _work_off(self, cuts: Sequence[int | None]) -> None:
+        for cut in cuts:
+            self.query.awaitTermination()
+            with self._switching:
+                if self._stopping:
+                    return
+                self._start_query(cut)
+
+    def _start_query(self, cut: int | None) -> None:
+        """Read the backlog up to ``cut`` and end there; without a cut, read on."""
+        unread = self.config.topic.portion(self.checkpoint.last_progress().position, cut)
         writer = (
-            self.plan(self._needed(self.read()))
+            self.plan(self._needed(self.as_records(self.receive(unread))))
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.config.checkpoint.path.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.query.path)
-            .trigger(**self.config.trigger())
+            .trigger(**(self.config.trigger() if cut is None else {"availableNow": True}))
             .foreachBatch(self._run_batch)
         )
         # A query takes its own copy of the settings when it starts.
         with _STARTING, overridden(self.spark, self.config.query_settings() | self.settings):
             self.query = writer.start()
-        return self
 
     @property
     def is_running(self) -> bool:
-        return self.query is not None and self.query.isActive
+        has_backlog = self._backlog is not None and not self._backlog.done()
+        return has_backlog or (self.query is not None and self.query.isActive)
+
+    def live_query(self) -> StreamingQuery:
+        """Wait for the query that follows the backlog. Raises the job's error if it has failed before."""
+        if self._backlog is not None:
+            self._backlog.result()
+        return self.query
 
     def catch_up(self) -> None:
         """Wait until all input so far is committed. Raises the job's error if it has failed."""
-        self.query.processAllAvailable()
+        self.live_query().processAllAvailable()
 
     def drain(self, last_arrival_ms: int) -> None:
         """Let the clock run on after the end of the input, until no deadline that the job has set is pending."""
@@ -203,11 +233,14 @@ class StreamJob(ABC):
 
     def stop(self) -> None:
         """Let the batch that is under way commit, begin no other, and end the query."""
-        self._stopping = True
+        with self._switching:
+            self._stopping = True
         while self.is_running and self.checkpoint.last_batch_id() < self._begun_batch_id:
             time.sleep(_POLL_SECONDS)
         if self.query is not None:
             self.query.stop()
+        if self._backlog is not None:
+            wait([self._backlog])
 
     def __enter__(self) -> Self:
         return self.start()
