@@ -25,7 +25,6 @@ from tillstream.streaming.board import JobBoard
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.manager import JOB_TYPES, JobManager
 from tillstream.streaming.publish import PublishJob
-from tillstream.streaming.savepoints import Savepoint
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> WritableTopic:
@@ -70,9 +69,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         board.await_vacancy(name)
     with _manager(spark, args, **rules) as jobs:
         if args.from_savepoint:
-            savepoint = Savepoint.read(Folder(spark, args.from_savepoint))
             for name in args.jobs:
-                jobs.job(name).restore(savepoint)
+                jobs.restore(name, Folder(spark, args.from_savepoint))
         board.supervise([jobs.start(name) for name in args.jobs])
 
 
@@ -92,7 +90,7 @@ def _stop(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _savepoint(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the state and read position of a running or stopped job under a name."""
-    print(_manager(spark, args).job(args.job).snapshot().save(Folder(spark, f"{args.home}/savepoints"), args.name).path)
+    print(_manager(spark, args).save(args.job, Folder(spark, f"{args.home}/savepoints"), args.name).path)
 
 
 def _state(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,8 +11,16 @@ from tillstream.rules import INACTIVITY_TIMEOUT_MS
 from tillstream.sinks.batches import BATCH_ID
 from tillstream.sinks.tables import save_table
 from tillstream.sources.tables import read_records, stored_messages, stored_records
+from tillstream.sources.topics import LaggingTable
 from tillstream.storage import work_folder
-from tillstream.streaming.inactivity import ALERT, InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
+from tillstream.streaming.inactivity import (
+    ALERT,
+    InactivityJob,
+    ReadingOrderInactivityJob,
+    SessionsJob,
+    UserStatusJob,
+    WallClockInactivityJob,
+)
 
 
 def _events(job: InactivityJob) -> DataFrame:
@@ -32,6 +40,19 @@ def inactivity_wall_clock_job(spark: SparkSession, data_dir: str, output: str |
     return _events(replayed(WallClockInactivityJob, stored_messages(spark, data_dir), output, drain=True))
 
 
+def inactivity_lagging_partitions_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, lag_ms: int = 90_000
+) -> DataFrame:
+    """The alerts of a monitor that gets the odd partitions ``lag_ms`` late and is not told so.
+
+    A message behind the clock arms its user's timer at ``seen_ms``, the clock's time, so no alert is lost.
+    """
+    lagging = LaggingTable(stored_messages(spark, data_dir), F.pmod("partition_id", F.lit(2)) * lag_ms)
+    job = replayed(ReadingOrderInactivityJob, lagging, output, drain=True)
+    times = (F.col("at_ms") - job.timeout_ms).alias("seen_ms"), F.col("at_ms").alias("alert_ms"), "behind_ms"
+    return job.events.read().where(F.col("kind") == ALERT).select(F.col("record_id").alias("msg_id"), "user_id", *times)
+
+
 def _alerts_by_run(job: InactivityJob, run_no: Column) -> DataFrame:
     last_activity = (F.col("at_ms") - job.timeout_ms).alias("last_activity_ms")
     raised = job.events.read().where(F.col("kind") == ALERT)

@@ -1,25 +1,46 @@
 """Runs of several jobs together."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.money import exact_sum, round_cents
+from tillstream.operators.records import arrival_span
 from tillstream.plans.replaying import replay_config
+from tillstream.plans.windows import DELIVERY_PERIOD_MS
+from tillstream.sinks.batches import BATCH_ID
 from tillstream.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_messages, stored_records
 from tillstream.sources.topics import FolderTopic
-from tillstream.storage import work_folder
+from tillstream.storage import Folder, work_folder
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.inactivity import InactivityJob
+from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob
 from tillstream.streaming.ingest import IngestJob
+from tillstream.streaming.job import StreamJob
+from tillstream.streaming.late_data import LateDataJob
 from tillstream.streaming.manager import CORE_JOBS, JobManager
 from tillstream.streaming.publish import PublishJob
+from tillstream.streaming.resends import ResendFilterJob
+from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import RunningTotalsJob
+from tillstream.streaming.windows import PeriodicSummaryJob, WindowSummaryJob, WindowUsersJob
 
 BROKERS_SETTING = "spark.tillstream.brokers"
 TOPIC_SETTING = "spark.tillstream.topic"
 
+# The jobs that are moved to more partitions, and the table that each ends up with.
+_FINAL_OUTPUTS: dict[str, Callable[[StreamJob], DataFrame]] = {
+    ResendFilterJob.name: lambda job: job.clean.read().selectExpr("1 AS txn_count", "amount AS total"),
+    SessionsJob.name: lambda job: job.sessions.read(),
+    UserStatusJob.name: lambda job: job.status(),
+    WindowUsersJob.name: lambda job: job.estimates.read(),
+    PeriodicSummaryJob.name: lambda job: job.summaries.read(),
+}
+
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the five core jobs side by side over the topic and report what each sink has committed.
@@ -60,3 +81,73 @@ def broker_round_trip_job(spark: SparkSession, data_dir: str, output: str | None
     ):
         replay.play(publisher, jobs.start(IngestJob.name), jobs.start(RunningTotalsJob.name))
     return jobs.sink_report()
+
+
+def backfill_handover_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Process the older half of the topic in one batch, and let both window jobs and the monitor carry on live.
+
+    The streams begin at the tables in ``exports`` and write to the same sinks. Each line comes with its ``phase``.
+    """
+    folder, names = work_folder(spark, output), (WindowSummaryJob.name, LateDataJob.name, InactivityJob.name)
+    with Replay(stored_messages(spark, data_dir), pause=True) as replay:
+        config = replay_config(replay, folder.path)
+        replay.play_to_pause()
+        archive, batch = replay.topic.read(), JobManager(replace(config, checkpoint=folder / "checkpoint-backfill"))
+        exports = {name: batch.job(name).backfill(archive).export(folder / "exports", name) for name in names}
+        with JobManager(config) as jobs:
+            live = [jobs.job(name).restore(Savepoint.from_export(exports[name])).start() for name in names]
+            replay.play(*live)
+            jobs.job(InactivityJob.name).drain(replay.span.last_ms)
+
+    lines = []
+    for job in live:
+        phase = F.when(F.col(BATCH_ID) < job.checkpoint.first_batch_id, "batch").otherwise("stream").alias("phase")
+        lines += [sink.read().select(phase, F.lit(sink.name).alias("sink"), "line") for sink in job.sinks.values()]
+    return reduce(DataFrame.union, lines)
+
+
+def _rescaled(names: list[str], replay: Replay, folder: Folder) -> JobManager:
+    """Run jobs up to the replay's pause, save each, and ready a successor with twice the state partitions."""
+    config = replay_config(replay, folder.path, idle_batches=False)
+    with JobManager(config) as old:
+        replay.play_to_pause(*map(old.start, names))
+        saved = {name: old.save(name, folder / "savepoints", name) for name in names}
+    wider = replace(config, checkpoint=folder / "checkpoint-rescaled", state_partitions=2 * config.state_partitions)
+    successors = JobManager(wider)
+    for name in names:
+        successors.restore(name, saved[name])
+    return successors
+
+
+def _output_summary(job: StreamJob) -> DataFrame:
+    rows = _FINAL_OUTPUTS[job.name](job)
+    resumed = job.checkpoint.last_progress().rows_read - job.checkpoint.origin_progress().rows_read
+    return rows.agg(
+        F.lit(job.name).alias("job"),
+        F.lit(resumed).cast("bigint").alias("resumed_records"),
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum("txn_count")).alias("txn_count"),
+        (round_cents(exact_sum("total")) if "total" in rows.columns else F.lit(None).cast("double")).alias("total"),
+    )
+
+
+def savepoint_rescale_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move five stateful jobs to twice the parallelism through savepoints, and sum up the output each ends with.
+
+    The move comes at the last full ten minutes up to the middle of the records. ``resumed_records`` is what a new
+    job read. The periodic job runs apart, since it needs one delivery per period.
+    """
+    records, folder, periodic = stored_records(spark, data_dir), work_folder(spark, output), PeriodicSummaryJob.name
+    pause_ms = arrival_span(records.read()).middle_ms // DELIVERY_PERIOD_MS * DELIVERY_PERIOD_MS - 1
+    others = [name for name in _FINAL_OUTPUTS if name != periodic]
+    with Replay(records, pause=True, pause_ms=pause_ms) as replay, _rescaled(others, replay, folder) as jobs:
+        moved = [jobs.start(name) for name in others]
+        replay.play(*moved)
+        jobs.job(SessionsJob.name).drain(replay.span.last_ms)
+    with (
+        Replay(records, DELIVERY_PERIOD_MS, pause=True, pause_ms=pause_ms) as replay,
+        _rescaled([periodic], replay, folder).job(periodic) as summarizer,
+    ):
+        replay.play(summarizer)
+        replay.play_empty_period(summarizer)
+    return reduce(DataFrame.union, map(_output_summary, [*moved, summarizer]))

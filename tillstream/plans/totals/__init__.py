@@ -1,11 +1,16 @@
 """Running totals per user: the stream, its savepoints and state, and the same figures over stored history."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import round_cents
 from tillstream.operators import estimates, savepoint_reports, totals
 from tillstream.plans.replaying import replay_config, replayed, resumed
+from tillstream.session import overridden
+from tillstream.sinks.batches import BATCH_ID
+from tillstream.sinks.tables import save_table
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import (
     read_messages,
@@ -16,6 +21,7 @@ from tillstream.sources.tables import (
     stored_records,
 )
 from tillstream.storage import work_folder
+from tillstream.streaming.checkpoints import KEPT_BATCHES_SETTING
 from tillstream.streaming.saved_totals import TotalsTable, newest_export
 from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import TOTALS, RunningTotalsJob
@@ -41,6 +47,33 @@ def running_totals_job(spark: SparkSession, data_dir: str, output: str | None =
     return job.totals.read().select(_msg_id(), "user_id", *_RUNNING, "line")
 
 
+def backlog_catch_up_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, commit_rows: int | None = None
+) -> DataFrame:
+    """Start the running totals job with the whole topic waiting, and report the progress that each commit made.
+
+    A commit takes ``commit_rows`` messages, by default an eighth of the backlog.
+    """
+    messages, folder = stored_messages(spark, data_dir), work_folder(spark, output)
+    waiting = messages.read().count()
+    commit_rows = commit_rows or max(math.ceil(waiting / 8), 1)
+    every_checkpoint = {KEPT_BATCHES_SETTING: str(waiting // commit_rows + 2)}
+    with overridden(spark, every_checkpoint), Replay(messages, delivery_rows=commit_rows) as replay:
+        replay.play()
+        with RunningTotalsJob(replay_config(replay, folder.path, backlog_rows=commit_rows)) as job:
+            job.catch_up()
+    return save_table(job.commits(), folder, "commits").select(
+        (F.col(BATCH_ID) + 1).alias("commit_no"),
+        "messages",
+        "last_msg_id",
+        (waiting - F.col("rows_read")).alias("remaining"),
+        "line_count",
+        "quarantined",
+        "state_users",
+        "state_total",
+    )
+
+
 def running_totals_savepoint_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save and cancel the running totals job halfway, and let a new job continue from the savepoint ``midway``."""
     job, run_no = resumed(RunningTotalsJob, stored_messages(spark, data_dir), output)

@@ -11,6 +11,7 @@ COLUMN_TYPES: dict[str, DataType] = {
     "msg_id": LongType(),
     "partition_id": LongType(),
     "arrival_ms": LongType(),
+    "read_ms": LongType(),
     "msg_key": StringType(),
     "payload": StringType(),
     "reason": StringType(),
@@ -42,6 +43,7 @@ COLUMN_TYPES: dict[str, DataType] = {
     "first_ms": LongType(),
     "last_activity_ms": LongType(),
     "alert_ms": LongType(),
+    "behind_ms": LongType(),
     "alerts": LongType(),
     # Text logs
     "run_id": LongType(),

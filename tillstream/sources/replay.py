@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_to
 from tillstream.operators.records import arrival_span
+from tillstream.operators.scan import running_count, scan
 from tillstream.operators.slicing import cut_points, with_slice
 from tillstream.session import shuffle_partitions
 from tillstream.sources.topics import FolderTopic, TableTopic, batch_rows
@@ -30,27 +31,39 @@ class Replay:
     """Delivers a table of messages or records to ``topic``, one micro-batch at a time.
 
     The files of a table are in no order, so it is first copied into scratch space as deliveries of about equal
-    size, or as one delivery per ``period_ms`` of arrival time. With ``pause`` there is also a cut halfway through
-    the arrival times. A table that needs no cut is not copied. As a context manager the replay removes its copy.
+    size, of exactly ``delivery_rows``, or as one delivery per ``period_ms`` of arrival time. With ``pause`` there is
+    also a cut after the arrival time ``pause_ms``, by default halfway. A table that needs no cut is not copied. As a
+    context manager the replay removes its copy.
     """
 
-    def __init__(self, table: TableTopic, period_ms: int | None = None, pause: bool = False):
-        rows = table.read()
+    def __init__(
+        self,
+        table: TableTopic,
+        period_ms: int | None = None,
+        pause: bool = False,
+        pause_ms: int | None = None,
+        delivery_rows: int | None = None,
+    ):
+        rows, order = table.read(), table.reading_order
         self.span = arrival_span(rows)
+        pause_ms = self.span.middle_ms if pause_ms is None else pause_ms
         self._scratch = work_folder(table.spark)
         waiting = self._scratch / "waiting"
 
         if period_ms:
             count = self.span.last_ms // period_ms - self.span.first_ms // period_ms + 1
             pieces = rows.withColumn("piece", floor_to("arrival_ms", period_ms))
+        elif delivery_rows:
+            count = math.ceil(self.span.rows / delivery_rows)
+            placed = scan(rows, [], order, {"piece": running_count()}, self.span.rows)
+            pieces = placed.withColumn("piece", F.expr(f"(piece - 1) div {delivery_rows}"))
         else:
             count = math.ceil(self.span.rows / batch_rows(table.spark))
-            order = ("arrival_ms", "msg_id" if "msg_id" in rows.columns else "record_id")
             pieces = with_slice(rows, "piece", order, cut_points(rows, order, count, self.span.rows))
 
         if count > 1 or period_ms or pause:
             self.topic = FolderTopic(self._scratch / "topic", table.schema)
-            self._prepare(pieces, count, self.span.middle_ms if pause else self.span.last_ms, waiting)
+            self._prepare(pieces, count, pause_ms if pause else self.span.last_ms, waiting)
         else:
             self.topic = table
         self._before_pause = _queue(waiting / "after_pause=false")

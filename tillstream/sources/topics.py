@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.functions.clock import ARRIVAL_ORDER
 from tillstream.operators.codec import encode
-from tillstream.schemas import MESSAGES
+from tillstream.schemas import MESSAGES, schema_of
 from tillstream.session import shuffle_partitions
 from tillstream.storage import Folder
 
@@ -132,6 +132,7 @@ class TableTopic(_FileTopic):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, schema)
         self.path = path
+        self.reading_order = ("arrival_ms", "msg_id" if "msg_id" in schema.names else "record_id")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -142,6 +143,21 @@ class TableTopic(_FileTopic):
         return self._file_stream(f"{parent}{slash}{{{name}}}", self.schema).withColumn(DELIVERY, F.lit(0))
 
 
+class LaggingTable(TableTopic):
+    """Stored messages that their reader gets ``lag_ms`` after they arrive, at ``read_ms`` and in that order."""
+
+    def __init__(self, messages: TableTopic, lag_ms: Column):
+        super().__init__(messages.spark, messages.path, schema_of(*MESSAGES.names, "read_ms"))
+        self.reading_order = ("read_ms", "msg_id")
+        self._read_ms = F.col("arrival_ms") + lag_ms
+
+    def read(self) -> DataFrame:
+        return super().read().withColumn("read_ms", self._read_ms)
+
+    def _deliveries(self) -> DataFrame:
+        return super()._deliveries().withColumn("read_ms", self._read_ms)
+
+
 def numbers_pattern(first: int, end: int | None = None) -> str:
     """A file name pattern for the numbers from ``first`` on, and below ``end`` if that is given."""
     if end is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.streaming.job import StreamJob
+from tillstream.streaming.savepoints import Savepoint
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -39,6 +40,9 @@ class AggregatingJob(StreamJob):
         emitted = aggregated.withColumns(absent | {"is_emitted": F.lit(True)})
         return super().plan(rows).unionByName(emitted, allowMissingColumns=True)
 
+    def backfill(self, archive: DataFrame) -> Savepoint:
+        raise ValueError(f"job {self.name!r} keeps its state in the state store, which only a stream can fill")
+
     def with_saved(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows and, once, a table of the job's savepoint, if any. Its ``txn_count`` is ``saved_count``."""
         schema = self.state_schemas[name]

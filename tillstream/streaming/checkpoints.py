@@ -20,6 +20,8 @@ from tillstream.sinks.batches import BATCH_ID, BatchFolders, BatchTable
 from tillstream.storage import Folder
 from tillstream.streaming.savepoints import STATE_FOLDER, Progress, Savepoint
 
+KEPT_BATCHES_SETTING = "spark.sql.streaming.minBatchesToRetain"
+
 _ORIGIN_NOTE = "origin.json"
 
 
@@ -33,7 +35,7 @@ class Checkpoint:
         self._origin = folder / "origin"
         self._progress = BatchFolders(folder / "progress")
         self._carried: dict[str, BatchTable] = {}
-        self._kept_batches = int(self.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
+        self._kept_batches = int(self.spark.conf.get(KEPT_BATCHES_SETTING))
 
     def begin_at(self, savepoint: Savepoint, first_batch_id: int) -> None:
         """Copy a savepoint into an unused checkpoint, so that later restarts do not need the original."""

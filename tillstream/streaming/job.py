@@ -36,7 +36,7 @@ from tillstream.sinks.upsert import UpsertTable
 from tillstream.sources.topics import Topic, batch_rows
 from tillstream.streaming.checkpoints import Checkpoint
 from tillstream.streaming.config import JobConfig
-from tillstream.streaming.microbatch import MicroBatch, latest
+from tillstream.streaming.microbatch import MicroBatch, StoredBatch, latest
 from tillstream.streaming.savepoints import Progress, Savepoint
 
 # A job starts under settings of its own, which must not reach one that another thread is starting.
@@ -140,13 +140,13 @@ class StreamJob(ABC):
         blanked = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in of_rejects)
         return rows.select(*(name for name in rows.columns if name in always), *blanked)
 
-    def _run_batch(self, rows: DataFrame, number: int) -> None:
+    def _run_batch(self, rows: DataFrame, number: int, batch_type: type[MicroBatch] = MicroBatch) -> None:
         if self._stopping:
             self._await_stop()
         batch_id = self._begun_batch_id = self.checkpoint.first_batch_id + number
         before = self.checkpoint.progress_after(batch_id - 1)
         with ExitStack() as scope:
-            batch = MicroBatch(batch_id, rows, self.record_columns, self.emitted_columns, before, scope)
+            batch = batch_type(batch_id, rows, self.record_columns, self.emitted_columns, before, scope)
             if batch.reject_count and self.config.strict:
                 error = codec.parse_error(F.min_by("payload", arrival_position("msg_id")))
                 raise InvalidMessageError(codec.rejected(batch.received).agg(error).first()[0])
@@ -156,7 +156,8 @@ class StreamJob(ABC):
         if batch.reject_count:
             self.set_aside(codec.rejected(batch.received), batch.id)
         position = self.config.topic.position_after(batch.received, before.position)
-        progress = Progress(position, batch.peak_after, self.rules(), self.clock_after(batch))
+        rows_read = before.rows_read + batch.record_count + batch.reject_count
+        progress = Progress(position, batch.peak_after, self.rules(), self.clock_after(batch), rows_read)
         self.checkpoint.save_progress(progress, batch.id)
 
     def _await_stop(self) -> None:
@@ -260,6 +261,18 @@ class StreamJob(ABC):
             state = {name: self.state_after(name, batch_id) for name in self.state_schemas}
         return Savepoint(state, self.checkpoint.progress_after(batch_id))
 
+    def backfill(self, archive: DataFrame) -> Savepoint:
+        """Process stored rows of the topic as one batch, with no stream. A live job can ``restore`` the result.
+
+        The results go to the job's usual sinks. A backfill that failed can be repeated with the same archive.
+        """
+        if self.checkpoint.query.exists() or self._next_free_batch_id() > self.checkpoint.first_batch_id + 1:
+            raise FileExistsError("a backfill needs an output and a checkpoint folder that no stream has used")
+        batch_id = self.checkpoint.first_batch_id
+        self._run_batch(self._needed(self.as_records(archive)).withColumn("is_emitted", F.lit(False)), 0, StoredBatch)
+        state = {name: self.state_after(name, batch_id) for name in self.state_schemas}
+        return Savepoint(state, self.checkpoint.progress_after(batch_id))
+
     def restore(self, savepoint: Savepoint) -> Self:
         """Make a job with a new checkpoint folder begin at a savepoint. Its batches follow any in the output."""
         if savepoint.state.keys() != self.state_schemas.keys():

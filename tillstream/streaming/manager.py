@@ -1,4 +1,4 @@
-"""Starting, listing and stopping jobs by name."""
+"""Starting, listing, stopping, saving and restoring jobs by name."""
 
 from dataclasses import replace
 from functools import reduce
@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.storage import Folder
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.inactivity import InactivityJob, SessionsJob, UserStatusJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.late_data import LateDataJob, PeriodicLateDataJob, WindowCountsJob
 from tillstream.streaming.resends import ResendFilterJob
+from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import RunningTotalsJob
 from tillstream.streaming.windows import DedupSummaryJob, PeriodicSummaryJob, WindowSummaryJob, WindowUsersJob
 
@@ -67,6 +69,14 @@ class JobManager:
     def stop(self, name: str) -> None:
         self.job(name).stop()
 
+    def save(self, name: str, savepoints: Folder, label: str) -> Folder:
+        """Store the state and read position of a running or stopped job as the savepoint ``label``."""
+        return self.job(name).snapshot().save(savepoints, label)
+
+    def restore(self, name: str, savepoint: Folder) -> StreamJob:
+        """Have a job that has no checkpoint yet begin at a stored savepoint once it is started."""
+        return self.job(name).restore(Savepoint.read(savepoint))
+
     def running(self) -> list[StreamJob]:
         """The jobs that this manager started and that are still running."""
         return [job for job in self._jobs.values() if job.is_running]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import overridden
+from tillstream.storage import materialize
 from tillstream.streaming.savepoints import Progress
 
 # For the DataFrame code that works on a batch.
@@ -80,3 +81,10 @@ class MicroBatch:
         """Cache a frame until the end of the batch."""
         self._scope.callback(frame.unpersist)
         return frame.persist()
+
+
+class StoredBatch(MicroBatch):
+    """A batch of any size, such as a whole archive. It is kept in the shared scratch space, not on the executors."""
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        return materialize(frame)

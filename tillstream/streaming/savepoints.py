@@ -6,9 +6,11 @@ is never changed afterwards, and a job can start from it with any number of stat
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.sources.topics import EARLIEST, ReadPosition
 from tillstream.storage import Folder
@@ -16,6 +18,11 @@ from tillstream.storage import Folder
 STATE_FOLDER = "state"
 _PROGRESS_NOTE = "progress.json"
 
+# In an export the note is a table of one row.
+_PROGRESS_TABLE = "progress"
+_PROGRESS_COLUMNS = """position struct<next_msg_ids: map<string, bigint>, next_delivery: bigint>,
+    max_event_time bigint, rules map<string, bigint>, clock_ms bigint, rows_read bigint"""
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -25,16 +32,19 @@ class Progress:
     max_event_time: int | None = None
     rules: dict[str, int] = field(default_factory=dict)
     clock_ms: int | None = None
+    rows_read: int = 0
 
     def write(self, folder: Folder) -> None:
         folder.write_note(_PROGRESS_NOTE, asdict(self))
 
     @classmethod
     def read(cls, folder: Folder) -> Progress:
-        note = folder.read_note(_PROGRESS_NOTE)
-        position = note.pop("position")
+        return cls.from_fields(**folder.read_note(_PROGRESS_NOTE))
+
+    @classmethod
+    def from_fields(cls, position: dict, **others) -> Progress:
         next_msg_ids = {int(partition): msg_id for partition, msg_id in position["next_msg_ids"].items()}
-        return cls(ReadPosition(next_msg_ids, position["next_delivery"]), **note)
+        return cls(ReadPosition(next_msg_ids, position["next_delivery"]), **others)
 
 
 @dataclass(frozen=True)
@@ -62,3 +72,19 @@ class Savepoint:
             self.write(draft)
             draft.move_to(savepoints / name)
         return savepoints / name
+
+    def export(self, exports: Folder, name: str) -> Folder:
+        """Like ``save``, but as Parquet tables only, the progress too, so that other tools can read or supply them."""
+        note = F.from_json(F.lit(json.dumps(asdict(self.progress))), _PROGRESS_COLUMNS)
+        progress = exports.spark.range(1, numPartitions=1).select(F.inline(F.array(note)))
+        with exports.draft() as draft:
+            for table, rows in (self.state | {_PROGRESS_TABLE: progress}).items():
+                rows.write.parquet((draft / table).path)
+            draft.move_to(exports / name)
+        return exports / name
+
+    @classmethod
+    def from_export(cls, folder: Folder) -> Savepoint:
+        state = {name: folder.spark.read.parquet((folder / name).path) for name in folder.names()}
+        progress = state.pop(_PROGRESS_TABLE).first()
+        return cls(state, Progress.from_fields(**progress.asDict(recursive=True)))

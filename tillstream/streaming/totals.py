@@ -1,14 +1,17 @@
 """The running totals job."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import ARRIVAL_ORDER
+from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position
 from tillstream.functions.lines import format_line
-from tillstream.functions.money import EXACT_TYPE, exact
+from tillstream.functions.money import EXACT_TYPE, exact, exact_sum, round_cents
 from tillstream.operators.records import of_known_users
 from tillstream.operators.totals import unwind_totals
 from tillstream.schemas import schema_of
+from tillstream.sinks.batches import BATCH_ID
 from tillstream.streaming.aggregating import AggregatingJob, count_with_saved
 from tillstream.streaming.config import JobConfig
 from tillstream.streaming.microbatch import MicroBatch
@@ -50,3 +53,26 @@ class RunningTotalsJob(AggregatingJob):
         count = (F.zeroifnull("value.max") + F.col("value.count")).alias("txn_count")
         stored = self.checkpoint.aggregation_after(batch_id)
         return stored.select("key.user_id", count, exact("value.sum").alias("total"))
+
+    def commits(self) -> DataFrame:
+        """Per kept checkpoint with messages: what its batch wrote and set aside, and the state that it left."""
+        lines = self.totals.table.read().select(BATCH_ID, *ARRIVAL_ORDER, F.lit(True).alias("has_line"))
+        rejects = self.quarantine.read().select(BATCH_ID, "arrival_ms", "msg_id", F.lit(False))
+        by_batch = lines.union(rejects).groupBy(BATCH_ID)
+        written = by_batch.agg(
+            F.count("*").alias("messages"),
+            F.max(arrival_position())["record_id"].alias("last_msg_id"),
+            F.count_if("has_line").alias("line_count"),
+            F.count_if(~F.col("has_line")).alias("quarantined"),
+        )
+        kept = self.checkpoint.batch_ids() or [None]
+        return written.join(reduce(DataFrame.union, map(self._state_summary, kept)), BATCH_ID)
+
+    def _state_summary(self, batch_id: int | None) -> DataFrame:
+        saved = self.snapshot(batch_id)
+        return saved.state[TOTALS].agg(
+            F.lit(batch_id).cast("bigint").alias(BATCH_ID),
+            F.lit(saved.progress.rows_read).cast("bigint").alias("rows_read"),
+            F.count("*").alias("state_users"),
+            round_cents(exact_sum("total")).alias("state_total"),
+        )
