@@ -109,6 +109,19 @@ def test_empty_tables(spark, trained):
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
 
 
+@pytest.mark.parametrize("texts", [TRAINING, []], ids=["trained", "empty"])
+def test_a_stored_model_scores_alike_in_another_session(spark, tmp_path, texts):
+    path, unseen = str(tmp_path / "model"), list(enumerate([*TRAINING[::40], prose(1000, 200, 9000), *ODD_TEXTS]))
+    model, other = katz.train(documents(spark, enumerate(texts)), path=path), spark.newSession()
+    expected = scoring.score(documents(spark, unseen), model).collect()
+    assert sorted(scoring.score(documents(other, unseen), katz.load(other, path)).collect()) == sorted(expected)
+
+
+def test_a_folder_without_a_finished_model_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        katz.load(spark, str(tmp_path))
+
+
 def test_parcels_hold_any_numbers():
     draw = np.random.default_rng(0)
     rows = draw.integers(0, 1 << 64, (3000, 3), np.uint64) >> draw.integers(0, 64, (3000, 3), np.uint64)

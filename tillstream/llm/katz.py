@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import chunks, run_offsets
@@ -27,6 +27,9 @@ from tillstream.storage import Folder, work_folder
 # Greater counts are taken as reliable and not discounted.
 MAX_DISCOUNTED = 5
 
+# What a stored model has beside its tables.
+_LISTS, _NOTE = "lists", "model.json"
+
 _COUNTED = "shard long, parcel binary, counts_of_counts array<long>"
 _TABLE = """shard long, grams binary, contexts binary, backoffs array<double>, frequent binary,
     wide_sums array<struct<context: long, total: double, freed: double, lower: double>>"""
@@ -79,7 +82,8 @@ def train(
     """Count all n-grams of ``text`` up to ``order``, and write the tables to the new folder ``path`` or to scratch.
 
     A null text is an empty one, and repeated rows count as often as they occur. ``shard_tokens`` sizes a task's part
-    of a table, and ``max_frequent`` bounds the lists that all tasks hold. Neither changes a probability.
+    of a table, and ``max_frequent`` bounds the lists that all tasks hold. Neither changes a probability. Any later
+    session can ``load`` the model from ``path``.
     """
     spark = documents.sparkSession
     folder, frequent_words = work_folder(spark, path), short_codes(documents)
@@ -104,7 +108,24 @@ def train(
             levels.append(_with_shared_lists(level, table))
             tables.append(table.drop("frequent", "wide_sums"))
             distinct.append(sum(counts_of_counts))
-    return KatzModel(frequent_words, tokens, distinct[0], levels[1:], tables[1:])
+    model = KatzModel(frequent_words, tokens, distinct[0], levels[1:], tables[1:])
+    if path:
+        _store_lists(model, folder)
+    return model
+
+
+def load(spark: SparkSession, path: str) -> KatzModel:
+    """The model that ``train`` wrote to ``path``. Its short lists are read; its tables stay where they are."""
+    folder = Folder(spark, path)
+    lists = folder / _LISTS
+    if not lists.exists():
+        raise FileNotFoundError(f"{path} holds no completely trained model")
+    note, levels, tables = lists.read_note(_NOTE), [], []
+    for n, discounts in enumerate(note["discounts"], 1):
+        frequent, wide = (_read_lookup(lists / f"{name}-{n}") for name in ("frequent", "wide"))
+        levels.append(Level(n, note["shards"], np.array(discounts), frequent, wide))
+        tables.append(spark.read.schema(_TABLE).parquet((folder / f"order-{n}").path).drop("frequent", "wide_sums"))
+    return KatzModel(_read_lookup(lists / "words").rows[:, 0], note["tokens"], note["vocabulary"], levels, tables)
 
 
 def good_turing(counts_of_counts: list[int]) -> np.ndarray:
@@ -200,3 +221,28 @@ def _with_shared_lists(level: Level, table: DataFrame) -> Level:
     wide = Lookup(level.wide.rows, *_totals_and_backoffs(*sums))
     rows = unpack(table.select("frequent").toArrow()["frequent"].combine_chunks(), level.order + 1)
     return level._replace(wide=wide, frequent=Lookup(rows[:, :-1], rows[:, -1], wide.get(rows[:, :-2])[0]))
+
+
+def _store_lists(model: KatzModel, folder: Folder) -> None:
+    """They appear last and in one step, so a training that failed leaves nothing that could be loaded."""
+    with folder.draft() as draft:
+        _write_lookup(Lookup(model.frequent_words[:, None]), draft / "words")
+        for level in model.levels:
+            _write_lookup(level.frequent, draft / f"frequent-{level.order}")
+            _write_lookup(level.wide, draft / f"wide-{level.order}")
+        sizes = {"tokens": model.tokens, "vocabulary": model.vocabulary, "shards": model.levels[0].shards}
+        draft.write_note(_NOTE, sizes | {"discounts": [level.discounts.tolist() for level in model.levels]})
+        draft.move_to(folder / _LISTS)
+
+
+def _write_lookup(lookup: Lookup, folder: Folder) -> None:
+    first, second = lookup.get(lookup.rows)
+    codes = {f"code_{place}": column.view(np.int64) for place, column in enumerate(lookup.rows.T)}
+    table = pa.table({"place": np.arange(len(first)), "first": first, "second": second, **codes})
+    folder.spark.createDataFrame(table).write.parquet(folder.path)
+
+
+def _read_lookup(folder: Folder) -> Lookup:
+    table = folder.spark.read.parquet(folder.path).toArrow().sort_by("place")
+    _, first, second, *codes = (column.to_numpy() for column in table.columns)
+    return Lookup(np.array(codes, np.int64).reshape(len(codes), len(table)).view(np.uint64).T, first, second)
