@@ -14,6 +14,12 @@ from tillstream.session import overridden
 from tillstream.sources.topics import BATCH_ROWS_SETTING
 
 
+@pytest.fixture(autouse=True)
+def small_merges(monkeypatch):
+    """Give the second level of merging several sketches even when there are few tasks."""
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 2)
+
+
 def _grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:
@@ -37,6 +43,13 @@ def test_delay_quantiles(spark, data_dir):
             assert first <= last and first - slack <= wanted <= last + slack
 
 
+def test_delay_quantiles_of_far_more_records_than_the_sketch_holds(spark):
+    records = spark.range(3_000_000, numPartitions=24).selectExpr("'a' category", "id arrival_ms", "0L event_time")
+    expected = {permille: 3_000 * permille for permille in estimates.DELAY_PERMILLES}
+    found = {row.permille: row.delay_ms for row in estimates.delay_quantiles(records).collect()}
+    assert found == pytest.approx(expected, abs=3_000)
+
+
 def test_hot_keys(spark, data_dir):
     keyed = database(data_dir).sql("SELECT arrival_ms, msg_key FROM txn_messages WHERE msg_key IS NOT NULL").fetchall()
     counts = Counter((arrival_ms // HOUR_MS * HOUR_MS, key) for arrival_ms, key in keyed)

@@ -37,6 +37,7 @@ def explained(spark, capsys):
         (inactivity.inactivity_timeout_sweep, "arrival_ms user_id"),
         (inactivity.false_inactivity_alerts, "arrival_ms user_id amount event_time"),
         (messages.approx_hot_keys, "arrival_ms msg_key"),
+        (lateness.approx_delay_quantiles, "arrival_ms category event_time"),
     ],
 )
 def test_a_plan_reads_only_what_it_needs_pairs_nothing_and_stays_in_the_jvm(
@@ -45,7 +46,7 @@ def test_a_plan_reads_only_what_it_needs_pairs_nothing_and_stays_in_the_jvm(
     text = explained(plan(spark, stored_dir))
     schemas = ",".join(re.findall(r"ReadSchema: struct<(.*)>", text))
     assert set(re.findall(r"(\w+):", schemas)) == set(columns.split())
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", text)
+    assert not re.search("CartesianProduct|Coalesce|NestedLoopJoin|EvalPython|InPandas|InArrow", text)
 
 
 def test_window_replay_shuffles_only_partial_aggregates(spark, stored_dir, explained):

@@ -1,6 +1,10 @@
-"""Estimates from mergeable sketches. Each task sends on one sketch per group, whatever the size of the group."""
+"""Estimates from mergeable sketches.
 
-from collections.abc import Sequence
+Each task sends on one sketch per group, whatever the size of the group. Those of neighbouring tasks are merged first
+and the results after that, so no task has to merge a sketch from every part of a large table.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,6 @@ from tillstream.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tillstream.functions.columns import named_struct, one_row_each
 from tillstream.operators.records import of_known_users
 from tillstream.operators.scan import Running, scan
-from tillstream.session import shuffle_partitions
 from tillstream.storage import materialize
 
 DELAY_PERMILLES = (500, 900, 950, 990, 999)
@@ -17,17 +20,20 @@ DELAY_PERMILLES = (500, 900, 950, 990, 999)
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 _USER_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size holds some 400 KB, and a quantile's rank is off by under 0.02% with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 # The frequent-items sketch miscounts a key by less than three parts in this many of all keys.
 _TRACKED_KEYS = 4_096
 
+TASKS_PER_MERGE = 1_024
+
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let a task read many files, so that the sketches to merge per group grow with the cluster and not the data."""
-    spark = rows.sparkSession
-    return rows.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _sketched(rows: DataFrame, key: str, sketch: Column, merge: Callable[[str], Column]) -> DataFrame:
+    """Per ``key``: its number of ``rows`` and their ``sketch``. ``merge`` aggregates a column of such sketches."""
+    neighbours = rows.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy(key, "tasks")
+    partial = neighbours.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    return partial.groupBy(key).agg(F.sum("rows").alias("rows"), merge("sketch").alias("sketch"))
 
 
 def user_sketch() -> Column:
@@ -42,28 +48,26 @@ def _merge_sketches(own: Column, earlier: Column) -> Column:
 
 def state_growth(records: DataFrame) -> DataFrame:
     """Per minute: its transactions, its distinct users, and the distinct users seen up to its end."""
-    minutes = (
-        _in_few_tasks(of_known_users(records))
-        .groupBy(floor_to("arrival_ms", MINUTE_MS).alias("minute_start"))
-        .agg(F.count("*").alias("txn_count"), user_sketch().alias("users"))
-    )
-    so_far = Running(F.col("users"), F.hll_union_agg, _merge_sketches)
+    timed = of_known_users(records).select(floor_to("arrival_ms", MINUTE_MS).alias("minute_start"), "user_id")
+    minutes = _sketched(timed, "minute_start", user_sketch(), F.hll_union_agg)
+    so_far = Running(F.col("sketch"), F.hll_union_agg, _merge_sketches)
     return scan(materialize(minutes), [], ["minute_start"], {"so_far": so_far}).select(
         "minute_start",
-        "txn_count",
-        F.hll_sketch_estimate("users").alias("users_in_minute"),
+        F.col("rows").alias("txn_count"),
+        F.hll_sketch_estimate("sketch").alias("users_in_minute"),
         F.hll_sketch_estimate("so_far").alias("users_so_far"),
     )
 
 
 def delay_quantiles(records: DataFrame, permilles: Sequence[int] = DELAY_PERMILLES) -> DataFrame:
     """Per category and permille, a delay from event to arrival of about that rank."""
-    delay = F.col("arrival_ms") - F.col("event_time")
-    quantiles = F.percentile_approx(delay, [permille / 1000 for permille in permilles], _QUANTILE_ACCURACY)
-    categories = _in_few_tasks(records).groupBy("category")
-    per_category = categories.agg(F.count("*").alias("txn_count"), quantiles.alias("delays"))
+    delays = records.select("category", (F.col("arrival_ms") - F.col("event_time")).alias("delay_ms"))
+    sketch = F.kll_sketch_agg_bigint("delay_ms", _QUANTILE_SKETCH_SIZE)
+    sketches = _sketched(delays, "category", sketch, lambda name: F.kll_merge_agg_bigint(name, _QUANTILE_SKETCH_SIZE))
+    ranks = F.lit([permille / 1000 for permille in permilles])
+    per_category = sketches.withColumn("delays", F.kll_sketch_get_quantile_bigint("sketch", ranks))
     rows = (
-        named_struct(permille=F.lit(permille).cast("bigint"), txn_count="txn_count", delay_ms=F.col("delays")[index])
+        named_struct(permille=F.lit(permille).cast("bigint"), txn_count="rows", delay_ms=F.col("delays")[index])
         for index, permille in enumerate(permilles)
     )
     return per_category.select("category", one_row_each(*rows))
@@ -73,12 +77,16 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Per hour, every key with at least ``share`` of the keyed messages and none with less than half of that."""
     threshold = 0.75 * share
     candidates, tracked = int(2 / share), max(_TRACKED_KEYS, int(16 / share))
-    heaviest = F.call_function("approx_top_k", F.col("msg_key"), F.lit(candidates), F.lit(tracked))
+    keyed = messages.select(floor_to("arrival_ms", HOUR_MS).alias("hour_start"), "msg_key").where("msg_key IS NOT NULL")
+    sketch = F.call_function("approx_top_k_accumulate", "msg_key", F.lit(tracked))
+    heaviest = F.call_function("approx_top_k_estimate", "sketch", F.lit(candidates))
+
+    def merge(sketches: str) -> Column:
+        return F.call_function("approx_top_k_combine", sketches, F.lit(tracked))
+
     return (
-        _in_few_tasks(messages.where(F.col("msg_key").isNotNull()))
-        .groupBy(floor_to("arrival_ms", HOUR_MS).alias("hour_start"))
-        .agg(F.count("*").alias("hour_messages"), heaviest.alias("heaviest"))
-        .select("hour_start", "hour_messages", F.inline("heaviest"))
+        _sketched(keyed, "hour_start", sketch, merge)
+        .select("hour_start", F.col("rows").alias("hour_messages"), F.inline(heaviest))
         .where(F.col("count") >= threshold * F.col("hour_messages"))
         .select("hour_start", F.col("item").alias("msg_key"), "hour_messages", F.col("count").alias("message_estimate"))
     )
