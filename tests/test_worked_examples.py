@@ -62,8 +62,71 @@ SAVED = {
         *[(7, "same", 2, 1.0), (7, "new", 1, 0.004), (7, "more", 3, 1.5), (7, "less", 1, 1.0), (7, "odd", 2, 1.001)],
     ]
 }
+# The first half ends with message 3, at a watermark of 10,000 and just at the deadline of Ann's first message.
+HALVES = {
+    "txn_messages": [
+        message(1, 0),
+        message(2, -1, "bob", eventTime=1),
+        message(3, 30_000, None, eventTime=15_000),
+        message(4, 30_001, eventTime=2),
+        message(5, 60_001, None, eventTime=20_000),
+        message(6, 60_001, None, eventTime=3),
+    ]
+}
+FIRST_WINDOW, LATE_LINE = "window[0 - 10000] category=books", "LATE user=null category=books amount=1.0 eventTime=3"
+# Read in the order 1, 3, 4, 2, 5, since partition 1 lags. The invalid message 4 takes the clock to 95,000.
+LAGGING = {
+    "txn_messages": [
+        message(1, 0),
+        message(2, 10_000, partition_id=1),
+        message(3, 70_001, "bob"),
+        Message(4, 0, 95_000, None, "{"),
+        message(5, 100_001, "bob"),
+    ]
+}
 
 EXAMPLES = {
+    "inactivity_lagging_partitions_job": (
+        LAGGING,
+        [(1, "ann", 0, 30_000, 0), (2, "ann", 95_000, 125_000, 85_000), (5, "bob", 100_001, 130_001, 0)],
+    ),
+    "backlog_catch_up_job": (
+        {"txn_messages": [message(7, 0, amount=0.004), message(2, 5, None), message(3, 5, amount=0.004)]},
+        [(1, 1, 7, 2, 1, 0, 1, 0.0), (2, 1, 2, 1, 0, 1, 1, 0.0), (3, 1, 3, 0, 1, 0, 1, 0.01)],
+    ),
+    "backfill_handover_job": (
+        HALVES,
+        [
+            ("batch", "windows", f"{FIRST_WINDOW} count=2 total=2.0"),
+            ("batch", "ontime", f"{FIRST_WINDOW} count=2"),
+            ("stream", "ontime", f"{FIRST_WINDOW} count=3"),
+            ("stream", "late", LATE_LINE),
+            ("batch", "activity", "activity user=ann amount=1.0"),
+            ("batch", "activity", "activity user=bob amount=1.0"),
+            ("batch", "activity", "ALERT inactive user=bob (no transactions for 30s)"),
+            ("stream", "activity", "activity user=ann amount=1.0"),
+            *[("stream", "activity", "ALERT inactive user=ann (no transactions for 30s)")] * 2,
+        ],
+    ),
+    "window_counts_replay": (STRAGGLERS, [(0, 10_000, "books", 4, 2)]),
+    "lateness_by_category": (
+        STRAGGLERS,
+        [("books", "on_time", 6, 175.0), ("books", "allowed", 2, 80.0), ("books", "too_late", 1, 256.0)],
+    ),
+    # Partition 0 passes the first window with message 2, but it stays open until partition 1 does with message 4.
+    "window_totals_partitioned_replay": (
+        {
+            "txn_messages": [
+                message(n, n, partition_id=partition, eventTime=time)
+                for n, (partition, time) in enumerate([(1, 0), (0, 15_000), (0, 1), (1, 15_000), (1, 2)], 1)
+            ]
+        },
+        [(0, 10_000, "books", 2, 2.0)],
+    ),
+    "ingest_log_reconciliation": (
+        {"txn_messages": [message(1, 0), message(2, 3_599_999, "a\nb", amount=2.0), message(3, 3_600_000)]},
+        [("1970-01-01--00", 2, 1, 2, 3.0, 1.0), ("1970-01-01--01", 1, 1, 0, 1.0, 1.0)],
+    ),
     "window_loss_audit": (STRAGGLERS, [(0, 10_000, "books", 2, 2, 1, 341.0, 336.0, 80.0)]),
     "window_counts_upsert_stream": (STRAGGLERS, [(0, 10_000, "books", 4, 2)]),
     "fast_clock_impact": (STRAGGLERS, [(8, "ann", 1, 1, 256.0)]),
