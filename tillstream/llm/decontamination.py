@@ -12,11 +12,11 @@ counts and verified hits are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import ascii_lower, attach, document_key, fresh_name, settled
+from tillstream.llm.frames import ascii_lower, attach, document_key, fresh_name, settled, word_count, words_of
 from tillstream.operators.joins import broadcast_if_small
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def contamination(
@@ -39,7 +39,7 @@ def contamination(
     covered = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
     hits = hits.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
 
-    counted = documents.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
+    counted = documents.withColumn("n_words", word_count(F.col("text"), _SEPARATORS))
     clean = {"hits": F.array(), "item_ids": F.array(), "n_hit": F.lit(0)}
     marked = attach(counted, document_key(), hits).withColumns({name: F.coalesce(name, clean[name]) for name in clean})
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
@@ -56,7 +56,7 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words")
+    return words_of(ascii_lower(F.col("text")), _SEPARATORS).alias("words")
 
 
 def _shingle(position: Column, width: int) -> Column:

@@ -1,7 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
 from contextlib import AbstractContextManager
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,24 @@ from tillstream.storage import materialize
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` is much the faster way, but it would change other letters too."""
-    only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    """Lower-case A to Z and nothing else. ``lower`` would change other letters too, so it gets only runs of ASCII."""
+    runs = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
+    lowered = F.transform(runs, lambda run: F.when(F.ascii(run) < 128, F.lower(run)).otherwise(run))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.array_join(lowered, ""))
+
+
+def words_of(text: Column, separators: str) -> Column:
+    """The runs of anything but the ASCII characters in ``separators``; null for a null text.
+
+    The pattern lists them one by one. The JVM looks such a list up in a table, many times faster than it tests ranges.
+    """
+    listed = "".join(rf"\x{ord(character):02x}" for character in separators)
+    return F.array_remove(F.split(text, f"[{listed}]"), "")
+
+
+def word_count(text: Column, separators: str) -> Column:
+    """How many ``words_of`` the text there are; 0 for a null text."""
+    return F.coalesce(F.array_size(words_of(text, separators)), F.lit(0)).cast("long")
 
 
 def document_key() -> Column:
