@@ -74,6 +74,15 @@ HALVES = {
     ]
 }
 FIRST_WINDOW, LATE_LINE = "window[0 - 10000] category=books", "LATE user=null category=books amount=1.0 eventTime=3"
+# The savepoint is taken at 30,000: past Bob's deadline, at Ann's, and within Cy's pause of exactly the timeout.
+SAVED_DEADLINES = {
+    "txn_records": [
+        Record(n, at_ms, user_id=user)
+        for n, (at_ms, user) in enumerate(
+            [(-1, "bob"), (0, "ann"), (1, "cy"), (30_000, None), (30_001, "ann"), (30_001, "cy"), (60_001, None)]
+        )
+    ]
+}
 # Read in the order 1, 3, 4, 2, 5, since partition 1 lags. The invalid message 4 takes the clock to 95,000.
 LAGGING = {
     "txn_messages": [
@@ -94,6 +103,14 @@ EXAMPLES = {
         {"txn_messages": [message(7, 0, amount=0.004), message(2, 5, None), message(3, 5, amount=0.004)]},
         [(1, 1, 7, 2, 1, 0, 1, 0.0), (2, 1, 2, 1, 0, 1, 1, 0.0), (3, 1, 3, 0, 1, 0, 1, 0.01)],
     ),
+    "late_data_savepoint_resume": (
+        HALVES,
+        [(1, "ontime", f"{FIRST_WINDOW} count=2"), (2, "ontime", f"{FIRST_WINDOW} count=3"), (2, "late", LATE_LINE)],
+    ),
+    "inactivity_savepoint_resume": (
+        SAVED_DEADLINES,
+        [("bob", -1, 29_999, 1), ("ann", 0, 30_000, 2), ("ann", 30_001, 60_001, 2), ("cy", 30_001, 60_001, 2)],
+    ),
     "backfill_handover_job": (
         HALVES,
         [
