@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import Message, message, rows_of
 from tillstream.session import overridden
 from tillstream.sources.topics import BATCH_ROWS_SETTING, EARLIEST, ReadPosition, numbers_pattern
-from tillstream.streaming.inactivity import ALERT, WallClockInactivityJob
+from tillstream.streaming.inactivity import ALERT, InactivityJob, WallClockInactivityJob
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.totals import RunningTotalsJob
 
@@ -65,6 +65,16 @@ def test_on_the_wall_clock_the_cuts_of_a_backlog_raise_no_alert(config):
     assert rows_of(job.events.read().where(f"kind = '{ALERT}'"), "record_id") == {(9,): 1}
 
 
+def test_the_last_batch_of_a_finite_topic_fires_the_pending_deadlines(config, send):
+    send(message(1, 1), message(2, 2, "bob"))
+    send(message(3, 3), Message(4, 0, 4, "ann", "{"))
+    with InactivityJob(replace(config, backlog_rows=2, total_rows=4, partition_lag_ms=500)) as job:
+        job.drain(4)
+    assert job.checkpoint.batch_ids() == [0, 1] and job.pending_deadlines().isEmpty()
+    alerts = job.events.read().where(f"kind = '{ALERT}'")
+    assert rows_of(alerts, "user_id", "at_ms", "batch_id") == {("bob", 30_002, 1): 1, ("ann", 30_003, 1): 1}
+
+
 def test_only_the_wanted_numbers_are_listed(spark, tmp_path):
     numbers = [0, 1, 9, 10, 18, 19, 20, 99, 100, 109, 110, 200, 1000]
     for number in numbers:

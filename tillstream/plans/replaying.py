@@ -42,7 +42,8 @@ def replayed(
 ) -> Job:
     """The job, stopped, after it has read the whole table. With ``drain`` its clock runs on past the last row."""
     with Replay(table, period_ms) as replay:
-        return _finish(job_type(replay_config(replay, output, **options)), replay, drain)
+        config = replay_config(replay, output, total_rows=replay.span.rows if drain else None, **options)
+        return _finish(job_type(config), replay, drain)
 
 
 def _run_number(first_run: StreamJob) -> Column:

@@ -38,6 +38,8 @@ class JobConfig:
     trigger_ms: int | None = CHECKPOINT_INTERVAL_MS
     # The most rows of a folder topic's backlog in one batch; the session's ``BATCH_ROWS_SETTING`` unless given.
     backlog_rows: int | None = None
+    # The rows of a topic that is known to end. The batch that reads the last of them also fires all pending deadlines.
+    total_rows: int | None = None
     # Whether Spark runs a batch without input to emit what its watermark has closed. If not, the next input does.
     idle_batches: bool = True
     # Whether the totals job and the monitor write a line per transaction. State and alerts do not depend on it.

@@ -156,8 +156,7 @@ class StreamJob(ABC):
         if batch.reject_count:
             self.set_aside(codec.rejected(batch.received), batch.id)
         position = self.config.topic.position_after(batch.received, before.position)
-        rows_read = before.rows_read + batch.record_count + batch.reject_count
-        progress = Progress(position, batch.peak_after, self.rules(), self.clock_after(batch), rows_read)
+        progress = Progress(position, batch.peak_after, self.rules(), self.clock_after(batch), batch.rows_read)
         self.checkpoint.save_progress(progress, batch.id)
 
     def _await_stop(self) -> None:

@@ -38,6 +38,8 @@ class MicroBatch:
         The greatest event time of all records before the batch, and of all up to its end. None without any.
     ``clock_before``, ``last_arrival``, ``last_tick``
         The job's clock before the batch, and the greatest arrival time of the received and of the emitted rows.
+    ``rows_read``
+        How many rows the job has received up to the end of the batch.
     """
 
     def __init__(
@@ -71,6 +73,7 @@ class MicroBatch:
         self.record_count, self.reject_count, self.emitted_count, peak, self.last_arrival, self.last_tick = summary
         self.clock_before, self.peak_before = before.clock_ms, before.max_event_time
         self.peak_after = latest(peak, self.peak_before)
+        self.rows_read = before.rows_read + self.record_count + self.reject_count
 
     @property
     def row_count(self) -> int:
