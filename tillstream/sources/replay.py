@@ -15,7 +15,7 @@ from tillstream.session import shuffle_partitions
 from tillstream.sources.topics import FolderTopic, TableTopic, batch_rows
 from tillstream.storage import Folder, work_folder
 
-# Every state partition writes files in every batch, so a table gets no more of them than one per this many rows.
+# Every state partition writes files in every batch, so a table gets n of them once each has n times this many rows.
 _ROWS_PER_STATE_PARTITION = 100_000
 
 # Up to this many deliveries every task writes a file for each. Beyond it a shuffle keeps the files large.
@@ -78,9 +78,13 @@ class Replay:
 
     @property
     def state_partitions(self) -> int:
-        """Enough to use every core and to suit the table, up to the session's shuffle partitions."""
+        """Enough to use every core and to suit the table, up to the session's shuffle partitions.
+
+        Each stateful task reports a metric of every state partition to the driver. With the partitions growing as
+        the root of the rows, those reports grow no faster than the table.
+        """
         spark = self.topic.spark
-        wanted = max(spark.sparkContext.defaultParallelism, self.span.rows // _ROWS_PER_STATE_PARTITION)
+        wanted = max(spark.sparkContext.defaultParallelism, math.isqrt(self.span.rows // _ROWS_PER_STATE_PARTITION))
         return min(wanted, shuffle_partitions(spark))
 
     def __enter__(self) -> Self:

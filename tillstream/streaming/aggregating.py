@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.streaming.job import StreamJob
+from tillstream.streaming.microbatch import DetachedBatch
 from tillstream.streaming.savepoints import Savepoint
 
 
@@ -27,6 +28,8 @@ def count_with_saved() -> Column:
 class AggregatingJob(StreamJob):
     """Each batch holds what the aggregation emitted for it, beside the input rows."""
 
+    batch_type = DetachedBatch
+
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """A streaming aggregation over the input. Rows with a ``reason`` are rejects and carry no user."""

@@ -28,7 +28,7 @@ from tillstream.functions.clock import ARRIVAL_ORDER, arrival_position
 from tillstream.operators import codec
 from tillstream.operators.intake import InvalidMessageError
 from tillstream.schemas import QUARANTINE, RECORDS
-from tillstream.session import in_background, overridden, run_together
+from tillstream.session import in_background, overridden, run_together, shuffle_partitions
 from tillstream.sinks.batches import BatchTable
 from tillstream.sinks.results import ResultSink
 from tillstream.sinks.text import TextLog
@@ -44,6 +44,8 @@ _STARTING = threading.Lock()
 
 _POLL_SECONDS = 0.02
 
+_ROWS_PER_SHUFFLE_PARTITION = 100_000
+
 
 class StreamJob(ABC):
     """A job over a topic of raw messages, which it decodes, or of typed records.
@@ -59,6 +61,7 @@ class StreamJob(ABC):
     # The numbers that the job computes with. A message that would overflow them, at every restart, is quarantined.
     computes_with: ClassVar[Sequence[str]] = ()
     output_mode: ClassVar[str] = "append"
+    batch_type: ClassVar[type[MicroBatch]] = MicroBatch
     # SQL settings that the job's results depend on.
     settings: ClassVar[dict[str, str]] = {}
     # The tables that make up a savepoint.
@@ -140,18 +143,24 @@ class StreamJob(ABC):
         blanked = (F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in of_rejects)
         return rows.select(*(name for name in rows.columns if name in always), *blanked)
 
-    def _run_batch(self, rows: DataFrame, number: int, batch_type: type[MicroBatch] = MicroBatch) -> None:
+    def _run_batch(self, rows: DataFrame, number: int, batch_type: type[MicroBatch]) -> None:
         if self._stopping:
             self._await_stop()
         batch_id = self._begun_batch_id = self.checkpoint.first_batch_id + number
         before = self.checkpoint.progress_after(batch_id - 1)
         with ExitStack() as scope:
             batch = batch_type(batch_id, rows, self.record_columns, self.emitted_columns, before, scope)
+            scope.enter_context(overridden(rows.sparkSession, self._shuffle_settings(batch)))
             if batch.reject_count and self.config.strict:
                 error = codec.parse_error(F.min_by("payload", arrival_position("msg_id")))
                 raise InvalidMessageError(codec.rejected(batch.received).agg(error).first()[0])
             run_together(self.spark, lambda: self.process(batch), lambda: self._keep_books(batch, before))
 
+    def _shuffle_settings(self, batch: MicroBatch) -> dict[str, str]:
+        """The work on a large batch spreads up to the session's shuffle partitions, however few the state has."""
+        wanted = min(batch.row_count // _ROWS_PER_SHUFFLE_PARTITION, shuffle_partitions(self.spark))
+        return {"spark.sql.shuffle.partitions": str(max(wanted, shuffle_partitions(batch.received.sparkSession)))}
+
     def _keep_books(self, batch: MicroBatch, before: Progress) -> None:
         if batch.reject_count:
             self.set_aside(codec.rejected(batch.received), batch.id)
@@ -206,7 +215,7 @@ class StreamJob(ABC):
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.query.path)
             .trigger(**(self.config.trigger() if cut is None else {"availableNow": True}))
-            .foreachBatch(self._run_batch)
+            .foreachBatch(lambda rows, number: self._run_batch(rows, number, self.batch_type))
         )
         # A query takes its own copy of the settings when it starts.
         with _STARTING, overridden(self.spark, self.config.query_settings() | self.settings):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import overridden
-from tillstream.storage import materialize
+from tillstream.storage import materialize, work_folder
 from tillstream.streaming.savepoints import Progress
 
 # For the DataFrame code that works on a batch.
@@ -91,3 +91,17 @@ class StoredBatch(MicroBatch):
 
     def keep(self, frame: DataFrame) -> DataFrame:
         return materialize(frame)
+
+
+class DetachedBatch(MicroBatch):
+    """A batch of a stateful query. It is kept as a table in the shared scratch space until ``scope`` ends.
+
+    A cached batch would still descend from the stateful plan, which has a metric for each state partition. Every
+    task of every pass over the batch would report all of them to the driver.
+    """
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        scratch = work_folder(frame.sparkSession)
+        self._scope.callback(scratch.discard)
+        frame.write.parquet(scratch.path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path)
