@@ -10,6 +10,7 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_records
 from tillstream.storage import Folder
 from tillstream.streaming.job import StreamJob
+from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.totals import RunningTotalsJob
 
 
@@ -67,3 +68,15 @@ def test_the_square_of_the_state_partitions_grows_no_faster_than_the_table(spark
         replay.span = replace(replay.span, rows=10**12)
         assert spark.sparkContext.defaultParallelism <= fewer < replay.state_partitions <= 100 * (fewer + 1)
         assert replay.state_partitions < shuffle_partitions(spark)
+
+
+def test_the_resend_filter_does_not_broadcast_the_ids_of_a_batch(config, send, monkeypatch, capsys):
+    send(message(1, 1), message(2, 2, txnId="t1"), message(3, 3))
+    job = ResendFilterJob(replace(config, state_partitions=2))
+    write = job.clean.write
+    monkeypatch.setattr(job.clean, "write", lambda rows, batch_id: (rows.explain(), write(rows, batch_id)))
+    with job:
+        job.catch_up()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert rows_of(job.clean.read(), "record_id") == {(1,): 1, (3,): 1}

@@ -39,5 +39,6 @@ class ResendFilterJob(AggregatingJob):
         return self.checkpoint.aggregation_after(batch_id).select("key.txn_id", "value.min.*")
 
     def process(self, batch: MicroBatch) -> None:
-        originals = batch.records.join(batch.emitted, "record_id", "left_semi")
+        # Nearly every record is a first arrival, so a broadcast would take the whole batch's ids through the driver.
+        originals = batch.records.join(batch.emitted.hint("merge"), "record_id", "left_semi")
         self.clean.write(originals.unionByName(batch.records.where(~has_txn_id())), batch.id)
