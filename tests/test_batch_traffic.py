@@ -11,6 +11,7 @@ from tillstream.sources.tables import stored_records
 from tillstream.storage import Folder
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.resends import ResendFilterJob
+from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import RunningTotalsJob
 
 
@@ -80,3 +81,17 @@ def test_the_resend_filter_does_not_broadcast_the_ids_of_a_batch(config, send, m
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
     assert rows_of(job.clean.read(), "record_id") == {(1,): 1, (3,): 1}
+
+
+def test_the_work_after_a_savepoint_reports_no_state_metrics(config, send, folder, observed):
+    config = replace(config, state_partitions=2)
+    send(message(1, 1))
+    with RunningTotalsJob(config) as first:
+        first.catch_up()
+        saved = first.snapshot().save(folder / "savepoints", "midway")
+    send(message(2, 2))
+    carried = observed(_carries_state_metrics)
+    with RunningTotalsJob(replace(config, checkpoint=folder / "resumed")).restore(Savepoint.read(saved)) as second:
+        second.catch_up()
+    assert carried == [False]
+    assert rows_of(second.totals.read(), "record_id", "running_count") == {(1, 1): 1, (2, 2): 1}
