@@ -10,6 +10,7 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.tables import stored_records
 from tillstream.storage import Folder
 from tillstream.streaming.job import StreamJob
+from tillstream.streaming.manager import JobManager
 from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import RunningTotalsJob
@@ -95,3 +96,14 @@ def test_the_work_after_a_savepoint_reports_no_state_metrics(config, send, folde
         second.catch_up()
     assert carried == [False]
     assert rows_of(second.totals.read(), "record_id", "running_count") == {(1, 1): 1, (2, 2): 1}
+
+
+def test_a_job_that_is_restarted_by_name_reports_no_state_metrics(config, send, observed):
+    carried = observed(_carries_state_metrics)
+    with JobManager(replace(config, state_partitions=2)) as jobs:
+        for number in (1, 2):
+            send(message(number, number))
+            jobs.start(RunningTotalsJob.name).catch_up()
+            jobs.stop(RunningTotalsJob.name)
+    assert carried == [False, False]
+    assert rows_of(jobs.sink_report(), "sink", "line_count") == {("totals", 2): 1}
