@@ -14,6 +14,7 @@ from tillstream.streaming.manager import JobManager
 from tillstream.streaming.resends import ResendFilterJob
 from tillstream.streaming.savepoints import Savepoint
 from tillstream.streaming.totals import RunningTotalsJob
+from tillstream.streaming.windows import PeriodicSummaryJob
 
 
 @pytest.fixture
@@ -107,3 +108,13 @@ def test_a_job_that_is_restarted_by_name_reports_no_state_metrics(config, send,
             jobs.stop(RunningTotalsJob.name)
     assert carried == [False, False]
     assert rows_of(jobs.sink_report(), "sink", "line_count") == {("totals", 2): 1}
+
+
+def test_the_work_on_a_period_reports_no_state_metrics(config, send, observed):
+    carried = observed(_carries_state_metrics)
+    with PeriodicSummaryJob(replace(config, idle_batches=False, state_partitions=2)) as job:
+        for number in range(3):
+            send(message(number, number * 20_000))
+            job.catch_up()
+    assert carried == [False, False, False]
+    assert rows_of(job.summaries.read(), "window_start", "txn_count") == {(0, 1): 1}
